@@ -1,0 +1,17 @@
+"""Mergeable counts of distinct IDs, for groups that overlap."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# HyperLogLog with 2 ** 14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
+REGISTER_BITS = 14
+
+
+def distinct_sketch(ids: Column | str) -> Column:
+    """An aggregate: a sketch of a group's non-null ``ids``."""
+    return F.hll_sketch_agg(ids, REGISTER_BITS)
+
+
+def distinct_estimate(sketches: Column | str) -> Column:
+    """An aggregate: the estimated number of different IDs in a group's ``sketches`` together."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

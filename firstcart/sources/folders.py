@@ -1,0 +1,83 @@
+"""Folders on the cluster's file system, and scratch space that outlives any executor."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firstcart.errors import FolderError
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder inside a folder."""
+
+    name: str
+    is_folder: bool
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is not a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme or host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly in ``folder``, apart from hidden names; nothing if it is absent."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    found = [Entry(s.getPath().getName(), s.isDirectory()) for s in file_system.listStatus(location)]
+    return [entry for entry in found if not entry.name.startswith(("_", "."))]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears in one step on any file system or object store."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise FolderError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="firstcart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder in the session's shared checkpoint folder, kept until Spark exits."""
+    folder = f"{_shared_folder(spark).rstrip('/')}/firstcart-{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space and return them from there.
+
+    This cuts the lineage in a way that survives lost executors, and gives the planner the rows'
+    true size for choosing later joins.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,0 +1,146 @@
+"""Tables that jobs keep between runs, changed in commits that are whole or absent."""
+
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from firstcart.sources import folders
+
+CHANGES, SNAPSHOT = "changes", "snapshot"
+
+# Changes are folded into a snapshot no sooner than after this many commits.
+MIN_CHANGES_TO_COMPACT = 16
+
+
+@dataclass(frozen=True, order=True)
+class Commit:
+    """One write to a stored table. Commits and their names sort in the order of writing."""
+
+    number: int
+    kind: str
+    attempt: str
+
+    @classmethod
+    def named(cls, name: str) -> "Commit":
+        """The commit that has this ``name``."""
+        number, kind, attempt = name.split("-")
+        return cls(int(number), kind, attempt)
+
+    @property
+    def name(self) -> str:
+        """The name of the commit's marker file and the value of its ``commit`` partition."""
+        return f"{self.number:012d}-{self.kind}-{self.attempt}"
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A data set partitioned by ``commit``, for one writer at a time.
+
+    Every write goes to a new partition and counts once its marker is in ``_commits``. Nothing is
+    overwritten or removed, so a job that stops midway leaves the earlier state readable, and a
+    write may be computed from the table itself. A change costs only its own rows: the table is its
+    latest snapshot plus the later changes, combined by ``merge`` when it is read.
+
+    Attributes:
+        merge: Reduces the rows of several commits, given with their ``commit`` column, to the
+            current rows. Without it the table only grows.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    partition_by: tuple[str, ...] = ()
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def commits(self) -> list[Commit]:
+        """The completed commits, oldest first."""
+        markers = folders.entries(self.spark, f"{self.folder}/_commits")
+        return sorted(Commit.named(marker.name) for marker in markers)
+
+    def has_commit(self, number: int) -> bool:
+        """Whether the commit with this number is complete."""
+        return any(commit.number == number for commit in self.commits())
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows now, or ``before`` a commit number. Later commits don't change the DataFrame."""
+        commits = [commit for commit in self.commits() if before is None or commit.number < before]
+        return self._read(_since_snapshot(commits))
+
+    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Commit new or changed ``rows``, at most one per key, and return them as stored.
+
+        A ``number`` that is already committed is not written again, so a replayed load or
+        micro-batch changes nothing.
+        """
+        commits = self.commits()
+        earlier = [commit for commit in commits if commit.number == number]
+        if earlier:
+            return self._read(earlier[:1])
+        commit = self._write(rows, _next_number(commits) if number is None else number, CHANGES)
+        self._compact_if_due([*commits, commit])
+        return self._read([commit])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Commit ``rows`` as the whole table."""
+        self._write(rows, _next_number(self.commits()), SNAPSHOT)
+
+    def _compact_if_due(self, commits: list[Commit]) -> None:
+        # Waiting until the history has doubled keeps the rewriting proportional to the changes.
+        live = _since_snapshot(commits)
+        if len(live) >= max(MIN_CHANGES_TO_COMPACT, len(commits) - len(live)):
+            self._write(self._read(live), commits[-1].number, SNAPSHOT)
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> Commit:
+        commit = Commit(number, kind, uuid.uuid4().hex)
+        rows = rows.select(self._columns())
+        if self.partition_by:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.format(self.file_format).options(**self.options)
+        writer.partitionBy(*self.partition_by).save(self._partition(commit))
+        folders.create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
+        return commit
+
+    def _read(self, commits: list[Commit]) -> DataFrame:
+        if not commits:
+            # The limit lets the optimizer see that there are no rows, and drop joins with them.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = self.spark.read.options(**self.options, basePath=self.folder).load(
+            [self._partition(commit) for commit in commits],
+            self.file_format,
+            f"{self.schema}, commit string",
+        )
+        if self.merge and len(commits) > 1:
+            rows = self.merge(rows)
+        return rows.select(self._columns())
+
+    def _partition(self, commit: Commit) -> str:
+        return f"{self.folder}/commit={commit.name}"
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
+
+def last_commit_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``merge`` for inserts and updates: each key keeps its most recently committed row."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in rows.columns if name not in keys])
+        latest = rows.groupBy(*keys).agg(F.max_by(values, "commit").alias("latest"))
+        return latest.select(*keys, "latest.*")
+
+    return merge
+
+
+def _since_snapshot(commits: list[Commit]) -> list[Commit]:
+    snapshots = [position for position, commit in enumerate(commits) if commit.kind == SNAPSHOT]
+    return commits[max(snapshots, default=0) :]
+
+
+def _next_number(commits: list[Commit]) -> int:
+    return commits[-1].number + 1 if commits else 0
