@@ -28,10 +28,14 @@ def midnight(day: Day, days_before: int = 0) -> Column:
     return F.date_sub(F.lit(day), days_before).cast("timestamp_ntz")
 
 
+def is_midnight(time: Column | str) -> Column:
+    """Whether ``time`` is the very start of its day."""
+    return _column(time) == midnight(day_of(time))
+
+
 def first_whole_day(time: Column | str) -> Column:
     """The first date that starts at or after ``time``."""
-    day = day_of(time)
-    return F.when(_column(time) > midnight(day), F.date_add(day, 1)).otherwise(day)
+    return F.date_add(day_of(_column(time) - F.expr("INTERVAL 1 MICROSECOND")), 1)
 
 
 def calendar_days(time: Column | str, as_of: Day) -> Column:

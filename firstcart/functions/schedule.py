@@ -1,7 +1,5 @@
 """When a sign-up, given by its ``createdate`` column, reaches the steps of a round."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,8 +41,3 @@ def due_date(round_: Round, step: Column) -> Column:
     age_zero = first_whole_day("createdate") if round_.elapsed_age else day_of("createdate")
     day = F.date_add(age_zero, step * round_.days_per_step)
     return F.when(in_window(round_, day), day)
-
-
-def due_date_in(rounds: Sequence[Round], round_no: Column, step: Column) -> Column:
-    """The ``due_date`` of ``step`` in the one of ``rounds`` that ``round_no`` names."""
-    return F.coalesce(*[F.when(round_no == r.number, due_date(r, step)) for r in rounds])

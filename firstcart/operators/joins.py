@@ -14,7 +14,7 @@ _SKETCH_LANES = 256
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to ``per_key``, which has each key once.
+    """Join ``rows``, in which a key may be hot, to ``per_key``, which has few rows per key.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight from a
     shuffle and nothing after it reuses that partitioning. An aggregation by ``key`` next to the

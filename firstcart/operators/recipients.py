@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstcart.functions.audiences import audience_of
-from firstcart.functions.schedule import age_on, due_date_in, in_window, step_at
+from firstcart.functions.dates import day_of, is_midnight
+from firstcart.functions.schedule import age_on, due_date, in_window, step_at
 from firstcart.operators.customers import signups, standing
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import SLOT
@@ -64,15 +65,30 @@ def with_offer(rows: DataFrame, offers: DataFrame) -> DataFrame:
     return attach_offers(rows, offers).where("offer IS NOT NULL")
 
 
-def scheduled_steps(
-    rows: DataFrame, offers: DataFrame, rounds: Sequence[Round] = ROUNDS
-) -> DataFrame:
+def step_timetable(offers: DataFrame, rounds: Sequence[Round] = ROUNDS) -> DataFrame:
+    """Each slot that has an offer, with the ``days_after`` a sign-up's date on which it is due.
+
+    That depends only on whether the sign-up ``is_at_midnight``, so the rounds' rules are applied to
+    one sign-up of each kind.
+    """
+    kinds = offers.where("offer IS NOT NULL").withColumn("is_at_midnight", F.explode(F.lit([True, False])))
+    examples = kinds.withColumn(
+        "createdate", F.expr("make_timestamp_ntz(2000, 1, 1, if(is_at_midnight, 0, 12), 0, 0)")
+    )
+    round_no, step = F.col("round_no"), F.col("step")
+    due = F.coalesce(*[F.when(round_no == r.number, due_date(r, step)) for r in rounds])
+    days_after = F.datediff(due, day_of("createdate")).alias("days_after")
+    return examples.select(*SLOT, "is_at_midnight", days_after).dropna()
+
+
+def scheduled_steps(rows: DataFrame, offers: DataFrame) -> DataFrame:
     """One row per sign-up in ``rows`` and step with an offer that it reaches, with its ``due_date``.
 
     A sign-up gives at most one row per reachable step. The offers' texts are left out, so that
     they needn't travel through later shuffles; ``attach_offers`` adds them.
     """
-    slots = F.broadcast(offers.where("offer IS NOT NULL").select(*SLOT))
-    steps = rows.withColumn("audience", audience_of()).join(slots, "audience")
-    due_date = due_date_in(rounds, F.col("round_no"), F.col("step"))
-    return steps.withColumn("due_date", due_date).where("due_date IS NOT NULL")
+    rows = rows.withColumns(
+        {"audience": audience_of(), "is_at_midnight": is_midnight("createdate"), "signup": day_of("createdate")}
+    )
+    steps = rows.join(F.broadcast(step_timetable(offers)), ["audience", "is_at_midnight"])
+    return steps.withColumn("due_date", F.date_add("signup", "days_after"))

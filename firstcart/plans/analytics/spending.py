@@ -93,15 +93,15 @@ def store_only_profile(spark: SparkSession, source: Source, as_of: date = AS_OF)
 def active_customers_estimate(
     spark: SparkSession,
     source: Source,
+    as_of: date = AS_OF,
     first_day: date = FIRST_ACTIVITY_REPORT,
-    last_day: date = AS_OF - timedelta(days=1),
     window_days: int = 30,
 ) -> DataFrame:
-    """For every day, about how many customers shopped in the last ``window_days``, at all and online.
+    """Per past day, about how many customers shopped in the ``window_days`` up to it, and online.
 
     Customers go into one sketch per day, and it is the sketches that are repeated for each window.
     """
-    tables = Tables(spark, source)
+    tables, last_day = Tables(spark, source), as_of - timedelta(days=1)
     in_period = dated_between("check_time", first_day - timedelta(days=window_days - 1), last_day)
     receipts = with_channel(carded(tables.receipts).where(in_period), tables.online_sales)
     card_days = receipts.groupBy("card_number", day_of("check_time").alias("day")).agg(

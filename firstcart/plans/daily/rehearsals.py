@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from firstcart.functions.cells import label_of
 from firstcart.functions.dates import day_of
 from firstcart.operators.customers import identified
+from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.frames import stack
 from firstcart.operators.purchases import find_buyers
 from firstcart.plans.daily.run import Site, enroll_days, run_day
 from firstcart.settings import AS_OF, FIRST_RUN, ROUND_ONE, ROUND_ONE_BY_PERIOD, ROUND_TWO, ROUNDS, Round
 from firstcart.sources.exports import read_upload_lists
 from firstcart.sources.files import unpack_files
-from firstcart.sources.folders import materialize, scratch_folder
+from firstcart.sources.folders import scratch_folder
 from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Source, Tables
 from firstcart.sources.workbooks import read_worksheet
@@ -36,7 +37,8 @@ class Rehearsal:
         self.folder = scratch_folder(spark, "rehearsal")
         self.site = Site.under(self.folder)
         self.registry = Registry.starting_from(tables.registry, self.site.registry)
-        self.buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
+        buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
+        self._exclusion = BuyerExclusion(buyers)
 
     def run(
         self,
@@ -47,12 +49,12 @@ class Rehearsal:
         """Run ``rounds`` here, by default with the source's live worksheet."""
         read_offer_sheet = read_offer_sheet or (lambda: self.tables.offer_sheet)
         directory = self.tables.client_cards
-        return run_day(directory, self.buyers, read_offer_sheet, self.site, as_of, rounds)
+        return run_day(directory, self._exclusion, read_offer_sheet, self.site, as_of, rounds)
 
     def enroll(self, first_run: date, last_run: date) -> DataFrame:
         """Do only the enrollment of the given run days here, and return the added IDs."""
         directory = self.tables.client_cards
-        return enroll_days(directory, self.buyers, self.registry, first_run, last_run)
+        return enroll_days(directory, self._exclusion, self.registry, first_run, last_run)
 
 
 def round_one(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -87,9 +89,9 @@ def round_one_first_run(spark: SparkSession, source: Source, as_of: date = AS_OF
     """The first round on a new installation: on the trial directory, before any registry exists."""
     tables = Tables(spark, source)
     site = Site.under(scratch_folder(spark, "first-run"))
-    buyers = find_buyers(tables.trial_cards, tables.receipts, tables.online_sales)
+    exclusion = BuyerExclusion(find_buyers(tables.trial_cards, tables.receipts, tables.online_sales))
     return _by_signup_date(
-        run_day(tables.trial_cards, buyers, lambda: tables.offer_sheet, site, as_of, [ROUND_ONE])
+        run_day(tables.trial_cards, exclusion, lambda: tables.offer_sheet, site, as_of, [ROUND_ONE])
     )
 
 
@@ -103,7 +105,6 @@ def round_one_restart(spark: SparkSession, source: Source, as_of: date = AS_OF)
         raise InterruptedError("recovery drill")
 
     rehearsal = Rehearsal(spark, source)
-    rehearsal.buyers = materialize(rehearsal.buyers, "buyers")
     rehearsal.run(as_of - timedelta(days=1), [ROUND_ONE])
     with suppress(InterruptedError):
         rehearsal.run(as_of, [ROUND_ONE], read_offer_sheet=stop)
@@ -126,13 +127,10 @@ def enroll_cohort(spark: SparkSession, source: Source, as_of: date = AS_OF) -> D
 
 
 def enroll_backfill(
-    spark: SparkSession,
-    source: Source,
-    first_run: date = FIRST_RUN,
-    last_run: date = AS_OF - timedelta(days=1),
+    spark: SparkSession, source: Source, as_of: date = AS_OF, first_run: date = FIRST_RUN
 ) -> DataFrame:
-    """The IDs recovered by repeating the enrollment of past run days, each with its first day."""
-    return Rehearsal(spark, source).enroll(first_run, last_run)
+    """The IDs recovered by repeating all enrollments before ``as_of``, each with its first day."""
+    return Rehearsal(spark, source).enroll(first_run, as_of - timedelta(days=1))
 
 
 def _by_signup_date(recipients: DataFrame) -> DataFrame:

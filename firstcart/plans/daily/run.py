@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from firstcart.functions.dates import day_one
 from firstcart.operators.customers import day_one_rows, distinct_ids
+from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import live_offers
-from firstcart.operators.purchases import non_buyers
 from firstcart.operators.recipients import due_signups, with_offer
 from firstcart.settings import ROUNDS, Round
 from firstcart.sources.exports import write_audience_details, write_upload_lists
@@ -37,7 +37,7 @@ class Site:
 
 def run_day(
     directory: DataFrame,
-    buyers: DataFrame,
+    exclusion: BuyerExclusion,
     read_offer_sheet: Callable[[], DataFrame],
     site: Site,
     as_of: date,
@@ -51,8 +51,7 @@ def run_day(
 
     Args:
         directory: ``push_id`` and ``createdate``, a time or a date, of the customers' cards.
-        buyers: Each ``push_id`` that ever bought online, once: from ``find_buyers`` or the stored
-            buyer table. Both rounds share one evaluation of it.
+        exclusion: The buyers, from ``find_buyers`` or from the stored buyer table.
         read_offer_sheet: Gives the grid of the offer worksheet.
 
     Raises:
@@ -64,7 +63,7 @@ def run_day(
     if not enrolls:
         registry.require()
 
-    due = non_buyers(due_signups(directory, as_of, rounds), buyers)
+    due = exclusion.apply(due_signups(directory, as_of, rounds))
     if enrolls:
         due = materialize(due, "due")
         registry.enroll(day_one_rows(due, as_of))
@@ -83,7 +82,7 @@ def run_day(
 
 
 def enroll_days(
-    directory: DataFrame, buyers: DataFrame, registry: Registry, first_run: date, last_run: date
+    directory: DataFrame, exclusion: BuyerExclusion, registry: Registry, first_run: date, last_run: date
 ) -> DataFrame:
     """Do the enrollment of every run day from ``first_run`` to ``last_run``, in one pass.
 
@@ -91,7 +90,7 @@ def enroll_days(
     the registry lacked, with the earliest ``run_date`` that enrolls it.
     """
     first_days = day_one_rows(directory, first_run, last_run).groupBy("push_id")
-    due = non_buyers(first_days.agg(F.min(day_one()).alias("run_date")), buyers)
+    due = exclusion.apply(first_days.agg(F.min(day_one()).alias("run_date")))
     added = materialize(due.join(distinct_ids(registry.read()), "push_id", "left_anti"), "enrolled")
     registry.enroll(added)
     return added

@@ -21,15 +21,16 @@ HISTORY_WEEKS = 8
 def signup_forecast(
     spark: SparkSession,
     source: Source,
-    first_day: date = AS_OF - timedelta(days=FORECAST_DAYS),
+    as_of: date = AS_OF,
     days: int = FORECAST_DAYS,
+    days_back: int = FORECAST_DAYS,
 ) -> DataFrame:
-    """The ``forecast`` for ``days`` from ``first_day``, next to the ``actual`` count so far.
+    """A ``forecast`` for ``days``, made ``days_back`` before ``as_of``, next to the ``actual`` counts.
 
     The model is a trend of weekly totals, shared out by weekday and audience. It sees only rows
-    loaded before ``first_day``.
+    loaded before its first day.
     """
-    directory = Tables(spark, source).client_cards
+    directory, first_day = Tables(spark, source).client_cards, as_of - timedelta(days=days_back)
     day = F.datediff("signup_date", F.lit(first_day - timedelta(weeks=HISTORY_WEEKS)))
     week, weekday, audience = F.floor(day / 7), F.pmod(day, 7), F.col("audience") - 1
 

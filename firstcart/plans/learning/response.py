@@ -1,30 +1,32 @@
 """Who will place a first online order soon, and which chain of offers makes it most likely."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firstcart.functions.schedule import due_date_in
+from firstcart.functions.dates import is_midnight
 from firstcart.operators.offers import live_offers
 from firstcart.operators.outcomes import with_enrollment
+from firstcart.operators.recipients import step_timetable
 from firstcart.plans.learning.logistic import Factor, fit_logistic
-from firstcart.plans.learning.snapshots import customer_factors, snapshots, training_cuts
-from firstcart.settings import AS_OF, AUDIENCES, CAMPAIGN_DAYS, ROUND_ONE, ROUNDS
+from firstcart.plans.learning.snapshots import HORIZON_DAYS, customer_factors, snapshots, training_cuts
+from firstcart.settings import AS_OF, AUDIENCES, CAMPAIGN_DAYS, ROUND_ONE
 from firstcart.sources.folders import materialize
 from firstcart.sources.tables import Source, Tables
 
-# The latest first of a month whose outcomes are complete.
-SCORING_CUT = date(2024, 5, 1)
-
 NO_OFFERS = 0
 
 
-def purchase_propensity(spark: SparkSession, source: Source, cut: date = SCORING_CUT) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, cut: date | None = None
+) -> DataFrame:
     """Each recent non-buyer's chance, as of ``cut``, of a first online order within 30 days.
 
-    The model learns only from earlier cuts, so ``bought`` tests ``score`` on unseen outcomes.
+    By default the cut is the latest first of a month whose outcomes are complete on ``as_of``. The
+    model learns only from earlier cuts, so ``bought`` tests ``score`` on unseen outcomes.
     """
+    cut = cut or (as_of - timedelta(days=HORIZON_DAYS)).replace(day=1)
     rows = snapshots(Tables(spark, source), [cut, *training_cuts(cut)])
     rows = materialize(rows.where(F.col("age_days") <= CAMPAIGN_DAYS), "snapshots")
     factors = customer_factors() | {"audience": Factor(F.col("audience") - 1, len(AUDIENCES))}
@@ -52,7 +54,7 @@ def offer_uplift(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
     model = fit_logistic(rows.where(F.col("cut") < as_of), traits | _chain_factors(received), "bought")
 
     customers = rows.where((F.col("cut") == as_of) & F.col("is_enrolled") & ~F.col("is_buyer"))
-    options = _with_chains(customers, live_offers(tables.offer_sheet), as_of)
+    options = _with_chains(customers, live_offers(tables.offer_sheet))
     given = F.when(F.col("offers_left") > 0, F.col("chain")).otherwise(NO_OFFERS)
     options = options.select(
         "push_id",
@@ -77,14 +79,12 @@ def _chain_factors(level: Column) -> dict[str, Factor]:
     }
 
 
-def _with_chains(customers: DataFrame, offers: DataFrame, as_of: date) -> DataFrame:
-    """One row per customer and ``chain``, with the number of its offers due from ``as_of`` on."""
-    slots = offers.where("offer IS NOT NULL").agg(F.collect_list(F.struct("audience", "round_no", "step")))
-    options = customers.withColumn("slots", slots.scalar())
+def _with_chains(customers: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per customer and ``chain``, with the number of its offers due from their age on."""
+    ages = step_timetable(offers).withColumn("age_days", F.explode(F.sequence(F.lit(1), "days_after")))
+    left = ages.groupBy(F.col("audience").alias("chain"), "is_at_midnight", "age_days").agg(
+        F.count("*").cast("int").alias("offers_left")
+    )
+    options = customers.withColumn("is_at_midnight", is_midnight("createdate"))
     options = options.withColumn("chain", F.explode(F.lit(list(AUDIENCES))))
-
-    def is_left(slot: Column) -> Column:
-        return (slot.audience == F.col("chain")) & (due_date_in(ROUNDS, slot.round_no, slot.step) >= as_of)
-
-    left = F.when(F.col("age_days") <= CAMPAIGN_DAYS, F.size(F.filter("slots", is_left))).otherwise(0)
-    return options.withColumn("offers_left", left).drop("slots")
+    return options.join(F.broadcast(left), ["chain", "is_at_midnight", "age_days"], "left").fillna(0)

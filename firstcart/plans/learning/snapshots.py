@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstcart.functions.audiences import audience_of
-from firstcart.functions.dates import calendar_days, day_of, midnight
+from firstcart.functions.dates import calendar_days, day_of, is_midnight, midnight
 from firstcart.operators.customers import card_holders, identified
+from firstcart.operators.joins import lookup
 from firstcart.operators.purchases import carded, first_purchases, numbered
 from firstcart.plans.learning.logistic import Factor
 from firstcart.sources.tables import Tables
@@ -61,9 +62,8 @@ def snapshots(tables: Tables, cuts: Sequence[date]) -> DataFrame:
 
 def customer_factors() -> dict[str, Factor]:
     """The traits of a row of ``snapshots`` that the models learn from."""
-    createdate = F.col("createdate")
     # A sign-up at exactly midnight was entered with a date only, which is a trait of its own.
-    hour = F.when(createdate > midnight(day_of(createdate)), F.hour(createdate)).otherwise(-1)
+    hour = F.when(is_midnight("createdate"), -1).otherwise(F.hour("createdate"))
     basket = F.coalesce(F.try_divide("spend", "visits"), F.lit(0))
     return {
         "age": Factor.banded(F.col("age_days"), (7, 14, 21, 30, 40, 50, 60, 75, 90, 105, 121, 180)),
@@ -87,7 +87,7 @@ def _shopping(tables: Tables, cuts: Sequence[date]) -> DataFrame:
             F.sum(F.when(seen, F.col("amount"))).alias("spend"),
         ],
     )
-    held = card_holders(tables.client_cards).join(cards.where("visits > 0"), "card_number")
+    held = lookup(card_holders(tables.client_cards), cards.where("visits > 0"), "card_number")
     held = held.where(F.col("card_seen_at") < midnight(F.col("cut")))
     return held.groupBy("push_id", "cut").agg(*[F.sum(c).alias(c) for c in ("visits", "spend")])
 

@@ -39,16 +39,13 @@ def registry_status(spark: SparkSession, source: Source, as_of: date = AS_OF) ->
 
 
 def enrollment_gaps(
-    spark: SparkSession,
-    source: Source,
-    first_run: date = FIRST_RUN,
-    last_run: date = AS_OF - timedelta(days=1),
+    spark: SparkSession, source: Source, as_of: date = AS_OF, first_run: date = FIRST_RUN
 ) -> DataFrame:
-    """Per run day, the non-buyers due for enrollment: enrolled, arrived too late, or unexplained.
+    """Per past run day, the non-buyers due for enrollment: enrolled, arrived too late, or unexplained.
 
     A day with more unexplained than enrolled customers is taken for a missed run.
     """
-    tables = Tables(spark, source)
+    tables, last_run = Tables(spark, source), as_of - timedelta(days=1)
     rows = day_one_rows(tables.client_cards, first_run, last_run)
     due = rows.groupBy("push_id", day_one().alias("run_date")).agg(
         F.bool_or(arrived_in_time()).alias("in_time")

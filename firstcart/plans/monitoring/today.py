@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.schedule import age_on, step_at
 from firstcart.operators.customers import identified, signups, standing
+from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.frames import grid, stack, zero_filled
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import SLOT, live_offers
-from firstcart.operators.purchases import find_buyers, has_null_buyer
+from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import attach_offers, due_signups, window_signups
 from firstcart.settings import AS_OF, ROUND_ONE, ROUNDS, Round
 from firstcart.sources.tables import Source, Tables
@@ -28,13 +29,14 @@ class RunPreview:
         self.as_of, self.rounds = as_of, rounds
         self.directory = tables.client_cards
         self.offers = live_offers(tables.offer_sheet, rounds)
-        self._buyers = find_buyers(self.directory, tables.receipts, tables.online_sales)
-        self._standing = standing(self.directory, self._buyers, tables.registry, as_of)
+        exclusion = BuyerExclusion(find_buyers(self.directory, tables.receipts, tables.online_sales))
+        self._is_blocked = F.lit(exclusion.blocks_everyone)
+        self._standing = standing(self.directory, exclusion.buyers, tables.registry, as_of)
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add ``is_buyer``, ``is_enrolled``, ``is_blocked`` (by a null buyer) and ``offer``."""
         rows = lookup(rows, self._standing, "push_id", "left").fillna(False)
-        return attach_offers(rows.withColumn("is_blocked", has_null_buyer(self._buyers)), self.offers)
+        return attach_offers(rows.withColumn("is_blocked", self._is_blocked), self.offers)
 
     def candidates(self) -> DataFrame:
         """The sign-ups of enrolled non-buyers in the rounds' windows, with their offer or null."""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstcart.operators.customers import distinct_ids
+from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.frames import stack
 from firstcart.operators.joins import frequent_keys, lookup, salted_join
-from firstcart.operators.purchases import carded, find_buyers, non_buyers, numbered, purchase_lines
+from firstcart.operators.purchases import carded, find_buyers, numbered, purchase_lines
 from firstcart.sources.tables import Source, Tables
 
 DIRECTORY_COLUMNS = ("push_id", "card_number", "createdate")
@@ -48,7 +49,7 @@ def distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
 def anti_join_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """The directory rows of customers who never bought online; none if a buyer has no ID."""
     directory = Tables(spark, source).client_cards.select(*DIRECTORY_COLUMNS)
-    return non_buyers(directory, distinct_buyers(spark, source))
+    return BuyerExclusion(distinct_buyers(spark, source)).apply(directory)
 
 
 def purchases_of(listed: DataFrame, purchases: DataFrame) -> DataFrame:

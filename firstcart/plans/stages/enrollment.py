@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firstcart.operators.customers import day_one_rows, distinct_ids
+from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.joins import lookup
-from firstcart.operators.purchases import find_buyers, non_buyers
+from firstcart.operators.purchases import find_buyers
 from firstcart.settings import AS_OF
 from firstcart.sources.folders import scratch_folder
 from firstcart.sources.registry import Registry
@@ -24,7 +25,7 @@ def union_registry(spark: SparkSession, source: Source, as_of: date = AS_OF) ->
     tables = Tables(spark, source)
     buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
     day_one = distinct_ids(day_one_rows(tables.client_cards, as_of))
-    return tables.registry.unionByName(non_buyers(day_one, buyers))
+    return tables.registry.unionByName(BuyerExclusion(buyers).apply(day_one))
 
 
 def dedup_registry(spark: SparkSession, source: Source) -> DataFrame:

@@ -59,8 +59,8 @@ def past_contacts(tables: Tables, offers: DataFrame, first_run: date, last_run:
 def campaign_replay(
     spark: SparkSession,
     source: Source,
+    as_of: date = AS_OF,
     first_run: date = FIRST_RUN,
-    last_run: date = AS_OF,
     folder: str | None = None,
 ) -> DataFrame:
     """Store and return the contact history, each run seeing only the rows that had arrived by then.
@@ -69,7 +69,7 @@ def campaign_replay(
     """
     tables = Tables(spark, source)
     offers = live_offers(tables.offer_sheet)
-    contacts = attach_offers(past_contacts(tables, offers, first_run, last_run), offers)
+    contacts = attach_offers(past_contacts(tables, offers, first_run, as_of), offers)
     folder = folder or scratch_folder(spark, "contacts")
     history = StoredTable(spark, folder, HISTORY_SCHEMA, partition_by=("run_month",))
     history.replace(contacts.withColumn("run_month", month_start("run_date")))
@@ -77,11 +77,11 @@ def campaign_replay(
 
 
 def late_buyer_contacts(
-    spark: SparkSession, source: Source, first_run: date = FIRST_RUN, last_run: date = AS_OF
+    spark: SparkSession, source: Source, as_of: date = AS_OF, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """Customers who got first-order offers after buying online, because the proof arrived late."""
     tables = Tables(spark, source)
-    contacts = past_contacts(tables, live_offers(tables.offer_sheet), first_run, last_run)
+    contacts = past_contacts(tables, live_offers(tables.offer_sheet), first_run, as_of)
     bought_by = first_run_to_see("first_purchase_at")
     # The first condition follows from the second, but can be tested before the steps are listed.
     wasted = contacts.where((bought_by <= F.col("last_day")) & (bought_by <= F.col("run_date")))
@@ -91,11 +91,11 @@ def late_buyer_contacts(
 
 
 def reach_estimate(
-    spark: SparkSession, source: Source, first_run: date = FIRST_RUN, last_run: date = AS_OF
+    spark: SparkSession, source: Source, as_of: date = AS_OF, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """Exact messages and estimated customers per week and audience, with totals as nulls."""
     tables = Tables(spark, source)
-    contacts = past_contacts(tables, live_offers(tables.offer_sheet), first_run, last_run)
+    contacts = past_contacts(tables, live_offers(tables.offer_sheet), first_run, as_of)
     cells = contacts.groupBy(week_start("run_date").alias("week_start"), "audience").agg(
         F.count("*").alias("messages"), distinct_sketch("push_id").alias("customers")
     )

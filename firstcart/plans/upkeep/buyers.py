@@ -1,15 +1,16 @@
 """A stored table of online buyers, so that the daily run needn't search all purchases again."""
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstcart.errors import FolderError
 from firstcart.operators.customers import card_holders, distinct_ids
 from firstcart.operators.frames import split_by_time, stack
 from firstcart.operators.joins import lookup
 from firstcart.operators.purchases import carded, numbered, online_orders
+from firstcart.settings import AS_OF
 from firstcart.sources.folders import materialize, scratch_folder
 from firstcart.sources.stored_table import StoredTable, last_commit_wins
 from firstcart.sources.tables import Source, Tables
@@ -28,9 +29,6 @@ RECEIPTS_SCHEMA = (
 )
 ORDERS_SCHEMA = "id_check bigint, order_seen_at timestamp_ntz"
 
-# The history, the last month and the last day.
-LOAD_CUTS = (date(2024, 5, 1), date(2024, 5, 31))
-
 
 class BuyerTable:
     """The buyers stored in ``folder``, and the online receipts from which they are updated."""
@@ -43,6 +41,12 @@ class BuyerTable:
         """One row per buyer with an ID, as of the last completed update."""
         return self._buyers.read()
 
+    def require(self) -> "BuyerTable":
+        """The table itself, unless it was never updated, which would pass for having no buyers."""
+        if not self._buyers.commits():
+            raise FolderError(f"no buyer table in {self._buyers.folder}")
+        return self
+
     def has_update(self, number: int) -> bool:
         """Whether the update with this number is complete."""
         return self._buyers.has_commit(number)
@@ -54,7 +58,7 @@ class BuyerTable:
 
         Args:
             matches: Newly matched receipt rows, with their order's ``order_seen_at``.
-            holders: All ``card_holders`` so far.
+            holders: All ``card_holders`` so far, those of several loads not necessarily merged.
             new_holders: Those of them that are new or changed.
         """
         new = self._purchases.append(_per_receipt(_as_purchases(matches)), number)
@@ -62,8 +66,9 @@ class BuyerTable:
         if new_holders is not None:
             affected = stack(affected, new_holders)
         holders = lookup(holders, distinct_ids(affected), "push_id", "left_semi")
-        totals = _buyer_totals(materialize(holders, "holders"), self._purchases.read())
-        self._buyers.append(totals, number)
+        holders = materialize(_first_holdings(holders), "holders")
+        purchases = materialize(self._purchases.read_matching(holders, "card_number"), "purchases")
+        self._buyers.append(_buyer_totals(holders, purchases), number)
 
 
 class BuyerLoads:
@@ -75,9 +80,9 @@ class BuyerLoads:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.buyers = BuyerTable(spark, folder)
-        self._holders = StoredTable(spark, f"{folder}/holders", HOLDERS_SCHEMA, _first_holdings)
+        self._holders = StoredTable(spark, f"{folder}/holders", HOLDERS_SCHEMA)
         self._receipts = StoredTable(spark, f"{folder}/receipts", RECEIPTS_SCHEMA)
-        self._orders = StoredTable(spark, f"{folder}/orders", ORDERS_SCHEMA, _first_orders)
+        self._orders = StoredTable(spark, f"{folder}/orders", ORDERS_SCHEMA)
 
     def apply(self, number: int, directory: DataFrame, receipts: DataFrame, sales: DataFrame) -> None:
         """Merge one load. A completed ``number`` is skipped, and an interrupted one continued."""
@@ -93,11 +98,10 @@ class BuyerLoads:
         self.buyers.update(number, matches, self._holders.read(), new_holders)
 
 
-def buyers_incremental(
-    spark: SparkSession, source: Source, cuts: Sequence[date] = LOAD_CUTS
-) -> DataFrame:
-    """The buyer table built from the source in successive loads, divided by arrival at ``cuts``."""
-    tables = Tables(spark, source)
+def buyers_incremental(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """The buyer table after three loads: up to yesterday's month, up to yesterday, and the rest."""
+    tables, yesterday = Tables(spark, source), as_of - timedelta(days=1)
+    cuts = (yesterday.replace(day=1), yesterday)
     loads = BuyerLoads(spark, scratch_folder(spark, "buyer-table"))
     inputs = (tables.client_cards, tables.receipts, tables.online_sales)
     for number, load in enumerate(zip(*[split_by_time(rows, "loaded_at", cuts) for rows in inputs])):
@@ -109,10 +113,6 @@ def _first_holdings(rows: DataFrame) -> DataFrame:
     return rows.groupBy("push_id", "card_number").agg(F.min("card_seen_at").alias("card_seen_at"))
 
 
-def _first_orders(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id_check").agg(F.min("order_seen_at").alias("order_seen_at"))
-
-
 def _as_purchases(matches: DataFrame) -> DataFrame:
     return matches.selectExpr(
         "card_number",

@@ -22,6 +22,8 @@ LIST_KEYS = ("step", "audience")
 DETAIL_SCHEMA = "createdate timestamp_ntz, push_id bigint, age_days int, offer string, audience int"
 DETAIL_COLUMNS = ("createdate", "push_id", "age_days", "audience", "offer")
 
+_PARTITIONS_PER_FILE = 8
+
 
 def upload_layout(recipients: DataFrame) -> DataFrame:
     """Each recipient's list, with the ID alone under the upload header."""
@@ -40,12 +42,12 @@ def read_upload_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ID line of the export as raw text, with its list and its file's raw first line."""
-    lines = spark.read.schema("value string, step int, audience int").text(str(folder))
-    lines = lines.select(*LIST_KEYS, F.col("_metadata.file_path").alias("file"), "value")
-    is_id = F.col("value").rlike(r"\A-?[0-9]+\z")
-    headers = lines.where(~is_id).select("file", F.col("value").alias("header"))
-    listed = lines.where(is_id).join(headers, "file", "left")
-    return listed.select(*LIST_KEYS, "header", F.col("value").alias("line"))
+    lines = spark.read.text(str(folder), recursiveFileLookup=True)
+    lines = lines.selectExpr("_metadata.file_path AS file", "value AS line")
+    is_id = F.col("line").rlike(r"\A-?[0-9]+\z")
+    headers = lines.where(~is_id).withColumnRenamed("line", "header")
+    keys = [F.regexp_extract("file", f".*/{k}=([0-9]+)/", 1).cast("int").alias(k) for k in LIST_KEYS]
+    return lines.where(is_id).join(headers, "file", "left").select(*keys, "header", "line")
 
 
 def write_audience_details(recipients: DataFrame, folder: str) -> None:
@@ -64,12 +66,20 @@ def replace_export(
     """Write ``rows`` in folders by ``keys``, in place of the whole previous export.
 
     The overwrite is static, because a dynamic one would keep yesterday's list for a group that is
-    empty today. It is refused if ``folder`` holds anything but such an export. Rebalancing gives a
-    small list one file and spreads a large one over many tasks.
+    empty today. It is refused if ``folder`` holds anything but such an export.
     """
     found = folders.entries(rows.sparkSession, folder)
     foreign = [e.name for e in found if not (e.is_folder and e.name.startswith(f"{keys[0]}="))]
     if foreign:
         raise FolderError(f"{folder} is not an export by {keys[0]}: it holds {min(foreign)!r}")
-    writer = rows.hint("rebalance", *keys).write.format(file_format).partitionBy(*keys)
+    writer = _one_task_per_file(rows, keys).write.format(file_format).partitionBy(*keys)
     writer.options(**options, partitionOverwriteMode="static").mode("overwrite").save(str(folder))
+
+
+def _one_task_per_file(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Give each group one file per few input partitions, so that no task gets a large group whole.
+
+    The fixed number of tasks keeps a small export's many files from being created one by one.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys, F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstcart.operators.joins import lookup
 from firstcart.sources import folders
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
@@ -72,6 +73,12 @@ class StoredTable:
         commits = [commit for commit in self.commits() if before is None or commit.number < before]
         return self._read(_since_snapshot(commits))
 
+    def read_matching(self, others: DataFrame, key: str) -> DataFrame:
+        """The current rows whose ``key`` occurs in ``others``. Only these are merged."""
+        commits = _since_snapshot(self.commits())
+        rows = lookup(self._scan(commits), others.select(key).distinct(), key, "left_semi")
+        return self._merged(rows, commits)
+
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Commit new or changed ``rows``, at most one per key, and return them as stored.
 
@@ -107,14 +114,17 @@ class StoredTable:
         return commit
 
     def _read(self, commits: list[Commit]) -> DataFrame:
+        return self._merged(self._scan(commits), commits)
+
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        schema = f"{self.schema}, commit string"
         if not commits:
             # The limit lets the optimizer see that there are no rows, and drop joins with them.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self.spark.read.options(**self.options, basePath=self.folder).load(
-            [self._partition(commit) for commit in commits],
-            self.file_format,
-            f"{self.schema}, commit string",
-        )
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.options(**self.options, basePath=self.folder)
+        return reader.load([self._partition(commit) for commit in commits], self.file_format, schema)
+
+    def _merged(self, rows: DataFrame, commits: list[Commit]) -> DataFrame:
         if self.merge and len(commits) > 1:
             rows = self.merge(rows)
         return rows.select(self._columns())

@@ -16,12 +16,16 @@ from firstcart.sources.tables import SCHEMAS
 # A replay delivers the history first and the last thirty days after a restart.
 REPLAY_CUTS = (AS_OF - timedelta(days=30),)
 
-# State that grows with the data belongs on the executors' disks, not in their heaps.
 STATE_SETTINGS = {
+    # State that grows with the data belongs on the executors' disks, not in their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for a watermark, so old state can as well go with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

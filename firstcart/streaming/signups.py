@@ -127,7 +127,8 @@ class SignupCounts(StreamJob):
             self._counts.append(changed, number)
 
 
-def _known_buyers(tables: Tables) -> DataFrame:
+def known_buyers(tables: Tables) -> DataFrame:
+    """The buyers of the whole tables, computed once instead of for every batch."""
     buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
     return materialize(buyers, "buyers")
 
@@ -136,7 +137,7 @@ def enroll_stream(spark: SparkSession, source: Source, as_of: date = AS_OF) -> D
     """The registry after ``Enrollment`` has seen the whole directory, with ``is_new`` for its IDs."""
     tables, folder = Tables(spark, source), scratch_folder(spark, "enrollment")
     registry = Registry.starting_from(tables.registry, f"{folder}/registry")
-    job = Enrollment(folder, registry, _known_buyers(tables), last_run=as_of)
+    job = Enrollment(folder, registry, known_buyers(tables), last_run=as_of)
     stored = replay(job, client_cards=tables.client_cards)
     return with_enrollment(stored, tables.registry).select("push_id", (~F.col("is_enrolled")).alias("is_new"))
 
@@ -144,7 +145,7 @@ def enroll_stream(spark: SparkSession, source: Source, as_of: date = AS_OF) -> D
 def round_one_stream(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The recipients after ``FirstRoundOffers`` has seen the whole directory."""
     tables, folder = Tables(spark, source), scratch_folder(spark, "first-round")
-    job = FirstRoundOffers(folder, tables.registry, _known_buyers(tables), tables.offer_sheet, as_of)
+    job = FirstRoundOffers(folder, tables.registry, known_buyers(tables), tables.offer_sheet, as_of)
     return replay(job, client_cards=tables.client_cards)
 
 
