@@ -40,7 +40,9 @@ def non_buyer_segments(
     points = customers.groupBy(*MEASURES).count()
     points = points.repartition(max(_MIN_TASKS, count // _POINTS_PER_TASK), *MEASURES)
     points = points.sortWithinPartitions(*MEASURES).withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    learner = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=0.01, solver="row")
+    model = learner.fit(points)
 
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = [sorted(centers).index(center) + 1 for center in centers]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstcart.errors import FolderError
 from firstcart.operators.joins import lookup
 from firstcart.sources import folders
 
@@ -89,7 +90,10 @@ class StoredTable:
         earlier = [commit for commit in commits if commit.number == number]
         if earlier:
             return self._read(earlier[:1])
-        commit = self._write(rows, _next_number(commits) if number is None else number, CHANGES)
+        number = _next_number(commits) if number is None else number
+        if number < _next_number(commits):
+            raise FolderError(f"{self.folder} is already past commit {number}")
+        commit = self._write(rows, number, CHANGES)
         self._compact_if_due([*commits, commit])
         return self._read([commit])
 

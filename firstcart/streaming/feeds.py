@@ -1,6 +1,6 @@
 """Reading feeds of arriving files, starting jobs on them, and replaying tables as feeds."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta

@@ -58,3 +58,18 @@ def null_buyer(tmp_path_factory) -> Path:
 def empty(tmp_path_factory) -> Path:
     """Valid offers, and no rows in any other table."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    originals = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in originals.items():
+        spark.conf.set(key, value)
