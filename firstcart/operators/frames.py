@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from firstcart.functions.dates import midnight
 
+_PARTITIONS_PER_FILE = 8
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of ``frames``, matched by column name, with nulls for the columns that one lacks.
@@ -28,6 +30,15 @@ def split_by_time(rows: DataFrame, time: str, cuts: Sequence[date]) -> list[Data
     return [*parts, rows]
 
 
+def spread_for_writing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each group one file per few input partitions, so that no task gets a large group whole.
+
+    The fixed number of tasks keeps a small table's many files from being created one by one.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys, F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE))
+
+
 def grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
     """One row for every combination of the few given values."""
     rows = spark.range(1, numPartitions=1)

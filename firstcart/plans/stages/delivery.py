@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstcart.operators.frames import stack
 from firstcart.plans.monitoring.today import RunPreview
-from firstcart.settings import AS_OF, ROUND_ONE, ROUND_TWO, ROUNDS, Round
+from firstcart.settings import AS_OF, AUDIENCES, ROUND_ONE, ROUND_TWO, ROUNDS, Round
 from firstcart.sources import exports
 from firstcart.sources.folders import scratch_folder
 from firstcart.sources.tables import Source
@@ -22,11 +23,10 @@ def filter_has_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -
     return _messages(spark, source, as_of, *ROUNDS)
 
 
-def filter_audience(
-    spark: SparkSession, source: Source, as_of: date = AS_OF, audience: int = 1
-) -> DataFrame:
-    """The day's messages to one audience."""
-    return filter_has_offer(spark, source, as_of).where(F.col("audience") == audience)
+def filter_audience(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """The day's messages, selected audience by audience. Each selection reads only its own files."""
+    details = _details_of(_messages(spark, source, as_of, *ROUNDS))
+    return stack(*[details.where(F.col("audience") == audience) for audience in AUDIENCES])
 
 
 def project_upload_layout(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -46,17 +46,21 @@ def sink_full_refresh(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
 def sink_audience_detail(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The second round's data sets per audience, read back from their files."""
-    folder = scratch_folder(spark, "stage")
-    exports.write_audience_details(_messages(spark, source, as_of, ROUND_TWO), folder)
-    return exports.read_audience_details(spark, folder)
+    return _details_of(_messages(spark, source, as_of, ROUND_TWO))
 
 
 def _messages(spark: SparkSession, source: Source, as_of: date, *rounds: Round) -> DataFrame:
     return RunPreview(spark, source, as_of, rounds).due().where("offer IS NOT NULL")
 
 
+def _details_of(messages: DataFrame) -> DataFrame:
+    folder = f"{scratch_folder(messages.sparkSession, 'stage')}/audience_details"
+    exports.write_audience_details(messages, folder)
+    return exports.read_audience_details(messages.sparkSession, folder)
+
+
 def _lists_after(spark: SparkSession, source: Source, run_dates: list[date]) -> DataFrame:
-    folder = scratch_folder(spark, "stage")
+    folder = f"{scratch_folder(spark, 'stage')}/upload_lists"
     for run_date in run_dates:
         exports.write_upload_lists(_messages(spark, source, run_date, ROUND_ONE), folder)
     return exports.read_upload_lists(spark, folder)

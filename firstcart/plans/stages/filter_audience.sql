@@ -1,3 +1 @@
-SELECT push_id, createdate, audience, round_no, age_days, step, offer
-FROM messages_today
-WHERE audience = 1
+SELECT createdate, push_id, age_days, audience, offer FROM messages_today

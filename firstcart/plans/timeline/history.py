@@ -16,7 +16,7 @@ from firstcart.functions.dates import (
 from firstcart.functions.sketches import distinct_estimate, distinct_sketch
 from firstcart.operators.customers import dated, day_one_rows
 from firstcart.operators.joins import lookup
-from firstcart.operators.offers import live_offers
+from firstcart.operators.offers import SLOT, live_offers
 from firstcart.operators.purchases import first_purchases
 from firstcart.operators.recipients import attach_offers, scheduled_steps
 from firstcart.settings import AS_OF, CAMPAIGN_DAYS, FIRST_RUN
@@ -69,10 +69,14 @@ def campaign_replay(
     """
     tables = Tables(spark, source)
     offers = live_offers(tables.offer_sheet)
-    contacts = attach_offers(past_contacts(tables, offers, first_run, as_of), offers)
+    contacts = past_contacts(tables, offers, first_run, as_of).select(
+        month_start("run_date").alias("run_month"), "run_date", "push_id", "createdate", *SLOT
+    )
+    # The rows are put in the order of their files while they are still without the offers' texts.
+    contacts = contacts.hint("rebalance", "run_month").sortWithinPartitions("run_month")
     folder = folder or scratch_folder(spark, "contacts")
     history = StoredTable(spark, folder, HISTORY_SCHEMA, partition_by=("run_month",))
-    history.replace(contacts.withColumn("run_month", month_start("run_date")))
+    history.replace(attach_offers(contacts, offers))
     return history.read().drop("run_month")
 
 

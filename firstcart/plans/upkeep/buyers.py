@@ -11,7 +11,7 @@ from firstcart.operators.frames import split_by_time, stack
 from firstcart.operators.joins import lookup
 from firstcart.operators.purchases import carded, numbered, online_orders
 from firstcart.settings import AS_OF
-from firstcart.sources.folders import materialize, scratch_folder
+from firstcart.sources.folders import materialized, scratch_folder
 from firstcart.sources.stored_table import StoredTable, last_commit_wins
 from firstcart.sources.tables import Source, Tables
 
@@ -66,9 +66,10 @@ class BuyerTable:
         if new_holders is not None:
             affected = stack(affected, new_holders)
         holders = lookup(holders, distinct_ids(affected), "push_id", "left_semi")
-        holders = materialize(_first_holdings(holders), "holders")
-        purchases = materialize(self._purchases.read_matching(holders, "card_number"), "purchases")
-        self._buyers.append(_buyer_totals(holders, purchases), number)
+        with materialized(_first_holdings(holders), "holders") as holders:
+            purchases = self._purchases.read_matching(holders, "card_number")
+            with materialized(purchases, "purchases") as purchases:
+                self._buyers.append(_buyer_totals(holders, purchases), number)
 
 
 class BuyerLoads:

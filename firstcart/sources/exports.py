@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstcart.errors import FolderError
+from firstcart.operators.frames import spread_for_writing
 from firstcart.sources import folders
 
 # The messaging service's upload header: a single CSV field made of six tab-separated captions
@@ -22,8 +23,6 @@ LIST_KEYS = ("step", "audience")
 DETAIL_SCHEMA = "createdate timestamp_ntz, push_id bigint, age_days int, offer string, audience int"
 DETAIL_COLUMNS = ("createdate", "push_id", "age_days", "audience", "offer")
 
-_PARTITIONS_PER_FILE = 8
-
 
 def upload_layout(recipients: DataFrame) -> DataFrame:
     """Each recipient's list, with the ID alone under the upload header."""
@@ -65,21 +64,15 @@ def replace_export(
 ) -> None:
     """Write ``rows`` in folders by ``keys``, in place of the whole previous export.
 
-    The overwrite is static, because a dynamic one would keep yesterday's list for a group that is
-    empty today. It is refused if ``folder`` holds anything but such an export.
+    The folder is swapped as a whole, so no list survives for a group that is empty today, and a
+    failed write leaves the previous export.
+
+    Raises:
+        FolderError: ``folder`` holds something other than such an export.
     """
-    found = folders.entries(rows.sparkSession, folder)
-    foreign = [e.name for e in found if not (e.is_folder and e.name.startswith(f"{keys[0]}="))]
+    spark, prefix = rows.sparkSession, f"{keys[0]}="
+    foreign = [e.name for e in folders.entries(spark, folder) if not e.name.startswith(prefix)]
     if foreign:
         raise FolderError(f"{folder} is not an export by {keys[0]}: it holds {min(foreign)!r}")
-    writer = _one_task_per_file(rows, keys).write.format(file_format).partitionBy(*keys)
-    writer.options(**options, partitionOverwriteMode="static").mode("overwrite").save(str(folder))
-
-
-def _one_task_per_file(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Give each group one file per few input partitions, so that no task gets a large group whole.
-
-    The fixed number of tasks keeps a small export's many files from being created one by one.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys, F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE))
+    with folders.replacement_for(spark, folder) as draft:
+        spread_for_writing(rows, keys).write.save(draft, file_format, partitionBy=keys, **options)

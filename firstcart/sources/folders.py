@@ -1,8 +1,14 @@
-"""Folders on the cluster's file system, and scratch space that outlives any executor."""
+"""Folders on the cluster's file system, and scratch space that outlives any executor.
+
+Only folders that a function here has just named and filled are ever deleted.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +25,6 @@ class Entry:
     is_folder: bool
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
     file_system, location = _locate(spark, path)
@@ -32,8 +33,8 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` from the root of its file system, without scheme or host."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().getPath()
+    _, location = _locate(spark, path)
+    return location.toUri().getPath()
 
 
 def entries(spark: SparkSession, folder: str) -> list[Entry]:
@@ -41,7 +42,8 @@ def entries(spark: SparkSession, folder: str) -> list[Entry]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    found = [Entry(s.getPath().getName(), s.isDirectory()) for s in file_system.listStatus(location)]
+    statuses = file_system.listStatus(location)
+    found = [Entry(status.getPath().getName(), status.isDirectory()) for status in statuses]
     return [entry for entry in found if not entry.name.startswith(("_", "."))]
 
 
@@ -51,24 +53,38 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise FolderError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="firstcart-"))
-    return context.getCheckpointDir()
+@contextmanager
+def replacement_for(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Name a new folder to write, which takes the place of ``folder`` once it is complete.
+
+    If the writing fails, ``folder`` stays as it was. What it held before is kept as a record of what
+    was published, under the time of its replacement in the sibling folder ``FOLDER.history``.
+    """
+    file_system, target = _locate(spark, folder)
+    stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
+    draft = target.suffix(f".draft-{stamp}")
+
+    def move(source, destination) -> None:
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(source, destination):
+            raise FolderError(f"could not move {source} to {destination}")
+
+    try:
+        yield draft.toString()
+        if file_system.exists(target):
+            move(target, target.suffix(f".history/{stamp}"))
+        move(draft, target)
+    finally:
+        file_system.delete(draft, True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder in the session's shared checkpoint folder, kept until Spark exits."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/firstcart-{purpose}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
+    """Make a new folder in the session's shared checkpoint folder, kept until Spark exits."""
+    name = f"firstcart-{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, f"{_shared_folder(spark)}/{name}")
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+    return location.toString()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -77,7 +93,39 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives the planner the rows'
     true size for choosing later joins.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a long-running job gathers no scratch."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        file_system, location = _locate(rows.sparkSession, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise FolderError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="firstcart-"))
+    return context.getCheckpointDir()
+
+
+def _locate(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path in full."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system, file_system.makeQualified(location)

@@ -53,9 +53,9 @@ class Registry:
             self._table.replace(distinct_ids(self.read().unionByName(ids.select("push_id"))))
             return
         unseen = distinct_ids(ids).join(self.read(), "push_id", "left_anti")
-        unseen = folders.materialize(unseen, "unseen-ids")
-        if not unseen.isEmpty():
-            self._table.append(unseen)
+        with folders.materialized(unseen, "unseen-ids") as unseen:
+            if not unseen.isEmpty():
+                self._table.append(unseen)
 
     def _starting_files(self) -> list[str]:
         found = folders.entries(self.spark, self.folder)

@@ -23,15 +23,12 @@ def read_registry_copies(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     lines = scan.select(
-        name_within(spark, folder, "_metadata.file_path").alias("path"),
-        position.alias("position"),
-        "_metadata.file_size",
-        "value",
+        "_metadata.file_path", "_metadata.file_size", position.alias("position"), "value"
     )
     lines = materialize(lines, "registry-lines")
-    files = _file_outlines(lines)
+    files = _file_outlines(lines).withColumn("path", name_within(spark, folder, "file_path"))
 
-    body = lookup(lines, files.where(F.col("header") == HEADER), "path")
+    body = lookup(lines, files.where(F.col("header") == HEADER), "file_path")
     body = body.where("position > first_position").withColumn("line", _line("value", "position"))
     content = F.regexp_replace(F.trim("line"), r'(?s)\A"(.*)"\z', "$1")
     push_id = F.regexp_extract(content, r"\A(-?[0-9]+)(\.0)?\z", 1).try_cast("bigint")
@@ -54,7 +51,7 @@ def _file_outlines(lines: DataFrame) -> DataFrame:
     # one short of a line feed per line exactly if the file doesn't end in one.
     spare_bytes = F.max("file_size") - F.sum(F.octet_length("value") + 1)
     ends_open = spare_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
-    files = lines.groupBy("path").agg(
+    files = lines.groupBy("file_path").agg(
         F.min("position").alias("first_position"),
         F.when(ends_open, F.max("position")).alias("open_position"),
         F.min_by("value", "position").alias("header"),

@@ -109,10 +109,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> Commit:
         commit = Commit(number, kind, uuid.uuid4().hex)
-        rows = rows.select(self._columns())
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.file_format).options(**self.options)
+        writer = rows.select(self._columns()).write.format(self.file_format).options(**self.options)
         writer.partitionBy(*self.partition_by).save(self._partition(commit))
         folders.create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
         return commit

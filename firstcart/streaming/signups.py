@@ -10,7 +10,7 @@ from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import arrived_in_time, day_of, day_one
 from firstcart.functions.schedule import in_window
 from firstcart.operators.customers import dated, day_one_rows, distinct_ids
-from firstcart.operators.frames import stack
+from firstcart.operators.frames import spread_for_writing, stack
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import live_offers
 from firstcart.operators.outcomes import with_enrollment
@@ -85,8 +85,8 @@ class FirstRoundOffers(StreamJob):
         due = self._due.read()
         enrolled = distinct_ids(stack(self._registry, day_one_rows(due, self._as_of)))
         waiting = due.join(self._recipients.read(), self._SIGNUP, "left_anti")
-        released = lookup(waiting, enrolled, "push_id", "left_semi")
-        self._recipients.append(with_offer(released, self._offers), number)
+        released = with_offer(lookup(waiting, enrolled, "push_id", "left_semi"), self._offers)
+        self._recipients.append(spread_for_writing(released, LIST_KEYS), number)
 
 
 class SignupCounts(StreamJob):

@@ -142,7 +142,9 @@ def test_a_second_run_changes_nothing(installation):
 def test_a_day_without_recipients_clears_both_exports(installation):
     installation.run()
     assert installation.run(as_of=AS_OF + timedelta(days=400)) == []
-    assert not list(installation.folder.rglob("audience=*"))
+    for export in (installation.site.upload_lists, installation.site.audience_details):
+        assert not list(Path(export).rglob("audience=*"))
+        assert list(Path(f"{export}.history").rglob("audience=*"))
 
 
 def test_a_null_buyer_empties_both_rounds_with_a_warning(spark, tmp_path, caplog):
@@ -194,15 +196,18 @@ def test_a_restart_repairs_an_export_that_failed_midway(installation, monkeypatc
         exports.write_upload_lists(recipients.withColumn("push_id", broken), folder)
 
     installation.run(as_of=AS_OF - timedelta(days=3))
+    earlier = installation.lists()
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
         patch.setattr(run, "write_upload_lists", fail_while_writing)
         installation.run()
     assert installation.enrolled() == sorted(ENROLLED | {11})
+    assert installation.lists() == earlier
+    assert not list(installation.folder.glob("*.draft-*"))
     assert installation.run() == DUE
     assert installation.lists() == LISTS
 
 
-def test_a_folder_with_other_content_is_not_overwritten(installation):
+def test_a_folder_with_other_content_is_not_replaced(installation):
     notes = Path(installation.site.upload_lists, "notes.txt")
     notes.parent.mkdir()
     notes.write_text("keep")

@@ -71,7 +71,7 @@ def test_frequent_keys_include_one_just_above_the_share(spark):
 
 def test_a_large_list_is_written_by_several_tasks(spark, tmp_path):
     recipients = spark.range(6400, numPartitions=64).selectExpr("id AS push_id", "1 AS step", "1 AS audience")
-    write_upload_lists(recipients, tmp_path)
+    write_upload_lists(recipients, tmp_path / "lists")
     sizes = [len(file.read_text().splitlines()) - 1 for file in tmp_path.rglob("*.csv")]
     assert sum(sizes) == 6400
     assert len(sizes) > 2
