@@ -14,6 +14,7 @@ from firstcart.errors import CampaignError
 from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.purchases import find_buyers
 from firstcart.plans.daily.run import Site, enroll_days, run_day
+from firstcart.plans.data import CampaignData
 from firstcart.plans.offers.workbooks import load_workbooks
 from firstcart.plans.upkeep.buyers import BuyerLoads, BuyerTable
 from firstcart.plans.upkeep.registry_import import import_copies
@@ -79,7 +80,8 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 
 def import_registry(spark: SparkSession, args: Arguments) -> None:
     """Merge a folder of stray CSV copies into the registry."""
-    _print_counts(import_copies(args.copies, _registry(spark, args), args.quarantine), "in_registry")
+    merged = import_copies(args.copies, _registry(spark, args), args.quarantine)
+    _print_counts(merged, "in_registry")
 
 
 def load_offers(spark: SparkSession, args: Arguments) -> None:
@@ -125,8 +127,9 @@ def _customers(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFra
 
     def read(table: str, schema: str, key: str) -> DataFrame:
         if args.data.startswith("jdbc:"):
-            return Database(args.data, login, args.connections).read_by_key(spark, table, schema, key)
-        return spark.read.parquet(f"{args.data}/{table}.parquet")
+            database = Database(args.data, login, args.connections)
+            return database.read_by_key(spark, table, schema, key)
+        return Tables(spark, args.data).load(table)
 
     directory = read(args.directory, DIRECTORY_SCHEMA, "card_number")
     if args.buyer_table:
@@ -152,7 +155,7 @@ def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
         return self_contained[args.name](spark, folder)
     if not args.data:
         raise CampaignError(f"the {args.name} stream needs --data")
-    tables = Tables(spark, args.data)
+    tables = CampaignData(spark, args.data)
     if args.name == "buyers":
         return LiveBuyers(folder, tables.client_cards, tables.receipts)
     registry, buyers = _registry(spark, args), known_buyers(tables)
@@ -192,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--first-run", type=date.fromisoformat, required=True)
     options.add_argument("--last-run", type=date.fromisoformat, required=True)
 
-    command(import_registry, site=site, copies="folder of CSV files", quarantine="folder for rejects")
+    command(import_registry, site=site, copies="folder of CSV files", quarantine="for rejects")
     command(load_offers, workbooks="folder of XLSX files", output="folder for both tables")
     command(sync_trial, data=data, output="folder of the stored trial directory")
 

@@ -122,7 +122,8 @@ in_window AS (
 
 -- Those of enrolled non-buyers, if null buyers have no effect.
 unblocked_today AS (
-    SELECT * FROM in_window SEMI JOIN enrolled_today USING (push_id) ANTI JOIN buyers USING (push_id)
+    SELECT *
+    FROM in_window SEMI JOIN enrolled_today USING (push_id) ANTI JOIN buyers USING (push_id)
 ),
 
 candidates_today AS (
@@ -197,7 +198,8 @@ conversion_counts AS (
 ),
 
 current_receipts AS (
-    SELECT *, id_check IN (SELECT id_check FROM online_sales WHERE id_check IS NOT NULL) AS is_online
+    SELECT *,
+           id_check IN (SELECT id_check FROM online_sales WHERE id_check IS NOT NULL) AS is_online
     FROM receipts
     WHERE id_check IS NOT NULL
     QUALIFY row_number() OVER (

@@ -20,23 +20,30 @@ _WORDS_PER_ROW = 1024
 
 
 def build_filter(ids: DataFrame, count: int) -> DataFrame:
-    """The filter for ``count`` distinct ``push_id``s, as runs of ``words`` from ``first_word`` on."""
+    """The filter of ``count`` distinct ``push_id``s, as rows of ``first_word`` and ``words``."""
     size = max(1, math.ceil(count * BITS_PER_ID / 64))
-    blank = ids.sparkSession.range(size).select(F.col("id").alias("word_no"), F.lit(0).alias("word"))
+    blank = ids.sparkSession.range(size).selectExpr("id AS word_no", "0 AS word")
     marked = ids.select(_word_no(F.lit(size)), _mask().alias("word"))
-    words = stack(marked, blank).groupBy("word_no").agg(F.bit_or("word").alias("word"))
     first_word = F.col("word_no") - F.col("word_no") % _WORDS_PER_ROW
-    run = F.sort_array(F.collect_list(F.struct("word_no", "word")))
-    return words.groupBy(first_word.alias("first_word")).agg(run["word"].alias("words"))
+    in_order = F.sort_array(F.collect_list(F.struct("word_no", "word")))
+    return (
+        stack(marked, blank)
+        .groupBy("word_no")
+        .agg(F.bit_or("word").alias("word"))
+        .groupBy(first_word.alias("first_word"))
+        .agg(in_order["word"].alias("words"))
+    )
 
 
 def probe_filter(ids: DataFrame, bloom: DataFrame, name: str) -> DataFrame:
-    """Add the flag ``name`` to ``ids``: false only if the ``push_id`` is surely not in ``bloom``."""
-    words = bloom.select("first_word", F.posexplode("words").alias("offset", "word"))
-    words = words.select((F.col("first_word") + F.col("offset")).alias("word_no"), "word")
+    """``ids`` with the flag ``name``, which is false only for an ID that is not in ``bloom``."""
+    words = bloom.select("first_word", F.posexplode("words").alias("position", "word"))
     size = bloom.agg(F.sum(F.size("words"))).scalar()
-    probed = ids.select("*", _word_no(size), _mask().alias("mask")).join(words, "word_no")
-    return probed.select(*ids.columns, F.expr("word & mask = mask").alias(name))
+    return (
+        ids.select("*", _word_no(size), _mask().alias("mask"))
+        .join(words.selectExpr("first_word + position AS word_no", "word"), "word_no")
+        .select(*ids.columns, F.expr("word & mask = mask").alias(name))
+    )
 
 
 def _word_no(size: Column) -> Column:

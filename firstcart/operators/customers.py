@@ -60,12 +60,14 @@ def day_one_rows(directory: DataFrame, first_run: date, last_run: date | None =
 
 def membership(**lists: DataFrame) -> DataFrame:
     """One row per non-null ``push_id`` of any of the lists, with a flag named after each list."""
-    tagged = [identified(ids).select("push_id", F.lit(n).alias("list")) for n, ids in enumerate(lists.values())]
+    tagged = [ids.select("push_id", F.lit(n).alias("list")) for n, ids in enumerate(lists.values())]
     flags = [F.bool_or(F.col("list") == n).alias(name) for n, name in enumerate(lists)]
-    return stack(*tagged).groupBy("push_id").agg(*flags)
+    return identified(stack(*tagged)).groupBy("push_id").agg(*flags)
 
 
-def standing(directory: DataFrame, buyers: DataFrame, registry: DataFrame, as_of: date) -> DataFrame:
+def standing(
+    directory: DataFrame, buyers: DataFrame, registry: DataFrame, as_of: date
+) -> DataFrame:
     """Per ID, ``is_buyer`` and, for the others, ``is_enrolled`` after the enrollment of ``as_of``.
 
     An ID for which both are false has no row.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firstcart.operators.customers import identified
 from firstcart.operators.joins import lookup
-from firstcart.sources.folders import materialize
+from firstcart.storage.folders import materialize
 
 _log = logging.getLogger(__name__)
 

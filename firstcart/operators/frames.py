@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstcart.functions.dates import midnight
@@ -39,12 +39,17 @@ def spread_for_writing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks, *keys, F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE))
 
 
-def grid(spark: SparkSession, **axes: Sequence) -> DataFrame:
-    """One row for every combination of the few given values."""
+def each_of(values: Sequence) -> Column:
+    """A generator that repeats a row once for each of a few fixed ``values``."""
+    return F.explode(F.lit(list(values)))
+
+
+def axes(spark: SparkSession, **values: Sequence) -> DataFrame:
+    """One row for every combination of a few fixed ``values``, given by column name."""
     rows = spark.range(1, numPartitions=1)
-    for name, values in axes.items():
-        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
-    return rows.select(*axes)
+    for name in values:
+        rows = rows.withColumn(name, each_of(values[name]))
+    return rows.select(*values)
 
 
 def calendar(spark: SparkSession, name: str, first: date, last: date) -> DataFrame:

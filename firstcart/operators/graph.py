@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from firstcart.operators.frames import stack
 from firstcart.operators.joins import lookup
-from firstcart.sources.folders import materialize
+from firstcart.storage.folders import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -56,14 +56,14 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a path joins to one of the distinct ``sources``, which are left out.
 
-    ``distance`` counts the edges of its shortest path, and ``source`` is the least source that near.
-    Unbranched stretches are first bridged by pointer jumping, so the number of passes grows with the
-    logarithm of a path's length and with its number of branchings, not with the length itself.
+    ``distance`` counts the edges of its shortest path, and ``source`` is the least one that near.
+    Unbranched stretches are first bridged by pointer jumping. The number of passes thus grows with
+    a path's branchings and the logarithm of its length, not with the length itself.
     """
     links = lookup(_both_ways(edges), sources, "node", "left_anti")
     arcs = _bridge_stretches(materialize(links, "links"))
 
-    start = sources.select("node", F.lit(0).cast("bigint").alias("distance"), F.col("node").alias("source"))
+    start = sources.selectExpr("node", "0L AS distance", "node AS source")
     best = materialize(_keep_best(_relax(arcs, start)), "distances")
     while not (improved := best.where("is_new")).isEmpty():
         settled = best.withColumn("is_new", F.lit(False))
@@ -74,35 +74,47 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 def _bridge_stretches(links: DataFrame) -> DataFrame:
     """Follow each link on through nodes with exactly two links: ``node``, ``target``, ``length``.
 
-    An arc's ``last_edge`` is the edge by which it reaches its target. An arc that starts at such a
-    node continues all arcs that arrive by the node's other edge, its ``entry``.
+    Every pass completes some arcs of each stretch, so fewer grow in the next. Once their number
+    stops falling, only rings are left, and these reach no source.
     """
-    ends = links.groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("neighbor").alias("low"), F.max("neighbor").alias("high")
+    arcs, grown_before = _first_arcs(links), None
+    while True:
+        arcs = materialize(_doubled(arcs), "arcs")
+        grown = arcs.where("grew").count()
+        if grown in (0, grown_before):
+            return arcs.selectExpr("node", "last_edge[1] AS target", "length")
+        grown_before = grown
+
+
+def _first_arcs(links: DataFrame) -> DataFrame:
+    """Each link as an arc, whose ``last_edge`` is the edge by which it reaches its target.
+
+    An arc from a node with two links continues all arcs that arrive by the other, its ``entry``.
+    """
+    passages = (
+        links.groupBy("node")
+        .agg(F.count("*").alias("n"), F.min("neighbor").alias("a"), F.max("neighbor").alias("b"))
+        .where("n = 2")
     )
-    other = F.when(F.col("neighbor") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    arcs = lookup(links, ends.where("degree = 2"), "node", "left").select(
+    return lookup(links, passages, "node", "left").selectExpr(
         "node",
-        F.when(F.col("degree") == 2, F.array(other, "node")).alias("entry"),
-        F.array("node", "neighbor").alias("last_edge"),
-        F.lit(1).cast("bigint").alias("length"),
+        "CASE neighbor WHEN a THEN array(b, node) WHEN b THEN array(a, node) END AS entry",
+        "array(node, neighbor) AS last_edge",
+        "1L AS length",
+    )
+
+
+def _doubled(arcs: DataFrame) -> DataFrame:
+    onward = arcs.where("entry IS NOT NULL").selectExpr(
+        "entry AS last_edge", "last_edge AS next_edge", "length AS added"
+    )
+    return lookup(arcs, onward, "last_edge", "left").selectExpr(
+        "node",
+        "entry",
+        "coalesce(next_edge, last_edge) AS last_edge",
+        "length + coalesce(added, 0) AS length",
+        "added IS NOT NULL AS grew",
     )
-    # Every pass completes some arcs of each stretch. Only rings, which reach no source, never end.
-    growing, before = None, None
-    while growing is None or 0 < growing != before:
-        onward = arcs.where("entry IS NOT NULL").selectExpr(
-            "entry AS last_edge", "last_edge AS next_edge", "length AS added"
-        )
-        arcs = lookup(arcs, onward, "last_edge", "left").selectExpr(
-            "node",
-            "entry",
-            "coalesce(next_edge, last_edge) AS last_edge",
-            "length + coalesce(added, 0) AS length",
-            "added IS NOT NULL AS grew",
-        )
-        arcs = materialize(arcs, "arcs")
-        growing, before = arcs.where("grew").count(), growing
-    return arcs.select("node", F.col("last_edge")[1].alias("target"), "length")
 
 
 def _relax(arcs: DataFrame, reached: DataFrame) -> DataFrame:

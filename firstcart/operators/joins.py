@@ -26,6 +26,11 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") ->
     return rows.join(per_key, F.greatest(key, key) == F.greatest(other, other), how).drop(other)
 
 
+def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``. A key may be hot on both sides."""
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")
+
+
 @dataclass(frozen=True)
 class FrequentKeys:
     """Estimated row counts of a column's most frequent values, out of ``total`` non-null rows."""
@@ -41,14 +46,19 @@ def frequent_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> Freque
     there are never more than ``4 / share`` in all.
     """
     tracked = math.ceil(12 / share)
-    lanes = rows.where(F.col(key).isNotNull()).groupBy(F.spark_partition_id() % _SKETCH_LANES)
-    lanes = lanes.agg(
-        F.expr(f"approx_top_k({key}, {tracked}, {tracked})").alias("top"),
-        F.struct(F.lit(None).cast("bigint").alias("item"), F.count("*").alias("count")).alias("all"),
+    top = F.expr(f"approx_top_k({key}, {tracked}, {tracked})")
+    # The total travels with the counts, as that of the null key.
+    all_rows = F.expr("named_struct('item', bigint(NULL), 'count', count(*))")
+    estimates = dict(
+        rows.where(F.col(key).isNotNull())
+        .groupBy(F.spark_partition_id() % _SKETCH_LANES)
+        .agg(F.array_append(top, all_rows).alias("counts"))
+        .select(F.inline("counts"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("rows"))
+        .orderBy(F.desc("rows"))
+        .take(math.ceil(4 / share) + 1)
     )
-    counts = lanes.select(F.inline(F.array_append("top", F.col("all")))).groupBy("item")
-    counts = counts.agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"))
-    estimates = dict(counts.take(math.ceil(4 / share) + 1))
     total = estimates.pop(None, 0)
     return FrequentKeys(total, {k: n for k, n in estimates.items() if n >= total * share / 2})
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from firstcart.errors import OfferSheetError
 from firstcart.functions.cells import label_of, occurrences, offer_in, step_of
+from firstcart.operators.frames import each_of
 from firstcart.settings import AUDIENCES, ROUNDS, Round
 
 # The columns that name one cell of a block, and one saved state of a draft worksheet.
@@ -74,19 +75,18 @@ def reachable_offers(worksheets: DataFrame) -> DataFrame:
 def _unpivot(worksheets: DataFrame, steps: Column) -> DataFrame:
     keys = [name for name in worksheets.columns if name != "blocks"]
     label = label_of(F.col("step"))
-    columns = worksheets.select(*keys, F.inline("blocks")).withColumn("step", F.explode(steps))
-    columns = columns.select(
-        *keys,
-        "round_no",
-        "step",
-        "audience_rows",
-        F.array_contains("reachable", F.col("step")).alias("is_reachable"),
-        occurrences(F.col("labels"), label).alias("label_count"),
-        (F.array_position("labels", label) - 1).cast("int").alias("position"),
-    )
     cell = F.get(F.get("audience_rows", F.col("audience") - 1), "position")
-    return columns.withColumn("audience", F.explode(F.lit(list(AUDIENCES)))).select(
-        *keys, *SLOT, offer_in(cell).alias("offer"), "is_reachable", "label_count"
+    return (
+        worksheets.select(*keys, F.inline("blocks"))
+        .withColumn("step", F.explode(steps))
+        .select(
+            "*",
+            F.array_contains("reachable", F.col("step")).alias("is_reachable"),
+            occurrences(F.col("labels"), label).alias("label_count"),
+            (F.array_position("labels", label) - 1).cast("int").alias("position"),
+        )
+        .withColumn("audience", each_of(AUDIENCES))
+        .select(*keys, *SLOT, offer_in(cell).alias("offer"), "is_reachable", "label_count")
     )
 
 
@@ -106,4 +106,5 @@ def live_offers(grid: DataFrame, rounds: Sequence[Round] = ROUNDS) -> DataFrame:
             "; ".join(f"round {r} has {n} labels for step {step}" for r, step, n in faults)
         )
     schema = pa.schema([*[(name, pa.int32()) for name in SLOT], ("offer", pa.string())])
-    return grid.sparkSession.createDataFrame(pa.Table.from_pylist([c.asDict() for c in cells], schema))
+    offers = pa.Table.from_pylist([cell.asDict() for cell in cells], schema)
+    return grid.sparkSession.createDataFrame(offers)

@@ -1,10 +1,10 @@
 """Operations that depend on order, without sorting an unbounded group in one task."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstcart.functions.dates import day_of
@@ -20,12 +20,18 @@ def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -
     first time is sorted across days, to follow the last row of the day before.
     """
     rows = rows.withColumn("day", day_of(time))
-    days = rows.groupBy(*keys, "day").agg(F.min(time).alias(time))
-    days = days.withColumn(time, F.lead(time).over(Window.partitionBy(*keys).orderBy("day")))
-    followers = days.where(F.col(time).isNotNull()).withColumn("is_follower", F.lit(True))
-    following = F.lead(time).over(Window.partitionBy(*keys, "day").orderBy(time))
-    linked = stack(rows, followers).withColumn(name, following)
-    return linked.where("is_follower IS NULL").drop("day", "is_follower")
+    followers = (
+        rows.groupBy(*keys, "day")
+        .agg(F.min(time).alias(time), F.lit(True).alias("is_follower"))
+        .withColumn(time, F.lead(time).over(Window.partitionBy(*keys).orderBy("day")))
+        .where(F.col(time).isNotNull())
+    )
+    return (
+        stack(rows, followers)
+        .withColumn(name, F.lead(time).over(Window.partitionBy(*keys, "day").orderBy(time)))
+        .where("is_follower IS NULL")
+        .drop("day", "is_follower")
+    )
 
 
 def percentiles(
@@ -36,11 +42,14 @@ def percentiles(
     The sketches are merged from task to task, and the value's rank is off by at most 0.01%.
     """
     values = F.percentile_approx(column, [pct / 100 for pct in pcts], _SKETCH_ACCURACY)
-    groups = rows.where(F.col(column).isNotNull()).groupBy(*keys).agg(
-        F.count("*").alias(count_name), F.map_from_arrays(F.lit(list(pcts)), values).alias("by_pct")
+    by_pct = F.map_from_arrays(F.lit(list(pcts)), values)
+    return (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(*keys)
+        .agg(F.count("*").alias(count_name), by_pct.alias("by_pct"))
+        .select("*", F.explode("by_pct").alias("pct", column))
+        .select(*keys, "pct", count_name, column)
     )
-    listed = groups.select("*", F.explode("by_pct").alias("pct", column))
-    return listed.select(*keys, "pct", count_name, column)
 
 
 def exact_quantiles(rows: DataFrame, column: str, parts: int) -> list:
@@ -51,23 +60,32 @@ def exact_quantiles(rows: DataFrame, column: str, parts: int) -> list:
     ``rows`` is read three times. There are no quantiles without values.
     """
     values = rows.select(F.col(column).alias("value")).dropna()
-    number, margin = F.col("value").cast("double"), 2 / _SKETCH_ACCURACY
-    shares = [j / parts + side for j in range(1, parts) for side in (-margin, margin)]
-    (edges,) = values.agg(F.percentile_approx(number, shares, _SKETCH_ACCURACY)).first()
-    if not edges:
-        return []
-    passed = [number >= low for low in edges[::2]] + [number > high for high in edges[1::2]]
-    values = values.withColumn("bracket", reduce(add, [edge.cast("int") for edge in passed]))
-
+    values = values.withColumn("bracket", _bracket(values, parts))
     sizes = sorted(values.groupBy("bracket").count().collect())
+    if not sizes:
+        return []
     total = sum(size for _, size in sizes)
-    places = [_place(sizes, rank=-(-total * j // parts)) for j in range(1, parts)]
+    places = [_place(sizes, math.ceil(Fraction(total * j, parts))) for j in range(1, parts)]
 
     bracket = F.col("bracket")
-    counts = values.where(bracket.isin([b for b, _ in places])).groupBy(bracket, "value").count()
-    ranked = counts.withColumn("rank", F.sum("count").over(Window.partitionBy(bracket).orderBy("value")))
-    reached = [(bracket == b) & (F.col("rank") >= rank) for b, rank in places]
-    return list(ranked.agg(*[F.min(F.when(r, F.col("value"))) for r in reached]).first())
+    reached = [(bracket == number) & (F.col("rank") >= rank) for number, rank in places]
+    return list(
+        values.where(bracket.isin([number for number, _ in places]))
+        .groupBy(bracket, "value")
+        .count()
+        .withColumn("rank", F.sum("count").over(Window.partitionBy(bracket).orderBy("value")))
+        .agg(*[F.min(F.when(condition, F.col("value"))) for condition in reached])
+        .first()
+    )
+
+
+def _bracket(values: DataFrame, parts: int) -> Column:
+    """Number the ranges of ``value`` in ascending order, with a narrow one around each quantile."""
+    number, margin = F.col("value").cast("double"), 2 / _SKETCH_ACCURACY
+    shares = [j / parts + side for j in range(1, parts) for side in (-margin, margin)]
+    edges = values.agg(F.percentile_approx(number, shares, _SKETCH_ACCURACY)).first()[0] or []
+    passed = [number >= low for low in edges[::2]] + [number > high for high in edges[1::2]]
+    return sum((edge.cast("int") for edge in passed), F.lit(0))
 
 
 def _place(sizes: Sequence[tuple[int, int]], rank: int) -> tuple[int, int]:

@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import day_of
 from firstcart.operators.customers import distinct_ids, first_signups
-from firstcart.operators.purchases import first_purchases
 
 
-def customer_outcomes(directory: DataFrame, receipts: DataFrame, sales: DataFrame) -> DataFrame:
+def customer_outcomes(directory: DataFrame, first_purchases: DataFrame) -> DataFrame:
     """One row per dated customer.
 
     It has ``push_id``, ``audience``, the earliest ``createdate`` and its date ``signup``,
     ``first_purchase_at``, and ``delay``, the days from one to the other.
     """
-    purchases = first_purchases(directory, receipts, sales)
-    return first_signups(directory).join(purchases, "push_id", "left").select(
+    customers = first_signups(directory).join(first_purchases, "push_id", "left")
+    return customers.select(
         "push_id",
         audience_of(),
         "createdate",
@@ -32,7 +31,7 @@ def with_enrollment(customers: DataFrame, registry: DataFrame) -> DataFrame:
     return customers.join(enrolled, "push_id", "left").fillna({"is_enrolled": False})
 
 
-def reachable() -> Column:
+def not_yet_buyer_on_day_one() -> Column:
     """Whether the customer had not yet bought online on day one, when the first offer goes out."""
     return F.col("delay").isNull() | (F.col("delay") >= 1)
 

@@ -8,7 +8,7 @@ one row per key before the next link is followed.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstcart.operators.joins import frequent_keys, lookup, salted_join
+from firstcart.operators.joins import frequent_keys, lookup, matching, salted_join
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -26,19 +26,15 @@ def online_orders(sales: DataFrame) -> DataFrame:
     return numbered(sales).groupBy("id_check").agg(F.min("loaded_at").alias("order_seen_at"))
 
 
-def _order_numbers(sales: DataFrame) -> DataFrame:
-    return numbered(sales).select("id_check").distinct()
-
-
 def with_channel(receipts: DataFrame, sales: DataFrame) -> DataFrame:
     """``receipts`` with the flag ``is_online``."""
-    orders = _order_numbers(sales).withColumn("is_online", F.lit(True))
+    orders = numbered(sales).select("id_check").distinct().withColumn("is_online", F.lit(True))
     return lookup(receipts, orders, "id_check", "left").fillna({"is_online": False})
 
 
 def online_cards(receipts: DataFrame, sales: DataFrame) -> DataFrame:
     """Each ``card_number`` that has an online receipt."""
-    online = lookup(carded(numbered(receipts)), _order_numbers(sales), "id_check", "left_semi")
+    online = matching(carded(numbered(receipts)), sales, "id_check")
     return online.select("card_number").distinct()
 
 

@@ -12,6 +12,7 @@ from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import day_of, is_midnight
 from firstcart.functions.schedule import age_on, due_date, in_window, step_at
 from firstcart.operators.customers import signups, standing
+from firstcart.operators.frames import each_of
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import SLOT
 from firstcart.settings import ROUNDS, Round
@@ -56,7 +57,7 @@ def enrolled_non_buyers(
 
 
 def attach_offers(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    """``rows`` with their ``offer`` from ``live_offers``; null without a step or for a blank cell."""
+    """``rows`` with their ``offer`` from ``live_offers``: null between steps or for a blank."""
     return rows.join(F.broadcast(offers), list(SLOT), "left")
 
 
@@ -71,24 +72,28 @@ def step_timetable(offers: DataFrame, rounds: Sequence[Round] = ROUNDS) -> DataF
     That depends only on whether the sign-up ``is_at_midnight``, so the rounds' rules are applied to
     one sign-up of each kind.
     """
-    kinds = offers.where("offer IS NOT NULL").withColumn("is_at_midnight", F.explode(F.lit([True, False])))
-    examples = kinds.withColumn(
-        "createdate", F.expr("make_timestamp_ntz(2000, 1, 1, if(is_at_midnight, 0, 12), 0, 0)")
-    )
     round_no, step = F.col("round_no"), F.col("step")
+    example = F.expr("make_timestamp_ntz(2000, 1, 1, if(is_at_midnight, 0, 12), 0, 0)")
     due = F.coalesce(*[F.when(round_no == r.number, due_date(r, step)) for r in rounds])
-    days_after = F.datediff(due, day_of("createdate")).alias("days_after")
-    return examples.select(*SLOT, "is_at_midnight", days_after).dropna()
+    return (
+        offers.where("offer IS NOT NULL")
+        .withColumn("is_at_midnight", each_of([True, False]))
+        .withColumn("createdate", example)
+        .select(*SLOT, "is_at_midnight", F.datediff(due, day_of("createdate")).alias("days_after"))
+        .where("days_after IS NOT NULL")
+    )
 
 
 def scheduled_steps(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row per sign-up in ``rows`` and step with an offer that it reaches, with its ``due_date``.
+    """Each sign-up in ``rows`` once per step with an offer that it reaches, with the ``due_date``.
 
-    A sign-up gives at most one row per reachable step. The offers' texts are left out, so that
-    they needn't travel through later shuffles; ``attach_offers`` adds them.
+    The offers' texts are left out, so that they needn't travel through later shuffles;
+    ``attach_offers`` adds them.
     """
-    rows = rows.withColumns(
-        {"audience": audience_of(), "is_at_midnight": is_midnight("createdate"), "signup": day_of("createdate")}
+    return (
+        rows.withColumn("audience", audience_of())
+        .withColumn("is_at_midnight", is_midnight("createdate"))
+        .withColumn("signup", day_of("createdate"))
+        .join(F.broadcast(step_timetable(offers)), ["audience", "is_at_midnight"])
+        .withColumn("due_date", F.date_add("signup", "days_after"))
     )
-    steps = rows.join(F.broadcast(step_timetable(offers)), ["audience", "is_at_midnight"])
-    return steps.withColumn("due_date", F.date_add("signup", "days_after"))

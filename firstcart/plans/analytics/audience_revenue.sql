@@ -2,7 +2,8 @@ WITH channels(channel) AS (VALUES ('online'), ('store')),
 spending AS (
     SELECT push_id, audience, channel,
            coalesce(sum(amount) FILTER (
-               CAST(check_time AS DATE) - signup BETWEEN 1 AND 60 AND is_online = (channel = 'online')
+               CAST(check_time AS DATE) - signup BETWEEN 1 AND 60
+               AND is_online = (channel = 'online')
            ), 0) AS spend
     FROM customers
     JOIN channels ON true

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from firstcart.functions.audiences import audience_of, held_out
 from firstcart.functions.dates import month_start, week_start
 from firstcart.operators.customers import distinct_ids, first_signups
-from firstcart.operators.frames import grid, zero_filled
-from firstcart.operators.outcomes import converted_within, customer_outcomes, reachable, with_enrollment
+from firstcart.operators.frames import axes, each_of, zero_filled
+from firstcart.operators.outcomes import converted_within, not_yet_buyer_on_day_one, with_enrollment
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, AUDIENCES, FIRST_RUN
 from firstcart.sources.tables import Source, Tables
 
@@ -23,31 +24,26 @@ UNBALANCED_CHI_SQUARE = 13.277
 SIGNIFICANT_Z = 2.807
 
 
-def enrolled_outcomes(tables: Tables) -> DataFrame:
-    """The ``customer_outcomes`` of the IDs in the registry."""
-    outcomes = customer_outcomes(tables.client_cards, tables.receipts, tables.online_sales)
-    return outcomes.join(distinct_ids(tables.registry), "push_id", "left_semi")
-
-
 def audience_balance(spark: SparkSession, source: Source) -> DataFrame:
     """The audiences' sizes in each sign-up week, with a chi-square test that they are equal."""
-    tables = Tables(spark, source)
-    customers = first_signups(tables.client_cards)
-    customers = customers.join(distinct_ids(tables.registry), "push_id", "left_semi")
-    weeks = customers.groupBy(week_start("createdate").alias("cohort_week")).agg(
-        F.count("*").alias("total"),
-        F.array(*[F.count_if(audience_of() == audience) for audience in AUDIENCES]).alias("sizes"),
-    )
-    expected = F.col("total") / len(AUDIENCES)
-    chi_square = F.aggregate("sizes", F.lit(0.0), lambda sum_, n: sum_ + (n - expected) ** 2 / expected)
-    weeks = weeks.select("*", chi_square.alias("chi_square"))
-    return weeks.select("*", F.posexplode("sizes").alias("position", "customers")).select(
-        "cohort_week",
-        (F.col("position") + 1).alias("audience"),
-        "customers",
-        (F.col("customers") / F.col("total")).alias("share"),
-        "chi_square",
-        (F.col("chi_square") > UNBALANCED_CHI_SQUARE).alias("unbalanced"),
+    data = CampaignData(spark, source)
+    sizes = F.array(*[F.count_if(audience_of() == audience) for audience in AUDIENCES])
+    even = F.col("total") / len(AUDIENCES)
+    chi_square = F.aggregate("sizes", F.lit(0.0), lambda so_far, n: so_far + (n - even) ** 2 / even)
+    return (
+        data.only_enrolled(first_signups(data.client_cards))
+        .groupBy(week_start("createdate").alias("cohort_week"))
+        .agg(F.count("*").alias("total"), sizes.alias("sizes"))
+        .withColumn("chi_square", chi_square)
+        .select("*", F.posexplode("sizes").alias("position", "customers"))
+        .select(
+            "cohort_week",
+            (F.col("position") + 1).alias("audience"),
+            "customers",
+            (F.col("customers") / F.col("total")).alias("share"),
+            "chi_square",
+            (F.col("chi_square") > UNBALANCED_CHI_SQUARE).alias("unbalanced"),
+        )
     )
 
 
@@ -58,14 +54,16 @@ def audience_conversion(
 
     Only customers who were observed for the whole horizon count.
     """
-    customers = enrolled_outcomes(Tables(spark, source)).where(reachable())
-    customers = customers.withColumn("horizon_days", F.explode(F.lit(list(horizons))))
-    observed = customers.where(F.date_add("signup", "horizon_days") < as_of)
-    counts = observed.groupBy("audience", "horizon_days").agg(
-        F.count("*").alias("customers"),
-        F.count_if(converted_within(F.col("horizon_days"))).alias("converted"),
+    data = CampaignData(spark, source)
+    converted = converted_within(F.col("horizon_days"))
+    counts = (
+        data.only_enrolled(data.outcomes.where(not_yet_buyer_on_day_one()))
+        .withColumn("horizon_days", each_of(horizons))
+        .where(F.date_add("signup", "horizon_days") < as_of)
+        .groupBy("audience", "horizon_days")
+        .agg(F.count("*").alias("customers"), F.count_if(converted).alias("converted"))
     )
-    counts = zero_filled(grid(spark, audience=AUDIENCES, horizon_days=horizons), counts)
+    counts = zero_filled(axes(spark, audience=AUDIENCES, horizon_days=horizons), counts)
     rate = F.try_divide("converted", "customers")
     std_error = F.sqrt(F.try_divide(rate * (1 - rate), "customers"))
     return counts.withColumns({"rate": rate, "std_error": std_error})
@@ -109,20 +107,21 @@ def campaign_effect(
 
     Only sign-up months that were observed for the whole horizon to their last day are shown.
     """
-    tables = Tables(spark, source)
+    data = CampaignData(spark, source)
     first_open_month = (as_of - timedelta(days=horizon_days)).replace(day=1)
-    signup = F.col("signup")
-    customers = customer_outcomes(tables.client_cards, tables.receipts, tables.online_sales)
-    customers = customers.where(reachable() & (signup >= first_run) & (signup < first_open_month))
-
     enrolled, converted = F.col("is_enrolled"), converted_within(horizon_days).cast("int")
-    months = with_enrollment(customers, tables.registry).groupBy(month_start(signup).alias("signup_month")).agg(
-        F.count_if(enrolled).alias("enrolled"),
-        F.count_if(~enrolled).alias("missed"),
-        F.avg(F.when(enrolled, converted)).alias("enrolled_rate"),
-        F.avg(F.when(~enrolled, converted)).alias("missed_rate"),
+    return (
+        with_enrollment(data.outcomes.where(not_yet_buyer_on_day_one()), data.registry)
+        .where((F.col("signup") >= first_run) & (F.col("signup") < first_open_month))
+        .groupBy(month_start("signup").alias("signup_month"))
+        .agg(
+            F.count_if(enrolled).alias("enrolled"),
+            F.count_if(~enrolled).alias("missed"),
+            F.avg(F.when(enrolled, converted)).alias("enrolled_rate"),
+            F.avg(F.when(~enrolled, converted)).alias("missed_rate"),
+        )
+        .withColumn("difference", F.col("enrolled_rate") - F.col("missed_rate"))
     )
-    return months.withColumn("difference", F.col("enrolled_rate") - F.col("missed_rate"))
 
 
 def holdout_split(

@@ -9,17 +9,18 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstcart.functions.aggregates import distinct_estimate, distinct_sketch, sum_where
 from firstcart.functions.audiences import audience_of
-from firstcart.functions.dates import dated_between, day_of
-from firstcart.functions.sketches import distinct_estimate, distinct_sketch
-from firstcart.operators.customers import distinct_ids, first_signups, holdings
-from firstcart.operators.frames import calendar, grid, stack, zero_filled
+from firstcart.functions.dates import calendar_days, dated_between, day_of
+from firstcart.operators.customers import first_signups, holdings
+from firstcart.operators.frames import axes, calendar, each_of, stack, zero_filled
 from firstcart.operators.joins import lookup
 from firstcart.operators.ordering import exact_quantiles
 from firstcart.operators.purchases import carded, latest_receipts, numbered, with_channel
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, AUDIENCES, ROUND_ONE
-from firstcart.sources.folders import materialize
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import materialize
 
 CHANNELS = ("online", "store")
 
@@ -40,44 +41,77 @@ def audience_revenue(spark: SparkSession, source: Source, as_of: date = AS_OF) -
 
     Only customers whose first round is over count, those who bought nothing included.
     """
-    tables, round_days = Tables(spark, source), ROUND_ONE.step_ages[-1]
-    customers = first_signups(tables.client_cards).select("push_id", day_of("createdate").alias("signup"))
-    customers = customers.where(F.col("signup") < as_of - timedelta(days=round_days))
-    customers = customers.join(distinct_ids(tables.registry), "push_id", "left_semi")
-
-    online, amount = F.col("is_online"), F.col("amount")
-    card_days = _current_receipts(tables).groupBy("card_number", day_of("check_time").alias("day")).agg(
-        F.sum(F.when(online, amount)).alias("online"), F.sum(F.when(~online, amount)).alias("store")
+    data, round_days = CampaignData(spark, source), ROUND_ONE.step_ages[-1]
+    customers = (
+        data.only_enrolled(first_signups(data.client_cards))
+        .select("push_id", day_of("createdate").alias("signup"))
+        .where(F.col("signup") < as_of - timedelta(days=round_days))
     )
-    holders = lookup(holdings(tables.client_cards), customers, "push_id")
-    spent = holders.join(card_days, "card_number").where(F.datediff("day", "signup").between(1, round_days))
-    spent = stack(spent, customers).groupBy("push_id").agg(*[_money(F.sum(c)).alias(c) for c in CHANNELS])
-
-    groups = spent.unpivot("push_id", list(CHANNELS), "channel", "spend").groupBy(audience_of(), "channel").agg(
-        F.count("*").alias("customers"),
-        F.sum("spend").alias("revenue"),
-        (F.sum("spend").cast("double") / F.count("*")).alias("mean_spend"),
-        F.stddev_samp("spend").alias("stddev_spend"),
+    groups = (
+        _spend_by_channel(data, customers, round_days)
+        .groupBy(audience_of(), "channel")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("spend").alias("revenue"),
+            (F.sum("spend").cast("double") / F.count("*")).alias("mean_spend"),
+            F.stddev_samp("spend").alias("stddev_spend"),
+        )
+    )
+    return (
+        axes(spark, audience=AUDIENCES, channel=CHANNELS)
+        .join(groups, ["audience", "channel"], "left")
+        .fillna({"customers": 0})
+        .withColumn("revenue", _money("revenue"))
+    )
+
+
+def _spend_by_channel(tables: Tables, customers: DataFrame, days: int) -> DataFrame:
+    """Per customer and ``channel``, the ``spend`` on days 1 to ``days`` after their ``signup``."""
+    online = F.col("is_online")
+    card_days = (
+        _current_receipts(tables)
+        .groupBy("card_number", day_of("check_time").alias("day"))
+        .agg(
+            sum_where("amount", online).alias("online"), sum_where("amount", ~online).alias("store")
+        )
+    )
+    spent = (
+        lookup(holdings(tables.client_cards), customers, "push_id")
+        .join(card_days, "card_number")
+        .where(F.datediff("day", "signup").between(1, days))
+    )
+    return (
+        stack(spent, customers)
+        .groupBy("push_id")
+        .agg(*[_money(F.sum(channel)).alias(channel) for channel in CHANNELS])
+        .unpivot("push_id", list(CHANNELS), "channel", "spend")
     )
-    groups = grid(spark, audience=AUDIENCES, channel=CHANNELS).join(groups, ["audience", "channel"], "left")
-    return groups.fillna({"customers": 0}).withColumn("revenue", _money("revenue"))
 
 
 def store_only_customers(tables: Tables, as_of: date) -> DataFrame:
     """``visits``, ``spend`` and ``recency_days`` of each customer with receipts but none online."""
-    cards = _current_receipts(tables).groupBy("card_number").agg(
-        F.count("*").alias("visits"),
-        F.sum("amount").alias("spend"),
-        F.max("check_time").alias("last_visit"),
-        F.bool_or("is_online").alias("is_online"),
+    cards = (
+        _current_receipts(tables)
+        .groupBy("card_number")
+        .agg(
+            F.count("*").alias("visits"),
+            F.sum("amount").alias("spend"),
+            F.max("check_time").alias("last_visit"),
+            F.bool_or("is_online").alias("is_online"),
+        )
     )
-    customers = lookup(holdings(tables.client_cards), cards, "card_number").groupBy("push_id").agg(
-        F.sum("visits").alias("visits"),
-        _money(F.sum("spend")).alias("spend"),
-        F.datediff(F.lit(as_of), day_of(F.max("last_visit"))).alias("recency_days"),
-        F.bool_or("is_online").alias("is_buyer"),
+    return (
+        lookup(holdings(tables.client_cards), cards, "card_number")
+        .groupBy("push_id")
+        .agg(
+            F.sum("visits").alias("visits"),
+            _money(F.sum("spend")).alias("spend"),
+            calendar_days(F.max("last_visit"), as_of).alias("recency_days"),
+            F.bool_or("is_online").alias("is_buyer"),
+        )
+        .where("NOT is_buyer")
+        .drop("is_buyer")
     )
-    return customers.where("NOT is_buyer").drop("is_buyer")
 
 
 def store_only_profile(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -103,17 +137,22 @@ def active_customers_estimate(
     """
     tables, last_day = Tables(spark, source), as_of - timedelta(days=1)
     in_period = dated_between("check_time", first_day - timedelta(days=window_days - 1), last_day)
-    receipts = with_channel(carded(tables.receipts).where(in_period), tables.online_sales)
-    card_days = receipts.groupBy("card_number", day_of("check_time").alias("day")).agg(
-        F.bool_or("is_online").alias("is_online")
-    )
-    days = holdings(tables.client_cards).join(card_days, "card_number").groupBy("day").agg(
-        distinct_sketch("push_id").alias("active"),
-        distinct_sketch(F.when(F.col("is_online"), F.col("push_id"))).alias("online"),
+    card_days = (
+        with_channel(carded(tables.receipts).where(in_period), tables.online_sales)
+        .groupBy("card_number", day_of("check_time").alias("day"))
+        .agg(F.bool_or("is_online").alias("is_online"))
     )
-    days = days.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
-    windows = days.groupBy(F.date_add("day", "offset").alias("report_date")).agg(
-        distinct_estimate("active").alias("active_ids"),
-        distinct_estimate("online").alias("online_ids"),
+    online_id = F.when(F.col("is_online"), F.col("push_id"))
+    windows = (
+        holdings(tables.client_cards)
+        .join(card_days, "card_number")
+        .groupBy("day")
+        .agg(distinct_sketch("push_id").alias("active"), distinct_sketch(online_id).alias("online"))
+        .withColumn("days_later", each_of(range(window_days)))
+        .groupBy(F.date_add("day", "days_later").alias("report_date"))
+        .agg(
+            distinct_estimate("active").alias("active_ids"),
+            distinct_estimate("online").alias("online_ids"),
+        )
     )
     return zero_filled(calendar(spark, "report_date", first_day, last_day), windows)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstcart.functions.dates import elapsed_seconds, midnight, week_start
-from firstcart.operators.frames import grid, zero_filled
+from firstcart.operators.frames import axes, zero_filled
 from firstcart.operators.ordering import percentiles
-from firstcart.operators.outcomes import customer_outcomes, reachable
-from firstcart.plans.analytics.experiment import enrolled_outcomes
+from firstcart.operators.outcomes import not_yet_buyer_on_day_one
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, AUDIENCES, CAMPAIGN_DAYS
-from firstcart.sources.tables import Source, Tables
+from firstcart.sources.tables import Source
 
 CAMPAIGN_WEEKS = CAMPAIGN_DAYS // 7
 
@@ -23,20 +23,21 @@ def cohort_conversion(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
     A week is shown once it is over even for those who signed up on the cohort's Sunday.
     """
-    tables = Tables(spark, source)
-    customers = customer_outcomes(tables.client_cards, tables.receipts, tables.online_sales)
+    customers = CampaignData(spark, source).outcomes
     delay = F.col("delay")
-    customers = customers.withColumn("week", F.when(delay < 0, 0).otherwise(F.floor(delay / 7)))
-    cohorts = customers.groupBy(week_start("signup").alias("cohort_week")).agg(
-        F.count("*").alias("customers"),
-        F.array(*[F.count_if(F.col("week") == n) for n in range(CAMPAIGN_WEEKS)]).alias("buyers"),
-    )
-    weeks = cohorts.select("*", F.posexplode("buyers").alias("week_no", "new_buyers"))
+    buyers = F.array(*[F.count_if(F.col("week") == week) for week in range(CAMPAIGN_WEEKS)])
     sunday = F.date_add("cohort_week", 6)
-    weeks = weeks.where(F.date_add(sunday, F.col("week_no") * 7 + 6) < as_of)
-    total = F.sum("new_buyers").over(Window.partitionBy("cohort_week").orderBy("week_no"))
-    weeks = weeks.select("cohort_week", "week_no", "customers", "new_buyers", total.alias("total_buyers"))
-    return weeks.withColumn("rate", F.col("total_buyers") / F.col("customers"))
+    so_far = Window.partitionBy("cohort_week").orderBy("week_no")
+    return (
+        customers.withColumn("week", F.when(delay < 0, 0).otherwise(F.floor(delay / 7)))
+        .groupBy(week_start("signup").alias("cohort_week"))
+        .agg(F.count("*").alias("customers"), buyers.alias("buyers"))
+        .select("*", F.posexplode("buyers").alias("week_no", "new_buyers"))
+        .where(F.date_add(sunday, F.col("week_no") * 7 + 6) < as_of)
+        .select("cohort_week", "week_no", "customers", "new_buyers")
+        .withColumn("total_buyers", F.sum("new_buyers").over(so_far))
+        .withColumn("rate", F.col("total_buyers") / F.col("customers"))
+    )
 
 
 def conversion_survival(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -44,28 +45,34 @@ def conversion_survival(spark: SparkSession, source: Source, as_of: date = AS_OF
 
     Recent customers count for as long as they have been observed, that is until yesterday.
     """
-    customers = enrolled_outcomes(Tables(spark, source)).where(reachable())
+    data = CampaignData(spark, source)
     bought = F.col("first_purchase_at") < midnight(as_of)
     duration = F.when(bought, F.col("delay")).otherwise(F.datediff(F.lit(as_of), "signup") - 1)
-
     # One day past the end stands for all longer durations.
     beyond = CAMPAIGN_DAYS + 1
-    exits = customers.groupBy("audience", F.least(duration, F.lit(beyond)).alias("day_no")).agg(
-        F.count("*").alias("exits"), F.count_if(bought).alias("buyers")
+    exits = (
+        data.only_enrolled(data.outcomes.where(not_yet_buyer_on_day_one()))
+        .groupBy("audience", F.least(duration, F.lit(beyond)).alias("day_no"))
+        .agg(F.count("*").alias("exits"), F.count_if(bought).alias("buyers"))
     )
-    days = zero_filled(grid(spark, audience=AUDIENCES, day_no=range(1, beyond + 1)), exits)
-
+    days = axes(spark, audience=AUDIENCES, day_no=range(1, beyond + 1))
     audience = Window.partitionBy("audience")
-    days = days.withColumn("at_risk", F.sum("exits").over(audience.orderBy(F.desc("day_no"))))
     hazard = F.coalesce(F.try_divide("buyers", "at_risk"), F.lit(0.0))
-    survival = F.product(1 - hazard).over(audience.orderBy("day_no")).alias("survival")
-    days = days.select("audience", "day_no", "at_risk", "buyers", survival)
-    return days.where(F.col("day_no") < beyond)
+    return (
+        zero_filled(days, exits)
+        .withColumn("at_risk", F.sum("exits").over(audience.orderBy(F.desc("day_no"))))
+        .withColumn("survival", F.product(1 - hazard).over(audience.orderBy("day_no")))
+        .where(F.col("day_no") < beyond)
+        .select("audience", "day_no", "at_risk", "buyers", "survival")
+    )
 
 
 def purchase_delay_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Percentiles of the seconds from sign-up to first online order, per audience."""
-    delay = elapsed_seconds("createdate", "first_purchase_at").alias("delay_seconds")
-    delays = enrolled_outcomes(Tables(spark, source)).select("audience", delay)
-    delays = delays.where("delay_seconds >= 0")
-    return percentiles(delays, ["audience"], "delay_seconds", DELAY_PERCENTILES, count_name="buyers")
+    data = CampaignData(spark, source)
+    delays = (
+        data.only_enrolled(data.outcomes)
+        .withColumn("delay_seconds", elapsed_seconds("createdate", "first_purchase_at"))
+        .where("delay_seconds >= 0")
+    )
+    return percentiles(delays, ["audience"], "delay_seconds", DELAY_PERCENTILES, "buyers")

@@ -18,13 +18,22 @@ from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.frames import stack
 from firstcart.operators.purchases import find_buyers
 from firstcart.plans.daily.run import Site, enroll_days, run_day
-from firstcart.settings import AS_OF, FIRST_RUN, ROUND_ONE, ROUND_ONE_BY_PERIOD, ROUND_TWO, ROUNDS, Round
+from firstcart.plans.data import CampaignData
+from firstcart.settings import (
+    AS_OF,
+    FIRST_RUN,
+    ROUND_ONE,
+    ROUND_ONE_BY_PERIOD,
+    ROUND_TWO,
+    ROUNDS,
+    Round,
+)
 from firstcart.sources.exports import read_upload_lists
 from firstcart.sources.files import unpack_files
-from firstcart.sources.folders import scratch_folder
 from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Source, Tables
 from firstcart.sources.workbooks import read_worksheet
+from firstcart.storage.folders import scratch_folder
 
 HEAD_OFFICE_PLAN = "plans/main.xlsx"
 
@@ -33,12 +42,11 @@ class Rehearsal:
     """A scratch installation that starts from the source's registry and has no exports yet."""
 
     def __init__(self, spark: SparkSession, source: Source):
-        self.tables = tables = Tables(spark, source)
+        self.data = CampaignData(spark, source)
         self.folder = scratch_folder(spark, "rehearsal")
         self.site = Site.under(self.folder)
-        self.registry = Registry.starting_from(tables.registry, self.site.registry)
-        buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
-        self._exclusion = BuyerExclusion(buyers)
+        self.registry = Registry.starting_from(self.data.registry, self.site.registry)
+        self._exclusion = BuyerExclusion(self.data.buyers)
 
     def run(
         self,
@@ -47,18 +55,18 @@ class Rehearsal:
         read_offer_sheet: Callable[[], DataFrame] | None = None,
     ) -> DataFrame:
         """Run ``rounds`` here, by default with the source's live worksheet."""
-        read_offer_sheet = read_offer_sheet or (lambda: self.tables.offer_sheet)
-        directory = self.tables.client_cards
+        read_offer_sheet = read_offer_sheet or (lambda: self.data.offer_sheet)
+        directory = self.data.client_cards
         return run_day(directory, self._exclusion, read_offer_sheet, self.site, as_of, rounds)
 
     def enroll(self, first_run: date, last_run: date) -> DataFrame:
         """Do only the enrollment of the given run days here, and return the added IDs."""
-        directory = self.tables.client_cards
+        directory = self.data.client_cards
         return enroll_days(directory, self._exclusion, self.registry, first_run, last_run)
 
 
 def round_one(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The first round: the offers due on days 1 to 60 to enrolled customers who never bought online.
+    """The first round: the offers due on days 1 to 60 to enrolled non-buyers.
 
     Yesterday's sign-ups are enrolled first, so they get their day-one offer in the same run.
     """
@@ -71,7 +79,7 @@ def round_two(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataF
 
 
 def round_one_by_period(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The first round with an offer on every day: that of the customer's current three-day period."""
+    """The first round with an offer on every day: that of the current three-day period."""
     return Rehearsal(spark, source).run(as_of, [ROUND_ONE_BY_PERIOD]).drop("round_no")
 
 
@@ -80,19 +88,20 @@ def daily_run(
 ) -> DataFrame:
     """Both rounds from files to files, with the offers of the workbook ``plan``."""
     rehearsal = Rehearsal(spark, source)
-    workbook = rehearsal.tables.offer_workbooks.where(F.col("path") == plan)
+    workbook = rehearsal.data.offer_workbooks.where(F.col("path") == plan)
     unpack_files(workbook.withColumn("path", F.lit("offers.xlsx")), rehearsal.folder)
-    return rehearsal.run(as_of, ROUNDS, lambda: read_worksheet(spark, f"{rehearsal.folder}/offers.xlsx"))
+    file = f"{rehearsal.folder}/offers.xlsx"
+    return rehearsal.run(as_of, ROUNDS, lambda: read_worksheet(spark, file))
 
 
 def round_one_first_run(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The first round on a new installation: on the trial directory, before any registry exists."""
     tables = Tables(spark, source)
     site = Site.under(scratch_folder(spark, "first-run"))
-    exclusion = BuyerExclusion(find_buyers(tables.trial_cards, tables.receipts, tables.online_sales))
-    return _by_signup_date(
-        run_day(tables.trial_cards, exclusion, lambda: tables.offer_sheet, site, as_of, [ROUND_ONE])
-    )
+    directory = tables.trial_cards
+    exclusion = BuyerExclusion(find_buyers(directory, tables.receipts, tables.online_sales))
+    recipients = run_day(directory, exclusion, lambda: tables.offer_sheet, site, as_of, [ROUND_ONE])
+    return _by_signup_date(recipients)
 
 
 def round_one_restart(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

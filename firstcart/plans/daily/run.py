@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from firstcart.functions.dates import day_one
 from firstcart.operators.customers import day_one_rows, distinct_ids
 from firstcart.operators.exclusion import BuyerExclusion
-from firstcart.operators.joins import lookup
+from firstcart.operators.joins import matching
 from firstcart.operators.offers import live_offers
 from firstcart.operators.recipients import due_signups, with_offer
 from firstcart.settings import ROUNDS, Round
 from firstcart.sources.exports import write_audience_details, write_upload_lists
-from firstcart.sources.folders import materialize
 from firstcart.sources.registry import Registry
+from firstcart.storage.folders import materialize
 
 RECIPIENT_COLUMNS = ("round_no", "push_id", "createdate", "age_days", "audience", "step", "offer")
 
@@ -69,7 +69,7 @@ def run_day(
         registry.enroll(day_one_rows(due, as_of))
 
     offers = live_offers(read_offer_sheet(), rounds)
-    enrolled = lookup(due, distinct_ids(registry.read()), "push_id", "left_semi")
+    enrolled = matching(due, registry.read(), "push_id")
     recipients = materialize(with_offer(enrolled, offers).select(*RECIPIENT_COLUMNS), "recipients")
 
     for round_ in rounds:
@@ -82,15 +82,23 @@ def run_day(
 
 
 def enroll_days(
-    directory: DataFrame, exclusion: BuyerExclusion, registry: Registry, first_run: date, last_run: date
+    directory: DataFrame,
+    exclusion: BuyerExclusion,
+    registry: Registry,
+    first_run: date,
+    last_run: date,
 ) -> DataFrame:
     """Do the enrollment of every run day from ``first_run`` to ``last_run``, in one pass.
 
     This recovers customers lost to missed runs or late records. It returns each ``push_id`` that
     the registry lacked, with the earliest ``run_date`` that enrolls it.
     """
-    first_days = day_one_rows(directory, first_run, last_run).groupBy("push_id")
-    due = exclusion.apply(first_days.agg(F.min(day_one()).alias("run_date")))
-    added = materialize(due.join(distinct_ids(registry.read()), "push_id", "left_anti"), "enrolled")
+    due = (
+        day_one_rows(directory, first_run, last_run)
+        .groupBy("push_id")
+        .agg(F.min(day_one()).alias("run_date"))
+        .join(distinct_ids(registry.read()), "push_id", "left_anti")
+    )
+    added = materialize(exclusion.apply(due), "enrolled")
     registry.enroll(added)
     return added

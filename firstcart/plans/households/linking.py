@@ -6,28 +6,27 @@ number of holders adds only that many edges.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstcart.functions.audiences import audience_count
-from firstcart.operators.customers import card_rows, distinct_ids, identified
+from firstcart.operators.customers import card_rows, identified
 from firstcart.operators.frames import stack
 from firstcart.operators.graph import connected_components, nearest_sources
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import live_offers
-from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import due_signups, enrolled_non_buyers, with_offer
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, ROUND_ONE
-from firstcart.sources.folders import materialize
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import materialize
 
 
 def _cards(directory: DataFrame) -> DataFrame:
     """Each held card with its least ID, ``first_holder``, and whether it ``is_shared``."""
-    return card_rows(directory).groupBy("card_number").agg(
-        F.min("push_id").alias("first_holder"),
-        (F.min("push_id") < F.max("push_id")).alias("is_shared"),
-    )
+    first, last = F.min("push_id"), F.max("push_id")
+    cards = card_rows(directory).groupBy("card_number")
+    return cards.agg(first.alias("first_holder"), (first < last).alias("is_shared"))
 
 
 def _shared_card_rows(directory: DataFrame) -> DataFrame:
@@ -52,9 +51,12 @@ def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     directory = Tables(spark, source).client_cards
     # Counting each card for its first holder only makes the cards of a household a plain sum.
     owned = _cards(directory).selectExpr("first_holder AS push_id", "card_number")
-    ids = stack(identified(directory).select("push_id"), owned).groupBy("push_id")
-    members = _with_household(ids.agg(F.count("card_number").alias("cards")), linked_ids(directory))
-    members = materialize(members, "members")
+    ids = (
+        stack(identified(directory).select("push_id"), owned)
+        .groupBy("push_id")
+        .agg(F.count("card_number").alias("cards"))
+    )
+    members = materialize(_with_household(ids, linked_ids(directory)), "members")
     households = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_ids"),
         F.sum("cards").alias("cluster_cards"),
@@ -68,21 +70,17 @@ def buyer_distance(spark: SparkSession, source: Source) -> DataFrame:
 
     They are likely second accounts that collect first-order offers.
     """
-
-    def node(column: str) -> Column:
-        return F.struct(F.lit(column == "card_number").alias("is_card"), F.col(column).alias("number"))
-
-    tables = Tables(spark, source)
-    edges = _shared_card_rows(tables.client_cards).select(
-        node("push_id").alias("node"), node("card_number").alias("neighbor")
-    )
-    buyers = identified(find_buyers(tables.client_cards, tables.receipts, tables.online_sales))
-    sources = materialize(buyers, "buyers").select(node("push_id").alias("node"))
+    data = CampaignData(spark, source)
+    id_node = F.struct(F.lit(False).alias("is_card"), F.col("push_id").alias("number"))
+    card_node = F.struct(F.lit(True).alias("is_card"), F.col("card_number").alias("number"))
+    edges = _shared_card_rows(data.client_cards).select(id_node, card_node).toDF("node", "neighbor")
+    sources = materialize(identified(data.buyers), "buyers").select(id_node.alias("node"))
+    nearest = nearest_sources(edges, sources).where("NOT node.is_card")
     # A link between two IDs is two edges: to the card and from it.
-    nearest = nearest_sources(edges, sources).where("NOT node.is_card").selectExpr(
+    linked = nearest.selectExpr(
         "node.number AS push_id", "int(distance DIV 2) AS hops", "source.number AS nearest_buyer"
     )
-    return nearest.join(distinct_ids(tables.registry), "push_id", "left_semi")
+    return data.only_enrolled(linked)
 
 
 def round_one_by_household(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -90,19 +88,19 @@ def round_one_by_household(spark: SparkSession, source: Source, as_of: date = AS
 
     The earliest sign-up gets the message; ``suppressed`` counts the others.
     """
-    tables, rounds = Tables(spark, source), [ROUND_ONE]
-    directory, offers = tables.client_cards, live_offers(tables.offer_sheet, rounds)
-    buyers = materialize(find_buyers(directory, tables.receipts, tables.online_sales), "buyers")
+    data, rounds = CampaignData(spark, source), [ROUND_ONE]
+    directory, offers = data.client_cards, live_offers(data.offer_sheet, rounds)
+    buyers = materialize(data.buyers, "buyers")
     due = due_signups(directory, as_of, rounds)
-    due = with_offer(enrolled_non_buyers(due, directory, buyers, tables.registry, as_of), offers)
+    due = with_offer(enrolled_non_buyers(due, directory, buyers, data.registry, as_of), offers)
 
     linked = linked_ids(directory)
     with_buyer = linked.join(buyers, "push_id", "left_semi").select("cluster_id").distinct()
-    due = lookup(_with_household(due, linked), with_buyer, "cluster_id", "left_anti")
-    households = due.groupBy("cluster_id").agg(
-        F.min(F.struct("createdate", "push_id", "audience", "step", "offer")).alias("first"),
-        (F.count("*") - 1).alias("suppressed"),
-    )
-    return households.select("*", "first.*").select(
-        "cluster_id", "push_id", "createdate", "audience", "step", "offer", "suppressed"
+    earliest = F.min(F.struct("createdate", "push_id", "audience", "step", "offer"))
+    return (
+        lookup(_with_household(due, linked), with_buyer, "cluster_id", "left_anti")
+        .groupBy("cluster_id")
+        .agg(earliest.alias("chosen"), (F.count("*") - 1).alias("suppressed"))
+        .select("*", "chosen.*")
+        .select("cluster_id", "push_id", "createdate", "audience", "step", "offer", "suppressed")
     )

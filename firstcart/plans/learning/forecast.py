@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import day_of, midnight
 from firstcart.operators.customers import first_signups
-from firstcart.operators.frames import calendar, zero_filled
+from firstcart.operators.frames import calendar, each_of, zero_filled
 from firstcart.settings import AS_OF, AUDIENCES
 from firstcart.sources.tables import Source, Tables
 
@@ -25,7 +25,7 @@ def signup_forecast(
     days: int = FORECAST_DAYS,
     days_back: int = FORECAST_DAYS,
 ) -> DataFrame:
-    """A ``forecast`` for ``days``, made ``days_back`` before ``as_of``, next to the ``actual`` counts.
+    """A ``forecast`` for ``days``, made ``days_back`` before ``as_of``, and the ``actual`` counts.
 
     The model is a trend of weekly totals, shared out by weekday and audience. It sees only rows
     loaded before its first day.
@@ -43,7 +43,7 @@ def signup_forecast(
     forecast = weekly * _shares(by_weekday)[weekday] * _shares(by_audience)[audience]
 
     cells = calendar(spark, "signup_date", first_day, first_day + timedelta(days=days - 1))
-    cells = cells.withColumn("audience", F.explode(F.lit(list(AUDIENCES))))
+    cells = cells.withColumn("audience", each_of(AUDIENCES))
     actual = _new_customers(directory).groupBy(cells.columns).agg(F.count("*").alias("actual"))
     return zero_filled(cells, actual).withColumn("forecast", forecast)
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstcart.sources.folders import materialize
+from firstcart.storage.folders import materialized
 
 # The prior standard deviation of each level's effect on the log-odds.
 _EFFECT_SCALE = 0.3
@@ -55,19 +55,27 @@ def fit_logistic(examples: DataFrame, factors: Mapping[str, Factor], outcome: st
     """
     levels = [factor.level.alias(name) for name, factor in factors.items()]
     counts = examples.groupBy(*levels, F.col(outcome).cast("double").alias("label")).count()
-    counts = materialize(counts.repartition(1).sortWithinPartitions(counts.columns), "examples")
-    total, positives = counts.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
-    if not total or positives in (0, total):
-        return LogisticModel(math.log(((positives or 0) + 1) / ((total or 0) - (positives or 0) + 1)), {})
+    with materialized(counts.repartition(1).sortWithinPartitions(counts.columns), "counts") as rows:
+        totals = dict(rows.groupBy("label").sum("count").collect())
+        if len(totals) < 2:
+            # Without both outcomes there is nothing to learn but a smoothed overall rate.
+            return LogisticModel(math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1)), {})
+        learner = LogisticRegression(
+            weightCol="count",
+            regParam=1 / (sum(totals.values()) * _EFFECT_SCALE**2),
+            standardization=False,
+            tol=1e-5,
+        )
+        model = learner.fit(rows.coalesce(1).withColumn("features", _one_hot(factors)))
+    weights = iter(model.coefficients.toArray().tolist())
+    effects = {name: list(islice(weights, factor.levels)) for name, factor in factors.items()}
+    return LogisticModel(model.intercept, effects)
+
 
-    indicators = [
+def _one_hot(factors: Mapping[str, Factor]) -> Column:
+    """A vector with one place per level, from the columns that are named after the factors."""
+    places = [
         F.expr(f"transform(sequence(0, {factor.levels - 1}), level -> double(level = `{name}`))")
         for name, factor in factors.items()
     ]
-    learner = LogisticRegression(
-        weightCol="count", regParam=1 / (total * _EFFECT_SCALE**2), standardization=False, tol=1e-5
-    )
-    model = learner.fit(counts.coalesce(1).withColumn("features", array_to_vector(F.concat(*indicators))))
-    weights = iter(model.coefficients.toArray().tolist())
-    effects = {name: list(islice(weights, factor.levels)) for name, factor in factors.items()}
-    return LogisticModel(model.intercept, effects)
+    return array_to_vector(F.concat(*places))

@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstcart.functions.dates import is_midnight
+from firstcart.operators.frames import each_of
 from firstcart.operators.offers import live_offers
 from firstcart.operators.outcomes import with_enrollment
 from firstcart.operators.recipients import step_timetable
+from firstcart.plans.data import CampaignData
 from firstcart.plans.learning.logistic import Factor, fit_logistic
-from firstcart.plans.learning.snapshots import HORIZON_DAYS, customer_factors, snapshots, training_cuts
+from firstcart.plans.learning.snapshots import (
+    HORIZON_DAYS,
+    customer_factors,
+    snapshots,
+    training_cuts,
+)
 from firstcart.settings import AS_OF, AUDIENCES, CAMPAIGN_DAYS, ROUND_ONE
-from firstcart.sources.folders import materialize
-from firstcart.sources.tables import Source, Tables
+from firstcart.sources.tables import Source
+from firstcart.storage.folders import materialize
 
 NO_OFFERS = 0
 
@@ -27,7 +34,7 @@ def purchase_propensity(
     model learns only from earlier cuts, so ``bought`` tests ``score`` on unseen outcomes.
     """
     cut = cut or (as_of - timedelta(days=HORIZON_DAYS)).replace(day=1)
-    rows = snapshots(Tables(spark, source), [cut, *training_cuts(cut)])
+    rows = snapshots(CampaignData(spark, source), [cut, *training_cuts(cut)])
     rows = materialize(rows.where(F.col("age_days") <= CAMPAIGN_DAYS), "snapshots")
     factors = customer_factors() | {"audience": Factor(F.col("audience") - 1, len(AUDIENCES))}
     model = fit_logistic(rows.where(F.col("cut") < cut), factors, "bought")
@@ -40,32 +47,32 @@ def offer_uplift(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
 
     ``chance`` is that of a first online order within 30 days under the chain, ``base_chance`` that
     without any offers, and ``uplift`` their difference. It is zero where the live worksheet has no
-    ``offers_left`` for the customer. The chain with the greatest positive uplift is ``recommended``.
+    ``offers_left`` for the customer. The chain of greatest positive uplift is ``recommended``.
 
     The ID decides a customer's audience, so the chains were handed out as if by lot. Customers whom
     the campaign missed stand for getting no offers, which assumes that being missed is chance too.
     """
-    tables = Tables(spark, source)
-    rows = with_enrollment(snapshots(tables, [as_of, *training_cuts(as_of)]), tables.registry)
+    data = CampaignData(spark, source)
+    rows = with_enrollment(snapshots(data, [as_of, *training_cuts(as_of)]), data.registry)
     rows = materialize(rows, "snapshots")
+    history, today = rows.where(F.col("cut") < as_of), rows.where(F.col("cut") == as_of)
+
     traits = customer_factors()
     in_campaign = F.col("is_enrolled") & (F.col("age_days") <= CAMPAIGN_DAYS)
     received = F.when(in_campaign, F.col("audience")).otherwise(NO_OFFERS)
-    model = fit_logistic(rows.where(F.col("cut") < as_of), traits | _chain_factors(received), "bought")
-
-    customers = rows.where((F.col("cut") == as_of) & F.col("is_enrolled") & ~F.col("is_buyer"))
-    options = _with_chains(customers, live_offers(tables.offer_sheet))
-    given = F.when(F.col("offers_left") > 0, F.col("chain")).otherwise(NO_OFFERS)
-    options = options.select(
-        "push_id",
-        "audience",
-        "chain",
-        "offers_left",
-        model.chance(traits | _chain_factors(F.lit(NO_OFFERS))).alias("base_chance"),
-        model.chance(traits | _chain_factors(given)).alias("chance"),
-    ).withColumn("uplift", F.col("chance") - F.col("base_chance"))
+    model = fit_logistic(history, traits | _chain_factors(received), "bought")
+
+    offered = F.when(F.col("offers_left") > 0, F.col("chain")).otherwise(NO_OFFERS)
     rank = F.row_number().over(Window.partitionBy("push_id").orderBy(F.desc("uplift"), "chain"))
-    return options.withColumn("recommended", (rank == 1) & (F.col("uplift") > 0))
+    return (
+        today.where("is_enrolled AND NOT is_buyer")
+        .withColumn("base_chance", model.chance(traits | _chain_factors(F.lit(NO_OFFERS))))
+        .transform(_with_chains, live_offers(data.offer_sheet))
+        .withColumn("chance", model.chance(traits | _chain_factors(offered)))
+        .select("push_id", "audience", "chain", "offers_left", "base_chance", "chance")
+        .withColumn("uplift", F.col("chance") - F.col("base_chance"))
+        .withColumn("recommended", (rank == 1) & (F.col("uplift") > 0))
+    )
 
 
 def _chain_factors(level: Column) -> dict[str, Factor]:
@@ -81,10 +88,15 @@ def _chain_factors(level: Column) -> dict[str, Factor]:
 
 def _with_chains(customers: DataFrame, offers: DataFrame) -> DataFrame:
     """One row per customer and ``chain``, with the number of its offers due from their age on."""
-    ages = step_timetable(offers).withColumn("age_days", F.explode(F.sequence(F.lit(1), "days_after")))
-    left = ages.groupBy(F.col("audience").alias("chain"), "is_at_midnight", "age_days").agg(
-        F.count("*").cast("int").alias("offers_left")
+    offers_left = (
+        step_timetable(offers)
+        .withColumn("age_days", F.explode(F.sequence(F.lit(1), "days_after")))
+        .groupBy(F.col("audience").alias("chain"), "is_at_midnight", "age_days")
+        .agg(F.count("*").cast("int").alias("offers_left"))
+    )
+    return (
+        customers.withColumn("is_at_midnight", is_midnight("createdate"))
+        .withColumn("chain", each_of(AUDIENCES))
+        .join(F.broadcast(offers_left), ["chain", "is_at_midnight", "age_days"], "left")
+        .fillna({"offers_left": 0})
     )
-    options = customers.withColumn("is_at_midnight", is_midnight("createdate"))
-    options = options.withColumn("chain", F.explode(F.lit(list(AUDIENCES))))
-    return options.join(F.broadcast(left), ["chain", "is_at_midnight", "age_days"], "left").fillna(0)

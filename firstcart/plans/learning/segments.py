@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from firstcart.plans.analytics.spending import store_only_customers
 from firstcart.settings import AS_OF
-from firstcart.sources.folders import materialize
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import materialize
 
 MEASURES = ("spend", "visits", "recency_days")
 
@@ -33,18 +33,23 @@ def non_buyer_segments(
     ).first()
     if not count:
         return customers.withColumn("segment", F.lit(1))
-    point = F.array(*[(x - mean) / (spread or 1.0) for x, mean, spread in zip(logs, means, spreads)])
+    scaled = [(x - mean) / (spread or 1.0) for x, mean, spread in zip(logs, means, spreads)]
+    features = array_to_vector(F.array(*scaled))
 
     # The seeding draws by position, so the points are laid out by their values alone. Equal
     # customers become one point with a weight.
-    points = customers.groupBy(*MEASURES).count()
-    points = points.repartition(max(_MIN_TASKS, count // _POINTS_PER_TASK), *MEASURES)
-    points = points.sortWithinPartitions(*MEASURES).withColumn("features", array_to_vector(point))
+    points = (
+        customers.groupBy(*MEASURES)
+        .count()
+        .repartition(max(_MIN_TASKS, count // _POINTS_PER_TASK), *MEASURES)
+        .sortWithinPartitions(*MEASURES)
+        .withColumn("features", features)
+    )
     # The block solver fails when there are fewer distinct points than segments.
     learner = KMeans(k=segments, weightCol="count", seed=0, maxIter=100, tol=0.01, solver="row")
     model = learner.fit(points)
 
     centers = [tuple(center) for center in model.clusterCenters()]
     numbers = [sorted(centers).index(center) + 1 for center in centers]
-    assigned = model.transform(customers.withColumn("features", array_to_vector(point)))
+    assigned = model.transform(customers.withColumn("features", features))
     return assigned.select(*customers.columns, F.lit(numbers)[F.col("prediction")].alias("segment"))

@@ -6,13 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstcart.functions.aggregates import sum_where
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import calendar_days, day_of, is_midnight, midnight
 from firstcart.operators.customers import card_holders, identified
 from firstcart.operators.joins import lookup
-from firstcart.operators.purchases import carded, first_purchases, numbered
+from firstcart.operators.purchases import carded, numbered
+from firstcart.plans.data import CampaignData
 from firstcart.plans.learning.logistic import Factor
-from firstcart.sources.tables import Tables
 
 HORIZON_DAYS = 30
 TRAINING_CUTS = 5
@@ -23,40 +24,27 @@ def training_cuts(cut: date) -> list[date]:
     return [cut - timedelta(days=HORIZON_DAYS * n) for n in range(1, TRAINING_CUTS + 1)]
 
 
-def snapshots(tables: Tables, cuts: Sequence[date]) -> DataFrame:
+def snapshots(data: CampaignData, cuts: Sequence[date]) -> DataFrame:
     """One row per ``cut`` and customer who had signed up before it and not yet bought online.
 
     ``createdate``, ``age_days``, ``has_card``, ``visits`` and ``spend`` come only from rows loaded
-    before the cut. With hindsight, ``bought`` tells whether the first online purchase followed within
-    the horizon, and ``is_buyer`` whether there is any at all.
+    before the cut. With hindsight, ``bought`` tells whether the first online purchase followed
+    within the horizon, and ``is_buyer`` whether there is any at all.
     """
-    directory = tables.client_cards
-    customers = _as_of_cuts(
-        identified(directory),
-        "push_id",
-        cuts,
-        lambda seen: [
-            F.min(F.when(seen, F.col("createdate"))).alias("createdate"),
-            F.bool_or(seen & F.col("card_number").isNotNull()).alias("has_card"),
-        ],
-    )
     cut, purchase = F.col("cut"), F.col("first_purchase_at")
-    buyers = first_purchases(directory, tables.receipts, tables.online_sales)
-    waiting = customers.withColumn("age_days", calendar_days("createdate", cut)).where("age_days >= 1")
-    waiting = waiting.join(buyers, "push_id", "left").where(purchase.isNull() | (purchase >= midnight(cut)))
-
     bought = F.coalesce(F.datediff(day_of(purchase), cut) < HORIZON_DAYS, F.lit(False))
-    return waiting.join(_shopping(tables, cuts), ["push_id", "cut"], "left").fillna(0).select(
-        "cut",
-        "push_id",
-        audience_of(),
-        "createdate",
-        "age_days",
-        "has_card",
-        "visits",
-        "spend",
-        bought.alias("bought"),
-        F.col("known_at").isNotNull().alias("is_buyer"),
+    return (
+        _as_of_cuts(identified(data.client_cards), "push_id", cuts, _account_state)
+        .withColumn("age_days", calendar_days("createdate", cut))
+        .where("age_days >= 1")
+        .join(data.first_purchases, "push_id", "left")
+        .where(purchase.isNull() | (purchase >= midnight(cut)))
+        .withColumn("bought", bought)
+        .withColumn("is_buyer", F.col("known_at").isNotNull())
+        .withColumn("audience", audience_of())
+        .drop("first_purchase_at", "known_at")
+        .join(_shopping(data, cuts), ["push_id", "cut"], "left")
+        .fillna(0)
     )
 
 
@@ -74,28 +62,38 @@ def customer_factors() -> dict[str, Factor]:
     }
 
 
-def _shopping(tables: Tables, cuts: Sequence[date]) -> DataFrame:
-    """``visits`` and ``spend`` per ID and cut. First versions count, so no correction leaks back."""
-    first = F.min(F.struct("loaded_at", "amount")).alias("first")
-    receipts = carded(numbered(tables.receipts)).groupBy("id_check", "card_number").agg(first)
-    cards = _as_of_cuts(
-        receipts.select("card_number", "first.*"),
-        "card_number",
-        cuts,
-        lambda seen: [
-            F.count_if(seen).alias("visits"),
-            F.sum(F.when(seen, F.col("amount"))).alias("spend"),
-        ],
+def _shopping(data: CampaignData, cuts: Sequence[date]) -> DataFrame:
+    """``visits`` and ``spend`` per ID and cut, from first versions: no correction leaks back."""
+    receipts = (
+        carded(numbered(data.receipts))
+        .groupBy("id_check", "card_number")
+        .agg(F.min(F.struct("loaded_at", "amount")).alias("first"))
+        .select("card_number", "first.*")
     )
-    held = lookup(card_holders(tables.client_cards), cards.where("visits > 0"), "card_number")
-    held = held.where(F.col("card_seen_at") < midnight(F.col("cut")))
-    return held.groupBy("push_id", "cut").agg(*[F.sum(c).alias(c) for c in ("visits", "spend")])
+    cards = _as_of_cuts(receipts, "card_number", cuts, _card_state).where("visits > 0")
+    return (
+        lookup(card_holders(data.client_cards), cards, "card_number")
+        .where(F.col("card_seen_at") < midnight(F.col("cut")))
+        .groupBy("push_id", "cut")
+        .agg(F.sum("visits").alias("visits"), F.sum("spend").alias("spend"))
+    )
+
+
+def _account_state(seen: Column) -> list[Column]:
+    return [
+        F.min(F.when(seen, F.col("createdate"))).alias("createdate"),
+        F.bool_or(seen & F.col("card_number").isNotNull()).alias("has_card"),
+    ]
+
+
+def _card_state(seen: Column) -> list[Column]:
+    return [F.count_if(seen).alias("visits"), sum_where("amount", seen).alias("spend")]
 
 
 def _as_of_cuts(
     rows: DataFrame, key: str, cuts: Sequence[date], aggregates: Callable[[Column], list[Column]]
 ) -> DataFrame:
-    """Per ``key`` and ``cut``, ``aggregates`` of the rows seen by then. Rows are shuffled only once."""
+    """Per ``key`` and ``cut``, ``aggregates`` of the rows seen by then, all in one shuffle."""
     states = [
         F.struct(F.lit(cut).alias("cut"), *aggregates(F.col("loaded_at") < midnight(cut)))
         for cut in cuts

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstcart.functions.aggregates import sum_where
 from firstcart.functions.dates import elapsed_seconds, month_start
 from firstcart.operators.frames import stack
 from firstcart.operators.ordering import percentiles
@@ -49,12 +50,12 @@ def source_quality(spark: SparkSession, source: Source) -> DataFrame:
 
 def _row_checks(name: str, table: DataFrame, **conditions: Column) -> DataFrame:
     """Repeats, nulls and further ``conditions`` on single rows, in one pass over the table."""
-    nulls = {f"null_{c}": F.col(c).isNull() for c in table.columns if c != "loaded_at"}
-    checks = {(name, check): _rows("copies", fails) for check, fails in (nulls | conditions).items()}
-    total = _rows("copies", F.lit(True))
-    checks[name, "repeated_row"] = total - F.count("*")
+    conditions |= {f"null_{c}": F.col(c).isNull() for c in table.columns if c != "loaded_at"}
+    total = sum_where("copies", F.lit(True))
+    checks = [_check(name, check, sum_where("copies", bad)) for check, bad in conditions.items()]
+    checks.append(_check(name, "repeated_row", total - F.count("*")))
     distinct = table.groupBy(table.columns).agg(F.count("*").alias("copies"))
-    return _count_failures(distinct, checks, total.alias("total_rows"))
+    return _evaluate(distinct, checks, total.alias("total_rows"))
 
 
 def _card_checks(directory: DataFrame, receipts: DataFrame, sales: DataFrame) -> DataFrame:
@@ -65,26 +66,27 @@ def _card_checks(directory: DataFrame, receipts: DataFrame, sales: DataFrame) ->
         receipts=receipts,
         online=online_cards(receipts, sales),
     )
-    checks = {
-        ("client_cards", "null_buyer"): _rows("nameless", F.col("online") > 0),
-        ("receipts", "unknown_card"): _rows("receipts", F.col("holders") == 0),
-    }
-    return _count_failures(cards, checks)
+    checks = [
+        _check("client_cards", "null_buyer", sum_where("nameless", F.col("online") > 0)),
+        _check("receipts", "unknown_card", sum_where("receipts", F.col("holders") == 0)),
+    ]
+    return _evaluate(cards, checks)
 
 
 def _number_checks(receipts: DataFrame, sales: DataFrame) -> DataFrame:
     is_reused = (F.min("card_number") < F.max("card_number")).alias("is_reused")
     numbers = _rows_per_key("id_check", is_reused, receipts=receipts, sales=sales)
-    checks = {
-        ("receipts", "reused_number"): _rows("receipts", F.col("is_reused")),
-        ("online_sales", "unknown_receipt"): _rows("sales", F.col("receipts") == 0),
-    }
-    return _count_failures(numbers, checks)
+    checks = [
+        _check("receipts", "reused_number", sum_where("receipts", F.col("is_reused"))),
+        _check("online_sales", "unknown_receipt", sum_where("sales", F.col("receipts") == 0)),
+    ]
+    return _evaluate(numbers, checks)
 
 
 def _id_checks(directory: DataFrame, registry: DataFrame) -> DataFrame:
     ids = _rows_per_key("push_id", cards=directory, entries=registry)
-    return _count_failures(ids, {("registry", "unknown_id"): _rows("entries", F.col("cards") == 0)})
+    unknown = _check("registry", "unknown_id", sum_where("entries", F.col("cards") == 0))
+    return _evaluate(ids, [unknown])
 
 
 def _rows_per_key(key: str, *aggregates: Column, **tables: DataFrame) -> DataFrame:
@@ -94,17 +96,18 @@ def _rows_per_key(key: str, *aggregates: Column, **tables: DataFrame) -> DataFra
     return tagged.where(F.col(key).isNotNull()).groupBy(key).agg(*counts, *aggregates)
 
 
-def _rows(count: str, condition: Column) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(count))), F.lit(0))
+def _check(table: str, name: str, failed_rows: Column) -> Column:
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(name).alias("check_name"),
+        failed_rows.alias("failed_rows"),
+    )
 
 
-def _count_failures(rows: DataFrame, checks: dict[tuple[str, str], Column], *more: Column) -> DataFrame:
-    results = [
-        F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), count.alias("failed_rows"))
-        for (table, check), count in checks.items()
-    ]
-    totals = rows.agg(F.array(*results).alias("results"), *more)
-    return totals.select("*", F.inline("results")).drop("results")
+def _evaluate(rows: DataFrame, checks: list[Column], *aggregates: Column) -> DataFrame:
+    """One row per check, all from a single aggregation of ``rows``."""
+    results = rows.agg(F.array(*checks).alias("checks"), *aggregates)
+    return results.select("*", F.inline("checks")).drop("checks")
 
 
 def load_lag_quantiles(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,21 +9,20 @@ from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import arrived_in_time, calendar_days, day_one
 from firstcart.operators.customers import day_one_rows, identified, membership
 from firstcart.operators.frames import calendar, zero_filled
-from firstcart.operators.purchases import find_buyers
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, CAMPAIGN_DAYS, FIRST_RUN, ROUND_ONE
-from firstcart.sources.tables import Source, Tables
+from firstcart.sources.tables import Source
 
 
 def registry_status(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each enrolled ID's place in the campaign, judged by its latest sign-up."""
-    tables = Tables(spark, source)
-    entries = identified(tables.registry).groupBy("push_id").agg(F.count("*").alias("entries"))
-    known = identified(tables.client_cards).groupBy("push_id").agg(
-        calendar_days(F.max("createdate"), as_of).alias("age_days"), F.lit(True).alias("is_known")
+    data = CampaignData(spark, source)
+    known = (
+        identified(data.client_cards)
+        .groupBy("push_id")
+        .agg(calendar_days(F.max("createdate"), as_of).alias("age_days"))
+        .withColumn("is_known", F.lit(True))
     )
-    buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
-    buyers = buyers.withColumn("is_buyer", F.lit(True))
-
     age = F.col("age_days")
     status = (
         F.when(F.col("is_known").isNull(), "unknown")
@@ -34,26 +33,32 @@ def registry_status(spark: SparkSession, source: Source, as_of: date = AS_OF) ->
         .when(age <= CAMPAIGN_DAYS, "round_two")
         .otherwise("finished")
     )
-    ids = entries.join(known, "push_id", "left").join(buyers, "push_id", "left")
-    return ids.select("push_id", "entries", audience_of(), age, status.alias("status"))
+    return (
+        identified(data.registry)
+        .groupBy("push_id")
+        .agg(F.count("*").alias("entries"))
+        .join(known, "push_id", "left")
+        .join(data.buyers.withColumn("is_buyer", F.lit(True)), "push_id", "left")
+        .select("push_id", "entries", audience_of(), age, status.alias("status"))
+    )
 
 
 def enrollment_gaps(
     spark: SparkSession, source: Source, as_of: date = AS_OF, first_run: date = FIRST_RUN
 ) -> DataFrame:
-    """Per past run day, the non-buyers due for enrollment: enrolled, arrived too late, or unexplained.
+    """Per past run day, the non-buyers it should enroll: enrolled, arrived late, or unexplained.
 
     A day with more unexplained than enrolled customers is taken for a missed run.
     """
-    tables, last_run = Tables(spark, source), as_of - timedelta(days=1)
-    rows = day_one_rows(tables.client_cards, first_run, last_run)
-    due = rows.groupBy("push_id", day_one().alias("run_date")).agg(
-        F.bool_or(arrived_in_time()).alias("in_time")
+    data, last_run = CampaignData(spark, source), as_of - timedelta(days=1)
+    due = (
+        day_one_rows(data.client_cards, first_run, last_run)
+        .groupBy("push_id", day_one().alias("run_date"))
+        .agg(F.bool_or(arrived_in_time()).alias("in_time"))
+        .join(membership(is_buyer=data.buyers, is_enrolled=data.registry), "push_id", "left")
+        .fillna(False)
+        .where("NOT is_buyer")
     )
-    buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
-    flags = membership(is_buyer=buyers, is_enrolled=tables.registry)
-    due = due.join(flags, "push_id", "left").fillna(False).where("NOT is_buyer")
-
     enrolled, in_time = F.col("is_enrolled"), F.col("in_time")
     days = due.groupBy("run_date").agg(
         F.count("*").alias("due"),

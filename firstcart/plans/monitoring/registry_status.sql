@@ -10,4 +10,5 @@ SELECT push_id, entries, audience, age_days,
        END AS status
 FROM enrolled e
 JOIN (SELECT push_id, count(*) AS entries FROM registry GROUP BY push_id) USING (push_id)
-LEFT JOIN (SELECT push_id, min(calendar_age) AS age_days FROM signups GROUP BY push_id) USING (push_id)
+LEFT JOIN (SELECT push_id, min(calendar_age) AS age_days FROM signups GROUP BY push_id)
+    USING (push_id)

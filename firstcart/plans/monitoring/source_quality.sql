@@ -19,7 +19,8 @@ receipt_checks AS (
            (SELECT count(card_number) FROM receipts ANTI JOIN client_cards USING (card_number))
                AS unknown_card,
            count(*) FILTER (id_check IN (
-               SELECT id_check FROM receipts GROUP BY id_check HAVING count(DISTINCT card_number) > 1
+               SELECT id_check FROM receipts
+               GROUP BY id_check HAVING count(DISTINCT card_number) > 1
            )) AS reused_number
     FROM receipts
 ),
@@ -36,7 +37,8 @@ registry_checks AS (
     SELECT 'registry' AS table_name, count(*) AS total_rows,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM registry)) AS repeated_row,
            count(*) - count(push_id) AS null_push_id,
-           (SELECT count(push_id) FROM registry ANTI JOIN client_cards USING (push_id)) AS unknown_id
+           (SELECT count(push_id) FROM registry ANTI JOIN client_cards USING (push_id))
+               AS unknown_id
     FROM registry
 )
 SELECT table_name, check_name, failed_rows, total_rows

@@ -10,13 +10,13 @@ from firstcart.functions.audiences import audience_of
 from firstcart.functions.schedule import age_on, step_at
 from firstcart.operators.customers import identified, signups, standing
 from firstcart.operators.exclusion import BuyerExclusion
-from firstcart.operators.frames import grid, stack, zero_filled
+from firstcart.operators.frames import axes, each_of, stack, zero_filled
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import SLOT, live_offers
-from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import attach_offers, due_signups, window_signups
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, ROUND_ONE, ROUNDS, Round
-from firstcart.sources.tables import Source, Tables
+from firstcart.sources.tables import Source
 
 FUNNEL_STAGES = ("signed_up", "in_window", "non_buyer", "enrolled", "on_step", "has_offer")
 
@@ -25,13 +25,13 @@ class RunPreview:
     """What a run of ``rounds`` on ``as_of`` would decide about each sign-up."""
 
     def __init__(self, spark: SparkSession, source: Source, as_of: date, rounds: Sequence[Round]):
-        tables = Tables(spark, source)
+        data = CampaignData(spark, source)
         self.as_of, self.rounds = as_of, rounds
-        self.directory = tables.client_cards
-        self.offers = live_offers(tables.offer_sheet, rounds)
-        exclusion = BuyerExclusion(find_buyers(self.directory, tables.receipts, tables.online_sales))
+        self.directory = data.client_cards
+        self.offers = live_offers(data.offer_sheet, rounds)
+        exclusion = BuyerExclusion(data.buyers)
         self._is_blocked = F.lit(exclusion.blocks_everyone)
-        self._standing = standing(self.directory, exclusion.buyers, tables.registry, as_of)
+        self._standing = standing(self.directory, exclusion.buyers, data.registry, as_of)
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add ``is_buyer``, ``is_enrolled``, ``is_blocked`` (by a null buyer) and ``offer``."""
@@ -60,19 +60,17 @@ def distinct_offers(spark: SparkSession, source: Source, as_of: date = AS_OF) ->
 def list_manifest(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The size of every possible list, showing empty ones and customers lost to blank offers."""
     preview = RunPreview(spark, source, as_of, ROUNDS)
-    sizes = preview.due().groupBy(*SLOT).agg(
-        F.count("*").alias("due"), F.count_distinct("push_id").alias("customers")
-    )
-    is_sent = F.col("offer").isNotNull().cast("int")
-    return preview.offers.join(F.broadcast(sizes), list(SLOT), "left").fillna(0).select(
-        "round_no",
-        "step",
-        "audience",
-        "offer",
-        "due",
-        (F.col("due") * is_sent).alias("messages"),
-        (F.col("customers") * is_sent).alias("customers"),
+    is_sent = F.col("offer").isNotNull()
+    sizes = (
+        preview.due()
+        .groupBy(*SLOT)
+        .agg(
+            F.count("*").alias("due"),
+            F.count_if(is_sent).alias("messages"),
+            F.count_distinct(F.when(is_sent, F.col("push_id"))).alias("customers"),
+        )
     )
+    return preview.offers.join(sizes, ["round_no", "step", "audience"], "left").fillna(0)
 
 
 def repeated_recipients(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -92,9 +90,13 @@ def exclusion_reasons(spark: SparkSession, source: Source, as_of: date = AS_OF)
     """For every sign-up, the first rule that keeps it out of the first round, or 'recipient'."""
     preview = RunPreview(spark, source, as_of, [ROUND_ONE])
     age = age_on(ROUND_ONE, as_of)
-    rows = identified(preview.directory).select("push_id", "createdate").distinct()
-    rows = rows.select(
-        "*", audience_of(), F.lit(ROUND_ONE.number).alias("round_no"), step_at(ROUND_ONE, age).alias("step")
+    rows = (
+        identified(preview.directory)
+        .select("push_id", "createdate")
+        .distinct()
+        .withColumn("round_no", F.lit(ROUND_ONE.number))
+        .withColumn("audience", audience_of())
+        .withColumn("step", step_at(ROUND_ONE, age))
     )
     reason = (
         F.when(age.isNull(), "no_date")
@@ -118,17 +120,23 @@ def eligibility_funnel(spark: SparkSession, source: Source, as_of: date = AS_OF)
     round_numbers = [round_.number for round_ in ROUNDS]
     counts = F.count("*").alias("signups"), F.count_distinct("push_id").alias("customers")
 
-    everyone = signups(preview.directory).agg(*counts).select(
-        F.explode(F.lit(round_numbers)).alias("round_no"), F.lit(1).alias("stage_no"), "*"
+    first_stage = (
+        signups(preview.directory)
+        .agg(*counts)
+        .select(each_of(round_numbers).alias("round_no"), F.lit(1).alias("stage_no"), "*")
+    )
+    later_stages = (
+        preview.judge(window_signups(preview.directory, as_of, ROUNDS))
+        .withColumn("stage_no", F.explode(F.sequence(F.lit(2), _last_stage_passed())))
+        .groupBy("round_no", "stage_no")
+        .agg(*counts)
+    )
+    stages = axes(spark, round_no=round_numbers, stage_no=range(1, len(FUNNEL_STAGES) + 1))
+    return (
+        zero_filled(stages, stack(first_stage, later_stages))
+        .withColumn("stage", F.element_at(F.lit(list(FUNNEL_STAGES)), F.col("stage_no")))
+        .select("round_no", "stage_no", "stage", "signups", "customers")
     )
-    judged = preview.judge(window_signups(preview.directory, as_of, ROUNDS))
-    passed = judged.withColumn("stage_no", F.explode(F.sequence(F.lit(2), _last_stage_passed())))
-    later = passed.groupBy("round_no", "stage_no").agg(*counts)
-
-    stages = grid(spark, round_no=round_numbers, stage_no=range(1, len(FUNNEL_STAGES) + 1))
-    stage = F.element_at(F.lit(list(FUNNEL_STAGES)), F.col("stage_no")).alias("stage")
-    funnel = zero_filled(stages, stack(everyone, later))
-    return funnel.select("round_no", "stage_no", stage, "signups", "customers")
 
 
 def _last_stage_passed() -> Column:

@@ -5,10 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstcart.operators.offers import SAVE, SLOT, live_offers, offer_cells, reachable_offers, sheets
+from firstcart.functions.aggregates import sum_where
+from firstcart.operators.offers import (
+    SAVE,
+    SLOT,
+    live_offers,
+    offer_cells,
+    reachable_offers,
+    sheets,
+)
 from firstcart.operators.ordering import with_next_time
-from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import attach_offers, due_signups, enrolled_non_buyers
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, AUDIENCES, ROUND_ONE
 from firstcart.sources.tables import Source, Tables
 
@@ -39,9 +47,12 @@ def validate_offer_sheets(spark: SparkSession, source: Source) -> DataFrame:
         "unreachable_offer": those("step", ~reachable & has_offer),
         "empty_audience": F.array_except(F.lit(list(AUDIENCES)), served),
     }
-    blocks = cells.groupBy(*SAVE, "round_no").agg(*[s.alias(name) for name, s in issues.items()])
-    found = blocks.unpivot([*SAVE, "round_no"], list(issues), "issue", "subject")
-    return found.withColumn("subject", F.explode("subject"))
+    return (
+        cells.groupBy(*SAVE, "round_no")
+        .agg(*[subjects.alias(issue) for issue, subjects in issues.items()])
+        .unpivot([*SAVE, "round_no"], list(issues), "issue", "subject")
+        .withColumn("subject", F.explode("subject"))
+    )
 
 
 def offer_history(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,9 +67,14 @@ def offer_history(spark: SparkSession, source: Source) -> DataFrame:
     offers = offer_cells(sheets(versions, SAVE).join(saves, list(SAVE))).where("offer IS NOT NULL")
 
     run = ("path", *SLOT, "offer")
-    marks = offers.selectExpr(*run, "stack(2, saved_at, 1, replaced_at, -1) AS (valid_from, opens)")
-    bounds = marks.dropna().groupBy(*run, "valid_from").agg(F.sum("opens").alias("opens"))
-    periods = with_next_time(bounds.where("opens != 0"), run, "valid_from", "valid_to")
+    bounds = (
+        offers.selectExpr(*run, "stack(2, saved_at, 1, replaced_at, -1) AS (valid_from, opens)")
+        .where("valid_from IS NOT NULL")
+        .groupBy(*run, "valid_from")
+        .agg(F.sum("opens").alias("opens"))
+        .where("opens != 0")
+    )
+    periods = with_next_time(bounds, run, "valid_from", "valid_to")
     return periods.where("opens > 0").select("path", *SLOT, "valid_from", "valid_to", "offer")
 
 
@@ -67,24 +83,23 @@ def offer_plan_impact(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
     Customers are counted per slot once, so the work is customers plus drafts, not their product.
     """
-    tables, rounds = Tables(spark, source), [ROUND_ONE]
-    directory, versions = tables.client_cards, tables.offer_versions
-    buyers = find_buyers(directory, tables.receipts, tables.online_sales)
-    due = due_signups(directory, as_of, rounds)
-    due = enrolled_non_buyers(due, directory, buyers, tables.registry, as_of)
-    per_slot = attach_offers(due.groupBy(*SLOT).count(), live_offers(tables.offer_sheet, rounds))
-    per_slot = per_slot.withColumnRenamed("offer", "live")
-
-    latest = versions.groupBy("path").agg(F.max("saved_at").alias("saved_at"))
-    drafts = reachable_offers(sheets(versions.join(latest, list(SAVE), "left_semi"), SAVE, rounds))
+    data, rounds = CampaignData(spark, source), [ROUND_ONE]
+    due = due_signups(data.client_cards, as_of, rounds)
+    due = enrolled_non_buyers(due, data.client_cards, data.buyers, data.registry, as_of)
+    per_slot = attach_offers(due.groupBy(*SLOT).count(), live_offers(data.offer_sheet, rounds))
 
-    def messages(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+    latest = data.offer_versions.groupBy("path").agg(F.max("saved_at").alias("saved_at"))
+    drafts = sheets(data.offer_versions.join(latest, list(SAVE), "left_semi"), SAVE, rounds)
 
     live, draft = F.col("live"), F.col("offer")
-    return drafts.join(F.broadcast(per_slot), list(SLOT), "left").groupBy(*SAVE).agg(
-        messages(live.isNull() & draft.isNotNull()).alias("gained"),
-        messages(live.isNotNull() & draft.isNull()).alias("lost"),
-        messages(live != draft).alias("changed"),
-        messages(live == draft).alias("unchanged"),
+    return (
+        reachable_offers(drafts)
+        .join(F.broadcast(per_slot.withColumnRenamed("offer", "live")), list(SLOT), "left")
+        .groupBy(*SAVE)
+        .agg(
+            sum_where("count", live.isNull() & draft.isNotNull()).alias("gained"),
+            sum_where("count", live.isNotNull() & draft.isNull()).alias("lost"),
+            sum_where("count", live != draft).alias("changed"),
+            sum_where("count", live == draft).alias("unchanged"),
+        )
     )

@@ -7,10 +7,10 @@ from firstcart.operators.frames import stack
 from firstcart.operators.offers import SLOT, label_fault, reachable_offers, sheets
 from firstcart.settings import OFFER_TAB
 from firstcart.sources.files import percent_decoded, unpack_files
-from firstcart.sources.folders import materialize, scratch_folder
-from firstcart.sources.stored_table import StoredTable
 from firstcart.sources.tables import Source, Tables
 from firstcart.sources.workbooks import read_workbooks
+from firstcart.storage.folders import materialize, scratch_folder
+from firstcart.storage.stored_table import StoredTable
 
 OFFERS_SCHEMA = "path string, round_no int, audience int, step int, offer string"
 QUARANTINE_SCHEMA = "path string, status string"
@@ -45,7 +45,8 @@ def scan_workbooks(spark: SparkSession, source: Source, tab: str = OFFER_TAB) ->
 
 def load_offer_workbooks(spark: SparkSession, source: Source) -> DataFrame:
     """The offers of all archived workbooks, and the reason for each file that is set aside."""
-    loaded = load_workbooks(spark, _unpack_workbooks(spark, source), scratch_folder(spark, "offers"))
+    workbooks = _unpack_workbooks(spark, source)
+    loaded = load_workbooks(spark, workbooks, output=scratch_folder(spark, "offers"))
     return loaded.withColumn("path", percent_decoded("path"))
 
 

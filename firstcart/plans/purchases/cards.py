@@ -7,8 +7,8 @@ from firstcart.functions.audiences import audience_count
 from firstcart.operators.customers import holdings
 from firstcart.operators.joins import frequent_keys, lookup
 from firstcart.operators.purchases import carded, numbered, with_channel
-from firstcart.sources.folders import materialize
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import materialize
 
 HEAVY_SHARE = 0.001
 
@@ -20,22 +20,29 @@ def shared_cards(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables(spark, source)
     held = holdings(tables.client_cards)
-    shared = held.groupBy("card_number").agg(
-        F.count("*").alias("holders"), audience_count().alias("audiences")
-    )
     receipts = carded(numbered(tables.receipts)).select("id_check", "card_number").distinct()
-    usage = with_channel(receipts, tables.online_sales).groupBy("card_number").agg(
-        F.count("*").alias("all_receipts"), F.count_if("is_online").alias("online_receipts")
+    usage = materialize(
+        with_channel(receipts, tables.online_sales)
+        .groupBy("card_number")
+        .agg(F.count("*").alias("all_receipts"), F.count_if("is_online").alias("online_receipts")),
+        "card-usage",
     )
-    usage = materialize(usage, "card-usage")
-
-    online = lookup(held, usage.where("online_receipts > 0"), "card_number", "left_semi")
-    buyers = online.groupBy("push_id").agg(
-        F.count("*").alias("cards"), F.min("card_number").alias("card_number")
+    excluded = (
+        lookup(held, usage.where("online_receipts > 0"), "card_number", "left_semi")
+        .groupBy("push_id")
+        .agg(F.count("*").alias("online_cards"), F.min("card_number").alias("card_number"))
+        .where("online_cards = 1")
+        .groupBy("card_number")
+        .agg(F.count("*").alias("excluded_holders"))
+    )
+    return (
+        held.groupBy("card_number")
+        .agg(F.count("*").alias("holders"), audience_count().alias("audiences"))
+        .where("holders > 1")
+        .join(usage, "card_number", "left")
+        .join(excluded, "card_number", "left")
+        .fillna(0)
     )
-    excluded = buyers.where("cards = 1").groupBy("card_number").agg(F.count("*").alias("excluded_holders"))
-    shared = shared.where("holders > 1").join(usage, "card_number", "left")
-    return shared.join(excluded, "card_number", "left").fillna(0)
 
 
 def heavy_cards(spark: SparkSession, source: Source, share: float = HEAVY_SHARE) -> DataFrame:
@@ -47,7 +54,16 @@ def heavy_cards(spark: SparkSession, source: Source, share: float = HEAVY_SHARE)
     tables = Tables(spark, source)
     frequent = frequent_keys(tables.receipts, "card_number", share)
     is_candidate = F.col("card_number").isin(list(frequent.rows))
-    counts = tables.receipts.where(is_candidate).groupBy("card_number").agg(F.count("*").alias("receipt_rows"))
-    holders = holdings(tables.client_cards.where(is_candidate)).groupBy("card_number").agg(F.count("*").alias("holders"))
-    heavy = counts.where(F.col("receipt_rows") > frequent.total * share)
-    return heavy.join(holders, "card_number", "left").fillna(0)
+    holders = (
+        holdings(tables.client_cards.where(is_candidate))
+        .groupBy("card_number")
+        .agg(F.count("*").alias("holders"))
+    )
+    return (
+        tables.receipts.where(is_candidate)
+        .groupBy("card_number")
+        .agg(F.count("*").alias("receipt_rows"))
+        .where(F.col("receipt_rows") > frequent.total * share)
+        .join(holders, "card_number", "left")
+        .fillna(0)
+    )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstcart.operators.bloom import BITS_PER_ID, build_filter, probe_filter
 from firstcart.operators.customers import distinct_ids
-from firstcart.operators.purchases import find_buyers
-from firstcart.sources.folders import materialize, scratch_folder
-from firstcart.sources.tables import Source, Tables
+from firstcart.plans.data import CampaignData
+from firstcart.sources.tables import Source
+from firstcart.storage.folders import materialized, scratch_folder
 
 SUMMARY_SCHEMA = "first_word bigint, words array<bigint>"
 
@@ -15,23 +15,23 @@ _BITS_PER_FILE = 8 * 64 * 2**20
 
 def publish_buyer_summary(buyers: DataFrame, folder: str) -> None:
     """Write a Bloom filter of ``buyers`` to the new ``folder``, in under two bytes per buyer."""
-    ids = materialize(distinct_ids(buyers), "buyers")
-    count = ids.count()
-    summary = build_filter(ids, count).repartition(count * BITS_PER_ID // _BITS_PER_FILE + 1, "first_word")
-    # The words are random bits, which a dictionary would only make larger.
-    summary.write.option("parquet.enable.dictionary", "false").parquet(str(folder))
+    with materialized(distinct_ids(buyers), "buyers") as ids:
+        count = ids.count()
+        files = count * BITS_PER_ID // _BITS_PER_FILE + 1
+        summary = build_filter(ids, count).repartition(files, "first_word")
+        # The words are random bits, which a dictionary would only make larger.
+        summary.write.option("parquet.enable.dictionary", "false").parquet(str(folder))
 
 
 def screen(ids: DataFrame, folder: str) -> DataFrame:
-    """Each ``push_id`` of ``ids`` with ``maybe_buyer``: true for all buyers and under 1% of others."""
+    """Each of the ``ids`` with ``maybe_buyer``: true for all buyers and under 1% of others."""
     summary = ids.sparkSession.read.schema(SUMMARY_SCHEMA).parquet(str(folder))
     return probe_filter(distinct_ids(ids), summary, "maybe_buyer")
 
 
 def buyer_screen(spark: SparkSession, source: Source) -> DataFrame:
     """The registry, screened against a freshly published summary of the buyers."""
-    tables = Tables(spark, source)
+    data = CampaignData(spark, source)
     folder = f"{scratch_folder(spark, 'screen')}/summary"
-    buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
-    publish_buyer_summary(buyers, folder)
-    return screen(tables.registry, folder)
+    publish_buyer_summary(data.buyers, folder)
+    return screen(data.registry, folder)

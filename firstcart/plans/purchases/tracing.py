@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstcart.operators.customers import distinct_ids
 from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.frames import stack
-from firstcart.operators.joins import frequent_keys, lookup, salted_join
-from firstcart.operators.purchases import carded, find_buyers, numbered, purchase_lines
+from firstcart.operators.joins import frequent_keys, lookup, matching, salted_join
+from firstcart.operators.purchases import carded, numbered, purchase_lines
+from firstcart.plans.data import CampaignData
 from firstcart.sources.tables import Source, Tables
 
 DIRECTORY_COLUMNS = ("push_id", "card_number", "createdate")
@@ -42,8 +42,7 @@ def join_purchases(spark: SparkSession, source: Source) -> DataFrame:
 
 def distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Each ID that ever bought online, and one null if a card without an account did."""
-    tables = Tables(spark, source)
-    return find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
+    return CampaignData(spark, source).buyers
 
 
 def anti_join_buyers(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,8 +62,7 @@ def audit_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The online purchases of the enrolled customers, next to each of their sign-ups."""
     tables = Tables(spark, source)
     listed = tables.client_cards.select("push_id", "createdate").distinct()
-    listed = lookup(listed, distinct_ids(tables.registry), "push_id", "left_semi")
-    return purchases_of(listed, join_purchases(spark, source))
+    return purchases_of(matching(listed, tables.registry, "push_id"), join_purchases(spark, source))
 
 
 def untraced_online_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,21 +71,31 @@ def untraced_online_sales(spark: SparkSession, source: Source) -> DataFrame:
     Their buyers can't be recognized, and may still get first-order offers.
     """
     tables = Tables(spark, source)
-    orders = numbered(tables.online_sales).groupBy("id_check").agg(
-        F.count("*").alias("sale_rows"), F.min("loaded_at").alias("first_loaded_at")
+    orders = (
+        numbered(tables.online_sales)
+        .groupBy("id_check")
+        .agg(F.count("*").alias("sale_rows"), F.min("loaded_at").alias("first_loaded_at"))
+    )
+    cards = (
+        carded(tables.client_cards)
+        .groupBy("card_number")
+        .agg(F.bool_or(F.col("push_id").isNotNull()).alias("has_id"))
+    )
+    links_followed = (
+        F.when(F.col("has_id"), len(TRACE_BREAKS))
+        .when(~F.col("has_id"), TRACE_BREAKS.index("no_id"))
+        .when(F.col("card_number").isNotNull(), TRACE_BREAKS.index("unknown_card"))
+        .otherwise(TRACE_BREAKS.index("no_card"))
     )
-    cards = carded(tables.client_cards).groupBy("card_number").agg(
-        F.bool_or(F.col("push_id").isNotNull()).alias("has_id")
+    receipts = lookup(numbered(tables.receipts), orders, "id_check", "left_semi")
+    best_traces = (
+        lookup(receipts, cards, "card_number", "left")
+        .groupBy("id_check")
+        .agg(F.max(links_followed).alias("links"))
     )
-    traces = lookup(numbered(tables.receipts), orders.select("id_check"), "id_check", "left_semi")
-    traces = lookup(traces.select("id_check", "card_number"), cards, "card_number", "left")
-    links = (
-        F.when(F.col("has_id"), 4)
-        .when(~F.col("has_id"), 3)
-        .when(F.col("card_number").isNotNull(), 2)
-        .otherwise(1)
+    return (
+        orders.join(best_traces, "id_check", "left")
+        .withColumn("reason", F.get(F.lit(list(TRACE_BREAKS)), F.coalesce("links", F.lit(0))))
+        .where("reason IS NOT NULL")
+        .select("id_check", "reason", "sale_rows", "first_loaded_at")
     )
-    best = traces.groupBy("id_check").agg(F.max(links).alias("links"))
-    reason = F.get(F.lit(list(TRACE_BREAKS)), F.coalesce("links", F.lit(0))).alias("reason")
-    judged = orders.join(best, "id_check", "left")
-    return judged.select("id_check", reason, "sale_rows", "first_loaded_at").dropna(subset="reason")

@@ -9,8 +9,8 @@ from firstcart.operators.frames import stack
 from firstcart.plans.monitoring.today import RunPreview
 from firstcart.settings import AS_OF, AUDIENCES, ROUND_ONE, ROUND_TWO, ROUNDS, Round
 from firstcart.sources import exports
-from firstcart.sources.folders import scratch_folder
 from firstcart.sources.tables import Source
+from firstcart.storage.folders import scratch_folder
 
 
 def lookup_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -24,13 +24,13 @@ def filter_has_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -
 
 
 def filter_audience(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The day's messages, selected audience by audience. Each selection reads only its own files."""
+    """The day's messages, selected audience by audience, each from its own files only."""
     details = _details_of(_messages(spark, source, as_of, *ROUNDS))
     return stack(*[details.where(F.col("audience") == audience) for audience in AUDIENCES])
 
 
 def project_upload_layout(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The first round's recipients as they are uploaded: per list, the ID under the upload header."""
+    """The first round's recipients with their list, and the ID under the upload header."""
     return exports.upload_layout(_messages(spark, source, as_of, ROUND_ONE))
 
 

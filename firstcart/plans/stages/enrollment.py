@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstcart.operators.customers import day_one_rows, distinct_ids
 from firstcart.operators.exclusion import BuyerExclusion
-from firstcart.operators.joins import lookup
-from firstcart.operators.purchases import find_buyers
+from firstcart.operators.joins import matching
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF
-from firstcart.sources.folders import scratch_folder
 from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import scratch_folder
 
 
 def scan_registry(spark: SparkSession, source: Source) -> DataFrame:
-    """The registry's IDs as a job reads them from hand-kept CSV files: with repeats, without blanks."""
+    """The registry's IDs as they are read from hand-kept CSV files, repeats included."""
     folder = f"{scratch_folder(spark, 'stage')}/registry"
     return Registry.starting_from(Tables(spark, source).registry, folder).read().dropna()
 
 
 def union_registry(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The registry's rows followed by the non-buyers who signed up yesterday, repeats kept."""
-    tables = Tables(spark, source)
-    buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
-    day_one = distinct_ids(day_one_rows(tables.client_cards, as_of))
-    return tables.registry.unionByName(BuyerExclusion(buyers).apply(day_one))
+    data = CampaignData(spark, source)
+    day_one = distinct_ids(day_one_rows(data.client_cards, as_of))
+    return data.registry.unionByName(BuyerExclusion(data.buyers).apply(day_one))
 
 
 def dedup_registry(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +40,7 @@ def sink_registry(spark: SparkSession, source: Source, as_of: date = AS_OF) -> D
 
 
 def semi_join_registry(spark: SparkSession, source: Source) -> DataFrame:
-    """The directory rows of enrolled IDs. Repeats in the directory stay; those in the registry add none."""
+    """The directory rows of enrolled IDs, each as often as the directory has it."""
     tables = Tables(spark, source)
     rows = tables.client_cards.select("push_id", "card_number", "createdate")
-    return lookup(rows, distinct_ids(tables.registry), "push_id", "left_semi")
+    return matching(rows, tables.registry, "push_id")

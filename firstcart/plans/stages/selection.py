@@ -44,7 +44,7 @@ def dedup_candidates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def window_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
-    """Each directory row with the first run that saw it, and where that run's first window began."""
+    """Each directory row with the first run that saw it, and where its first window began."""
     run_date = first_run_to_see("loaded_at")
     return Tables(spark, source).client_cards.select(
         "push_id",
@@ -99,4 +99,5 @@ def _aged(spark: SparkSession, source: Source, round_: Round, as_of: date) -> Da
 
 
 def _stepped(spark: SparkSession, source: Source, round_: Round, as_of: date) -> DataFrame:
-    return _aged(spark, source, round_, as_of).withColumn("step", step_at(round_, F.col("age_days")))
+    step = step_at(round_, F.col("age_days"))
+    return _aged(spark, source, round_, as_of).withColumn("step", step)

@@ -24,7 +24,8 @@ def number_audiences(spark: SparkSession, source: Source) -> DataFrame:
 
 def promote_header(spark: SparkSession, source: Source) -> DataFrame:
     """Each block row's raw cell under every text of its label row, be that a step label or not."""
-    cells = _audience_rows(spark, source).select("*", F.posexplode("labels").alias("index", "label"))
+    rows = _audience_rows(spark, source)
+    cells = rows.select("*", F.posexplode("labels").alias("index", "label"))
     return cells.where("label IS NOT NULL").select(
         *SAVE,
         "round_no",

@@ -1,7 +1,8 @@
 WITH active AS (
     SELECT DISTINCT push_id, audience, day
     FROM (
-        SELECT push_id, audience, CAST(createdate AS DATE) + CAST(unnest(range(1, 121)) AS INT) AS day
+        SELECT push_id, audience,
+               CAST(createdate AS DATE) + CAST(unnest(range(1, 121)) AS INT) AS day
         FROM signups SEMI JOIN enrolled USING (push_id)
     )
     LEFT JOIN buyers USING (push_id)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstcart.functions.aggregates import distinct_estimate, distinct_sketch
 from firstcart.functions.dates import (
     arrived_in_time,
     dated_between,
@@ -13,16 +14,15 @@ from firstcart.functions.dates import (
     month_start,
     week_start,
 )
-from firstcart.functions.sketches import distinct_estimate, distinct_sketch
 from firstcart.operators.customers import dated, day_one_rows
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import SLOT, live_offers
-from firstcart.operators.purchases import first_purchases
 from firstcart.operators.recipients import attach_offers, scheduled_steps
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, CAMPAIGN_DAYS, FIRST_RUN
-from firstcart.sources.folders import scratch_folder
-from firstcart.sources.stored_table import StoredTable
-from firstcart.sources.tables import Source, Tables
+from firstcart.sources.tables import Source
+from firstcart.storage.folders import scratch_folder
+from firstcart.storage.stored_table import StoredTable
 
 HISTORY_SCHEMA = (
     "run_date date, round_no int, push_id bigint, createdate timestamp_ntz, audience int, "
@@ -30,30 +30,38 @@ HISTORY_SCHEMA = (
 )
 
 
-def past_contacts(tables: Tables, offers: DataFrame, first_run: date, last_run: date) -> DataFrame:
+def past_contacts(
+    data: CampaignData, offers: DataFrame, first_run: date, last_run: date
+) -> DataFrame:
     """The messages of the daily runs from ``first_run``, with an empty registry, to ``last_run``.
 
     What a run can see only ever grows. So three dates decide everything: when a sign-up is first
     seen, when its ID is enrolled, and when the ID is first known as a buyer. A scheduled step is
     sent if it falls between them, which takes one pass over the tables for any number of runs.
     """
-    directory = tables.client_cards
-    in_reach = dated_between("createdate", first_run - timedelta(days=CAMPAIGN_DAYS), last_run)
-    signups = dated(directory).where(in_reach).groupBy("push_id", "createdate").agg(
-        first_run_to_see(F.min("loaded_at")).alias("seen_on")
+    customers = (
+        day_one_rows(data.client_cards, first_run, last_run)
+        .where(arrived_in_time())
+        .groupBy("push_id")
+        .agg(F.min(day_one()).alias("enrolled_on"))
+        .join(data.first_purchases, "push_id", "left")
     )
-    enrolling = day_one_rows(directory, first_run, last_run).where(arrived_in_time())
-    enrolled = enrolling.groupBy("push_id").agg(F.min(day_one()).alias("enrolled_on"))
-    buyers = first_purchases(directory, tables.receipts, tables.online_sales)
-
-    signups = lookup(signups, enrolled.join(buyers, "push_id", "left"), "push_id").withColumns(
-        {
-            "first_day": F.greatest("seen_on", "enrolled_on"),
-            "last_day": F.least(F.date_sub(first_run_to_see("known_at"), 1), F.lit(last_run)),
-        }
+    signups = (
+        dated(data.client_cards)
+        .where(dated_between("createdate", first_run - timedelta(days=CAMPAIGN_DAYS), last_run))
+        .groupBy("push_id", "createdate")
+        .agg(first_run_to_see(F.min("loaded_at")).alias("seen_on"))
+    )
+    open_days = lookup(signups, customers, "push_id").select(
+        "*",
+        F.greatest("seen_on", "enrolled_on").alias("first_day"),
+        F.least(F.date_sub(first_run_to_see("known_at"), 1), F.lit(last_run)).alias("last_day"),
+    )
+    return (
+        scheduled_steps(open_days, offers)
+        .where("due_date BETWEEN first_day AND last_day")
+        .withColumnRenamed("due_date", "run_date")
     )
-    sent = scheduled_steps(signups, offers).where("due_date BETWEEN first_day AND last_day")
-    return sent.withColumnRenamed("due_date", "run_date")
 
 
 def campaign_replay(
@@ -67,9 +75,9 @@ def campaign_replay(
 
     The table goes to ``folder``, or to scratch space. No registry or export is read or changed.
     """
-    tables = Tables(spark, source)
-    offers = live_offers(tables.offer_sheet)
-    contacts = past_contacts(tables, offers, first_run, as_of).select(
+    data = CampaignData(spark, source)
+    offers = live_offers(data.offer_sheet)
+    contacts = past_contacts(data, offers, first_run, as_of).select(
         month_start("run_date").alias("run_month"), "run_date", "push_id", "createdate", *SLOT
     )
     # The rows are put in the order of their files while they are still without the offers' texts.
@@ -84,8 +92,8 @@ def late_buyer_contacts(
     spark: SparkSession, source: Source, as_of: date = AS_OF, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """Customers who got first-order offers after buying online, because the proof arrived late."""
-    tables = Tables(spark, source)
-    contacts = past_contacts(tables, live_offers(tables.offer_sheet), first_run, as_of)
+    data = CampaignData(spark, source)
+    contacts = past_contacts(data, live_offers(data.offer_sheet), first_run, as_of)
     bought_by = first_run_to_see("first_purchase_at")
     # The first condition follows from the second, but can be tested before the steps are listed.
     wasted = contacts.where((bought_by <= F.col("last_day")) & (bought_by <= F.col("run_date")))
@@ -98,8 +106,8 @@ def reach_estimate(
     spark: SparkSession, source: Source, as_of: date = AS_OF, first_run: date = FIRST_RUN
 ) -> DataFrame:
     """Exact messages and estimated customers per week and audience, with totals as nulls."""
-    tables = Tables(spark, source)
-    contacts = past_contacts(tables, live_offers(tables.offer_sheet), first_run, as_of)
+    data = CampaignData(spark, source)
+    contacts = past_contacts(data, live_offers(data.offer_sheet), first_run, as_of)
     cells = contacts.groupBy(week_start("run_date").alias("week_start"), "audience").agg(
         F.count("*").alias("messages"), distinct_sketch("push_id").alias("customers")
     )

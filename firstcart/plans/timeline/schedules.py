@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import day_of, midnight
-from firstcart.operators.customers import dated, distinct_ids, membership, signups
+from firstcart.operators.customers import dated, membership, signups
 from firstcart.operators.joins import lookup
-from firstcart.operators.offers import live_offers
-from firstcart.operators.purchases import find_buyers, first_purchases
+from firstcart.operators.offers import SLOT, live_offers
 from firstcart.operators.recipients import attach_offers, enrolled_non_buyers, scheduled_steps
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, CAMPAIGN_DAYS
-from firstcart.sources.tables import Source, Tables
+from firstcart.sources.tables import Source
 
 FORECAST_DAYS = 30
 
@@ -27,34 +27,35 @@ def send_forecast(
     spark: SparkSession, source: Source, as_of: date = AS_OF, days: int = FORECAST_DAYS
 ) -> DataFrame:
     """The messages per day and offer for ``days`` from ``as_of``, if nobody else joins or buys."""
-    tables = Tables(spark, source)
-    directory, offers = tables.client_cards, live_offers(tables.offer_sheet)
-    buyers = find_buyers(directory, tables.receipts, tables.online_sales)
-    rows = enrolled_non_buyers(_open_signups(directory, as_of), directory, buyers, tables.registry, as_of)
-    steps = scheduled_steps(rows, offers).withColumnRenamed("due_date", "run_date")
-    steps = steps.where(F.col("run_date").between(as_of, as_of + timedelta(days=days - 1)))
-
-    keys = ("run_date", "round_no", "step", "audience")
-    counts = steps.groupBy(*keys).agg(
-        F.count("*").alias("messages"), F.count_distinct("push_id").alias("customers")
+    data = CampaignData(spark, source)
+    offers = live_offers(data.offer_sheet)
+    rows = _open_signups(data.client_cards, as_of)
+    rows = enrolled_non_buyers(rows, data.client_cards, data.buyers, data.registry, as_of)
+    counts = (
+        scheduled_steps(rows, offers)
+        .where(F.col("due_date").between(as_of, as_of + timedelta(days=days - 1)))
+        .groupBy(F.col("due_date").alias("run_date"), *SLOT)
+        .agg(F.count("*").alias("messages"), F.count_distinct("push_id").alias("customers"))
+    )
+    return attach_offers(counts, offers).select(
+        "run_date", "round_no", "step", "audience", "offer", "messages", "customers"
     )
-    return attach_offers(counts, offers).select(*keys, "offer", "messages", "customers")
 
 
 def next_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Each enrolled non-buyer's first offer after ``as_of``, and how many are still to come."""
-    tables = Tables(spark, source)
-    directory, offers = tables.client_cards, live_offers(tables.offer_sheet)
-    buyers = find_buyers(directory, tables.receipts, tables.online_sales)
-    waiting = membership(is_buyer=buyers, is_enrolled=tables.registry).where("NOT is_buyer")
-    rows = lookup(_open_signups(directory, as_of), waiting, "push_id", "left_semi")
-
-    upcoming = scheduled_steps(rows, offers).where(F.col("due_date") > as_of)
-    customers = upcoming.groupBy("push_id").agg(
-        F.min(F.struct("due_date", "round_no", "step")).alias("next"),
-        F.count("*").alias("remaining"),
+    data = CampaignData(spark, source)
+    offers = live_offers(data.offer_sheet)
+    waiting = membership(is_buyer=data.buyers, is_enrolled=data.registry).where("NOT is_buyer")
+    rows = lookup(_open_signups(data.client_cards, as_of), waiting, "push_id", "left_semi")
+    earliest = F.min(F.struct("due_date", "round_no", "step"))
+    customers = (
+        scheduled_steps(rows, offers)
+        .where(F.col("due_date") > as_of)
+        .groupBy("push_id")
+        .agg(earliest.alias("next"), F.count("*").alias("remaining"))
+        .select("push_id", audience_of(), "next.*", "remaining")
     )
-    customers = customers.select("push_id", audience_of(), "next.*", "remaining")
     return attach_offers(customers, offers).select(
         "push_id", "audience", "due_date", "round_no", "step", "offer", "remaining"
     )
@@ -62,17 +63,16 @@ def next_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Data
 
 def offer_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each enrolled customer's first online order, credited to the last offer due by that day."""
-    tables = Tables(spark, source)
-    directory, offers = tables.client_cards, live_offers(tables.offer_sheet)
-    buyers = first_purchases(directory, tables.receipts, tables.online_sales)
-    buyers = buyers.select("push_id", "first_purchase_at").where("first_purchase_at IS NOT NULL")
-    buyers = buyers.join(distinct_ids(tables.registry), "push_id", "left_semi")
-
+    data = CampaignData(spark, source)
+    offers = live_offers(data.offer_sheet)
+    buyers = data.only_enrolled(data.first_purchases.where("first_purchase_at IS NOT NULL"))
     days_before = F.datediff(day_of("first_purchase_at"), "due_date")
-    steps = scheduled_steps(lookup(signups(directory), buyers, "push_id"), offers)
-    last = F.min(F.struct(days_before, "round_no", "step", "due_date")).alias("last")
-    credited = steps.where(days_before >= 0).groupBy("push_id").agg(last)
-
+    credited = (
+        scheduled_steps(lookup(signups(data.client_cards), buyers, "push_id"), offers)
+        .where(days_before >= 0)
+        .groupBy("push_id")
+        .agg(F.min(F.struct(days_before, "round_no", "step", "due_date")).alias("last"))
+    )
     orders = buyers.join(credited, "push_id", "left").select("*", audience_of(), "last.*")
     return attach_offers(orders, offers).select(
         "push_id", "audience", "first_purchase_at", "due_date", "round_no", "step", "offer"
@@ -85,20 +85,23 @@ def audience_spans(spark: SparkSession, source: Source) -> DataFrame:
     Every sign-up opens a span from its day one to the campaign's end. Spans that overlap or touch
     are merged, and none goes on after the first online purchase.
     """
-    tables = Tables(spark, source)
-    directory = tables.client_cards
+    data = CampaignData(spark, source)
     # With one row per date, the calendar bounds what is sorted for one ID.
-    days = dated(directory).select("push_id", day_of("createdate").alias("signup")).distinct()
-    days = days.join(distinct_ids(tables.registry), "push_id", "left_semi")
-
-    by_date = Window.partitionBy("push_id").orderBy("signup")
-    gap = F.datediff("signup", F.lag("signup").over(by_date))
-    days = days.withColumn("after_gap", gap > CAMPAIGN_DAYS)
-    spans = days.withColumn("span", F.count_if("after_gap").over(by_date)).groupBy("push_id", "span").agg(
-        F.date_add(F.min("signup"), 1).alias("entered_on"),
-        F.date_add(F.max("signup"), CAMPAIGN_DAYS).alias("ends_on"),
+    days = dated(data.client_cards).select("push_id", day_of("createdate").alias("day")).distinct()
+    by_day = Window.partitionBy("push_id").orderBy("day")
+    spans = (
+        data.only_enrolled(days)
+        .withColumn("after_gap", F.datediff("day", F.lag("day").over(by_day)) > CAMPAIGN_DAYS)
+        .withColumn("span", F.count_if("after_gap").over(by_day))
+        .groupBy("push_id", "span")
+        .agg(
+            F.date_add(F.min("day"), 1).alias("entered_on"),
+            F.date_add(F.max("day"), CAMPAIGN_DAYS).alias("ends_on"),
+        )
+    )
+    return (
+        spans.join(data.first_purchases, "push_id", "left")
+        .withColumn("left_on", F.least("ends_on", day_of("first_purchase_at")))
+        .where("entered_on <= left_on")
+        .select("push_id", audience_of(), "entered_on", "left_on")
     )
-    buyers = first_purchases(directory, tables.receipts, tables.online_sales)
-    left_on = F.least("ends_on", day_of("first_purchase_at")).alias("left_on")
-    spans = spans.join(buyers, "push_id", "left").select("push_id", audience_of(), "entered_on", left_on)
-    return spans.where("entered_on <= left_on")

@@ -1,19 +1,20 @@
 """A stored table of online buyers, so that the daily run needn't search all purchases again."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstcart.errors import FolderError
-from firstcart.operators.customers import card_holders, distinct_ids
+from firstcart.operators.customers import card_holders
 from firstcart.operators.frames import split_by_time, stack
-from firstcart.operators.joins import lookup
+from firstcart.operators.joins import lookup, matching
 from firstcart.operators.purchases import carded, numbered, online_orders
 from firstcart.settings import AS_OF
-from firstcart.sources.folders import materialized, scratch_folder
-from firstcart.sources.stored_table import StoredTable, last_commit_wins
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import materialized, scratch_folder
+from firstcart.storage.stored_table import StoredTable, last_commit_wins
 
 BUYERS_SCHEMA = (
     "push_id bigint, online_receipts bigint, first_purchase_at timestamp_ntz, "
@@ -35,7 +36,9 @@ class BuyerTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._purchases = StoredTable(spark, f"{folder}/purchases", PURCHASES_SCHEMA, _per_receipt)
-        self._buyers = StoredTable(spark, f"{folder}/buyers", BUYERS_SCHEMA, last_commit_wins("push_id"))
+        self._buyers = StoredTable(
+            spark, f"{folder}/buyers", BUYERS_SCHEMA, last_commit_wins("push_id")
+        )
 
     def read(self) -> DataFrame:
         """One row per buyer with an ID, as of the last completed update."""
@@ -52,7 +55,11 @@ class BuyerTable:
         return self._buyers.has_commit(number)
 
     def update(
-        self, number: int, matches: DataFrame, holders: DataFrame, new_holders: DataFrame | None = None
+        self,
+        number: int,
+        matches: DataFrame,
+        holders: DataFrame,
+        new_holders: DataFrame | None = None,
     ) -> None:
         """Rewrite just the buyers that new online receipts or new cards affect.
 
@@ -61,13 +68,14 @@ class BuyerTable:
             holders: All ``card_holders`` so far, those of several loads not necessarily merged.
             new_holders: Those of them that are new or changed.
         """
-        new = self._purchases.append(_per_receipt(_as_purchases(matches)), number)
-        affected = lookup(holders, new.select("card_number").distinct(), "card_number", "left_semi")
+        new_purchases = self._purchases.append(_per_receipt(_as_purchases(matches)), number)
+        affected = matching(holders, new_purchases, "card_number")
         if new_holders is not None:
             affected = stack(affected, new_holders)
-        holders = lookup(holders, distinct_ids(affected), "push_id", "left_semi")
-        with materialized(_first_holdings(holders), "holders") as holders:
-            purchases = self._purchases.read_matching(holders, "card_number")
+        holders = _first_holdings(matching(holders, affected, "push_id"))
+        with materialized(holders, "holders") as holders:
+            on_their_cards = partial(matching, others=holders, key="card_number")
+            purchases = self._purchases.read(keep=on_their_cards)
             with materialized(purchases, "purchases") as purchases:
                 self._buyers.append(_buyer_totals(holders, purchases), number)
 
@@ -85,7 +93,9 @@ class BuyerLoads:
         self._receipts = StoredTable(spark, f"{folder}/receipts", RECEIPTS_SCHEMA)
         self._orders = StoredTable(spark, f"{folder}/orders", ORDERS_SCHEMA)
 
-    def apply(self, number: int, directory: DataFrame, receipts: DataFrame, sales: DataFrame) -> None:
+    def apply(
+        self, number: int, directory: DataFrame, receipts: DataFrame, sales: DataFrame
+    ) -> None:
         """Merge one load. A completed ``number`` is skipped, and an interrupted one continued."""
         if self.buyers.has_update(number):
             return
@@ -105,7 +115,8 @@ def buyers_incremental(spark: SparkSession, source: Source, as_of: date = AS_OF)
     cuts = (yesterday.replace(day=1), yesterday)
     loads = BuyerLoads(spark, scratch_folder(spark, "buyer-table"))
     inputs = (tables.client_cards, tables.receipts, tables.online_sales)
-    for number, load in enumerate(zip(*[split_by_time(rows, "loaded_at", cuts) for rows in inputs])):
+    parts = [split_by_time(rows, "loaded_at", cuts) for rows in inputs]
+    for number, load in enumerate(zip(*parts)):
         loads.apply(number, *load)
     return loads.buyers.read().select("push_id", "online_receipts", "first_purchase_at", "known_at")
 
@@ -126,8 +137,12 @@ def _as_purchases(matches: DataFrame) -> DataFrame:
 
 
 def _time_bounds() -> list[Column]:
-    earliest = [F.min(name).alias(name) for name in ("first_purchase_at", "first_seen_at", "known_at")]
-    return [*earliest, F.max("last_purchase_at").alias("last_purchase_at")]
+    return [
+        F.min("first_purchase_at").alias("first_purchase_at"),
+        F.max("last_purchase_at").alias("last_purchase_at"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.min("known_at").alias("known_at"),
+    ]
 
 
 def _per_receipt(purchases: DataFrame) -> DataFrame:
@@ -136,11 +151,15 @@ def _per_receipt(purchases: DataFrame) -> DataFrame:
 
 def _buyer_totals(holders: DataFrame, purchases: DataFrame) -> DataFrame:
     """Total each holder's purchases from totals per card, not from pairs of holder and receipt."""
-    cards = purchases.groupBy("card_number").agg(F.count("*").alias("online_receipts"), *_time_bounds())
+    cards = purchases.groupBy("card_number").agg(
+        F.count("*").alias("online_receipts"), *_time_bounds()
+    )
     held = lookup(holders, cards, "card_number")
-    held = held.withColumn("known_at", F.greatest("known_at", "card_seen_at"))
-    return stack(held, _double_counts(holders, purchases)).groupBy("push_id").agg(
-        F.sum("online_receipts").alias("online_receipts"), *_time_bounds()
+    return (
+        stack(held, _double_counts(holders, purchases))
+        .withColumn("known_at", F.greatest("known_at", "card_seen_at"))
+        .groupBy("push_id")
+        .agg(F.sum("online_receipts").alias("online_receipts"), *_time_bounds())
     )
 
 
@@ -151,8 +170,12 @@ def _double_counts(holders: DataFrame, purchases: DataFrame) -> DataFrame:
     """
     reused = _where_repeated(purchases.select("card_number", "id_check"), "id_check")
     holders = _where_repeated(holders.select("push_id", "card_number"), "push_id")
-    numbers = holders.join(reused, "card_number").groupBy("push_id", "id_check")
-    return numbers.agg((1 - F.count("*")).alias("online_receipts")).where("online_receipts < 0")
+    return (
+        holders.join(reused, "card_number")
+        .groupBy("push_id", "id_check")
+        .agg((1 - F.count("*")).alias("online_receipts"))
+        .where("online_receipts < 0")
+    )
 
 
 def _where_repeated(rows: DataFrame, key: str) -> DataFrame:

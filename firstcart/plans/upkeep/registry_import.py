@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from firstcart.operators.customers import identified
 from firstcart.operators.frames import stack
 from firstcart.sources.files import unpack_files
-from firstcart.sources.folders import materialize, scratch_folder
 from firstcart.sources.registry import Registry
 from firstcart.sources.registry_copies import read_registry_copies
-from firstcart.sources.stored_table import StoredTable
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import materialize, scratch_folder
+from firstcart.storage.stored_table import StoredTable
 
 
 def rejected_lines(spark: SparkSession, quarantine: str) -> StoredTable:

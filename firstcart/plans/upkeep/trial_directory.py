@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from firstcart.functions.dates import day_of
 from firstcart.operators.customers import identified
 from firstcart.operators.frames import stack
-from firstcart.sources.folders import materialize, scratch_folder
-from firstcart.sources.stored_table import StoredTable
 from firstcart.sources.tables import SCHEMAS, Source, Tables
+from firstcart.storage.folders import materialize, scratch_folder
+from firstcart.storage.stored_table import StoredTable
 
 KEY = ("push_id", "card_number")
 
@@ -34,19 +34,23 @@ def sync(live: DataFrame, trial: StoredTable) -> DataFrame:
 
 def _differences(live: DataFrame, stored: DataFrame) -> DataFrame:
     live = identified(live).select(*KEY, F.struct("loaded_at", "createdate").alias("version"))
-    keys = stack(live, stored).groupBy(*KEY).agg(
-        F.max("version").alias("version"),
-        F.max("createdate").alias("old_date"),
-        F.count_if(F.col("version").isNull()).alias("stored_rows"),
-    )
-    new_date = day_of("version.createdate")
     action = (
         F.when(F.col("stored_rows") == 0, "insert")
         .when(F.col("version").isNull(), "delete")
-        .when(new_date.eqNullSafe(F.col("old_date")), "keep")
+        .when(F.col("new_date").eqNullSafe(F.col("old_date")), "keep")
         .otherwise("update")
     )
-    return keys.select(*KEY, action.alias("action"), "old_date", new_date.alias("new_date"), "stored_rows")
+    return (
+        stack(live, stored)
+        .groupBy(*KEY)
+        .agg(
+            F.max("version").alias("version"),
+            F.max("createdate").alias("old_date"),
+            F.count_if(F.col("version").isNull()).alias("stored_rows"),
+        )
+        .withColumn("new_date", day_of("version.createdate"))
+        .select(*KEY, action.alias("action"), "old_date", "new_date", "stored_rows")
+    )
 
 
 def sync_trial_directory(spark: SparkSession, source: Source) -> DataFrame:

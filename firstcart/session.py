@@ -13,7 +13,7 @@ SETTINGS = {
 
 
 def build_session(name: str = "firstcart", local_cores: int | None = None) -> SparkSession:
-    """Start or reuse a session: on the submitted-to cluster, or on ``local_cores`` of this machine."""
+    """Start or reuse a session, on the configured cluster or on this machine's ``local_cores``."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")

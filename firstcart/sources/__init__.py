@@ -1 +1 @@
-"""Reading and writing: input tables, databases, workbooks, stored state and exports."""
+"""The campaign's inputs and outputs: tables, databases, workbooks, the registry and exports."""

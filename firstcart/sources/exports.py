@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firstcart.errors import FolderError
 from firstcart.operators.frames import spread_for_writing
-from firstcart.sources import folders
+from firstcart.storage import folders
 
 # The messaging service's upload header: a single CSV field made of six tab-separated captions
 # (ID, name, date of entering the audience, date of leaving it, phone number, card number).
@@ -45,12 +45,15 @@ def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = lines.selectExpr("_metadata.file_path AS file", "value AS line")
     is_id = F.col("line").rlike(r"\A-?[0-9]+\z")
     headers = lines.where(~is_id).withColumnRenamed("line", "header")
-    keys = [F.regexp_extract("file", f".*/{k}=([0-9]+)/", 1).cast("int").alias(k) for k in LIST_KEYS]
+    keys = [
+        F.regexp_extract("file", f".*/{key}=([0-9]+)/", 1).cast("int").alias(key)
+        for key in LIST_KEYS
+    ]
     return lines.where(is_id).join(headers, "file", "left").select(*keys, "header", "line")
 
 
 def write_audience_details(recipients: DataFrame, folder: str) -> None:
-    """Replace the export in ``folder`` with the recipients' full rows, one data set per audience."""
+    """Replace the export in ``folder`` with one data set of full rows per audience."""
     replace_export(recipients.select(*DETAIL_COLUMNS), folder, ("audience",), "parquet")
 
 

@@ -10,7 +10,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstcart.sources import folders
+from firstcart.storage import folders
 
 # Characters that Spark's file listing hides or can't address, and the escape character itself.
 _UNSAFE_IN_NAME = r"[%:\\\x00-\x1f]|(?<![^/])[._/]|[_/]\Z"
@@ -36,7 +36,7 @@ def listed_files(scan: DataFrame, folder: str) -> DataFrame:
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
-    """Write each ``path`` and ``content`` of ``archive`` as a file in ``folder``, from the executors.
+    """Have the executors write each ``path`` and ``content`` of ``archive`` to ``folder``.
 
     The rare name that Spark would not list, or that would leave the folder, is percent-escaped;
     ``percent_decoded`` restores it.

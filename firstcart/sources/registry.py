@@ -1,12 +1,12 @@
-"""The registry: the grow-only set of enrolled customers, kept as CSV with the header ``push_id``."""
+"""The registry: the grow-only set of enrolled IDs, kept as CSV with the header ``push_id``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstcart.errors import MissingRegistryError
 from firstcart.operators.customers import distinct_ids
-from firstcart.sources import folders
-from firstcart.sources.stored_table import StoredTable
 from firstcart.sources.tables import SCHEMAS
+from firstcart.storage import folders
+from firstcart.storage.stored_table import StoredTable
 
 # A wrong header or an unreadable line stops the job, since skipping it would un-enroll customers.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}

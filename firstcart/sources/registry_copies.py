@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstcart.operators.frames import stack
 from firstcart.operators.joins import lookup
 from firstcart.sources.files import listed_files, name_within
-from firstcart.sources.folders import materialize
+from firstcart.storage.folders import materialize
 
 HEADER = "push_id"
 

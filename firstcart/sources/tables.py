@@ -1,6 +1,7 @@
 """The campaign's input tables and their declared schemas."""
 
 from collections.abc import Mapping
+from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,26 +30,39 @@ SCHEMAS = {
 Source = str | PathLike | Mapping[str, DataFrame]
 
 
+def _table(name: str) -> cached_property:
+    return cached_property(lambda tables: tables.load(name, SCHEMAS[name]))
+
+
 class Tables:
-    """The input tables of one source, as attributes: ``Tables(spark, source).receipts``."""
+    """The input tables of one source. Each is opened when it is first used."""
+
+    client_cards = _table("client_cards")
+    trial_cards = _table("trial_cards")
+    receipts = _table("receipts")
+    online_sales = _table("online_sales")
+    registry = _table("registry")
+    registry_files = _table("registry_files")
+    offer_sheet = _table("offer_sheet")
+    offer_versions = _table("offer_versions")
+    offer_workbooks = _table("offer_workbooks")
 
     def __init__(self, spark: SparkSession, source: Source):
         self._spark = spark
         self._source = source
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
-            raise AttributeError(f"{name!r} is not one of the tables {sorted(SCHEMAS)}")
-        table = self._load(name, SCHEMAS[name])
-        setattr(self, name, table)
-        return table
+    def load(self, name: str, schema: str | None = None) -> DataFrame:
+        """The table ``name``. Files are read with ``schema``, or else as they are stored."""
+        if isinstance(self._source, Mapping):
+            return self._source[name]
+        return self._spark.read.load(f"{self._source}/{name}.parquet", "parquet", schema)
 
     def check_schema(self, name: str) -> None:
         """Raise ``SchemaError`` unless the table is stored with all declared columns and types.
 
         Reading with a declared schema would turn a lost column into nulls without a word.
         """
-        stored = dict(self._load(name, schema=None).dtypes)
+        stored = dict(self.load(name).dtypes)
         faults = [
             f"{field.name} should be {field.dataType.simpleString()} "
             f"but is {stored.get(field.name, 'absent')}"
@@ -57,8 +71,3 @@ class Tables:
         ]
         if faults:
             raise SchemaError(f"{name}: {'; '.join(faults)}")
-
-    def _load(self, name: str, schema: str | None) -> DataFrame:
-        if isinstance(self._source, Mapping):
-            return self._source[name]
-        return self._spark.read.load(f"{self._source}/{name}.parquet", "parquet", schema)

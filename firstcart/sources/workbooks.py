@@ -9,20 +9,26 @@ from pyspark.sql import functions as F
 
 from firstcart.errors import OfferSheetError
 from firstcart.settings import OFFER_TAB
-from firstcart.sources import folders, xlsx
+from firstcart.sources import xlsx
 from firstcart.sources.files import listed_files, name_within
+from firstcart.storage import folders
 
 # The decoder travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 _GRID_SCHEMA = "path string, fault string, row_no int, cells array<string>"
 _GRID_ARROW_SCHEMA = pa.schema(
-    {"path": pa.string(), "fault": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string())}
+    {
+        "path": pa.string(),
+        "fault": pa.string(),
+        "row_no": pa.int32(),
+        "cells": pa.list_(pa.string()),
+    }
 )
 
 
 def read_workbooks(spark: SparkSession, folder: str, tab: str = OFFER_TAB) -> DataFrame:
-    """The grid of ``tab`` in every file under ``folder``: ``path``, ``fault``, ``row_no``, ``cells``.
+    """The ``row_no`` and ``cells`` of ``tab`` in every file under ``folder``, by its ``path``.
 
     A file without grid rows has one row with a null ``row_no``. Its ``fault`` is 'unreadable',
     'no_sheet', or null if the tab is merely blank. No file can stop the job.

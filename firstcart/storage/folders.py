@@ -57,8 +57,8 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def replacement_for(spark: SparkSession, folder: str) -> Iterator[str]:
     """Name a new folder to write, which takes the place of ``folder`` once it is complete.
 
-    If the writing fails, ``folder`` stays as it was. What it held before is kept as a record of what
-    was published, under the time of its replacement in the sibling folder ``FOLDER.history``.
+    If the writing fails, ``folder`` stays as it was. What it held before is kept as a record of
+    what was published, under the time of its replacement in the sibling ``FOLDER.history``.
     """
     file_system, target = _locate(spark, folder)
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstcart.errors import FolderError
-from firstcart.operators.joins import lookup
-from firstcart.sources import folders
+from firstcart.storage import folders
+
+Transform = Callable[[DataFrame], DataFrame]
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
 
@@ -55,7 +56,7 @@ class StoredTable:
     spark: SparkSession
     folder: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Transform | None = None
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -69,16 +70,15 @@ class StoredTable:
         """Whether the commit with this number is complete."""
         return any(commit.number == number for commit in self.commits())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows now, or ``before`` a commit number. Later commits don't change the DataFrame."""
-        commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        return self._read(_since_snapshot(commits))
+    def read(self, before: int | None = None, keep: Transform | None = None) -> DataFrame:
+        """The current rows. Later commits don't change the returned DataFrame.
 
-    def read_matching(self, others: DataFrame, key: str) -> DataFrame:
-        """The current rows whose ``key`` occurs in ``others``. Only these are merged."""
-        commits = _since_snapshot(self.commits())
-        rows = lookup(self._scan(commits), others.select(key).distinct(), key, "left_semi")
-        return self._merged(rows, commits)
+        Args:
+            before: Leave out the commits from this number on.
+            keep: Selects the wanted keys' rows ahead of ``merge``, which then has less to do.
+        """
+        commits = [commit for commit in self.commits() if before is None or commit.number < before]
+        return self._read(_since_snapshot(commits), keep)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Commit new or changed ``rows``, at most one per key, and return them as stored.
@@ -114,18 +114,18 @@ class StoredTable:
         folders.create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
         return commit
 
-    def _read(self, commits: list[Commit]) -> DataFrame:
-        return self._merged(self._scan(commits), commits)
-
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        schema = f"{self.schema}, commit string"
+    def _read(self, commits: list[Commit], keep: Transform | None = None) -> DataFrame:
         if not commits:
             # The limit lets the optimizer see that there are no rows, and drop joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.options(**self.options, basePath=self.folder)
-        return reader.load([self._partition(commit) for commit in commits], self.file_format, schema)
-
-    def _merged(self, rows: DataFrame, commits: list[Commit]) -> DataFrame:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        rows = (
+            self.spark.read.format(self.file_format)
+            .schema(f"{self.schema}, commit string")
+            .options(**self.options, basePath=self.folder)
+            .load([self._partition(commit) for commit in commits])
+        )
+        if keep:
+            rows = keep(rows)
         if self.merge and len(commits) > 1:
             rows = self.merge(rows)
         return rows.select(self._columns())
@@ -137,7 +137,7 @@ class StoredTable:
         return StructType.fromDDL(self.schema).fieldNames()
 
 
-def last_commit_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def last_commit_wins(*keys: str) -> Transform:
     """A ``merge`` for inserts and updates: each key keeps its most recently committed row."""
 
     def merge(rows: DataFrame) -> DataFrame:

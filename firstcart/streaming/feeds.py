@@ -1,5 +1,6 @@
 """Reading feeds of arriving files, starting jobs on them, and replaying tables as feeds."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firstcart.operators.frames import split_by_time
 from firstcart.settings import AS_OF
-from firstcart.sources.folders import scratch_folder
 from firstcart.sources.tables import SCHEMAS
+from firstcart.storage.folders import scratch_folder
 
 # A replay delivers the history first and the last thirty days after a restart.
 REPLAY_CUTS = (AS_OF - timedelta(days=30),)
@@ -34,7 +35,7 @@ class Inbox:
     """A folder in which each table's Parquet files arrive, in a subfolder named after it.
 
     Attributes:
-        max_batch_bytes: A backlog is worked off in batches of at most this size, oldest files first.
+        max_batch_bytes: A backlog is worked off in batches of this size, oldest files first.
     """
 
     spark: SparkSession
@@ -53,7 +54,7 @@ class Inbox:
         rows.write.mode("append").parquet(f"{self.folder}/{table}")
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job that keeps its tables and its checkpoint together in ``folder``.
 
     Starting it again on the same folder resumes after the last completed batch. An interrupted
@@ -64,16 +65,16 @@ class StreamJob:
         self.spark = spark
         self.folder = str(folder)
 
+    @abstractmethod
     def writer(self, inbox: Inbox) -> DataStreamWriter:
         """The job's query, from its feeds to its sink."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as it is stored now."""
-        raise NotImplementedError
 
     def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep looking ``every`` interval, like '1 minute'."""
+        """Process what has arrived and stop, or go on at an interval such as '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(inbox).option("checkpointLocation", f"{self.folder}/checkpoint")
         with _defaults(self.spark, STATE_SETTINGS):
@@ -81,7 +82,10 @@ class StreamJob:
 
 
 def replay(
-    job: StreamJob, arrival: str = "loaded_at", cuts: Sequence[date] = REPLAY_CUTS, **tables: DataFrame
+    job: StreamJob,
+    arrival: str = "loaded_at",
+    cuts: Sequence[date] = REPLAY_CUTS,
+    **tables: DataFrame,
 ) -> DataFrame:
     """Feed whole ``tables`` to ``job`` in order of ``arrival``, and return its result.
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from firstcart.operators.offers import SAVE, SLOT, label_fault, reachable_offers, sheets
-from firstcart.sources.folders import scratch_folder
-from firstcart.sources.stored_table import StoredTable
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import scratch_folder
+from firstcart.storage.stored_table import StoredTable
 from firstcart.streaming.feeds import Inbox, StreamJob, replay
 
 PLANS_SCHEMA = (

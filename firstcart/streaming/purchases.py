@@ -9,9 +9,9 @@ from firstcart.operators.customers import card_holders
 from firstcart.operators.joins import lookup
 from firstcart.operators.purchases import carded, latest_receipts, numbered, online_orders
 from firstcart.plans.upkeep.buyers import BuyerTable
-from firstcart.sources.folders import materialize, scratch_folder
-from firstcart.sources.stored_table import StoredTable
 from firstcart.sources.tables import SCHEMAS, Source, Tables
+from firstcart.storage.folders import materialize, scratch_folder
+from firstcart.storage.stored_table import StoredTable
 from firstcart.streaming.feeds import Inbox, StreamJob, replay
 
 # A receipt and a sale line match if they arrive at most this far apart.
@@ -41,8 +41,8 @@ class LiveBuyers(StreamJob):
 class PurchaseMatches(StreamJob):
     """Appends each delivery of a receipt that a sale line matches, whichever arrives first.
 
-    Each feed must be in order of ``loaded_at``, give or take ``disorder``. The watermark follows the
-    slower feed, so either may run ahead, and a row leaves the state once nothing can match it.
+    Each feed must be in order of ``loaded_at``, give or take ``disorder``. The watermark follows
+    the slower feed, so either may run ahead, and a row leaves the state once nothing can match it.
     """
 
     _SCHEMA = "id_check bigint, card_number bigint, receipt_loaded_at timestamp_ntz"
@@ -58,7 +58,7 @@ class PurchaseMatches(StreamJob):
         # follows the session's daylight saving; the zone-less times decide.
         reach = f"INTERVAL {MATCH_HOURS + 24} HOURS"
         is_match = F.expr(
-            f"receipt_number = sale_number "
+            "receipt_number = sale_number "
             f"AND sale_instant BETWEEN receipt_instant - {reach} AND receipt_instant + {reach} "
             f"AND abs(sale_loaded_at - receipt_loaded_at) <= INTERVAL {MATCH_HOURS} HOURS"
         )
@@ -88,8 +88,9 @@ class ReceiptIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._receipts = StoredTable(spark, f"{folder}/receipts", SCHEMAS["receipts"], latest_receipts)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["receipts"])
+        schema = SCHEMAS["receipts"]
+        self._receipts = StoredTable(spark, f"{folder}/receipts", schema, merge=latest_receipts)
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", schema)
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
         return inbox.feed("receipts").writeStream.foreachBatch(self._ingest)

@@ -11,19 +11,25 @@ from firstcart.functions.dates import arrived_in_time, day_of, day_one
 from firstcart.functions.schedule import in_window
 from firstcart.operators.customers import dated, day_one_rows, distinct_ids
 from firstcart.operators.frames import spread_for_writing, stack
-from firstcart.operators.joins import lookup
+from firstcart.operators.joins import lookup, matching
 from firstcart.operators.offers import live_offers
 from firstcart.operators.outcomes import with_enrollment
-from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import due_signups, with_offer
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, ROUND_ONE
 from firstcart.sources.exports import LIST_KEYS
-from firstcart.sources.folders import materialize, scratch_folder
 from firstcart.sources.registry import Registry
-from firstcart.sources.stored_table import StoredTable, last_commit_wins
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import materialize, scratch_folder
+from firstcart.storage.stored_table import StoredTable, last_commit_wins
 from firstcart.streaming.feeds import Inbox, StreamJob, replay
 
+SIGNUP_KEY = ["push_id", "createdate"]
+
+DUE_SCHEMA = "push_id bigint, createdate timestamp_ntz, round_no int, audience int, step int"
+RECIPIENTS_SCHEMA = "push_id bigint, createdate timestamp_ntz, audience int, step int, offer string"
+COUNTS_SCHEMA = "signup_date date, audience int, signups bigint, on_time bigint, late bigint"
+
 
 class Enrollment(StreamJob):
     """Enrolls each non-buyer whose sign-up arrives before the run of its day one.
@@ -32,7 +38,9 @@ class Enrollment(StreamJob):
     Sign-ups whose day one lies after ``last_run``, if that is set, are passed over.
     """
 
-    def __init__(self, folder: str, registry: Registry, buyers: DataFrame, last_run: date | None = None):
+    def __init__(
+        self, folder: str, registry: Registry, buyers: DataFrame, last_run: date | None = None
+    ):
         super().__init__(registry.spark, folder)
         self._registry, self._buyers, self._last_run = registry, buyers, last_run
 
@@ -56,23 +64,25 @@ class FirstRoundOffers(StreamJob):
     come. Only that day's due sign-ups are kept.
     """
 
-    _SIGNUP = ["push_id", "createdate"]
-    _SIGNUP_SCHEMA = "push_id bigint, createdate timestamp_ntz, audience int, step int"
-
     def __init__(
-        self, folder: str, registry: DataFrame, buyers: DataFrame, offer_sheet: DataFrame, as_of: date
+        self,
+        folder: str,
+        registry: DataFrame,
+        buyers: DataFrame,
+        offer_sheet: DataFrame,
+        as_of: date,
     ):
         super().__init__(registry.sparkSession, folder)
         self._registry, self._buyers, self._as_of = registry, buyers, as_of
         self._offers = live_offers(offer_sheet, [ROUND_ONE])
-        self._due = StoredTable(self.spark, f"{folder}/due", f"{self._SIGNUP_SCHEMA}, round_no int")
+        self._due = StoredTable(self.spark, f"{folder}/due", DUE_SCHEMA)
         self._recipients = StoredTable(
-            self.spark, f"{folder}/recipients", f"{self._SIGNUP_SCHEMA}, offer string", partition_by=LIST_KEYS
+            self.spark, f"{folder}/recipients", RECIPIENTS_SCHEMA, partition_by=LIST_KEYS
         )
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
         rows = inbox.feed("client_cards").where(in_window(ROUND_ONE, self._as_of))
-        return rows.select(self._SIGNUP).writeStream.foreachBatch(self._list)
+        return rows.select(SIGNUP_KEY).writeStream.foreachBatch(self._list)
 
     def result(self) -> DataFrame:
         return self._recipients.read()
@@ -80,12 +90,12 @@ class FirstRoundOffers(StreamJob):
     def _list(self, batch: DataFrame, number: int) -> None:
         arrived = due_signups(batch, self._as_of, [ROUND_ONE])
         arrived = lookup(arrived, self._buyers, "push_id", "left_anti")
-        self._due.append(arrived.join(self._due.read(), self._SIGNUP, "left_anti"), number)
+        self._due.append(arrived.join(self._due.read(), SIGNUP_KEY, "left_anti"), number)
 
         due = self._due.read()
-        enrolled = distinct_ids(stack(self._registry, day_one_rows(due, self._as_of)))
-        waiting = due.join(self._recipients.read(), self._SIGNUP, "left_anti")
-        released = with_offer(lookup(waiting, enrolled, "push_id", "left_semi"), self._offers)
+        enrolled = stack(self._registry, day_one_rows(due, self._as_of))
+        waiting = due.join(self._recipients.read(), SIGNUP_KEY, "left_anti")
+        released = with_offer(matching(waiting, enrolled, "push_id"), self._offers)
         self._recipients.append(spread_for_writing(released, LIST_KEYS), number)
 
 
@@ -97,23 +107,26 @@ class SignupCounts(StreamJob):
     There is no watermark, because the late rows are what is being measured.
     """
 
-    _GROUP = ("signup_date", "audience")
-    _SCHEMA = "signup_date date, audience int, signups bigint, on_time bigint, late bigint"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = StoredTable(spark, f"{folder}/counts", self._SCHEMA, last_commit_wins(*self._GROUP))
+        self._counts = StoredTable(
+            spark, f"{folder}/counts", COUNTS_SCHEMA, last_commit_wins("signup_date", "audience")
+        )
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
         stated = F.when(arrived_in_time(), F.lit(["exists", "timely"])).otherwise(F.lit(["exists"]))
-        facts = dated(inbox.feed("client_cards")).select(
-            "push_id", day_of("createdate").alias("signup_date"), F.explode(stated).alias("fact")
-        )
-        counts = facts.dropDuplicates().groupBy("signup_date", audience_of()).agg(
-            F.count_if(F.col("fact") == "exists").alias("signups"),
-            F.count_if(F.col("fact") == "timely").alias("on_time"),
+        counts = (
+            dated(inbox.feed("client_cards"))
+            .withColumn("fact", F.explode(stated))
+            .select("push_id", day_of("createdate").alias("signup_date"), "fact")
+            .dropDuplicates()
+            .groupBy("signup_date", audience_of())
+            .agg(
+                F.count_if(F.col("fact") == "exists").alias("signups"),
+                F.count_if(F.col("fact") == "timely").alias("on_time"),
+            )
+            .withColumn("late", F.col("signups") - F.col("on_time"))
         )
-        counts = counts.withColumn("late", F.col("signups") - F.col("on_time"))
         return counts.writeStream.outputMode("update").foreachBatch(self._store)
 
     def result(self) -> DataFrame:
@@ -127,26 +140,25 @@ class SignupCounts(StreamJob):
             self._counts.append(changed, number)
 
 
-def known_buyers(tables: Tables) -> DataFrame:
+def known_buyers(data: CampaignData) -> DataFrame:
     """The buyers of the whole tables, computed once instead of for every batch."""
-    buyers = find_buyers(tables.client_cards, tables.receipts, tables.online_sales)
-    return materialize(buyers, "buyers")
+    return materialize(data.buyers, "buyers")
 
 
 def enroll_stream(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The registry after ``Enrollment`` has seen the whole directory, with ``is_new`` for its IDs."""
-    tables, folder = Tables(spark, source), scratch_folder(spark, "enrollment")
-    registry = Registry.starting_from(tables.registry, f"{folder}/registry")
-    job = Enrollment(folder, registry, known_buyers(tables), last_run=as_of)
-    stored = replay(job, client_cards=tables.client_cards)
-    return with_enrollment(stored, tables.registry).select("push_id", (~F.col("is_enrolled")).alias("is_new"))
+    """The registry after ``Enrollment`` has seen the whole directory, with the new IDs marked."""
+    data, folder = CampaignData(spark, source), scratch_folder(spark, "enrollment")
+    registry = Registry.starting_from(data.registry, f"{folder}/registry")
+    job = Enrollment(folder, registry, known_buyers(data), last_run=as_of)
+    stored = with_enrollment(replay(job, client_cards=data.client_cards), data.registry)
+    return stored.selectExpr("push_id", "NOT is_enrolled AS is_new")
 
 
 def round_one_stream(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The recipients after ``FirstRoundOffers`` has seen the whole directory."""
-    tables, folder = Tables(spark, source), scratch_folder(spark, "first-round")
-    job = FirstRoundOffers(folder, tables.registry, known_buyers(tables), tables.offer_sheet, as_of)
-    return replay(job, client_cards=tables.client_cards)
+    data, folder = CampaignData(spark, source), scratch_folder(spark, "first-round")
+    job = FirstRoundOffers(folder, data.registry, known_buyers(data), data.offer_sheet, as_of)
+    return replay(job, client_cards=data.client_cards)
 
 
 def signup_counts_stream(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,10 +1,8 @@
 """Small tables, worksheets and workbooks. All their content is made up for the tests."""
 
 import io
-import random
 from collections.abc import Callable, Iterable
 from datetime import datetime, time, timedelta
-from decimal import Decimal
 from pathlib import Path
 from xml.sax.saxutils import escape
 from zipfile import ZIP_DEFLATED, ZipFile
@@ -36,6 +34,8 @@ COLUMNS = {
 
 STEPS = (1, *range(3, 61, 3))
 
+BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 Sheet = dict[int, list[str | None]]
 
 
@@ -89,7 +89,8 @@ def workbook(tabs: dict[str, Sheet | str], shared_strings: str | None = None) ->
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     names = "".join(f'<sheet name="{name}" r:id="r{n}"/>' for n, name in enumerate(tabs))
-    parts = {"xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets>{names}</sheets></workbook>'}
+    book = f'<workbook {main} xmlns:r="{kinds}"><sheets>{names}</sheets></workbook>'
+    parts = {"xl/workbook.xml": book}
     targets = []
     for n, tab in enumerate(tabs.values()):
         target = f"worksheets/sheet{len(tabs) - n}.xml"
@@ -114,101 +115,3 @@ def _rows_xml(sheet: Sheet) -> str:
         return "<c/>" if text is None else f'<c t="inlineStr"><is><t>{escape(text)}</t></is></c>'
 
     return "".join(f'<row r="{n}">{"".join(map(cell, cells))}</row>' for n, cells in sheet.items())
-
-
-def tangled_tables(seed: int, null_buyer: bool = False) -> dict[str, list[tuple]]:
-    """Random tables over few keys, with most times on or next to a boundary of some rule."""
-    draw = random.Random(seed)
-    ages = [-3, 0, 1, 1, 1, 2, 3, 6, 30, 31, 32, 59, 60, 61, 62, 66, 67, 114, 115, 120, 121, 181, 214]
-    clocks = ["00:00", "00:00", "00:00:00.000001", "02:30", "05:59:59", "06:00", "23:59:59.999999"]
-    lags = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 6, 24, 30, 168, 169, 900)]
-    ids, cards = range(-40, 200), range(1, 500)
-
-    def maybe(value, null_share=0.06):
-        return None if draw.random() < null_share else value
-
-    def moment() -> datetime:
-        return ago(draw.choice([*ages, *draw.sample(range(330), 8)]), draw.choice(clocks))
-
-    def with_repeats(rows: list[tuple]) -> list[tuple]:
-        again = draw.sample(rows, len(rows) // 6)
-        return rows + [(*row[:-1], row[-1] + draw.choice(lags)) for row in again]
-
-    directory = []
-    for _ in range(420):
-        created = moment()
-        row = maybe(draw.choice(ids)), maybe(draw.choice(cards)), maybe(created)
-        directory.append((*row, min(created + draw.choice(lags), ago(0, "10:00"))))
-
-    receipts, sales = [], []
-    for number in range(700):
-        bought, card = moment(), maybe(1 if draw.random() < 0.3 else draw.choice(cards))
-        for _ in range(draw.choice([1, 1, 1, 2, 3])):
-            amount = maybe(Decimal(draw.choice(["-5.00", "0.00", "10.00", "10.00", "250.55"])))
-            version = maybe(bought + draw.choice(lags[:4])), amount, bought + draw.choice(lags)
-            receipts.append((maybe(number), draw.choice([card] * 5 + [2, 3]), *version))
-        if draw.random() < 0.14:
-            order = maybe(draw.choice([number] * 9 + [-number]))
-            sales += [(order, maybe(n), bought + draw.choice([1, -1]) * draw.choice(lags)) for n in (1, 2)]
-    directory += [(7, card, ago(90), ago(90)) for card in (1, 2, 3)]
-
-    orders = {row[0] for row in sales} - {None}
-    online_cards = {row[1] for row in receipts if row[0] in orders} - {None}
-    directory = [row for row in directory if row[0] is not None or row[1] not in online_cards]
-    if null_buyer:
-        directory.append((None, min(online_cards), ago(5), ago(5)))
-
-    trial = [
-        (push_id, draw.choice([card] * 5 + [4]), created and draw.choice([created] * 4 + [moment()]).date())
-        for push_id, card, created, _ in draw.choices(directory, k=300)
-        if push_id is not None or null_buyer
-    ]
-    return {
-        "client_cards": with_repeats(directory),
-        "trial_cards": [*trial, (None, None, None)],
-        "receipts": with_repeats(receipts),
-        "online_sales": with_repeats(sales),
-        "registry": [(maybe(draw.randrange(-50, 210)),) for _ in range(300)],
-        "registry_files": _tangled_copies(draw),
-        "offer_sheet": list(worksheet(lambda *_: draw.choice(_CELL_TEXTS)).items()),
-        "offer_versions": _tangled_saves(draw),
-    }
-
-
-_CELL_TEXTS = ["Gift", "gift", "Gift ", " ", "0", "n/A", 'a "b",\n\tc', "й", "й", "N/A", "", None]
-
-
-def _tangled_saves(draw: random.Random) -> list[tuple]:
-    # Deliberately misspelt, repeated and unreachable labels.
-    labels = ["3 День", "3  день", "03 день", "3 день\n", "３ день", "30 день", "90 день", "1000 день", None]
-    rows = saved("notes.xlsx", ago(1), {1: ["Nothing but a title"]})
-    for plan in range(4):
-        sheet = worksheet(lambda *_: draw.choice(_CELL_TEXTS))
-        for hours in draw.sample([1, 2, 3, 30, 31, 700, 730, 2000], 6):
-            for _ in range(20):
-                sheet[draw.choice([4, 5, 8, 15, 19])][draw.randrange(1, 22)] = draw.choice(_CELL_TEXTS)
-            save = {row_no: list(cells) for row_no, cells in sheet.items()}
-            flaw = draw.randrange(7)
-            if flaw == 0:
-                save[draw.choice([3, 14])][draw.randrange(1, 22)] = draw.choice(labels)
-            elif flaw == 1:
-                save[draw.choice([3, 14])][0] = draw.choice(labels)
-            elif flaw == 2:
-                del save[draw.choice([3, 6, 14, 17])]
-            elif flaw == 3:
-                save[5] = save[5][: draw.randrange(8)]
-            rows += saved(f"plan {plan}.xlsx", ago(0) - timedelta(hours=hours), save)
-    return rows
-
-
-def _tangled_copies(draw: random.Random) -> list[tuple]:
-    # Deliberately dirty CSV lines.
-    forms = ["{}", "{}", "{}.0", "{}.00", ' "{}" ', '" {}"', '""{}""', "+{}", "{}\t", "{}\r", "{}e1", '"{}']
-    forms += ["", '""', '"', "push_id", "-", "１２", "-0", "0" * 30 + "5", str(2**63), str(-(2**63))]
-    headers = ["push_id"] * 6 + ["﻿push_id"] * 3 + ["﻿﻿push_id", "push_id ", "id", ""]
-    files = [("empty.csv", ""), ("mark.csv", "﻿"), ("_a/.b c+%20=[1]:.csv", "push_id\n9223372036854775807.0")]
-    for number in range(25):
-        lines = [draw.choice(forms).format(draw.randrange(-60, 300)) for _ in range(draw.randrange(12))]
-        text = draw.choice(["\n", "\r\n"]).join([draw.choice(headers), *lines])
-        files.append((f"desk {number % 3}/копия {number}.csv", text + draw.choice(["", "\n", "\r\n", "\r"])))
-    return files

@@ -24,11 +24,15 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in a fixed order that doesn't depend on their floats."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = [[tuple(v) if isinstance(v, list) else v for v in c.to_pylist()] for c in table.columns]
+    columns = [map(_hashable, column.to_pylist()) for column in table.columns]
     exact = [n for n, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
     return sorted(zip(*columns), key=lambda row: [_sort_key(row[n]) for n in exact])
 
 
+def _hashable(value):
+    return tuple(value) if isinstance(value, list) else value
+
+
 def _sort_key(value) -> tuple:
     return value is not None, repr(value) if isinstance(value, tuple) else value
 
@@ -36,8 +40,7 @@ def _sort_key(value) -> tuple:
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Check names, types and rows, repeats included. Only floats may differ, by rounding."""
     actual = actual.toArrow()
-    assert actual.schema.names == expected.schema.names
-    assert [_type_name(t) for t in actual.schema.types] == [_type_name(t) for t in expected.schema.types]
+    assert _column_types(actual) == _column_types(expected)
     got, wanted = rows_of(actual), rows_of(expected)
     if len(got) != len(wanted) or not all(map(_same_row, got, wanted)):
         extra, missing = Counter(got) - Counter(wanted), Counter(wanted) - Counter(got)
@@ -47,6 +50,10 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
         )
 
 
+def _column_types(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
 def _type_name(data_type: pa.DataType) -> str:
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
 

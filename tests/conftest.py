@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from firstcart.session import SETTINGS
-from tests.builders import tangled_tables, write_tables
+from tests.builders import write_tables
+from tests.tangle import tangled_tables
 
 
 @pytest.fixture(scope="session")

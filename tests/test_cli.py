@@ -72,6 +72,7 @@ def test_a_stream_enrolls_into_the_sites_registry(spark, work):
 
 
 def test_a_report_is_written_for_the_given_day(spark, work):
-    assert run(work, "report", "select_day_one", "--as-of=2024-05-27", data="data", output="out") == 0
+    day = "--as-of=2024-05-27"
+    assert run(work, "report", "select_day_one", day, data="data", output="out") == 0
     assert rows_of(spark.read.parquet(str(work / "out"))) == [(3,)]
-    assert run(work, "report", "heavy_cards", "--as-of=2024-05-27", data="data") == 1
+    assert run(work, "report", "heavy_cards", day, data="data") == 1

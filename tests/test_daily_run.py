@@ -22,8 +22,9 @@ from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Tables
 from firstcart.sources.workbooks import read_worksheet
 from firstcart.statements import with_definitions
-from tests.builders import ago, tangled_tables, workbook, worksheet, write_tables
+from tests.builders import ago, workbook, worksheet, write_tables
 from tests.compare import assert_same_table, rows_of, run_sql
+from tests.tangle import tangled_tables
 
 # ID, card, days ago, time of day, enrolled, and the offer due.
 CASES = [
@@ -70,7 +71,7 @@ class Installation:
         now = ago(0)
         self.source = write_tables(
             folder / "tables",
-            client_cards=[(i, card, ago(days, clock), now) for i, card, days, clock, *_ in CASES] * 2,
+            client_cards=[(*case[:2], ago(*case[2:4]), now) for case in CASES] * 2,
             receipts=[(100 + card, card, now, None, now) for card in (4, 5, 9, 24)],
             online_sales=[(100 + card, 1, now) for card in online_cards],
             registry=[(case[0],) for case in CASES if case[4]] + [(None,)],

@@ -70,7 +70,8 @@ def test_active_customers(spark, source):
            GROUP BY report_date""",
         source,
     )
-    for estimated, true in zip(rows_of(active_customers_estimate(spark, source)), truth, strict=True):
+    estimates = rows_of(active_customers_estimate(spark, source))
+    for estimated, true in zip(estimates, truth, strict=True):
         assert estimated[0] == true[0]
         assert_near(estimated[1], true[1])
         assert_near(estimated[2], true[2])
@@ -78,7 +79,8 @@ def test_active_customers(spark, source):
 
 def test_purchase_delays(spark, source):
     delays = exact(
-        """SELECT audience, floor((epoch_us(first_purchase_at) - epoch_us(signed_up_at)) / 1e6)::BIGINT
+        """SELECT audience,
+                  floor((epoch_us(first_purchase_at) - epoch_us(signed_up_at)) / 1e6)::BIGINT
            FROM customers WHERE is_enrolled AND first_purchase_at >= signed_up_at""",
         source,
     )
@@ -101,7 +103,8 @@ def test_load_lags(spark, source):
 
 
 def test_the_screen_flags_every_buyer_and_few_others(spark, source):
-    truth = dict(exact("SELECT push_id, push_id IN (SELECT push_id FROM buyers) FROM enrolled", source))
+    is_buyer = "SELECT push_id, push_id IN (SELECT push_id FROM buyers) FROM enrolled"
+    truth = dict(exact(is_buyer, source))
     flags = rows_of(buyer_screen(spark, source))
     assert [push_id for push_id, _ in flags] == list(truth)
     assert all(flag for push_id, flag in flags if truth[push_id])

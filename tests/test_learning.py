@@ -69,7 +69,7 @@ def test_propensity_ignores_later_loads_and_the_partitioning(spark, sample, conf
 
 
 def test_uplift_finds_the_chain_that_works_for_each_kind_of_customer(spark, tmp_path):
-    # A made-up campaign: chain 2 works on store visitors, chain 4 on the others, the rest on nobody.
+    # A made-up campaign: chain 2 works on store visitors, and chain 4 on the others.
     draw = random.Random(0)
     directory, receipts, sales, registry = [], [], [], []
     for push_id in range(30_000):

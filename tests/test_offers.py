@@ -69,7 +69,7 @@ def test_every_file_is_loaded_or_set_aside_under_its_own_name(spark, tmp_path):
         "no bytes.xlsx": (b"", "unreadable"),
         "../other tab.xlsx": (workbook({f"{OFFER_TAB} ": worksheet()}), "no_sheet"),
         "_blank/.xlsx": (workbook({OFFER_TAB: {}}), "missing_step"),
-        "a=1/b:c.xlsx": (workbook({OFFER_TAB: relabelled(14, "33 день", "30 день")}), "missing_step"),
+        "a=1/b:c": (workbook({OFFER_TAB: relabelled(14, "33 день", "30 день")}), "missing_step"),
         "/50%+[1].xlsx": (workbook({OFFER_TAB: relabelled(3, "Who", "9 день")}), "repeated_step"),
     }
     files = [("филиал 1/план.xlsx", good), *[(path, content) for path, (content, _) in bad.items()]]

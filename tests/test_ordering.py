@@ -46,7 +46,8 @@ def test_the_next_time_is_found_within_and_across_days(spark):
 def test_date_arithmetic_ignores_the_session_zone(spark, configure, zone):
     configure({"spark.sql.session.timeZone": zone})
     start, tick = datetime(2024, 3, 10), timedelta(microseconds=1)
-    times = [start + timedelta(hours=h) + n * tick for h in (-24, 0, 2.5, 6, 30) for n in (-1, 0, 1)]
+    hours = [start + timedelta(hours=hour) for hour in (-24, 0, 2.5, 6, 30)]
+    times = [hour + n * tick for hour in hours for n in (-1, 0, 1)]
     computed = spark.createDataFrame(pa.table({"time": times}), "time timestamp_ntz").select(
         "time",
         dates.calendar_days("time", start.date()),
@@ -69,9 +70,9 @@ def test_date_arithmetic_ignores_the_session_zone(spark, configure, zone):
 
 
 def test_the_schedule_is_what_running_on_every_day_would_give(spark, empty):
-    signups = list(enumerate([ago(0, clock) for clock in ("00:00", "00:00:00.000001", "23:59")] * 5))
+    times = [ago(0, clock) for clock in ("00:00", "00:00:00.000001", "23:59")] * 5
     expected = []
-    for push_id, created in signups:
+    for push_id, created in enumerate(times):
         for run in (ago(-days) for days in range(130)):
             steps = {1: (run.date() - created.date()).days}
             if run - timedelta(days=120) < created < run - timedelta(days=60):
@@ -80,7 +81,7 @@ def test_the_schedule_is_what_running_on_every_day_would_give(spark, empty):
                 if step in (1, *range(3, 61, 3)) and coded_offer(round_no, push_id % 5 + 1, step):
                     expected.append((push_id, run.date(), round_no, step))
 
-    schema = "push_id bigint, createdate timestamp_ntz"
-    rows = spark.createDataFrame(pa.table(list(zip(*signups)), names=["push_id", "createdate"]), schema)
+    table = pa.table({"push_id": range(len(times)), "createdate": times})
+    rows = spark.createDataFrame(table, "push_id bigint, createdate timestamp_ntz")
     scheduled = scheduled_steps(rows, live_offers(Tables(spark, empty).offer_sheet))
     assert rows_of(scheduled.select("push_id", "due_date", "round_no", "step")) == sorted(expected)

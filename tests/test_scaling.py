@@ -27,7 +27,8 @@ AS_IF_LARGE = {
 def skewed(spark):
     """A third of the rows have the key 0; the others have keys of their own."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(ROWS, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("value"))
+    rows = spark.range(ROWS, numPartitions=16)
+    return rows.select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
 def plan_of(rows):
@@ -64,13 +65,15 @@ def test_a_salted_join_is_balanced_even_without_adaptive_execution(spark, config
 def test_frequent_keys_include_one_just_above_the_share(spark):
     position = F.col("id")
     key = F.when(position % 990 == 0, -1).when(position % 2 == 1, F.lit(None)).otherwise(position)
-    frequent = frequent_keys(spark.range(400_000, numPartitions=3).select(key.alias("key")), "key", 0.002)
+    rows = spark.range(400_000, numPartitions=3).select(key.alias("key"))
+    frequent = frequent_keys(rows, "key", share=0.002)
     assert frequent.total == 200_000
     assert list(frequent.rows) == [-1]
 
 
 def test_a_large_list_is_written_by_several_tasks(spark, tmp_path):
-    recipients = spark.range(6400, numPartitions=64).selectExpr("id AS push_id", "1 AS step", "1 AS audience")
+    ids = spark.range(6400, numPartitions=64)
+    recipients = ids.selectExpr("id AS push_id", "1 AS step", "1 AS audience")
     write_upload_lists(recipients, tmp_path / "lists")
     sizes = [len(file.read_text().splitlines()) - 1 for file in tmp_path.rglob("*.csv")]
     assert sum(sizes) == 6400
@@ -81,7 +84,8 @@ def test_the_window_and_the_columns_reach_the_scans(spark, small_sample, configu
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     tables = Tables(spark, small_sample)
     window = plan_of(due_signups(tables.client_cards, AS_OF, [ROUND_TWO]))
-    assert "GreaterThan(createdate,2024-02-02T00:00), LessThan(createdate,2024-04-02T00:00)" in window
+    assert "GreaterThan(createdate,2024-02-02T00:00)" in window
+    assert "LessThan(createdate,2024-04-02T00:00)" in window
     buyers = plan_of(find_buyers(tables.client_cards, tables.receipts, tables.online_sales))
     assert buyers.count("FileScan") == 3
     assert "ReadSchema: struct<id_check:bigint,card_number:bigint>" in buyers

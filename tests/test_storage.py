@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from firstcart.errors import FolderError, SchemaError
 from firstcart.plans.monitoring.inputs import source_quality
-from firstcart.sources import folders, stored_table
 from firstcart.sources.registry import Registry
-from firstcart.sources.stored_table import StoredTable, last_commit_wins
 from firstcart.sources.tables import SCHEMAS, Tables
+from firstcart.storage import folders, stored_table
+from firstcart.storage.stored_table import StoredTable, last_commit_wins
 from tests.compare import rows_of
 
 
@@ -43,7 +43,7 @@ def test_commits_insert_and_update(spark, table):
     table.append(pairs(spark, range(1, 3), "new"))
     assert rows_of(table.read()) == [(0, "old"), (1, "new"), (2, "new")]
     assert rows_of(earlier) == rows_of(table.read(before=1)) == [(0, "old"), (1, "old")]
-    assert rows_of(table.read_matching(pairs(spark, range(1, 2), ""), "key")) == [(1, "new")]
+    assert rows_of(table.read(keep=lambda rows: rows.where("key = 1"))) == [(1, "new")]
 
 
 def test_a_numbered_commit_is_written_once(spark, table):
@@ -118,5 +118,5 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
 def test_a_table_with_a_lost_or_retyped_column_fails_the_quality_check(spark, empty):
     tables = {name: getattr(Tables(spark, empty), name) for name in SCHEMAS}
     tables["receipts"] = tables["receipts"].drop("amount").withColumn("id_check", F.lit("text"))
-    with pytest.raises(SchemaError, match="id_check should be bigint but is string; amount .* absent"):
+    with pytest.raises(SchemaError, match="id_check .* bigint but is string; amount .* absent"):
         source_quality(spark, tables)

@@ -7,11 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from firstcart.operators.frames import split_by_time
+from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF
-from firstcart.sources import folders
 from firstcart.sources.registry import Registry
-from firstcart.sources.tables import Tables
 from firstcart.statements import statement_of
+from firstcart.storage import folders
 from firstcart.streaming import offers, purchases, signups
 from firstcart.streaming.feeds import Inbox
 from tests.builders import ago, saved, worksheet, write_tables
@@ -48,7 +48,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize(("build", "table", "report"), JOBS.values(), ids=JOBS)
-def test_shuffled_deliveries_with_stops(spark, tangled, tmp_path, monkeypatch, build, table, report):
+def test_shuffled_deliveries_with_stops(
+    spark, tangled, tmp_path, monkeypatch, build, table, report
+):
     create_marker = folders.create_marker
 
     def stop_before_committing(*_):
@@ -58,7 +60,7 @@ def test_shuffled_deliveries_with_stops(spark, tangled, tmp_path, monkeypatch, b
         create_marker(*arguments)
         raise InterruptedError
 
-    tables, inbox = Tables(spark, tangled), Inbox(spark, tmp_path / "inbox")
+    tables, inbox = CampaignData(spark, tangled), Inbox(spark, tmp_path / "inbox")
     job, rows = build(spark, tables, tmp_path / "job"), getattr(tables, table)
     unit = ["path", "saved_at"] if table == "offer_versions" else rows.columns
     for part, stop in enumerate([stop_before_committing, stop_after_committing, None]):
@@ -77,7 +79,7 @@ def test_shuffled_deliveries_with_stops(spark, tangled, tmp_path, monkeypatch, b
 
 @pytest.mark.parametrize("leader", ["receipts", "online_sales"])
 def test_matches_survive_either_feed_running_ahead(spark, tangled, tmp_path, leader):
-    tables, inbox = Tables(spark, tangled), Inbox(spark, tmp_path / "inbox")
+    tables, inbox = CampaignData(spark, tangled), Inbox(spark, tmp_path / "inbox")
     job = purchases.PurchaseMatches(spark, tmp_path / "job")
     cuts = {"receipts": (200, 120, 61), "online_sales": (200, 120, 61), leader: (60, 2, 1)}
     parts = {
@@ -109,7 +111,7 @@ def test_the_match_bound_is_exact_across_a_change_of_daylight_saving(spark, tmp_
 
 def test_a_waiting_signup_is_released_when_its_id_is_enrolled(spark, tmp_path):
     directory = [(1, 1, ago(6), ago(6)), (1, 2, ago(1), ago(0)), (2, 3, ago(6), ago(6))]
-    tables = Tables(spark, write_tables(tmp_path / "data", client_cards=directory))
+    tables = CampaignData(spark, write_tables(tmp_path / "data", client_cards=directory))
     job, inbox = first_round(spark, tables, tmp_path / "job"), Inbox(spark, tmp_path / "inbox")
     listed = []
     for rows in split_by_time(tables.client_cards, "loaded_at", [AS_OF]):
@@ -121,7 +123,7 @@ def test_a_waiting_signup_is_released_when_its_id_is_enrolled(spark, tmp_path):
 
 
 def test_unnumbered_receipts_are_set_aside_batch_by_batch(spark, tangled, tmp_path):
-    receipts = Tables(spark, tangled).receipts
+    receipts = CampaignData(spark, tangled).receipts
     inbox = Inbox(spark, tmp_path / "inbox", max_batch_bytes=1)
     inbox.deliver("receipts", receipts.repartition(3))
     job = purchases.ReceiptIngest(spark, tmp_path / "job")
@@ -133,14 +135,18 @@ def test_unnumbered_receipts_are_set_aside_batch_by_batch(spark, tangled, tmp_pa
 def test_a_broken_save_is_set_aside_and_the_last_good_one_stays(spark, tmp_path):
     twice = worksheet()
     twice[3].append("6 день")
-    versions = saved("a", ago(3), worksheet()) + saved("a", ago(2), twice) + saved("a", ago(1), {1: []})
+    versions = saved("a", ago(3), worksheet()) + saved("a", ago(2), twice)
+    versions += saved("a", ago(1), {1: []})
     inbox = Inbox(spark, tmp_path / "inbox")
     source = write_tables(tmp_path / "data", offer_versions=versions)
-    inbox.deliver("offer_versions", Tables(spark, source).offer_versions)
+    inbox.deliver("offer_versions", CampaignData(spark, source).offer_versions)
     job = offers.OfferPublisher(spark, tmp_path / "job")
     job.start(inbox).awaitTermination()
     assert rows_of(job.result().groupBy("saved_at").count()) == [(ago(3), 155)]
-    assert rows_of(job.quarantine.read()) == [("a", ago(2), "repeated_step"), ("a", ago(1), "missing_step")]
+    assert rows_of(job.quarantine.read()) == [
+        ("a", ago(2), "repeated_step"),
+        ("a", ago(1), "missing_step"),
+    ]
 
 
 def test_starting_a_job_leaves_the_sessions_settings_alone(spark, empty):

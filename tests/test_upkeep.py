@@ -13,8 +13,9 @@ from firstcart.sources.registry import Registry
 from firstcart.sources.registry_copies import read_registry_copies
 from firstcart.sources.tables import Tables
 from firstcart.statements import statement_of
-from tests.builders import tangled_tables, write_tables
+from tests.builders import BOM, write_tables
 from tests.compare import assert_same_table, rows_of, run_sql
+from tests.tangle import tangled_tables
 
 LOADED = ("client_cards", "receipts", "online_sales")
 
@@ -45,7 +46,7 @@ def test_the_buyer_table_is_right_after_every_load_despite_stops(spark, tmp_path
         assert_same_table(loads.buyers.read().select(expected.schema.names), expected)
 
 
-def test_the_trial_directory_ends_in_line_and_a_second_sync_writes_nothing(spark, tangled, tmp_path):
+def test_a_sync_is_all_or_nothing_and_a_second_one_writes_nothing(spark, tangled, tmp_path):
     tables, trial = Tables(spark, tangled), trial_directory(spark, tmp_path)
     trial.replace(tables.trial_cards)
     with pytest.raises(Exception, match="lost"):
@@ -62,7 +63,7 @@ def test_the_trial_directory_ends_in_line_and_a_second_sync_writes_nothing(spark
 def test_an_import_sets_bad_files_and_lines_aside_and_can_be_repeated(spark, tmp_path):
     # Deliberately dirty copies.
     copies = {
-        "good.csv": '﻿push_id\r\n 1 \r\n"2.0"\r\n\r\npush_id\r\n9223372036854775808\r\n1',
+        "good.csv": f'{BOM}push_id\r\n 1 \r\n"2.0"\r\n\r\npush_id\r\n9223372036854775808\r\n1',
         "cut.csv": "push_id\n2\n3\r",
         "empty.csv": "",
         "other.csv": "id\n4\npush_id\n5\n",
