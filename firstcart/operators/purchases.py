@@ -5,9 +5,13 @@ Both links are many-to-many, and one card may hold a third of all receipts. Exce
 one row per key before the next link is followed.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstcart.functions.dates import midnight
+from firstcart.operators.customers import card_rows
 from firstcart.operators.joins import frequent_keys, lookup, matching, salted_join
 
 
@@ -44,22 +48,34 @@ def find_buyers(directory: DataFrame, receipts: DataFrame, sales: DataFrame) ->
     return holders.select("push_id").distinct()
 
 
-def first_purchases(directory: DataFrame, receipts: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each buyer with an ID, with two times.
+def first_purchases(
+    directory: DataFrame, receipts: DataFrame, sales: DataFrame, seen_by: date | None = None
+) -> DataFrame:
+    """Each buyer with an ID, with the times of the first purchase and of its proof.
 
     ``first_purchase_at`` is the earliest time on an online receipt, if any has one. ``known_at`` is
     when a directory row, a receipt and a sale line that prove a purchase had first all arrived.
+    With ``seen_by``, there is also ``seen_purchase_at``: the first purchase according to the rows
+    that were loaded before that day.
     """
-    online = lookup(carded(numbered(receipts)), online_orders(sales), "id_check")
-    cards = online.groupBy("card_number").agg(
-        F.min("check_time").alias("first_purchase_at"),
-        F.min(F.greatest("loaded_at", "order_seen_at")).alias("known_at"),
-    )
-    holders = lookup(carded(directory).where("push_id IS NOT NULL"), cards, "card_number")
-    return holders.groupBy("push_id").agg(
+    complete_at = F.greatest("loaded_at", "known_at")
+    times = [
         F.min("first_purchase_at").alias("first_purchase_at"),
-        F.min(F.greatest("loaded_at", "known_at")).alias("known_at"),
+        F.min(complete_at).alias("known_at"),
+    ]
+    if seen_by:
+        seen = F.when(complete_at < midnight(seen_by), F.col("seen_purchase_at"))
+        times.append(F.min(seen).alias("seen_purchase_at"))
+
+    online = lookup(carded(numbered(receipts)), online_orders(sales), "id_check").selectExpr(
+        "card_number",
+        "loaded_at",
+        "order_seen_at AS known_at",
+        "check_time AS first_purchase_at",
+        "check_time AS seen_purchase_at",
     )
+    cards = online.groupBy("card_number").agg(*times)
+    return lookup(card_rows(directory), cards, "card_number").groupBy("push_id").agg(*times)
 
 
 def latest_receipts(receipts: DataFrame) -> DataFrame:

@@ -10,16 +10,10 @@ from firstcart.operators.frames import each_of
 from firstcart.operators.offers import live_offers
 from firstcart.operators.outcomes import with_enrollment
 from firstcart.operators.recipients import step_timetable
-from firstcart.plans.data import CampaignData
 from firstcart.plans.learning.logistic import Factor, fit_logistic
-from firstcart.plans.learning.snapshots import (
-    HORIZON_DAYS,
-    customer_factors,
-    snapshots,
-    training_cuts,
-)
+from firstcart.plans.learning.snapshots import HORIZON_DAYS, customer_factors, snapshots
 from firstcart.settings import AS_OF, AUDIENCES, CAMPAIGN_DAYS, ROUND_ONE
-from firstcart.sources.tables import Source
+from firstcart.sources.tables import Source, Tables
 from firstcart.storage.folders import materialize
 
 NO_OFFERS = 0
@@ -34,7 +28,7 @@ def purchase_propensity(
     model learns only from earlier cuts, so ``bought`` tests ``score`` on unseen outcomes.
     """
     cut = cut or (as_of - timedelta(days=HORIZON_DAYS)).replace(day=1)
-    rows = snapshots(CampaignData(spark, source), [cut, *training_cuts(cut)])
+    rows = snapshots(Tables(spark, source), cut)
     rows = materialize(rows.where(F.col("age_days") <= CAMPAIGN_DAYS), "snapshots")
     factors = customer_factors() | {"audience": Factor(F.col("audience") - 1, len(AUDIENCES))}
     model = fit_logistic(rows.where(F.col("cut") < cut), factors, "bought")
@@ -52,8 +46,8 @@ def offer_uplift(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
     The ID decides a customer's audience, so the chains were handed out as if by lot. Customers whom
     the campaign missed stand for getting no offers, which assumes that being missed is chance too.
     """
-    data = CampaignData(spark, source)
-    rows = with_enrollment(snapshots(data, [as_of, *training_cuts(as_of)]), data.registry)
+    tables = Tables(spark, source)
+    rows = with_enrollment(snapshots(tables, as_of), tables.registry)
     rows = materialize(rows, "snapshots")
     history, today = rows.where(F.col("cut") < as_of), rows.where(F.col("cut") == as_of)
 
@@ -67,7 +61,7 @@ def offer_uplift(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
     return (
         today.where("is_enrolled AND NOT is_buyer")
         .withColumn("base_chance", model.chance(traits | _chain_factors(F.lit(NO_OFFERS))))
-        .transform(_with_chains, live_offers(data.offer_sheet))
+        .transform(_with_chains, live_offers(tables.offer_sheet))
         .withColumn("chance", model.chance(traits | _chain_factors(offered)))
         .select("push_id", "audience", "chain", "offers_left", "base_chance", "chance")
         .withColumn("uplift", F.col("chance") - F.col("base_chance"))

@@ -11,39 +11,40 @@ from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import calendar_days, day_of, is_midnight, midnight
 from firstcart.operators.customers import card_holders, identified
 from firstcart.operators.joins import lookup
-from firstcart.operators.purchases import carded, numbered
-from firstcart.plans.data import CampaignData
+from firstcart.operators.purchases import carded, first_purchases, numbered
 from firstcart.plans.learning.logistic import Factor
+from firstcart.sources.tables import Tables
 
 HORIZON_DAYS = 30
 TRAINING_CUTS = 5
 
 
-def training_cuts(cut: date) -> list[date]:
-    """Earlier cuts whose outcomes are complete at ``cut`` and don't overlap."""
-    return [cut - timedelta(days=HORIZON_DAYS * n) for n in range(1, TRAINING_CUTS + 1)]
-
-
-def snapshots(data: CampaignData, cuts: Sequence[date]) -> DataFrame:
+def snapshots(tables: Tables, last_cut: date) -> DataFrame:
     """One row per ``cut`` and customer who had signed up before it and not yet bought online.
 
     ``createdate``, ``age_days``, ``has_card``, ``visits`` and ``spend`` come only from rows loaded
-    before the cut. With hindsight, ``bought`` tells whether the first online purchase followed
-    within the horizon, and ``is_buyer`` whether there is any at all.
+    before the cut. ``bought`` tells whether the first online purchase followed within the horizon,
+    and ``is_buyer`` whether there is any at all.
+
+    The cuts before ``last_cut`` are for training. They lie a horizon apart, and their purchases are
+    those known at the last cut, so that nothing loaded later can reach a model.
     """
-    cut, purchase = F.col("cut"), F.col("first_purchase_at")
+    cuts = [last_cut - timedelta(days=HORIZON_DAYS * n) for n in range(TRAINING_CUTS + 1)]
+    buyers = first_purchases(tables.client_cards, tables.receipts, tables.online_sales, last_cut)
+    cut, with_hindsight = F.col("cut"), F.col("first_purchase_at")
+    purchase = F.when(cut < last_cut, F.col("seen_purchase_at")).otherwise(with_hindsight)
     bought = F.coalesce(F.datediff(day_of(purchase), cut) < HORIZON_DAYS, F.lit(False))
     return (
-        _as_of_cuts(identified(data.client_cards), "push_id", cuts, _account_state)
+        _as_of_cuts(identified(tables.client_cards), "push_id", cuts, _account_state)
         .withColumn("age_days", calendar_days("createdate", cut))
         .where("age_days >= 1")
-        .join(data.first_purchases, "push_id", "left")
+        .join(buyers, "push_id", "left")
         .where(purchase.isNull() | (purchase >= midnight(cut)))
         .withColumn("bought", bought)
         .withColumn("is_buyer", F.col("known_at").isNotNull())
         .withColumn("audience", audience_of())
-        .drop("first_purchase_at", "known_at")
-        .join(_shopping(data, cuts), ["push_id", "cut"], "left")
+        .drop("first_purchase_at", "seen_purchase_at", "known_at")
+        .join(_shopping(tables, cuts), ["push_id", "cut"], "left")
         .fillna(0)
     )
 
@@ -62,17 +63,17 @@ def customer_factors() -> dict[str, Factor]:
     }
 
 
-def _shopping(data: CampaignData, cuts: Sequence[date]) -> DataFrame:
+def _shopping(tables: Tables, cuts: Sequence[date]) -> DataFrame:
     """``visits`` and ``spend`` per ID and cut, from first versions: no correction leaks back."""
     receipts = (
-        carded(numbered(data.receipts))
+        carded(numbered(tables.receipts))
         .groupBy("id_check", "card_number")
         .agg(F.min(F.struct("loaded_at", "amount")).alias("first"))
         .select("card_number", "first.*")
     )
     cards = _as_of_cuts(receipts, "card_number", cuts, _card_state).where("visits > 0")
     return (
-        lookup(card_holders(data.client_cards), cards, "card_number")
+        lookup(card_holders(tables.client_cards), cards, "card_number")
         .where(F.col("card_seen_at") < midnight(F.col("cut")))
         .groupBy("push_id", "cut")
         .agg(F.sum("visits").alias("visits"), F.sum("spend").alias("spend"))

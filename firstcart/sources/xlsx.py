@@ -5,8 +5,9 @@ import posixpath
 import re
 import struct
 import zlib
+from collections.abc import Iterator
 from lzma import LZMAError
-from xml.etree.ElementTree import Element, ParseError, fromstring
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from zipfile import BadZipFile, ZipFile
 
 # What reading a file that is cut short, garbled, encrypted or of another kind can raise.
@@ -46,11 +47,10 @@ def read_tab(content: bytes, tab: str) -> Rows | None:
         if sheet is None:
             return None
         (relation,) = [value for name, value in sheet.items() if name.endswith("}id")]
-        strings = []
+        strings = {}
         if "sharedStrings" in parts:
-            shared = fromstring(package.read(parts["sharedStrings"]))
-            strings = [_text(item) for item in shared.iterfind("{*}si")]
-        return _rows(fromstring(package.read(parts[relation])), strings)
+            strings = dict(enumerate(map(_text, _elements(package, parts["sharedStrings"], "si"))))
+        return _rows(_elements(package, parts[relation], "row"), strings)
 
 
 def _related_parts(package: ZipFile, part: str) -> dict[str, str]:
@@ -63,9 +63,18 @@ def _related_parts(package: ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _rows(worksheet: Element, strings: list[str]) -> Rows:
+def _elements(package: ZipFile, part: str, name: str) -> Iterator[Element]:
+    """The elements called ``name``, one at a time, so that a large part is never held as a tree."""
+    with package.open(part) as stream:
+        for _, element in iterparse(stream):
+            if element.tag.rpartition("}")[2] == name:
+                yield element
+                element.clear()
+
+
+def _rows(elements: Iterator[Element], strings: dict[int, str]) -> Rows:
     rows, row_no = {}, 0
-    for row in worksheet.iterfind("{*}sheetData/{*}row"):
+    for row in elements:
         row_no = int(row.get("r", row_no + 1))
         values, column_no = {}, 0
         for cell in row.iterfind("{*}c"):
@@ -86,7 +95,7 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _value(cell: Element, strings: list[str]) -> str:
+def _value(cell: Element, strings: dict[int, str]) -> str:
     inline = cell.find("{*}is")
     if inline is not None:
         return _text(inline)

@@ -53,19 +53,14 @@ def test_propensity_beats_ranking_by_newest_signup(spark, large_sample):
 
 
 def test_propensity_ignores_later_loads_and_the_partitioning(spark, sample, configure):
-    first = rows_of(purchase_propensity(spark, sample))
+    scores = rows_of(purchase_propensity(spark, sample).drop("bought"))
     configure({"spark.sql.shuffle.partitions": "3"})
-    tables, is_later = Tables(spark, sample), F.col("loaded_at") >= midnight(date(2024, 5, 1))
-
-    def garbled(rows, column, value):
-        return rows.withColumn(column, F.when(is_later, value).otherwise(F.col(column)))
-
-    source = {
-        "client_cards": garbled(tables.client_cards, "createdate", midnight(date(2024, 2, 1))),
-        "receipts": garbled(tables.receipts, "amount", 9999).repartition(5),
-        "online_sales": tables.online_sales,
+    tables, is_earlier = Tables(spark, sample), F.col("loaded_at") < midnight(date(2024, 5, 1))
+    at_the_cut = {
+        name: getattr(tables, name).where(is_earlier).repartition(5)
+        for name in ("client_cards", "receipts", "online_sales")
     }
-    assert rows_of(purchase_propensity(spark, source)) == first
+    assert set(scores) <= set(rows_of(purchase_propensity(spark, at_the_cut).drop("bought")))
 
 
 def test_uplift_finds_the_chain_that_works_for_each_kind_of_customer(spark, tmp_path):
