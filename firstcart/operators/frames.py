@@ -1,4 +1,4 @@
-"""Stacking and splitting DataFrames, and fixed axes for reports that show empty groups too."""
+"""Stacking, splitting and spreading rows, and fixed axes for reports that show empty groups."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firstcart.functions.dates import midnight
 
 _PARTITIONS_PER_FILE = 8
+_COPIES_PER_CHUNK = 50_000
 
 
 def stack(*frames: DataFrame) -> DataFrame:
@@ -35,8 +36,29 @@ def spread_for_writing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The fixed number of tasks keeps a small table's many files from being created one by one.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys, F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE))
+    file_no = F.floor(F.spark_partition_id() / _PARTITIONS_PER_FILE)
+    return rows.repartition(shuffle_tasks(rows), *keys, file_no)
+
+
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its positive column ``times`` says, without that column.
+
+    The copies are made last, from chunks that are spread over all tasks however large a count is.
+    """
+    columns = [name for name in rows.columns if name != times]
+    chunk_size = F.least(F.col("remaining"), F.lit(_COPIES_PER_CHUNK)).cast("int")
+    chunks = F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_CHUNK))
+    return (
+        rows.select(*columns, F.explode(chunks).alias("remaining"))
+        .repartition(shuffle_tasks(rows), *columns, "remaining")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
+        .select(columns)
+    )
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks among which the session of ``rows`` divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def each_of(values: Sequence) -> Column:

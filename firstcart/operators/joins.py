@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstcart.operators.frames import shuffle_tasks
+
 # A key is salted if it holds about this share of the rows, or more.
 HOT_SHARE = 0.01
 
@@ -78,7 +80,7 @@ def salted_join(skewed: DataFrame, other: DataFrame, key: str, hot: FrequentKeys
 
 def _salts_per_key(rows: DataFrame, key: str, hot: FrequentKeys) -> Column:
     # Several salts per task even out the chance of two of them hashing to the same one.
-    slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 4 * shuffle_tasks(rows)
     wanted = {value: slices * count // hot.total for value, count in hot.rows.items()}
     cases = [F.when(F.col(key) == value, salts) for value, salts in wanted.items() if salts > 1]
     return F.coalesce(*cases, F.lit(1))

@@ -1,8 +1,7 @@
 """Linking customers to online orders: directory to receipts by card, receipts to sales by number.
 
-Both links are many-to-many, and one card may hold a third of all receipts. Except in
-``purchase_lines``, whose result is the combinations themselves, each table is therefore reduced to
-one row per key before the next link is followed.
+Both links are many-to-many, and one card may hold a third of all receipts. Rows are therefore
+aggregated after each link, before the next one is followed.
 """
 
 from datetime import date
@@ -90,8 +89,15 @@ def latest_receipts(receipts: DataFrame) -> DataFrame:
     )
 
 
-def purchase_lines(directory: DataFrame, receipts: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every combination of a ``directory`` row, a receipt on its card and a line of that order."""
-    receipts = receipts.select("id_check", "card_number")
-    lines = receipts.join(sales.select("id_check"), "id_check")
-    return salted_join(lines, directory, "card_number", frequent_keys(receipts, "card_number"))
+def counted_purchases(directory: DataFrame, receipts: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each ``directory`` row with each online ``id_check`` on its card.
+
+    ``lines`` is the number of combinations of a receipt row and a sale line that stand behind it.
+    """
+    receipts = carded(numbered(receipts)).select("id_check", "card_number")
+    online = (
+        lookup(receipts, sales.groupBy("id_check").count(), "id_check")
+        .groupBy("card_number", "id_check")
+        .agg(F.sum("count").alias("lines"))
+    )
+    return salted_join(online, directory, "card_number", frequent_keys(receipts, "card_number"))

@@ -75,13 +75,11 @@ def _spend_by_channel(tables: Tables, customers: DataFrame, days: int) -> DataFr
             sum_where("amount", online).alias("online"), sum_where("amount", ~online).alias("store")
         )
     )
-    spent = (
-        lookup(holdings(tables.client_cards), customers, "push_id")
-        .join(card_days, "card_number")
-        .where(F.datediff("day", "signup").between(1, days))
-    )
+    cards = tables.client_cards.selectExpr("push_id", "card_number AS held_card").distinct()
+    counts = F.expr(f"held_card = card_number AND datediff(day, signup) BETWEEN 1 AND {days}")
     return (
-        stack(spent, customers)
+        lookup(cards, customers, "push_id")
+        .join(card_days, counts, "left")
         .groupBy("push_id")
         .agg(*[_money(F.sum(channel)).alias(channel) for channel in CHANNELS])
         .unpivot("push_id", list(CHANNELS), "channel", "spend")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstcart.operators.exclusion import BuyerExclusion
-from firstcart.operators.frames import stack
+from firstcart.operators.frames import repeated, stack
 from firstcart.operators.joins import frequent_keys, lookup, matching, salted_join
-from firstcart.operators.purchases import carded, numbered, purchase_lines
+from firstcart.operators.purchases import carded, counted_purchases, numbered
 from firstcart.plans.data import CampaignData
 from firstcart.sources.tables import Source, Tables
 
@@ -35,9 +35,12 @@ def join_client_receipts(spark: SparkSession, source: Source) -> DataFrame:
 
 def join_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """Every online sale line with each directory row that holds the card on its receipt."""
-    tables = Tables(spark, source)
-    lines = purchase_lines(tables.client_cards, tables.receipts, tables.online_sales)
-    return lines.select("push_id", "createdate", "id_check")
+    return repeated(_purchases(Tables(spark, source)), "lines")
+
+
+def _purchases(tables: Tables) -> DataFrame:
+    purchases = counted_purchases(tables.client_cards, tables.receipts, tables.online_sales)
+    return purchases.select("push_id", "createdate", "id_check", "lines")
 
 
 def distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
@@ -51,18 +54,18 @@ def anti_join_buyers(spark: SparkSession, source: Source) -> DataFrame:
     return BuyerExclusion(distinct_buyers(spark, source)).apply(directory)
 
 
-def purchases_of(listed: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each row of a customer list with each of that ID's ``purchases``; none for a correct list."""
+def purchases_of(listed: DataFrame, tables: Tables) -> DataFrame:
+    """Each row of a customer list with each online sale line of its ID; none for a correct list."""
     listed = listed.selectExpr("push_id", "createdate AS listed_createdate")
-    purchases = purchases.selectExpr("push_id", "createdate AS card_createdate", "id_check")
-    return listed.join(purchases, "push_id")
+    purchases = _purchases(tables).withColumnRenamed("createdate", "card_createdate")
+    return repeated(listed.join(purchases, "push_id"), "lines")
 
 
 def audit_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """The online purchases of the enrolled customers, next to each of their sign-ups."""
     tables = Tables(spark, source)
     listed = tables.client_cards.select("push_id", "createdate").distinct()
-    return purchases_of(matching(listed, tables.registry, "push_id"), join_purchases(spark, source))
+    return purchases_of(matching(listed, tables.registry, "push_id"), tables)
 
 
 def untraced_online_sales(spark: SparkSession, source: Source) -> DataFrame:

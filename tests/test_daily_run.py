@@ -14,7 +14,7 @@ from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.purchases import find_buyers
 from firstcart.plans.daily import rehearsals, run
 from firstcart.plans.daily.run import Site, enroll_days, run_day
-from firstcart.plans.purchases.tracing import anti_join_buyers, join_purchases, purchases_of
+from firstcart.plans.purchases.tracing import anti_join_buyers, purchases_of
 from firstcart.plans.timeline.history import campaign_replay
 from firstcart.settings import AS_OF, ROUND_ONE, ROUND_TWO, ROUNDS
 from firstcart.sources import exports
@@ -240,7 +240,7 @@ def test_the_run_from_a_workbook_serves_both_rounds_and_no_buyer(spark, tmp_path
     expected = with_definitions(f"SELECT {', '.join(run.RECIPIENT_COLUMNS)} FROM messages_today")
     assert_same_table(recipients, run_sql(expected, source))
     assert rows_of(recipients.where("push_id = 1003").select("round_no")) == [(1,), (2,)]
-    assert purchases_of(recipients, join_purchases(spark, source)).isEmpty()
+    assert purchases_of(recipients, Tables(spark, source)).isEmpty()
 
 
 def test_the_replay_equals_real_runs_on_what_had_arrived(spark, tangled, tmp_path):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from firstcart.operators.frames import repeated
 from firstcart.operators.joins import frequent_keys, lookup, salted_join
 from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import due_signups
@@ -71,6 +72,14 @@ def test_frequent_keys_include_one_just_above_the_share(spark):
     assert list(frequent.rows) == [-1]
 
 
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "32"})
+    counts = [(0, 1), (1, 50_000), (2, 50_001), (3, 9_999_999)]
+    copies = repeated(spark.createDataFrame(counts, "key int, times bigint"), "times")
+    assert rows_of(copies.groupBy("key").count()) == counts
+    assert largest_task_share(copies) < 0.1
+
+
 def test_a_large_list_is_written_by_several_tasks(spark, tmp_path):
     ids = spark.range(6400, numPartitions=64)
     recipients = ids.selectExpr("id AS push_id", "1 AS step", "1 AS audience")
