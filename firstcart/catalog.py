@@ -10,7 +10,7 @@ from firstcart.plans.purchases import cards, screening, tracing
 from firstcart.plans.stages import delivery, enrollment, selection, worksheets
 from firstcart.plans.timeline import history, schedules
 from firstcart.plans.upkeep import buyers, registry_import, trial_directory
-from firstcart.streaming import offers, purchases, signups
+from firstcart.streaming import matching, offers, purchases, signups
 
 _REPORTS = (
     rehearsals.round_one,
@@ -77,7 +77,7 @@ _REPORTS = (
     signups.round_one_stream,
     signups.signup_counts_stream,
     purchases.buyers_stream,
-    purchases.purchase_match_stream,
+    matching.purchase_match_stream,
     purchases.receipts_ingest_stream,
     offers.offers_stream,
     selection.filter_recent_signups,

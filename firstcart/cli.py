@@ -26,8 +26,9 @@ from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Tables
 from firstcart.sources.workbooks import read_worksheet
 from firstcart.streaming.feeds import Inbox, StreamJob
+from firstcart.streaming.matching import PurchaseMatches
 from firstcart.streaming.offers import OfferPublisher
-from firstcart.streaming.purchases import LiveBuyers, PurchaseMatches, ReceiptIngest
+from firstcart.streaming.purchases import LiveBuyers, ReceiptIngest
 from firstcart.streaming.signups import Enrollment, FirstRoundOffers, SignupCounts, known_buyers
 
 # The environment variables that hold the database login, by JDBC property.

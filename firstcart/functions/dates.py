@@ -81,9 +81,3 @@ def day_one(createdate: Column | str = "createdate") -> Column:
 def arrived_in_time() -> Column:
     """Whether a directory row was loaded before the run of its day one started."""
     return first_run_to_see("loaded_at") <= day_one()
-
-
-def as_utc_instant(time: Column | str) -> Column:
-    """A zone-less time as an instant, for operators such as watermarks that need one."""
-    since_epoch = _column(time) - midnight(date(1970, 1, 1))
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))

@@ -15,17 +15,23 @@ HOT_SHARE = 0.01
 _SKETCH_LANES = 256
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", also: Column | None = None
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``per_key``, which has few rows per key.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight from a
     shuffle and nothing after it reuses that partitioning. An aggregation by ``key`` next to the
     join breaks either condition, and the hot key stays in one task. Joining on an expression that
     merely equals the key gives the join shuffles of its own, which can always be split.
+
+    Args:
+        also: A further condition for two rows to match.
     """
     other = f"other_{key}"
-    per_key = per_key.withColumnRenamed(key, other)
-    return rows.join(per_key, F.greatest(key, key) == F.greatest(other, other), how).drop(other)
+    same_key = F.greatest(key, key) == F.greatest(other, other)
+    condition = same_key if also is None else same_key & also
+    return rows.join(per_key.withColumnRenamed(key, other), condition, how).drop(other)
 
 
 def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from firstcart.functions.aggregates import distinct_estimate, distinct_sketch, s
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import calendar_days, dated_between, day_of
 from firstcart.operators.customers import first_signups, holdings
-from firstcart.operators.frames import axes, calendar, each_of, stack, zero_filled
+from firstcart.operators.frames import axes, calendar, each_of, zero_filled
 from firstcart.operators.joins import lookup
 from firstcart.operators.ordering import exact_quantiles
 from firstcart.operators.purchases import carded, latest_receipts, numbered, with_channel
@@ -75,11 +75,10 @@ def _spend_by_channel(tables: Tables, customers: DataFrame, days: int) -> DataFr
             sum_where("amount", online).alias("online"), sum_where("amount", ~online).alias("store")
         )
     )
-    cards = tables.client_cards.selectExpr("push_id", "card_number AS held_card").distinct()
-    counts = F.expr(f"held_card = card_number AND datediff(day, signup) BETWEEN 1 AND {days}")
+    cards = tables.client_cards.select("push_id", "card_number").distinct()
+    in_period = F.datediff("day", "signup").between(1, days)
     return (
-        lookup(cards, customers, "push_id")
-        .join(card_days, counts, "left")
+        lookup(lookup(cards, customers, "push_id"), card_days, "card_number", "left", in_period)
         .groupBy("push_id")
         .agg(*[_money(F.sum(channel)).alias(channel) for channel in CHANNELS])
         .unpivot("push_id", list(CHANNELS), "channel", "spend")

@@ -74,7 +74,7 @@ def replace_export(
         FolderError: ``folder`` holds something other than such an export.
     """
     spark, prefix = rows.sparkSession, f"{keys[0]}="
-    foreign = [e.name for e in folders.entries(spark, folder) if not e.name.startswith(prefix)]
+    foreign = [name for name in folders.names_in(spark, folder) if not name.startswith(prefix)]
     if foreign:
         raise FolderError(f"{folder} is not an export by {keys[0]}: it holds {min(foreign)!r}")
     with folders.replacement_for(spark, folder) as draft:

@@ -58,5 +58,5 @@ class Registry:
                 self._table.append(unseen)
 
     def _starting_files(self) -> list[str]:
-        found = folders.entries(self.spark, self.folder)
-        return [f"{self.folder}/{entry.name}" for entry in found if not entry.is_folder]
+        names = folders.names_in(self.spark, self.folder)
+        return [f"{self.folder}/{name}" for name in names if not name.startswith("commit=")]

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +16,6 @@ from firstcart.errors import FolderError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-@dataclass(frozen=True)
-class Entry:
-    """A file or folder inside a folder."""
-
-    name: str
-    is_folder: bool
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is not a folder."""
     file_system, location = _locate(spark, path)
@@ -37,14 +28,13 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return location.toUri().getPath()
 
 
-def entries(spark: SparkSession, folder: str) -> list[Entry]:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
     """What lies directly in ``folder``, apart from hidden names; nothing if it is absent."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    statuses = file_system.listStatus(location)
-    found = [Entry(status.getPath().getName(), status.isDirectory()) for status in statuses]
-    return [entry for entry in found if not entry.name.startswith(("_", "."))]
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

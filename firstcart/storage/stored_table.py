@@ -15,8 +15,9 @@ Transform = Callable[[DataFrame], DataFrame]
 
 CHANGES, SNAPSHOT = "changes", "snapshot"
 
-# Changes are folded into a snapshot no sooner than after this many commits.
+# Changes are folded into a snapshot no sooner and no later than after this many commits.
 MIN_CHANGES_TO_COMPACT = 16
+MAX_CHANGES_TO_COMPACT = 1024
 
 
 @dataclass(frozen=True, order=True)
@@ -63,8 +64,7 @@ class StoredTable:
 
     def commits(self) -> list[Commit]:
         """The completed commits, oldest first."""
-        markers = folders.entries(self.spark, f"{self.folder}/_commits")
-        return sorted(Commit.named(marker.name) for marker in markers)
+        return sorted(map(Commit.named, folders.names_in(self.spark, f"{self.folder}/_commits")))
 
     def has_commit(self, number: int) -> bool:
         """Whether the commit with this number is complete."""
@@ -104,7 +104,8 @@ class StoredTable:
     def _compact_if_due(self, commits: list[Commit]) -> None:
         # Waiting until the history has doubled keeps the rewriting proportional to the changes.
         live = _since_snapshot(commits)
-        if len(live) >= max(MIN_CHANGES_TO_COMPACT, len(commits) - len(live)):
+        folded = len(commits) - len(live)
+        if len(live) >= min(max(MIN_CHANGES_TO_COMPACT, folded), MAX_CHANGES_TO_COMPACT):
             self._write(self._read(live), commits[-1].number, SNAPSHOT)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> Commit:

@@ -25,8 +25,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No output waits for a watermark, so old state can as well go with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

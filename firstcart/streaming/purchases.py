@@ -1,10 +1,8 @@
-"""Jobs on the feeds of receipts and of the online shop's sale lines."""
+"""Jobs on the feed of receipts or on that of the online shop's sale lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from firstcart.functions.dates import as_utc_instant
 from firstcart.operators.customers import card_holders
 from firstcart.operators.joins import lookup
 from firstcart.operators.purchases import carded, latest_receipts, numbered, online_orders
@@ -14,9 +12,6 @@ from firstcart.storage.folders import materialize, scratch_folder
 from firstcart.storage.stored_table import StoredTable
 from firstcart.streaming.feeds import Inbox, StreamJob, replay
 
-# A receipt and a sale line match if they arrive at most this far apart.
-MATCH_HOURS = 168
-
 
 class LiveBuyers(StreamJob):
     """Keeps a ``BuyerTable`` current from the sale lines, in any order and however late."""
@@ -38,48 +33,6 @@ class LiveBuyers(StreamJob):
         self._buyers.update(number, matches, self._holders)
 
 
-class PurchaseMatches(StreamJob):
-    """Appends each delivery of a receipt that a sale line matches, whichever arrives first.
-
-    Each feed must be in order of ``loaded_at``, give or take ``disorder``. The watermark follows
-    the slower feed, so either may run ahead, and a row leaves the state once nothing can match it.
-    """
-
-    _SCHEMA = "id_check bigint, card_number bigint, receipt_loaded_at timestamp_ntz"
-
-    def __init__(self, spark: SparkSession, folder: str, disorder: str = "1 day"):
-        super().__init__(spark, folder)
-        self._disorder = disorder
-
-    def writer(self, inbox: Inbox) -> DataStreamWriter:
-        receipts = self._deliveries(inbox.feed("receipts"), "receipt", "card_number")
-        sales = self._deliveries(inbox.feed("online_sales"), "sale")
-        # The bound on the instants lets Spark evict state. It has slack, because their arithmetic
-        # follows the session's daylight saving; the zone-less times decide.
-        reach = f"INTERVAL {MATCH_HOURS + 24} HOURS"
-        is_match = F.expr(
-            "receipt_number = sale_number "
-            f"AND sale_instant BETWEEN receipt_instant - {reach} AND receipt_instant + {reach} "
-            f"AND abs(sale_loaded_at - receipt_loaded_at) <= INTERVAL {MATCH_HOURS} HOURS"
-        )
-        matches = receipts.join(sales, is_match, "left_semi").selectExpr(
-            "receipt_number AS id_check", "card_number", "receipt_loaded_at"
-        )
-        return matches.writeStream.format("parquet").option("path", f"{self.folder}/matches")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/matches")
-
-    def _deliveries(self, feed: DataFrame, side: str, *columns: str) -> DataFrame:
-        rows = numbered(feed).select(
-            F.col("id_check").alias(f"{side}_number"),
-            F.col("loaded_at").alias(f"{side}_loaded_at"),
-            as_utc_instant("loaded_at").alias(f"{side}_instant"),
-            *columns,
-        )
-        return rows.withWatermark(f"{side}_instant", self._disorder).dropDuplicates()
-
-
 class ReceiptIngest(StreamJob):
     """Keeps the current version of every receipt, and sets rows without a number aside.
 
@@ -110,13 +63,6 @@ def buyers_stream(spark: SparkSession, source: Source) -> DataFrame:
     return replay(job, online_sales=tables.online_sales)
 
 
-def purchase_match_stream(spark: SparkSession, source: Source) -> DataFrame:
-    """The matches after ``PurchaseMatches`` has seen all receipts and sale lines."""
-    tables = Tables(spark, source)
-    job = PurchaseMatches(spark, scratch_folder(spark, "purchase-matches"))
-    return replay(job, receipts=tables.receipts, online_sales=tables.online_sales)
-
-
 def receipts_ingest_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The clean receipts after ``ReceiptIngest`` has seen all their versions."""
     job = ReceiptIngest(spark, scratch_folder(spark, "receipt-ingest"))

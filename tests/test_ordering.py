@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from firstcart.functions import dates
 from firstcart.operators.offers import live_offers
@@ -54,7 +53,6 @@ def test_date_arithmetic_ignores_the_session_zone(spark, configure, zone):
         dates.elapsed_days("time", start.date()),
         dates.elapsed_seconds(dates.midnight(start.date()), "time"),
         dates.first_run_to_see("time"),
-        F.unix_micros(dates.as_utc_instant("time")),
     )
     assert rows_of(computed) == [
         (
@@ -63,7 +61,6 @@ def test_date_arithmetic_ignores_the_session_zone(spark, configure, zone):
             (start - time).days,
             (time - start) // timedelta(seconds=1),
             time.date() + timedelta(days=time.hour >= 6),
-            (time - datetime(1970, 1, 1)) // tick,
         )
         for time in times
     ]

@@ -1,6 +1,7 @@
 """Streaming jobs give the batch result under any delivery, and across stops."""
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from firstcart.settings import AS_OF
 from firstcart.sources.registry import Registry
 from firstcart.statements import statement_of
 from firstcart.storage import folders
-from firstcart.streaming import offers, purchases, signups
+from firstcart.streaming import matching, offers, purchases, signups
 from firstcart.streaming.feeds import Inbox
 from tests.builders import ago, saved, worksheet, write_tables
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -36,20 +37,31 @@ def alone(job_class):
     return lambda spark, tables, folder: job_class(spark, folder)
 
 
-# How to build each job, its feed, and the report whose statement gives its result.
+# How to build each job, its feeds, and the report whose statement gives its result.
 JOBS = {
-    "enrollment": (enrollment, "client_cards", signups.enroll_stream),
-    "first_round": (first_round, "client_cards", signups.round_one_stream),
-    "signup_counts": (alone(signups.SignupCounts), "client_cards", signups.signup_counts_stream),
-    "buyers": (live_buyers, "online_sales", purchases.buyers_stream),
-    "receipts": (alone(purchases.ReceiptIngest), "receipts", purchases.receipts_ingest_stream),
-    "offers": (alone(offers.OfferPublisher), "offer_versions", offers.offers_stream),
+    "enrollment": (enrollment, ["client_cards"], signups.enroll_stream),
+    "first_round": (first_round, ["client_cards"], signups.round_one_stream),
+    "signup_counts": (alone(signups.SignupCounts), ["client_cards"], signups.signup_counts_stream),
+    "buyers": (live_buyers, ["online_sales"], purchases.buyers_stream),
+    "receipts": (alone(purchases.ReceiptIngest), ["receipts"], purchases.receipts_ingest_stream),
+    "offers": (alone(offers.OfferPublisher), ["offer_versions"], offers.offers_stream),
+    "matches": (
+        alone(matching.PurchaseMatches),
+        ["receipts", "online_sales"],
+        matching.purchase_match_stream,
+    ),
 }
 
 
-@pytest.mark.parametrize(("build", "table", "report"), JOBS.values(), ids=JOBS)
+def third_of(rows, part):
+    """One of three random parts of ``rows``. The rows of a saved worksheet stay together."""
+    unit = ["path", "saved_at"] if "saved_at" in rows.columns else rows.columns
+    return rows.where(F.pmod(F.hash(*unit), 3) == part)
+
+
+@pytest.mark.parametrize(("build", "feeds", "report"), JOBS.values(), ids=JOBS)
 def test_shuffled_deliveries_with_stops(
-    spark, tangled, tmp_path, monkeypatch, build, table, report
+    spark, tangled, tmp_path, monkeypatch, build, feeds, report
 ):
     create_marker = folders.create_marker
 
@@ -61,16 +73,15 @@ def test_shuffled_deliveries_with_stops(
         raise InterruptedError
 
     tables, inbox = CampaignData(spark, tangled), Inbox(spark, tmp_path / "inbox")
-    job, rows = build(spark, tables, tmp_path / "job"), getattr(tables, table)
-    unit = ["path", "saved_at"] if table == "offer_versions" else rows.columns
-    for part, stop in enumerate([stop_before_committing, stop_after_committing, None]):
-        inbox.deliver(table, rows.where(F.pmod(F.hash(*unit), 3) == part))
+    job = build(spark, tables, tmp_path / "job")
+    deliveries = [([0], stop_before_committing), ([1], stop_after_committing), ([2, 0], None)]
+    for parts, stop in deliveries:
+        for feed, part in product(feeds, parts):
+            inbox.deliver(feed, third_of(getattr(tables, feed), part))
         if stop:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(folders, "create_marker", stop)
                 job.start(inbox).awaitTermination()
-        else:
-            inbox.deliver(table, rows.where(F.pmod(F.hash(*unit), 3) == 0))
         job.start(inbox).awaitTermination()
 
     expected = run_sql(statement_of(report), tangled)
@@ -80,7 +91,7 @@ def test_shuffled_deliveries_with_stops(
 @pytest.mark.parametrize("leader", ["receipts", "online_sales"])
 def test_matches_survive_either_feed_running_ahead(spark, tangled, tmp_path, leader):
     tables, inbox = CampaignData(spark, tangled), Inbox(spark, tmp_path / "inbox")
-    job = purchases.PurchaseMatches(spark, tmp_path / "job")
+    job = matching.PurchaseMatches(spark, tmp_path / "job")
     cuts = {"receipts": (200, 120, 61), "online_sales": (200, 120, 61), leader: (60, 2, 1)}
     parts = {
         name: split_by_time(getattr(tables, name), "loaded_at", [ago(n).date() for n in days])
@@ -89,11 +100,9 @@ def test_matches_survive_either_feed_running_ahead(spark, tangled, tmp_path, lea
     for delivery in zip(*parts.values()):
         for name, rows in zip(parts, delivery):
             inbox.deliver(name, rows)
-        query = job.start(inbox)
-        query.awaitTermination()
+        job.start(inbox).awaitTermination()
 
-    assert_same_table(job.result(), run_sql(statement_of(purchases.purchase_match_stream), tangled))
-    assert all(state.numRowsRemoved > 0 for state in query.lastProgress.stateOperators)
+    assert_same_table(job.result(), run_sql(statement_of(matching.purchase_match_stream), tangled))
 
 
 def test_the_match_bound_is_exact_across_a_change_of_daylight_saving(spark, tmp_path):
@@ -106,7 +115,7 @@ def test_the_match_bound_is_exact_across_a_change_of_daylight_saving(spark, tmp_
         online_sales=[(number, 1, time + gap) for number, (time, gap) in cases],
     )
     expected = [(number, None, time) for number, (time, gap) in cases if abs(gap) == week]
-    assert rows_of(purchases.purchase_match_stream(spark, source)) == expected
+    assert rows_of(matching.purchase_match_stream(spark, source)) == expected
 
 
 def test_a_waiting_signup_is_released_when_its_id_is_enrolled(spark, tmp_path):
