@@ -119,7 +119,7 @@ def report(spark: SparkSession, args: Arguments) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show()
+        rows.orderBy(rows.columns).show()
 
 
 def _customers(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
