@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(_both_ways(edges), "links")
     while not (levels and links.isEmpty()):
         levels.append(_leaders(links, seed=len(levels)))
-        links = materialize(_contract(links, levels[-1]), "links")
+        links = materialize(_links_of_leaders(links, levels[-1]), "links")
 
     components = levels.pop()
     for level in reversed(levels):
@@ -46,7 +46,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return nearby.groupBy("node").agg(leader.alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _links_of_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     def lead_and_turn(rows: DataFrame) -> DataFrame:
         return lookup(rows, leaders, "node").selectExpr("neighbor AS node", "leader AS neighbor")
 

@@ -15,7 +15,7 @@ from firstcart.sources.tables import Source
 
 
 def registry_status(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """Each enrolled ID's place in the campaign, judged by its latest sign-up."""
+    """Each enrolled ID's place in the campaign, going by its latest sign-up."""
     data = CampaignData(spark, source)
     known = (
         identified(data.client_cards)

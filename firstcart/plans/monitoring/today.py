@@ -33,7 +33,7 @@ class RunPreview:
         self._is_blocked = F.lit(exclusion.blocks_everyone)
         self._standing = standing(self.directory, exclusion.buyers, data.registry, as_of)
 
-    def judge(self, rows: DataFrame) -> DataFrame:
+    def assess(self, rows: DataFrame) -> DataFrame:
         """Add ``is_buyer``, ``is_enrolled``, ``is_blocked`` (by a null buyer) and ``offer``."""
         rows = lookup(rows, self._standing, "push_id", "left").fillna(False)
         return attach_offers(rows.withColumn("is_blocked", self._is_blocked), self.offers)
@@ -47,7 +47,7 @@ class RunPreview:
         return self._eligible(due_signups(self.directory, self.as_of, self.rounds))
 
     def _eligible(self, rows: DataFrame) -> DataFrame:
-        eligible = self.judge(rows).where("is_enrolled AND NOT is_buyer AND NOT is_blocked")
+        eligible = self.assess(rows).where("is_enrolled AND NOT is_buyer AND NOT is_blocked")
         return eligible.select(*rows.columns, "offer")
 
 
@@ -109,7 +109,7 @@ def exclusion_reasons(spark: SparkSession, source: Source, as_of: date = AS_OF)
         .when(F.col("offer").isNull(), "no_offer")
         .otherwise("recipient")
     )
-    return preview.judge(rows).select(
+    return preview.assess(rows).select(
         "push_id", "createdate", age.alias("age_days"), reason.alias("reason")
     )
 
@@ -126,7 +126,7 @@ def eligibility_funnel(spark: SparkSession, source: Source, as_of: date = AS_OF)
         .select(each_of(round_numbers).alias("round_no"), F.lit(1).alias("stage_no"), "*")
     )
     later_stages = (
-        preview.judge(window_signups(preview.directory, as_of, ROUNDS))
+        preview.assess(window_signups(preview.directory, as_of, ROUNDS))
         .withColumn("stage_no", F.explode(F.sequence(F.lit(2), _last_stage_passed())))
         .groupBy("round_no", "stage_no")
         .agg(*counts)

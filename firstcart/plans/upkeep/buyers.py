@@ -96,9 +96,16 @@ class BuyerLoads:
     def apply(
         self, number: int, directory: DataFrame, receipts: DataFrame, sales: DataFrame
     ) -> None:
-        """Merge one load. A completed ``number`` is skipped, and an interrupted one continued."""
+        """Merge one load. A completed ``number`` is skipped, and an interrupted one continued.
+
+        Raises:
+            FolderError: Another load was interrupted, or one with a higher number has been merged.
+        """
         if self.buyers.has_update(number):
             return
+        for started in self._holders.commits()[-1:]:
+            if started.number != number and not self.buyers.has_update(started.number):
+                raise FolderError(f"load {started.number} was interrupted; merge it again first")
         new_holders = self._holders.append(card_holders(directory), number)
         new_receipts = self._receipts.append(carded(numbered(receipts)), number)
         new_orders = self._orders.append(online_orders(sales), number)
@@ -151,32 +158,35 @@ def _per_receipt(purchases: DataFrame) -> DataFrame:
 
 def _buyer_totals(holders: DataFrame, purchases: DataFrame) -> DataFrame:
     """Total each holder's purchases from totals per card, not from pairs of holder and receipt."""
-    cards = purchases.groupBy("card_number").agg(
-        F.count("*").alias("online_receipts"), *_time_bounds()
-    )
+    cards = purchases.groupBy("card_number").agg(F.count("*").alias("receipts"), *_time_bounds())
     held = lookup(holders, cards, "card_number")
-    return (
-        stack(held, _double_counts(holders, purchases))
-        .withColumn("known_at", F.greatest("known_at", "card_seen_at"))
+    buyers = (
+        held.withColumn("known_at", F.greatest("known_at", "card_seen_at"))
         .groupBy("push_id")
-        .agg(F.sum("online_receipts").alias("online_receipts"), *_time_bounds())
+        .agg(F.max(F.struct("receipts", "card_number")).alias("busiest"), *_time_bounds())
+    )
+    return (
+        buyers.join(_further_receipts(held, buyers, purchases), "push_id", "left")
+        .fillna({"further": 0})
+        .withColumn("online_receipts", F.col("busiest.receipts") + F.col("further"))
     )
 
 
-def _double_counts(holders: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Negative ``online_receipts`` for the numbers that occur on several cards of one ID.
+def _further_receipts(held: DataFrame, buyers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per buyer, how many ``further`` receipt numbers their other cards add to the ``busiest``.
 
-    Only reused numbers and IDs with several cards can be concerned, so only they are joined.
+    A number may be on several cards, so the cards' counts can't be summed. Only the other cards'
+    numbers are listed per holder; the busiest card, which may be a house card, is just probed.
     """
-    reused = _where_repeated(purchases.select("card_number", "id_check"), "id_check")
-    holders = _where_repeated(holders.select("push_id", "card_number"), "push_id")
+    busiest = buyers.selectExpr("push_id", "busiest.card_number AS busiest_card")
+    numbers = purchases.select("card_number", "id_check")
     return (
-        holders.join(reused, "card_number")
-        .groupBy("push_id", "id_check")
-        .agg((1 - F.count("*")).alias("online_receipts"))
-        .where("online_receipts < 0")
+        lookup(held, busiest, "push_id")
+        .where("card_number != busiest_card")
+        .join(numbers, "card_number")
+        .selectExpr("push_id", "busiest_card AS card_number", "id_check")
+        .distinct()
+        .join(numbers, ["card_number", "id_check"], "left_anti")
+        .groupBy("push_id")
+        .agg(F.count("*").alias("further"))
     )
-
-
-def _where_repeated(rows: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, rows.groupBy(key).count().where("count > 1"), key, "left_semi")

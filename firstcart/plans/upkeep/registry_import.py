@@ -25,7 +25,7 @@ def import_copies(copies: str, registry: Registry, quarantine: str) -> DataFrame
     ``files``, the number of copies that give it.
     """
     spark = registry.spark
-    lines = materialize(read_registry_copies(spark, copies), "judged-lines")
+    lines = materialize(read_registry_copies(spark, copies), "checked-lines")
     before = registry.read()
     rejected_lines(spark, quarantine).replace(lines.where("reason IS NOT NULL"))
     registry.enroll(lines)

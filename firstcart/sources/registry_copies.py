@@ -14,7 +14,7 @@ _BYTE_ORDER_MARK_BYTES = 3
 
 
 def read_registry_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the files under ``folder``: ``path``, ``line``, ``push_id`` and ``reason``.
+    """Validate the files under ``folder``: ``path``, ``line``, ``push_id`` and ``reason``.
 
     An accepted line has a ``push_id`` and no reason, a rejected one the reason 'bad_line'; blank
     lines are skipped. A rejected file has a single row, with 'empty_file' or 'wrong_header'. Files
@@ -32,8 +32,8 @@ def read_registry_copies(spark: SparkSession, folder: str) -> DataFrame:
     body = body.where("position > first_position").withColumn("line", _line("value", "position"))
     content = F.regexp_replace(F.trim("line"), r'(?s)\A"(.*)"\z', "$1")
     push_id = F.regexp_extract(content, r"\A(-?[0-9]+)(\.0)?\z", 1).try_cast("bigint")
-    judged = body.where(content != "").select("path", "line", push_id.alias("push_id"))
-    judged = judged.withColumn("reason", F.when(F.col("push_id").isNull(), "bad_line"))
+    checked = body.where(content != "").select("path", "line", push_id.alias("push_id"))
+    checked = checked.withColumn("reason", F.when(F.col("push_id").isNull(), "bad_line"))
 
     header = F.col("header")
     rejected = listed_files(scan, folder).join(files, "path", "left")
@@ -42,7 +42,7 @@ def read_registry_copies(spark: SparkSession, folder: str) -> DataFrame:
         header.alias("line"),
         F.when(header.isNull(), "empty_file").otherwise("wrong_header").alias("reason"),
     )
-    return stack(judged, rejected)
+    return stack(checked, rejected)
 
 
 def _file_outlines(lines: DataFrame) -> DataFrame:

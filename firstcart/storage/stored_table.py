@@ -142,9 +142,10 @@ def last_commit_wins(*keys: str) -> Transform:
     """A ``merge`` for inserts and updates: each key keeps its most recently committed row."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        values = F.struct(*[name for name in rows.columns if name not in keys])
-        latest = rows.groupBy(*keys).agg(F.max_by(values, "commit").alias("latest"))
-        return latest.select(*keys, "latest.*")
+        number = F.substring_index("commit", "-", 1).cast("bigint")
+        values = [name for name in rows.columns if name not in (*keys, "commit")]
+        groups = rows.withColumn("commit", number).groupBy(*keys)
+        return groups.agg(*[F.max_by(name, "commit").alias(name) for name in values])
 
     return merge
 

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from firstcart.errors import FolderError
 from firstcart.plans.upkeep import buyers
 from firstcart.plans.upkeep.buyers import BuyerLoads, buyers_incremental
 from firstcart.plans.upkeep.registry_import import import_copies, rejected_lines
@@ -38,6 +39,8 @@ def test_the_buyer_table_is_right_after_every_load_despite_stops(spark, tmp_path
             with monkeypatch.context() as patch, pytest.raises(InterruptedError):
                 patch.setattr(buyers, "_buyer_totals", stop)
                 loads.apply(number, *load)
+            with pytest.raises(FolderError, match="load 1 was interrupted"):
+                loads.apply(number + 1, *load)
         loads.apply(number, *load)
         loads.apply(number, *load)
 
