@@ -1,7 +1,8 @@
 """Plain SQL statements of what the reports return, in DuckDB's dialect.
 
 Beside a report's module lies ``NAME.sql``, written for clarity and not for scale. It documents the
-result, and the tests compare the report with it. The terms that the statements share, such as
+result, and the tests compare the report with it. An estimate or a model has instead a statement of
+the exact values that it is measured against. The terms that all statements share, such as
 ``buyers``, are in ``definitions.sql``.
 """
 
@@ -15,8 +16,11 @@ def with_definitions(query: str) -> str:
     return f"{definitions}\nSELECT * FROM (\n{query}\n)"
 
 
-def statement_of(report: Callable) -> str | None:
-    """The statement of ``report`` with its default arguments; ``None`` if SQL can't state it."""
+def statement_of(report: Callable, name: str | None = None) -> str | None:
+    """The statement of ``report`` with its default arguments, or the one beside it called ``name``.
+
+    It is ``None`` if SQL can't state the report.
+    """
     package = report.__module__.rpartition(".")[0]
-    file = files(package).joinpath(f"{report.__name__}.sql")
+    file = files(package).joinpath(f"{name or report.__name__}.sql")
     return with_definitions(file.read_text(encoding="utf-8")) if file.is_file() else None

@@ -21,6 +21,11 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been computed, as it was adapted meanwhile."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in a fixed order that doesn't depend on their floats."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -1,5 +1,6 @@
 """The daily run on cases worked out by hand, and what it leaves in storage."""
 
+import csv
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -15,13 +16,14 @@ from firstcart.operators.purchases import find_buyers
 from firstcart.plans.daily import rehearsals, run
 from firstcart.plans.daily.run import Site, enroll_days, run_day
 from firstcart.plans.purchases.tracing import anti_join_buyers, purchases_of
+from firstcart.plans.stages.delivery import project_upload_layout
 from firstcart.plans.timeline.history import campaign_replay
 from firstcart.settings import AS_OF, ROUND_ONE, ROUND_TWO, ROUNDS
 from firstcart.sources import exports
 from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Tables
 from firstcart.sources.workbooks import read_worksheet
-from firstcart.statements import with_definitions
+from firstcart.statements import statement_of
 from tests.builders import ago, workbook, worksheet, write_tables
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.tangle import tangled_tables
@@ -132,6 +134,14 @@ def test_both_rounds_enroll_and_export(installation):
     ]
 
 
+def test_the_upload_layout_has_each_id_with_its_list_under_the_header(installation):
+    layout = project_upload_layout(installation.spark, installation.source)
+    assert layout.columns == ["step", "audience", *next(csv.reader([HEADER_LINE]))]
+    assert [(f"step={s}/audience={a}", str(push_id)) for s, a, push_id in rows_of(layout)] == [
+        (name, line) for name, lines in LISTS.items() for line in lines
+    ]
+
+
 def test_a_second_run_changes_nothing(installation):
     installation.run()
     registry_files = sorted(Path(installation.site.registry).rglob("*"))
@@ -237,7 +247,7 @@ def test_the_run_from_a_workbook_serves_both_rounds_and_no_buyer(spark, tmp_path
     tables["client_cards"] += [(1003, 901, ago(1), ago(1)), (1003, 902, ago(66), ago(66))]
     source = write_tables(tmp_path, **tables)
     recipients = rehearsals.daily_run(spark, source)
-    expected = with_definitions(f"SELECT {', '.join(run.RECIPIENT_COLUMNS)} FROM messages_today")
+    expected = statement_of(rehearsals.daily_run, "messages_of_both_rounds")
     assert_same_table(recipients, run_sql(expected, source))
     assert rows_of(recipients.where("push_id = 1003").select("round_no")) == [(1,), (2,)]
     assert purchases_of(recipients, Tables(spark, source)).isEmpty()

@@ -13,7 +13,7 @@ from firstcart.plans.analytics.timing import purchase_delay_quantiles
 from firstcart.plans.monitoring.inputs import load_lag_quantiles
 from firstcart.plans.purchases.screening import buyer_screen, publish_buyer_summary, screen
 from firstcart.plans.timeline.history import reach_estimate
-from firstcart.statements import with_definitions
+from firstcart.statements import statement_of
 from tests.compare import rows_of, run_sql
 
 
@@ -22,8 +22,8 @@ def source(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(query, source):
-    return rows_of(run_sql(with_definitions(query), source))
+def exact(report, name, source):
+    return rows_of(run_sql(statement_of(report, name), source))
 
 
 def assert_near(estimate, truth):
@@ -46,12 +46,7 @@ def assert_percentiles(report, values, pcts, tolerance):
 
 
 def test_reach(spark, source):
-    truth = exact(
-        """SELECT CAST(date_trunc('week', run_date) AS DATE) AS week_start, audience, count(*),
-                  count(DISTINCT push_id)
-           FROM contacts GROUP BY CUBE (week_start, audience) HAVING count(*) > 0""",
-        source,
-    )
+    truth = exact(reach_estimate, "exact_reach", source)
     estimates = rows_of(reach_estimate(spark, source))
     assert [row[:3] for row in estimates] == [row[:3] for row in truth]
     for estimated, true in zip(estimates, truth):
@@ -59,17 +54,7 @@ def test_reach(spark, source):
 
 
 def test_active_customers(spark, source):
-    truth = exact(
-        """SELECT report_date, count(DISTINCT push_id), count(DISTINCT push_id) FILTER (is_online)
-           FROM (SELECT DATE '2023-07-01' + CAST(unnest(range(336)) AS INT) AS report_date)
-           LEFT JOIN (
-               SELECT push_id, id_check IN (SELECT id_check FROM online_sales) AS is_online,
-                      CAST(check_time AS DATE) + CAST(unnest(range(30)) AS INT) AS report_date
-               FROM holdings JOIN receipts USING (card_number)
-           ) USING (report_date)
-           GROUP BY report_date""",
-        source,
-    )
+    truth = exact(active_customers_estimate, "exact_active_customers", source)
     estimates = rows_of(active_customers_estimate(spark, source))
     for estimated, true in zip(estimates, truth, strict=True):
         assert estimated[0] == true[0]
@@ -78,33 +63,17 @@ def test_active_customers(spark, source):
 
 
 def test_purchase_delays(spark, source):
-    delays = exact(
-        """SELECT audience,
-                  floor((epoch_us(first_purchase_at) - epoch_us(signed_up_at)) / 1e6)::BIGINT
-           FROM customers WHERE is_enrolled AND first_purchase_at >= signed_up_at""",
-        source,
-    )
+    delays = exact(purchase_delay_quantiles, "purchase_delays", source)
     assert_percentiles(purchase_delay_quantiles(spark, source), delays, (10, 25, 50, 75, 90), 1)
 
 
 def test_load_lags(spark, source):
-    lags = exact(
-        """SELECT name, CAST(date_trunc('month', loaded_at) AS DATE),
-                  floor((epoch_us(loaded_at) - epoch_us(happened_at)) / 1e6)::BIGINT
-           FROM (
-               SELECT 'client_cards' AS name, createdate AS happened_at, loaded_at FROM client_cards
-               UNION ALL
-               SELECT 'receipts', check_time, loaded_at FROM receipts
-           )
-           WHERE happened_at IS NOT NULL""",
-        source,
-    )
+    lags = exact(load_lag_quantiles, "load_lags", source)
     assert_percentiles(load_lag_quantiles(spark, source), lags, (50, 90, 95, 99), 0.2)
 
 
 def test_the_screen_flags_every_buyer_and_few_others(spark, source):
-    is_buyer = "SELECT push_id, push_id IN (SELECT push_id FROM buyers) FROM enrolled"
-    truth = dict(exact(is_buyer, source))
+    truth = dict(exact(buyer_screen, "exact_buyer_flags", source))
     flags = rows_of(buyer_screen(spark, source))
     assert [push_id for push_id, _ in flags] == list(truth)
     assert all(flag for push_id, flag in flags if truth[push_id])
@@ -122,9 +91,9 @@ def test_the_buyer_summary_is_small(spark, tmp_path, buyers):
     assert flagged.count() < buyers + 500
 
 
-def test_the_holdout_is_a_tenth_of_every_natural_group(spark, large_sample):
-    rows = rows_of(holdout_split(spark, large_sample))
-    assert [row[:2] for row in rows] == exact("FROM enrolled", large_sample)
+def test_the_holdout_is_a_tenth_of_every_natural_group(spark, source):
+    rows = rows_of(holdout_split(spark, source))
+    assert [row[:2] for row in rows] == exact(holdout_split, "enrolled_audiences", source)
     groups = defaultdict(list)
     for position, (push_id, audience, held) in enumerate(rows):
         half = 2 * position // len(rows)

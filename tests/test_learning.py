@@ -14,21 +14,34 @@ from firstcart.plans.learning.forecast import signup_forecast
 from firstcart.plans.learning.response import offer_uplift, purchase_propensity
 from firstcart.plans.learning.segments import non_buyer_segments
 from firstcart.sources.tables import Tables
-from firstcart.statements import statement_of, with_definitions
+from firstcart.statements import statement_of
 from tests.builders import ago, write_tables
 from tests.compare import assert_same_table, rows_of, run_sql
 
-POPULATION = """
-    SELECT push_id, coalesce(first_purchase_at < TIMESTAMP '2024-05-31', false) AS bought, age
-    FROM (
-        SELECT push_id, DATE '2024-05-01' - CAST(min(createdate) AS DATE) AS age
-        FROM client_cards
-        WHERE push_id IS NOT NULL AND loaded_at < TIMESTAMP '2024-05-01'
-        GROUP BY push_id
-    )
-    LEFT JOIN buyers USING (push_id)
-    WHERE age BETWEEN 1 AND 120 AND coalesce(first_purchase_at >= TIMESTAMP '2024-05-01', true)
-"""
+POPULATION = statement_of(purchase_propensity, "recent_non_buyers")
+
+
+@pytest.fixture(scope="module")
+def planted(tmp_path_factory):
+    """A made-up campaign in which chain 2 works on store visitors, and chain 4 on the others.
+
+    Gives its folder and its enrolled non-buyers. The visitors are the odd IDs.
+    """
+    draw = random.Random(0)
+    directory, receipts, sales, registry = [], [], [], []
+    for push_id in range(30_000):
+        age, visits, enrolled = draw.randrange(1, 200), push_id % 2, draw.random() < 0.7
+        directory.append((push_id, push_id, ago(age, "12:00"), ago(age, "12:00")))
+        registry += [(push_id,)] * enrolled
+        receipts += [(-push_id - 1, push_id, ago(age, "13:00"), 100, ago(age, "13:00"))] * visits
+        is_moved = enrolled and push_id % 5 + 1 == (2 if visits else 4)
+        delay = 1 + int(draw.expovariate(0.012 if is_moved else 0.003))
+        if delay < min(age, 120):
+            receipts.append((push_id, push_id, ago(age - delay), 100, ago(age - delay)))
+            sales.append((push_id, 1, ago(age - delay)))
+    tables = {"client_cards": directory, "receipts": receipts, "online_sales": sales}
+    folder = write_tables(tmp_path_factory.mktemp("planted"), registry=registry, **tables)
+    return folder, {row[0] for row in registry} - {row[0] for row in sales}
 
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -40,14 +53,14 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_propensity_scores_exactly_the_recent_non_buyers(spark, request, name):
     source = request.getfixturevalue(name)
     scored = purchase_propensity(spark, source)
-    population = run_sql(with_definitions(POPULATION), source)
+    population = run_sql(POPULATION, source)
     assert_same_table(scored.drop("score"), population.drop_columns("age"))
     assert all(0 <= score <= 1 for (score,) in rows_of(scored.select("score")))
 
 
 def test_propensity_beats_ranking_by_newest_signup(spark, large_sample):
     scored = purchase_propensity(spark, large_sample).toArrow().to_pandas()
-    population = run_sql(with_definitions(POPULATION), large_sample).to_pandas()
+    population = run_sql(POPULATION, large_sample).to_pandas()
     by_age = area_under_roc(-population["age"], population["bought"])
     assert area_under_roc(scored["score"], scored["bought"]) > max(0.62, by_age)
 
@@ -63,26 +76,16 @@ def test_propensity_ignores_later_loads_and_the_partitioning(spark, sample, conf
     assert set(scores) <= set(rows_of(purchase_propensity(spark, at_the_cut).drop("bought")))
 
 
-def test_uplift_finds_the_chain_that_works_for_each_kind_of_customer(spark, tmp_path):
-    # A made-up campaign: chain 2 works on store visitors, and chain 4 on the others.
-    draw = random.Random(0)
-    directory, receipts, sales, registry = [], [], [], []
-    for push_id in range(30_000):
-        age, visits, enrolled = draw.randrange(1, 200), push_id % 2, draw.random() < 0.7
-        directory.append((push_id, push_id, ago(age, "12:00"), ago(age, "12:00")))
-        registry += [(push_id,)] * enrolled
-        receipts += [(-push_id - 1, push_id, ago(age, "13:00"), 100, ago(age, "13:00"))] * visits
-        is_moved = enrolled and push_id % 5 + 1 == (2 if visits else 4)
-        delay = 1 + int(draw.expovariate(0.012 if is_moved else 0.003))
-        if delay < min(age, 120):
-            receipts.append((push_id, push_id, ago(age - delay), 100, ago(age - delay)))
-            sales.append((push_id, 1, ago(age - delay)))
-    source = write_tables(
-        tmp_path, client_cards=directory, receipts=receipts, online_sales=sales, registry=registry
-    )
+def test_propensity_finds_the_audiences_that_buy_more(spark, planted):
+    scored = purchase_propensity(spark, planted[0]).toArrow().to_pandas()
+    means = scored.groupby(scored["push_id"] % 5 + 1)[["score", "bought"]].mean()
+    assert set(means["score"].nlargest(2).index) == {2, 4}
+    assert list(means["score"]) == pytest.approx(list(means["bought"]), abs=0.02)
+
 
+def test_uplift_finds_the_chain_that_works_for_each_kind_of_customer(spark, planted):
+    source, waiting = planted
     options = offer_uplift(spark, source).toArrow().to_pandas()
-    waiting = {row[0] for row in registry} - {row[0] for row in sales}
     assert options["push_id"].value_counts().to_dict() == dict.fromkeys(waiting, 5)
     assert (options.query("offers_left == 0")["uplift"] == 0).all()
     assert options.groupby("push_id")["recommended"].sum().max() == 1
@@ -95,24 +98,16 @@ def test_uplift_finds_the_chain_that_works_for_each_kind_of_customer(spark, tmp_
 
 def test_uplift_counts_the_offers_that_are_really_left(spark, tangled):
     own_chain = offer_uplift(spark, tangled).where("chain = audience AND offers_left > 0")
-    left = """
-        SELECT push_id, CAST(count(*) AS INT) AS offers_left
-        FROM schedule SEMI JOIN enrolled USING (push_id) ANTI JOIN buyers USING (push_id)
-        SEMI JOIN (
-            SELECT push_id, min(createdate) AS createdate
-            FROM client_cards WHERE loaded_at < TIMESTAMP '2024-06-01' GROUP BY push_id
-        ) USING (push_id, createdate)
-        WHERE createdate < TIMESTAMP '2024-06-01' AND due_date >= DATE '2024-06-01'
-        GROUP BY push_id
-    """
-    expected = run_sql(with_definitions(left), tangled)
+    expected = run_sql(statement_of(offer_uplift, "own_offers_left"), tangled)
     assert_same_table(own_chain.select("push_id", "offers_left"), expected)
 
 
-def test_segments_are_tight_and_repeatable(spark, sample, configure):
-    segmented = non_buyer_segments(spark, sample)
+@pytest.mark.parametrize("name", ["tangled", "sample"])
+def test_segments_are_tight_and_repeatable(spark, request, configure, name):
+    source = request.getfixturevalue(name)
+    segmented = non_buyer_segments(spark, source)
     profile = f"SELECT * EXCLUDE spend_fifth FROM ({statement_of(store_only_profile)})"
-    expected = run_sql(f"{profile} WHERE recency_days IS NOT NULL", sample)
+    expected = run_sql(f"{profile} WHERE recency_days IS NOT NULL", source)
     assert_same_table(segmented.drop("segment"), expected)
 
     rows = segmented.toArrow().to_pandas()
@@ -126,7 +121,7 @@ def test_segments_are_tight_and_repeatable(spark, sample, configure):
     assert own.sum() <= 0.5 * (points**2).to_numpy().sum()
 
     configure({"spark.sql.shuffle.partitions": "7"})
-    assert rows_of(non_buyer_segments(spark, sample)) == rows_of(segmented)
+    assert rows_of(non_buyer_segments(spark, source)) == rows_of(segmented)
 
 
 @pytest.mark.parametrize("customers", [0, 3])
@@ -139,8 +134,8 @@ def test_equal_customers_share_a_segment(spark, tmp_path, customers):
 @pytest.mark.parametrize(("name", "limit"), [("sample", 1.25), ("large_sample", 0.8)])
 def test_the_forecast_holds_up_against_the_recent_mean(spark, request, name, limit):
     source = request.getfixturevalue(name)
-    counts = "SELECT signup, audience, count(*) FROM customers GROUP BY ALL"
-    truth = {(day, a): n for day, a, n in rows_of(run_sql(with_definitions(counts), source))}
+    counts = run_sql(statement_of(signup_forecast, "new_customers_per_day"), source)
+    truth = {(day, audience): count for day, audience, count in rows_of(counts)}
     recent = [date(2024, 4, 20) + timedelta(days=n) for n in range(28)]
 
     rows = rows_of(signup_forecast(spark, source))
@@ -161,3 +156,16 @@ def test_the_forecast_sees_only_earlier_loads_and_no_repeats(spark, request, nam
     )
     assert whole == blind
     assert all(0 <= forecast < np.inf for *_, forecast in whole)
+
+
+def test_the_forecast_follows_growth_and_weekdays_but_not_a_promotion(spark, tmp_path):
+    # Made-up sign-ups: more every week, twice as many on Saturdays, and one week of promotion.
+    days = [
+        ago(age)
+        for age in range(1, 71)
+        for _ in range(5 * (20 - (age - 1) // 7) * (2 if age % 7 == 0 else 1))
+        for _ in range(3 if 22 <= age <= 28 else 1)
+    ]
+    directory = [(push_id, None, day, day) for push_id, day in enumerate(days)]
+    rows = rows_of(signup_forecast(spark, write_tables(tmp_path, client_cards=directory)))
+    assert [row[3] for row in rows] == pytest.approx([row[2] for row in rows], rel=0.01)

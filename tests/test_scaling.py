@@ -10,7 +10,7 @@ from firstcart.operators.recipients import due_signups
 from firstcart.settings import AS_OF, ROUND_TWO
 from firstcart.sources.exports import write_upload_lists
 from firstcart.sources.tables import Tables
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 ROWS = 90_000
 
@@ -32,10 +32,6 @@ def skewed(spark):
     return rows.select(key.alias("key"), F.xxhash64("id").alias("value"))
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def largest_task_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

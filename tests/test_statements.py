@@ -1,10 +1,12 @@
 """Every report that SQL can state returns exactly what its statement does."""
 
+import re
+
 import pytest
 
 from firstcart.catalog import REPORTS
 from firstcart.statements import statement_of
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, run_sql
 
 STATED = [name for name, report in REPORTS.items() if statement_of(report)]
 
@@ -53,7 +55,9 @@ EMPTY_CASES = [
 def check(spark, name, folder):
     report = REPORTS[name]
     expected = run_sql(statement_of(report), folder)
-    assert_same_table(report(spark, folder), expected)
+    actual = report(spark, folder)
+    assert_same_table(actual, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(actual))
     return expected.num_rows
 
 
