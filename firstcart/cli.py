@@ -6,6 +6,7 @@ import os
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from firstcart.sources.database import DIRECTORY_SCHEMA, Database
 from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Tables
 from firstcart.sources.workbooks import read_worksheet
+from firstcart.storage.folders import materialize
 from firstcart.streaming.feeds import Inbox, StreamJob
 from firstcart.streaming.matching import PurchaseMatches
 from firstcart.streaming.offers import OfferPublisher
@@ -123,23 +125,27 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 
 def _customers(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    """The directory and the buyers, from a folder or a database. Only needed columns are read."""
-    login = {key: os.environ[name] for key, name in LOGIN_VARIABLES.items() if name in os.environ}
-
-    def read(table: str, schema: str, key: str) -> DataFrame:
-        if args.data.startswith("jdbc:"):
-            database = Database(args.data, login, args.connections)
-            return database.read_by_key(spark, table, schema, key)
-        return Tables(spark, args.data).load(table)
-
-    directory = read(args.directory, DIRECTORY_SCHEMA, "card_number")
+    """The directory and the buyers."""
+    read = partial(_read_table, spark, args)
+    directory = read(args.directory, DIRECTORY_SCHEMA, key="card_number")
     if args.buyer_table:
         return directory, BuyerTable(spark, args.buyer_table).require().read()
-    receipts = read(args.receipts, "id_check bigint, card_number bigint", "id_check")
-    sales = read(args.sales, "id_check bigint", "id_check")
+    receipts = read(args.receipts, "id_check bigint, card_number bigint", key="id_check")
+    sales = read(args.sales, "id_check bigint", key="id_check")
     return directory, find_buyers(directory, receipts, sales)
 
 
+def _read_table(
+    spark: SparkSession, args: Arguments, table: str, schema: str, key: str
+) -> DataFrame:
+    if not args.data.startswith("jdbc:"):
+        return Tables(spark, args.data).load(table)
+    login = {name: os.environ[env] for name, env in LOGIN_VARIABLES.items() if env in os.environ}
+    rows = Database(args.data, login, args.connections).read_by_key(spark, table, schema, key)
+    # A live table is fetched once, so that all stages and their retries see the same rows.
+    return materialize(rows, "fetched")
+
+
 def _registry(spark: SparkSession, args: Arguments) -> Registry:
     return Registry(spark, Site.under(args.site).registry)
 

@@ -23,7 +23,7 @@ def lookup(
     Adaptive execution splits a skewed partition only if both sides of the join come straight from a
     shuffle and nothing after it reuses that partitioning. An aggregation by ``key`` next to the
     join breaks either condition, and the hot key stays in one task. Joining on an expression that
-    merely equals the key gives the join shuffles of its own, which can always be split.
+    merely equals the key gives the join shuffles of its own, so that both conditions always hold.
 
     Args:
         also: A further condition for two rows to match.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from firstcart.functions.dates import day_of
 from firstcart.operators.frames import stack
 
-_SKETCH_ACCURACY = 10_000
+# A sketched value's rank is off by at most the number of values divided by this.
+_SKETCH_ACCURACY = 2_000
 
 
 def with_next_time(rows: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
@@ -39,7 +40,7 @@ def percentiles(
 ) -> DataFrame:
     """Per group with values and ``pct``, their number and the value near that percentile.
 
-    The sketches are merged from task to task, and the value's rank is off by at most 0.01%.
+    The sketches are merged from task to task, and the value's rank is off by at most 0.05%.
     """
     values = F.percentile_approx(column, [pct / 100 for pct in pcts], _SKETCH_ACCURACY)
     by_pct = F.map_from_arrays(F.lit(list(pcts)), values)

@@ -71,6 +71,19 @@ def test_a_stream_enrolls_into_the_sites_registry(spark, work):
     assert rows_of(Registry(spark, work / "site/registry").read()) == [(1,), (3,)]
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("first-round", f"{AS_OF}/recipients"), ("buyers", "buyers"), ("matches", "matches")],
+)
+def test_a_stream_keeps_its_table_in_the_site(spark, work, name, table):
+    tables, inbox = Tables(spark, work / "data"), Inbox(spark, work / "inbox")
+    for feed in ("client_cards", "receipts", "online_sales"):
+        inbox.deliver(feed, getattr(tables, feed))
+    places = {"site": "site", "inbox": "inbox", "data": "data"}
+    assert run(work, "stream", name, f"--as-of={AS_OF}", **places) == 0
+    assert spark.read.parquet(f"{work}/site/streams/{name}/{table}").count() == 1
+
+
 def test_a_report_is_written_for_the_given_day(spark, work):
     day = "--as-of=2024-05-27"
     assert run(work, "report", "select_day_one", day, data="data", output="out") == 0
