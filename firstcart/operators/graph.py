@@ -61,7 +61,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     a path's branchings and the logarithm of its length, not with the length itself.
     """
     links = lookup(_both_ways(edges), sources, "node", "left_anti")
-    arcs = _bridge_stretches(materialize(links, "links"))
+    arcs = _bridge_stretches(_without_dead_ends(materialize(links, "links")))
 
     start = sources.selectExpr("node", "0L AS distance", "node AS source")
     best = materialize(_keep_best(_relax(arcs, start)), "distances")
@@ -71,6 +71,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return best.drop("is_new")
 
 
+def _without_dead_ends(links: DataFrame) -> DataFrame:
+    """Drop the links into nodes with a single link. They lead nowhere, but look like branchings."""
+    ends = links.groupBy(F.col("node").alias("neighbor")).count().where("count = 1")
+    return lookup(links, ends, "neighbor", "left_anti")
+
+
 def _bridge_stretches(links: DataFrame) -> DataFrame:
     """Follow each link on through nodes with exactly two links: ``node``, ``target``, ``length``.
 

@@ -12,9 +12,10 @@ from tests.compare import rows_of
 
 
 def awkward_edges():
-    """A long shuffled chain, a star, rings, a loop, repeats and a sparse random part."""
+    """A long shuffled chain with leaves, a star, rings, a loop, repeats and a sparse random part."""
     draw = random.Random(0)
     edges = list(pairwise(draw.sample(range(-300, 300), 600)))
+    edges += [(node, node + 6000) for node in range(-300, 300, 2)]
     edges += [(1000, leaf) for leaf in range(1001, 1200)]
     edges += pairwise([*range(2000, 2012), 2000])
     edges += pairwise([*range(2100, 2108), 2100])
@@ -77,5 +78,5 @@ def test_nearest_sources_are_exact_in_few_passes(spark, passes):
 
     starts = spark.createDataFrame(pa.table({"node": sorted(sources)}))
     assert rows_of(graph.nearest_sources(frame(spark, edges), starts)) == expected
-    assert max(distance for _, distance, _ in expected) == 499
+    assert best[edges[598][1]] == (499, edges[100][0])
     assert len(passes) < 25
