@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -79,6 +80,21 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of ``stream`` when it first arrives.
+
+    Streaming deduplication has no partial step, and would send all copies of a row to one task. So
+    they are first merged within each Arrow batch, where they are read.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates()
+
+
 def replay(
     job: StreamJob,
     arrival: str = "loaded_at",

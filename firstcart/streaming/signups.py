@@ -22,7 +22,7 @@ from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Source, Tables
 from firstcart.storage.folders import materialize, scratch_folder
 from firstcart.storage.stored_table import StoredTable, last_commit_wins
-from firstcart.streaming.feeds import Inbox, StreamJob, replay
+from firstcart.streaming.feeds import Inbox, StreamJob, first_sightings, replay
 
 SIGNUP_KEY = ["push_id", "createdate"]
 
@@ -119,7 +119,7 @@ class SignupCounts(StreamJob):
             dated(inbox.feed("client_cards"))
             .withColumn("fact", F.explode(stated))
             .select("push_id", day_of("createdate").alias("signup_date"), "fact")
-            .dropDuplicates()
+            .transform(first_sightings)
             .groupBy("signup_date", audience_of())
             .agg(
                 F.count_if(F.col("fact") == "exists").alias("signups"),

@@ -12,7 +12,7 @@ from tests.compare import rows_of
 
 
 def awkward_edges():
-    """A long shuffled chain with leaves, a star, rings, a loop, repeats and a sparse random part."""
+    """A long shuffled chain with leaves, a star, rings, a loop, repeats and a random part."""
     draw = random.Random(0)
     edges = list(pairwise(draw.sample(range(-300, 300), 600)))
     edges += [(node, node + 6000) for node in range(-300, 300, 2)]
