@@ -112,18 +112,19 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
             length = min(window, end - first)
             positions, grams = winnow(hashes[first:end], _span(length, window))
             fingerprints = scramble(grams).view(np.int64)
-            for at in range(end - first - length + 1):
-                passage = words.phrase(first + at, first + at + length)
+            starts = range(end - first - length + 1)
+            passages = {words.phrase(first + at, first + at + length): at for at in starts}
+            for passage, at in passages.items():
                 windows[item].append((fingerprints[at], positions[at] - at, length, passage))
         return [windows]
 
     items = with_text_columns(benchmark, _WINDOWS, lambda: windows_of, keep=["item_id"])
-    return items.select("item_id", F.inline("windows")).distinct()
+    return items.select("item_id", F.inline("windows"))
 
 
 def _with_seeds(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     """Per document, the fingerprints that the benchmark may share, with the words around them."""
-    spans = {_span(row.length, window) for row in windows.select("length").distinct().collect()}
+    spans = {_span(length, window) for length in windows.agg(F.collect_set("length")).first()[0]}
     probes = " | ".join(f"shiftleft(1L, int(fingerprint >>> {n} & 63))" for n in _PROBE_SHIFTS)
     slots = windows.groupBy(F.shiftrightunsigned("fingerprint", 64 - _SLOT_BITS))
     slots = slots.agg(F.bit_or(F.expr(probes))).toArrow()
@@ -167,7 +168,7 @@ def _occurrences(scanned: DataFrame, windows: DataFrame) -> DataFrame:
     up by its text. A stock phrase of many items thus doesn't multiply the documents that use it.
     """
     shapes = windows.select("fingerprint", "lead", "length").distinct()
-    hits = lookup(scanned.select("key", F.inline("seeds")).distinct(), shapes, "fingerprint")
+    hits = lookup(scanned.select("key", F.inline("seeds")), shapes, "fingerprint")
     hits = hits.withColumn("start", F.expr("position - lead")).where("start >= first")
     extended = F.expr("array_join(slice(split(context, ' '), start - first + 1, length), ' ')")
     candidates = hits.select("key", "start", extended.alias("passage"))

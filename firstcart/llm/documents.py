@@ -39,8 +39,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def sample_ids(labelled: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """A repeatable sample of at most ``size`` ``doc_id``s that are in both tables."""
-    ids = lookup(docs.select("doc_id"), labelled.select("doc_id").distinct(), "doc_id", "left_semi")
-    ids = materialize(ids.distinct(), "labelled-ids")
+    ids = labelled.select("doc_id").distinct().join(docs.select("doc_id").distinct(), "doc_id")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
     # Only about twice as many IDs as are wanted reach the task that picks the lowest draws.
     likely = ids.where(draw * ids.count() < 2 * size + 100)

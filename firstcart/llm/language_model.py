@@ -37,7 +37,7 @@ _PRIOR_PIECES = 1000
 _END = b""
 
 _BYTES_PER_ENTRY = 20
-_COUNTING_SLICE_BYTES = 8 << 20
+_COUNTING_SLICE_BYTES = 4 << 20
 _LATTICE_SLICE_BYTES = 128 << 10
 
 

@@ -56,16 +56,12 @@ def plan_mix(
     length = (F.col("size") * F.col("rows")).alias("length")
     entries = materialize(entries.withColumn("class", F.struct("key.origin", length)), "sizes")
 
-    lane = F.shiftright("key.draw", 64 - _LANE_BITS).alias("lane")
-    lanes = entries.groupBy("class", lane).count()
-    lengths = materialize(entries.groupBy("class").count().select("class.*", "count"), "lengths")
-    targets = _targets(lengths, weights, share, max_epochs)
-    quotas = materialize(_quotas(lookup(lengths, targets, "origin"), seed), "quotas")
-    quotas = quotas.join(_cutoffs(entries, lane, lanes, quotas), "class", "left")
+    lengths = entries.groupBy("class").count().select("class.*", "count")
+    quotas = _quotas(lookup(lengths, _targets(entries, weights, share, max_epochs), "origin"), seed)
 
-    is_drawn = F.coalesce(F.col("key.draw") <= F.col("cutoff"), F.lit(False))
+    is_drawn = (F.col("quota") > 0) & (F.col("key.draw") <= F.col("cutoff"))
     copies = F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("int")).otherwise(0)
-    return lookup_measured(entries, quotas, "class").select(
+    return lookup_measured(entries, _with_cutoffs(quotas, entries), "class").select(
         "key.doc_id",
         "key.origin.source",
         "key",
@@ -96,7 +92,7 @@ def mix_documents(
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources of ``docs`` the weights of ``cycle`` in turn, by code point, null last."""
-    sources = materialize(docs.select("source").distinct(), "sources")
+    sources = docs.select("source").distinct()
     ordered = sources.orderBy(F.asc_nulls_last("source")).select(
         "source", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
     )
@@ -167,9 +163,9 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
-def _targets(lengths: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+def _targets(entries: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that aren't full take up the rest."""
-    sizes = lengths.groupBy("origin").agg(F.expr("sum(length * count) AS source_size"))
+    sizes = entries.groupBy("class.origin").agg(F.sum("class.length").alias("source_size"))
     weights = weights.where("weight > 0").groupBy(_origin())
     sources = sizes.join(weights.agg(F.expr("double(sum(weight)) AS weight")), "origin", "left")
     sources = materialize(sources.fillna({"weight": 0.0}), "source-sizes")
@@ -212,19 +208,18 @@ def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
     return fitted.select(key, "source_size", "target", "epochs", "quota")
 
 
-def _cutoffs(entries: DataFrame, lane: Column, lanes: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Per class, the highest draw within its quota. Only the lane that holds it is sorted."""
+def _with_cutoffs(quotas: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add each class's highest draw within its quota. Only the lane that holds it is sorted."""
+    lane = F.shiftright("key.draw", 64 - _LANE_BITS).alias("lane")
+    draws = entries.select("class", lane, F.col("key.draw").alias("cutoff"))
     before = F.sum("count").over(Window.partitionBy("class").orderBy("lane")) - F.col("count")
     last_lanes = (
-        lanes.join(quotas.select("class", "quota"), "class")
-        .withColumn("wanted", F.col("quota") - before)
+        draws.groupBy("class", "lane")
+        .count()
+        .join(quotas, "class")
+        .withColumn("wanted", F.greatest("quota", F.lit(1)) - before)
         .where("wanted BETWEEN 1 AND count")
     )
-    rank = F.row_number().over(Window.partitionBy("class", "lane").orderBy("draw"))
-    return (
-        entries.select("class", lane, "key.draw")
-        .join(last_lanes, ["class", "lane"])
-        .withColumn("rank", rank)
-        .where("rank = wanted")
-        .select("class", F.col("draw").alias("cutoff"))
-    )
+    rank = F.row_number().over(Window.partitionBy("class", "lane").orderBy("cutoff"))
+    ranked = draws.join(last_lanes, ["class", "lane"]).withColumn("rank", rank)
+    return ranked.where("rank = wanted").select(*quotas.columns, "cutoff")

@@ -76,18 +76,18 @@ def fit_toxicity_model(
     """Learn from the whole texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
     Each class gives a repeatable sample of at most ``max_per_class`` IDs. Null IDs and labels teach
-    nothing, and repeated rows and texts count once. Without examples of both classes that some
-    expression tells apart, every text scores 0.
+    nothing, and repeated rows count once. Without examples of both classes that some expression
+    tells apart, every text scores 0.
     """
     marked = [labels.where(F.col("toxic").cast("int") == label) for label in (0, 1)]
     ids = [sample_ids(rows, docs, max_per_class) for rows in marked]
     ids = stack(*[rows.withColumn("label", F.lit(label)) for label, rows in enumerate(ids)])
     examples = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-    examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    examples = materialize(examples.select("label", "text").distinct(), "examples")
+    examples = materialize(examples, "examples")
 
     classes = _estimate(materialize(_count_bigrams(examples), "bigrams"))
-    ratios = _with_log_ratios(examples, classes, "label").toArrow()
+    ratios = _with_log_ratios(examples, classes, "doc_id", "label").groupBy("doc_id", "label")
+    ratios = ratios.agg(F.max("log_ratio").alias("log_ratio")).drop("doc_id").toArrow()
     ratios = ratios.sort_by([("label", "ascending"), ("log_ratio", "ascending")])
     return ToxicityModel(classes, *_calibrate(*(column.to_numpy() for column in ratios.columns)))
 
@@ -189,7 +189,7 @@ def _own_or_shared(counts: np.ndarray, sizes: np.ndarray, is_own: np.ndarray) ->
     return np.where(is_own[:, None], scaled, counts.sum(axis=1, keepdims=True))
 
 
-def _with_log_ratios(rows: DataFrame, classes: KneserNey, keep: Column | str) -> DataFrame:
+def _with_log_ratios(rows: DataFrame, classes: KneserNey, *keep: Column | str) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(vars(classes))
 
     def prepare() -> TextFunction:
@@ -207,7 +207,7 @@ def _with_log_ratios(rows: DataFrame, classes: KneserNey, keep: Column | str) ->
 
         return log_ratios
 
-    return with_text_columns(rows, "log_ratio double", prepare, keep=[keep])
+    return with_text_columns(rows, "log_ratio double", prepare, keep=keep)
 
 
 def _calibrate(labels: np.ndarray, log_ratios: np.ndarray) -> tuple[float, float]:
