@@ -31,7 +31,8 @@ def age_on(round_: Round, run_date: Day) -> Column:
 def step_at(round_: Round, age: Column) -> Column:
     """The step that is due at ``age``, or null."""
     if round_.by_period:
-        next_steps = [F.when(age <= due, step) for step, due in zip(round_.steps, round_.step_ages)]
+        timetable = zip(round_.schedule, round_.step_ages)
+        next_steps = [F.when(age <= due, step) for step, due in timetable]
         return F.when(age >= round_.step_ages[0], F.coalesce(*next_steps))
     return F.when(age.isin(round_.step_ages), (age / round_.days_per_step).cast("int"))
 

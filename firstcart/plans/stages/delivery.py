@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstcart.operators.frames import stack
+from firstcart.functions.cells import label_of
 from firstcart.plans.monitoring.today import RunPreview
 from firstcart.settings import AS_OF, AUDIENCES, ROUND_ONE, ROUND_TWO, ROUNDS, Round
 from firstcart.sources import exports
@@ -14,8 +14,12 @@ from firstcart.storage.folders import scratch_folder
 
 
 def lookup_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """Each round's enrolled candidates with their offer: null between steps or for a blank cell."""
-    return RunPreview(spark, source, as_of, ROUNDS).candidates()
+    """Each round's enrolled candidates with their offer: null between steps or for a blank cell.
+
+    The first round's rows on a step also have its ``step_label``.
+    """
+    label = F.when(F.col("round_no") == ROUND_ONE.number, label_of(F.col("step")))
+    return RunPreview(spark, source, as_of, ROUNDS).candidates().withColumn("step_label", label)
 
 
 def filter_has_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -23,10 +27,12 @@ def filter_has_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -
     return _messages(spark, source, as_of, *ROUNDS)
 
 
-def filter_audience(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The day's messages, selected audience by audience, each from its own files only."""
-    details = _details_of(_messages(spark, source, as_of, *ROUNDS))
-    return stack(*[details.where(F.col("audience") == audience) for audience in AUDIENCES])
+def filter_audience(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, audience: int = AUDIENCES[0]
+) -> DataFrame:
+    """The day's messages of both rounds to one ``audience``."""
+    messages = _messages(spark, source, as_of, *ROUNDS)
+    return messages.where(F.col("audience") == audience).select(*exports.DETAIL_COLUMNS)
 
 
 def project_upload_layout(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
@@ -46,19 +52,15 @@ def sink_full_refresh(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
 def sink_audience_detail(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The second round's data sets per audience, read back from their files."""
-    return _details_of(_messages(spark, source, as_of, ROUND_TWO))
+    folder = f"{scratch_folder(spark, 'stage')}/audience_details"
+    exports.write_audience_details(_messages(spark, source, as_of, ROUND_TWO), folder)
+    return exports.read_audience_details(spark, folder)
 
 
 def _messages(spark: SparkSession, source: Source, as_of: date, *rounds: Round) -> DataFrame:
     return RunPreview(spark, source, as_of, rounds).due().where("offer IS NOT NULL")
 
 
-def _details_of(messages: DataFrame) -> DataFrame:
-    folder = f"{scratch_folder(messages.sparkSession, 'stage')}/audience_details"
-    exports.write_audience_details(messages, folder)
-    return exports.read_audience_details(messages.sparkSession, folder)
-
-
 def _lists_after(spark: SparkSession, source: Source, run_dates: list[date]) -> DataFrame:
     folder = f"{scratch_folder(spark, 'stage')}/upload_lists"
     for run_date in run_dates:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstcart.operators.customers import day_one_rows, distinct_ids
+from firstcart.operators.customers import day_one_rows, distinct_ids, signups
 from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.joins import matching
 from firstcart.plans.data import CampaignData
@@ -21,9 +21,9 @@ def scan_registry(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def union_registry(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """The registry's rows followed by the non-buyers who signed up yesterday, repeats kept."""
+    """The registry's rows followed by the ID of each non-buyer's sign-up of yesterday."""
     data = CampaignData(spark, source)
-    day_one = distinct_ids(day_one_rows(data.client_cards, as_of))
+    day_one = signups(day_one_rows(data.client_cards, as_of)).select("push_id")
     return data.registry.unionByName(BuyerExclusion(data.buyers).apply(day_one))
 
 

@@ -80,7 +80,7 @@ def step_exact(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Data
 
 
 def step_half_rate(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
-    """Each sign-up's age and second-round step, null unless half the age is a reachable step."""
+    """Each sign-up's age and second-round step, null unless half the age is 3, 6, ... or 60."""
     return _stepped(spark, source, ROUND_TWO, as_of)
 
 

@@ -1,2 +1,4 @@
-SELECT push_id, createdate, elapsed_age AS age_days, step
-FROM signups LEFT JOIN round_steps ON round_no = 2 AND 2 * step = elapsed_age
+SELECT push_id, createdate, elapsed_age AS age_days,
+       CASE WHEN elapsed_age BETWEEN 6 AND 120 AND elapsed_age % 6 = 0
+            THEN elapsed_age // 2 END AS step
+FROM signups

@@ -1,5 +1,5 @@
 SELECT push_id FROM registry
 UNION ALL
-SELECT DISTINCT push_id
+SELECT push_id
 FROM signups
 WHERE calendar_age = 1 AND push_id NOT IN (SELECT push_id FROM all_buyers)

@@ -15,6 +15,9 @@ CAMPAIGN_DAYS = 120
 
 AUDIENCES = (1, 2, 3, 4, 5)
 
+# Apart from the first round's step 1, the steps are the multiples of this.
+STEP_SPACING = 3
+
 # The workbook tab that holds the offers: "hypotheses for the zero-orders chain".
 OFFER_TAB = "Гипотезы для цепочки 0 заказов"
 
@@ -26,7 +29,7 @@ class Round:
     Attributes:
         number: The ``round_no`` of its rows.
         label_row: The worksheet row with its step labels. One row per audience follows it.
-        steps: The steps that a customer can reach, ascending.
+        schedule: All steps, ascending, even those whose age lies outside the window.
         days_per_step: Step ``s`` is due at the age of ``s * days_per_step`` days.
         oldest_days: Sign-ups must lie strictly after the midnight this many days before the run.
         newest_days: If set, they must also lie strictly before the midnight this many days before.
@@ -37,7 +40,7 @@ class Round:
 
     number: int
     label_row: int
-    steps: tuple[int, ...]
+    schedule: tuple[int, ...]
     days_per_step: int
     oldest_days: int
     newest_days: int | None = None
@@ -47,14 +50,20 @@ class Round:
 
     @property
     def step_ages(self) -> list[int]:
-        """The age in days at which each step is due."""
-        return [step * self.days_per_step for step in self.steps]
+        """The age in days at which each step of the schedule is due."""
+        return [step * self.days_per_step for step in self.schedule]
+
+    @property
+    def steps(self) -> tuple[int, ...]:
+        """The steps that a sign-up in the window can reach, and that a worksheet must label."""
+        ages = range(self.newest_days or 0, self.oldest_days)
+        return tuple(step for step, age in zip(self.schedule, self.step_ages) if age in ages)
 
 
 ROUND_ONE = Round(
     number=1,
     label_row=3,
-    steps=(1, *range(3, 61, 3)),
+    schedule=(1, *range(STEP_SPACING, 61, STEP_SPACING)),
     days_per_step=1,
     oldest_days=61,
     enrolls=True,
@@ -63,7 +72,7 @@ ROUND_ONE = Round(
 ROUND_TWO = Round(
     number=2,
     label_row=14,
-    steps=tuple(range(30, 58, 3)),
+    schedule=tuple(range(STEP_SPACING, 61, STEP_SPACING)),
     days_per_step=2,
     oldest_days=CAMPAIGN_DAYS,
     newest_days=60,
