@@ -1,9 +1,8 @@
 """A forecast of new customers per day and audience, to size the day-one offers."""
 
 from datetime import date, timedelta
-from itertools import combinations
-from statistics import median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from firstcart.settings import AS_OF, AUDIENCES
 from firstcart.sources.tables import Source, Tables
 
 FORECAST_DAYS = 14
-HISTORY_WEEKS = 8
+HALF_LIFE_WEEKS = 8
 
 
 def signup_forecast(
@@ -24,23 +23,29 @@ def signup_forecast(
     as_of: date = AS_OF,
     days: int = FORECAST_DAYS,
     days_back: int = FORECAST_DAYS,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
 ) -> DataFrame:
     """A ``forecast`` for ``days``, made ``days_back`` before ``as_of``, and the ``actual`` counts.
 
-    The model is a trend of weekly totals, shared out by weekday and audience. It sees only rows
-    loaded before its first day.
+    The model is a trend of weekly totals, shared out by weekday and audience. It is fitted to the
+    whole history that was loaded before its first day, in which a week's weight halves with every
+    ``half_life_weeks`` of age. Spark reduces that history to one count per day and audience.
     """
     directory, first_day = Tables(spark, source).client_cards, as_of - timedelta(days=days_back)
-    day = F.datediff("signup_date", F.lit(first_day - timedelta(weeks=HISTORY_WEEKS)))
+    day = F.datediff("signup_date", F.lit(first_day))
     week, weekday, audience = F.floor(day / 7), F.pmod(day, 7), F.col("audience") - 1
 
     known = _new_customers(directory.where(F.col("loaded_at") < midnight(first_day)))
-    by_week, by_weekday, by_audience = known.where(week.between(0, HISTORY_WEEKS - 1)).agg(
-        _tally(week, HISTORY_WEEKS), _tally(weekday, 7), _tally(audience, len(AUDIENCES))
-    ).first()
-    level, slope = _robust_line(by_week)
-    weekly = F.greatest(level + slope * week, F.lit(0.0))
-    forecast = weekly * _shares(by_weekday)[weekday] * _shares(by_audience)[audience]
+    history = known.where(day < 0).groupBy(week, weekday, audience).count().toArrow()
+    weeks, weekdays, audiences, customers = (column.to_numpy() for column in history.columns)
+    counts = np.zeros((-weeks.min(initial=-1), 7, len(AUDIENCES)))
+    counts[weeks, weekdays, audiences] = customers
+    weights = 2 ** (np.arange(-len(counts), 0) / half_life_weeks)
+
+    level, slope = _robust_line(counts.sum(axis=(1, 2)), weights)
+    pattern = np.tensordot(weights, counts, axes=1)
+    weekly = F.greatest(level + slope * (week + 1), F.lit(0.0))
+    forecast = weekly * _shares(pattern.sum(axis=1))[weekday] * _shares(pattern.sum(axis=0))[audience]
 
     cells = calendar(spark, "signup_date", first_day, first_day + timedelta(days=days - 1))
     cells = cells.withColumn("audience", each_of(AUDIENCES))
@@ -52,17 +57,17 @@ def _new_customers(directory: DataFrame) -> DataFrame:
     return first_signups(directory).select(day_of("createdate").alias("signup_date"), audience_of())
 
 
-def _tally(level: Column, levels: int) -> Column:
-    return F.array(*[F.count_if(level == n) for n in range(levels)])
-
-
-def _shares(counts: list[int]) -> Column:
+def _shares(counts: np.ndarray) -> Column:
     """Each count's share, smoothed so that a short history rules nothing out."""
-    return F.lit([(count + 1) / (sum(counts) + len(counts)) for count in counts])
-
-
-def _robust_line(totals: list[int]) -> tuple[float, float]:
-    """The Theil-Sen level and slope, which a week or two of promotion don't bend."""
-    weeks = list(enumerate(totals))
-    slope = median((b - a) / (j - i) for (i, a), (j, b) in combinations(weeks, 2))
-    return median(total - slope * week for week, total in weeks), slope
+    return F.lit(((counts + 1) / (counts + 1).sum()).tolist())
+
+
+def _robust_line(totals: np.ndarray, weights: np.ndarray) -> list[float]:
+    """The last week's level and the slope of least absolute error, which promotions don't bend."""
+    inputs = np.stack([np.ones(len(totals)), np.arange(1 - len(totals), 1)], axis=1)
+    errors = np.ones(len(totals))
+    for _ in range(100):
+        scale = np.sqrt(weights / errors)
+        line, *_ = np.linalg.lstsq(inputs * scale[:, None], totals * scale, rcond=None)
+        errors = np.maximum(np.abs(totals - inputs @ line), 1e-3)
+    return line.tolist()

@@ -16,7 +16,6 @@ from firstcart.plans.learning.logistic import Factor
 from firstcart.sources.tables import Tables
 
 HORIZON_DAYS = 30
-TRAINING_CUTS = 5
 
 
 def snapshots(tables: Tables, last_cut: date) -> DataFrame:
@@ -26,10 +25,12 @@ def snapshots(tables: Tables, last_cut: date) -> DataFrame:
     before the cut. ``bought`` tells whether the first online purchase followed within the horizon,
     and ``is_buyer`` whether there is any at all.
 
-    The cuts before ``last_cut`` are for training. They lie a horizon apart, and their purchases are
-    those known at the last cut, so that nothing loaded later can reach a model.
+    The cuts before ``last_cut`` are for training. They lie a horizon apart, all the way back to the
+    first load. Their purchases are those known at the last cut, so that nothing loaded later can
+    reach a model.
     """
-    cuts = [last_cut - timedelta(days=HORIZON_DAYS * n) for n in range(TRAINING_CUTS + 1)]
+    (history_days,) = tables.client_cards.agg(calendar_days(F.min("loaded_at"), last_cut)).first()
+    cuts = [last_cut - timedelta(n) for n in range(0, max(history_days or 0, 0) + 1, HORIZON_DAYS)]
     buyers = first_purchases(tables.client_cards, tables.receipts, tables.online_sales, last_cut)
     cut, with_hindsight = F.col("cut"), F.col("first_purchase_at")
     purchase = F.when(cut < last_cut, F.col("seen_purchase_at")).otherwise(with_hindsight)
