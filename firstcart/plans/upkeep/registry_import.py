@@ -26,14 +26,14 @@ def import_copies(copies: str, registry: Registry, quarantine: str) -> DataFrame
     """
     spark = registry.spark
     lines = materialize(read_registry_copies(spark, copies), "checked-lines")
-    before = registry.read()
-    rejected_lines(spark, quarantine).replace(lines.where("reason IS NOT NULL"))
-    registry.enroll(lines)
-
-    sightings = identified(stack(lines.select("push_id", "path"), before)).distinct()
-    return sightings.groupBy("push_id").agg(
+    sightings = identified(stack(lines.select("push_id", "path"), registry.read())).distinct()
+    merged = sightings.groupBy("push_id").agg(
         F.bool_or(F.col("path").isNull()).alias("in_registry"), F.count("path").alias("files")
     )
+    merged = materialize(merged, "merged-registry")
+    rejected_lines(spark, quarantine).replace(lines.where("reason IS NOT NULL"))
+    registry.enroll(merged.where("NOT in_registry"))
+    return merged
 
 
 def import_registry_files(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,7 @@
 """The recipient lists that the messaging service and the marketing team pick up."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,7 +70,7 @@ def replace_export(
     """Write ``rows`` in folders by ``keys``, in place of the whole previous export.
 
     The folder is swapped as a whole, so no list survives for a group that is empty today, and a
-    failed write leaves the previous export.
+    failed write leaves the previous export. An export that already holds the rows is left alone.
 
     Raises:
         FolderError: ``folder`` holds something other than such an export.
@@ -77,5 +79,19 @@ def replace_export(
     foreign = [name for name in folders.names_in(spark, folder) if not name.startswith(prefix)]
     if foreign:
         raise FolderError(f"{folder} is not an export by {keys[0]}: it holds {min(foreign)!r}")
+    if folders.is_folder(spark, folder):
+        reader = spark.read.options(**options, enforceSchema=False, mode="FAILFAST")
+        if _same_rows(rows, reader.load(str(folder), file_format, rows.schema)):
+            return
     with folders.replacement_for(spark, folder) as draft:
         spread_for_writing(rows, keys).write.save(draft, file_format, partitionBy=keys, **options)
+
+
+def _same_rows(rows: DataFrame, published: DataFrame) -> bool:
+    """Compare by count and checksum, which needs no shuffle. An unreadable export differs."""
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    wanted = rows.agg(F.count("*"), checksum).first()
+    try:
+        return published.agg(F.count("*"), checksum).first() == wanted
+    except (Py4JJavaError, PySparkException):
+        return False

@@ -1,4 +1,9 @@
-"""Names of the files in a folder, and folders restored from a table of files."""
+"""Folders of files that people made, listed, read and written by the executors.
+
+Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, choose a
+codec by a name's suffix, and hold all names in one process. So these jobs use PyArrow's file
+systems, and see every file as the bytes that it is.
+"""
 
 import posixpath
 import re
@@ -6,14 +11,20 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstcart.errors import FolderError
+from firstcart.operators.frames import shuffle_tasks
 from firstcart.storage import folders
 
-# Characters that Spark's file listing hides or can't address, and the escape character itself.
-_UNSAFE_IN_NAME = r"[%:\\\x00-\x1f]|(?<![^/])[._/]|[_/]\Z"
+# What would leave the folder, or can't be part of a name, and the escape character itself.
+_UNSAFE_IN_NAME = r"[%:\\\x00-\x1f]|(?<![^/])(\.(?=\.?(/|\Z))|/)|/\Z"
+
+_ENTRY_SCHEMA = "path string, size bigint, is_folder boolean"
+_ENTRY_ARROW_SCHEMA = pa.schema({"path": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()})
 
 
 def percent_decoded(text: Column | str) -> Column:
@@ -21,27 +32,46 @@ def percent_decoded(text: Column | str) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def name_within(spark: SparkSession, folder: str, uri: Column | str) -> Column:
-    """The name, relative to ``folder``, of the file at ``uri``."""
-    path = percent_decoded(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))
-    prefix = folders.absolute_path(spark, folder).rstrip("/") + "/"
-    return F.substr(path, F.lit(len(prefix) + 1))
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """``folder`` as ``FileSystem.from_uri`` takes it on any executor."""
+    return quote(re.sub(r"\As3a:", "s3:", folders.qualified(spark, folder)), safe=":/@")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``path`` and the ``size``, if known, of every file under ``folder``.
+
+    One task lists the top level. Its files and subfolders are then dealt out to all tasks.
+    """
+    if not folders.is_folder(spark, folder):
+        raise FolderError(f"{folder}: no such folder")
+    uri = arrow_uri(spark, folder)
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = FileSystem.from_uri(uri)
+            for batch in batches:
+                yield batch.filter(pc.invert(batch["is_folder"])).cast(_ENTRY_ARROW_SCHEMA)
+                for path in batch["path"].filter(batch["is_folder"]).to_pylist():
+                    selector = FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
+                    found = file_system.get_file_info(selector)
+                    paths = [posixpath.relpath(info.path, root) for info in found]
+                    kinds = [info.type == FileType.Directory for info in found]
+                    sizes = [info.size for info in found]
+                    yield pa.record_batch([paths, sizes, kinds], _ENTRY_ARROW_SCHEMA)
 
+        return entries.mapInArrow(expand, _ENTRY_SCHEMA)
 
-def listed_files(scan: DataFrame, folder: str) -> DataFrame:
-    """The ``path`` of every file that a scan of ``folder`` lists, even if it gives no rows."""
-    spark = scan.sparkSession
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return uris.select(name_within(spark, folder, "uri").alias("path"))
+    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "id AS size", "true AS is_folder")
+    dealt = opened(top, recursive=False).repartition(shuffle_tasks(top), "path")
+    return opened(dealt, recursive=True).where("NOT is_folder").drop("is_folder")
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
     """Have the executors write each ``path`` and ``content`` of ``archive`` to ``folder``.
 
-    The rare name that Spark would not list, or that would leave the folder, is percent-escaped;
-    ``percent_decoded`` restores it.
+    The rare name that would leave the folder is percent-escaped; ``percent_decoded`` restores it.
     """
-    uri = quote(re.sub(r"\As3a:", "s3:", folder), safe=":/@") if ":" in folder else folder
+    uri = arrow_uri(archive.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

@@ -1,62 +1,106 @@
-"""The registry: the grow-only set of enrolled IDs, kept as CSV with the header ``push_id``."""
+"""The registry: the enrolled IDs, kept as CSV with the header ``push_id`` that people may edit."""
+
+import re
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstcart.errors import MissingRegistryError
+from firstcart.errors import FolderError, MissingRegistryError
 from firstcart.operators.customers import distinct_ids
+from firstcart.operators.frames import stack
+from firstcart.operators.keys import KeySet
 from firstcart.sources.tables import SCHEMAS
 from firstcart.storage import folders
-from firstcart.storage.stored_table import StoredTable
 
 # A wrong header or an unreadable line stops the job, since skipping it would un-enroll customers.
 CSV_OPTIONS = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+# Small files are merged once there are more than this many, so a stream doesn't pile them up.
+MAX_SMALL_FILES = 64
+SMALL_FILE_BYTES = 4 << 20
+
+_HEADER_BYTES = len("push_id\n")
+
 
 class Registry:
-    """The registry stored in ``folder``.
+    """The registry stored in ``folder``: all lines of the files that lie in it, as they stand.
 
-    CSV files that lie directly in the folder are its starting state, and may hold repeats and
-    blanks. The first save supersedes them with a clean snapshot; later saves write only new IDs.
+    Between runs, anybody may add or delete lines and files. A save adds a file with just the new
+    IDs. After a hand edit, which may have left repeats and blanks, it writes all IDs anew and then
+    moves the earlier files to ``FOLDER.history``. Wherever a save stops, no ID is lost.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
-        self._table = StoredTable(
-            spark, self.folder, SCHEMAS["registry"], file_format="csv", options=CSV_OPTIONS
-        )
 
     @classmethod
     def starting_from(cls, ids: DataFrame, folder: str) -> "Registry":
-        """Create a registry in the new ``folder`` whose starting state is ``ids``, as they are."""
-        ids.select("push_id").write.csv(str(folder), header=True)
+        """Create a registry in the new ``folder`` whose lines are ``ids``, as they are."""
+        with folders.draft_beside(ids.sparkSession, folder) as draft:
+            for name in _write_csv(ids, draft):
+                folders.move_file(ids.sparkSession, f"{draft}/{name}", f"{folder}/{name}")
         return cls(ids.sparkSession, folder)
 
-    def exists(self) -> bool:
-        """Whether a registry was ever stored here, even an empty one."""
-        return bool(self._table.commits() or self._starting_files())
-
     def require(self) -> None:
-        """Raise ``MissingRegistryError`` unless the registry exists."""
-        if not self.exists():
+        """Raise ``MissingRegistryError`` unless a registry was stored here, even an empty one."""
+        if not self._files():
             raise MissingRegistryError(f"no registry in {self.folder}; run the first round first")
 
     def read(self) -> DataFrame:
-        """The stored ``push_id`` rows; none if the registry doesn't exist."""
-        if not self._table.commits() and (files := self._starting_files()):
-            return self.spark.read.options(**CSV_OPTIONS).csv(files, SCHEMAS["registry"])
-        return self._table.read()
-
-    def enroll(self, ids: DataFrame) -> None:
-        """Store the ``push_id``s of ``ids`` that aren't stored yet. No ID is ever removed."""
-        if not self._table.commits():
-            self._table.replace(distinct_ids(self.read().unionByName(ids.select("push_id"))))
+        """The stored ``push_id`` rows, to be used before the next save; none without a registry."""
+        return self._read(self._files())
+
+    def enroll(self, ids: DataFrame, unless_in: DataFrame | None = None) -> None:
+        """Store the ``push_id``s of ``ids`` that aren't stored yet, or in ``unless_in``.
+
+        No ID is ever removed. Few IDs shuffle neither list, unless the registry was edited.
+        """
+        files = self._files()
+        stored = self._read(files)
+        barred = stored if unless_in is None else stack(stored, unless_in)
+        if not files or not all(map(_is_as_saved, files, files.values())):
+            new = ids if unless_in is None else KeySet(ids, "push_id").missing_from(unless_in)
+            self._save(distinct_ids(stack(stored, new)), files)
             return
-        unseen = distinct_ids(ids).join(self.read(), "push_id", "left_anti")
-        with folders.materialized(unseen, "unseen-ids") as unseen:
-            if not unseen.isEmpty():
-                self._table.append(unseen)
-
-    def _starting_files(self) -> list[str]:
-        names = folders.names_in(self.spark, self.folder)
-        return [f"{self.folder}/{name}" for name in names if not name.startswith("commit=")]
+        self._save(KeySet(ids, "push_id").missing_from(barred), only_if_any=True)
+        small = [name for name, size in files.items() if size < SMALL_FILE_BYTES]
+        if len(small) > MAX_SMALL_FILES:
+            merged = distinct_ids(self._read(small)).coalesce(len(small) // MAX_SMALL_FILES)
+            self._save(merged, small)
+
+    def _files(self) -> dict[str, int]:
+        """The size of each file, apart from the hidden ones that editors and writers leave."""
+        sizes = folders.file_sizes(self.spark, self.folder)
+        visible = folders.names_in(self.spark, self.folder)
+        strays = {*visible, *[name for name in sizes if re.fullmatch(r"(_|\.[^_]).*\.csv", name)]}
+        if strays := strays - (sizes.keys() & visible):
+            raise FolderError(f"{self.folder}/{min(strays)} can't be read in place; import it")
+        return {name: sizes[name] for name in visible}
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        if paths := [f"{self.folder}/{name}" for name in names]:
+            return self.spark.read.options(**CSV_OPTIONS).csv(paths, SCHEMAS["registry"])
+        return self.spark.createDataFrame([], SCHEMAS["registry"]).limit(0)
+
+    def _save(self, ids: DataFrame, replaced: Iterable[str] = (), only_if_any: bool = False) -> None:
+        with folders.draft_beside(self.spark, self.folder) as draft:
+            for name, size in _write_csv(ids, draft).items():
+                if size > _HEADER_BYTES or not only_if_any:
+                    saved = f"{self.folder}/ids-{uuid.uuid4().hex}-{size}.csv"
+                    folders.move_file(self.spark, f"{draft}/{name}", saved)
+        history = folders.history_entry(self.spark, self.folder)
+        for name in replaced:
+            folders.move_file(self.spark, f"{self.folder}/{name}", f"{history}/{name}")
+
+
+def _write_csv(ids: DataFrame, folder: str) -> dict[str, int]:
+    ids.select("push_id").write.csv(folder, header=True)
+    sizes = folders.file_sizes(ids.sparkSession, folder)
+    return {name: size for name, size in sizes.items() if name.endswith(".csv")}
+
+
+def _is_as_saved(name: str, size: int) -> bool:
+    """A saved file's name ends in its size, which tells without reading it that no line was added."""
+    return re.fullmatch(rf"ids-[0-9a-f]{{32}}-{size}\.csv", name) is not None

@@ -1,65 +1,76 @@
 """Stray CSV copies of the registry, read line by line without trusting any of them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import codecs
+import io
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstcart.operators.frames import stack
-from firstcart.operators.joins import lookup
-from firstcart.sources.files import listed_files, name_within
-from firstcart.storage.folders import materialize
+from firstcart.operators.frames import shuffle_tasks
+from firstcart.sources.files import arrow_uri, list_files
 
 HEADER = "push_id"
 
-_BYTE_ORDER_MARK_BYTES = 3
+SPLIT_BYTES = 8 << 20
+
+_LINE_COLUMNS = ("path", "line", "reason")
 
 
-def read_registry_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the files under ``folder``: ``path``, ``line``, ``push_id`` and ``reason``.
+def read_registry_copies(
+    spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Validate all files under ``folder``: ``path``, ``line``, ``push_id`` and ``reason``.
 
     An accepted line has a ``push_id`` and no reason, a rejected one the reason 'bad_line'; blank
-    lines are skipped. A rejected file has a single row, with 'empty_file' or 'wrong_header'. Files
-    are read in splits, so that one of any size is shared among tasks.
+    lines are skipped. A rejected file has a single row, with 'empty_file' or 'wrong_header', or
+    'unreadable' for each split that can't be read. Splits share a file of any size among tasks.
     """
-    scan = spark.read.text(str(folder), lineSep="\n", recursiveFileLookup=True)
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    lines = scan.select(
-        "_metadata.file_path", "_metadata.file_size", position.alias("position"), "value"
-    )
-    lines = materialize(lines, "registry-lines")
-    files = _file_outlines(lines).withColumn("path", name_within(spark, folder, "file_path"))
+    files = list_files(spark, folder)
+    last = F.greatest(F.col("size") - 1, F.lit(0))
+    splits = files.select("path", F.explode(F.sequence(F.lit(0), last, F.lit(split_bytes))))
+    splits = splits.toDF("path", "start").repartition(shuffle_tasks(files), "path", "start")
 
-    body = lookup(lines, files.where(F.col("header") == HEADER), "file_path")
-    body = body.where("position > first_position").withColumn("line", _line("value", "position"))
     content = F.regexp_replace(F.trim("line"), r'(?s)\A"(.*)"\z', "$1")
-    push_id = F.regexp_extract(content, r"\A(-?[0-9]+)(\.0)?\z", 1).try_cast("bigint")
-    checked = body.where(content != "").select("path", "line", push_id.alias("push_id"))
-    checked = checked.withColumn("reason", F.when(F.col("push_id").isNull(), "bad_line"))
-
-    header = F.col("header")
-    rejected = listed_files(scan, folder).join(files, "path", "left")
-    rejected = rejected.where(~header.eqNullSafe(HEADER)).select(
-        "path",
-        header.alias("line"),
-        F.when(header.isNull(), "empty_file").otherwise("wrong_header").alias("reason"),
-    )
-    return stack(checked, rejected)
-
-
-def _file_outlines(lines: DataFrame) -> DataFrame:
-    """Per file, its ``header`` and the positions of its first line and of an unterminated last."""
-    # The reader drops line feeds and a leading byte order mark, so the bytes that it returns fall
-    # one short of a line feed per line exactly if the file doesn't end in one.
-    spare_bytes = F.max("file_size") - F.sum(F.octet_length("value") + 1)
-    ends_open = spare_bytes.isin(-1, _BYTE_ORDER_MARK_BYTES - 1)
-    files = lines.groupBy("file_path").agg(
-        F.min("position").alias("first_position"),
-        F.when(ends_open, F.max("position")).alias("open_position"),
-        F.min_by("value", "position").alias("header"),
+    number = F.regexp_extract(content, r"\A(-?[0-9]+)(\.0)?\z", 1).try_cast("bigint")
+    is_body = F.col("reason").isNull()
+    reason = F.coalesce("reason", F.when(number.isNull(), "bad_line"))
+    return (
+        _read_lines(splits, arrow_uri(spark, folder), split_bytes)
+        .where(~is_body | (content != ""))
+        .select("path", "line", F.when(is_body, number).alias("push_id"), reason.alias("reason"))
     )
-    return files.withColumn("header", _line("header", "first_position"))
 
 
-def _line(value: str, position: str) -> Column:
-    """The text without the carriage return of a CRLF. One at the very end of a file is text."""
-    is_open = F.col(position) == F.col("open_position")
-    return F.when(is_open, F.col(value)).otherwise(F.regexp_replace(value, r"\r\z", ""))
+def _read_lines(splits: DataFrame, uri: str, split_bytes: int) -> DataFrame:
+    """The lines that follow a line feed within each split, or why its file is rejected."""
+
+    def text_of(line: bytes) -> str:
+        # A carriage return at the very end of a file is text.
+        return line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace")
+
+    def read_split(file: io.BufferedReader, start: int) -> tuple[list[str | None], str | None]:
+        first = file.readline(SPLIT_BYTES).removeprefix(codecs.BOM_UTF8)
+        if text_of(first) != HEADER:
+            rejected = ([text_of(first)], "wrong_header") if first else ([None], "empty_file")
+            return rejected if start == 0 else ([], None)
+        file.seek(start)
+        stretch = file.read(split_bytes)
+        lines = io.BytesIO(stretch + file.readline() if b"\n" in stretch else b"").readlines()
+        return list(map(text_of, lines[1:])), None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        schema = pa.schema(dict.fromkeys(_LINE_COLUMNS, pa.string()))
+        for batch in batches:
+            for path, start in zip(*batch.to_pydict().values()):
+                try:
+                    with io.BufferedReader(file_system.open_input_file(f"{root}/{path}")) as file:
+                        lines, reason = read_split(file, start)
+                except OSError:
+                    lines, reason = [None], "unreadable"
+                yield pa.record_batch([[path] * len(lines), lines, [reason] * len(lines)], schema)
+
+    return splits.mapInArrow(read, ", ".join(f"{name} string" for name in _LINE_COLUMNS))

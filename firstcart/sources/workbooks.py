@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from firstcart.errors import OfferSheetError
 from firstcart.settings import OFFER_TAB
 from firstcart.sources import xlsx
-from firstcart.sources.files import listed_files, name_within
+from firstcart.sources.files import arrow_uri, list_files
 from firstcart.storage import folders
 
 # The decoder travels with the tasks, so executors don't need this package installed.
@@ -33,12 +34,7 @@ def read_workbooks(spark: SparkSession, folder: str, tab: str = OFFER_TAB) -> Da
     A file without grid rows has one row with a null ``row_no``. Its ``fault`` is 'unreadable',
     'no_sheet', or null if the tab is merely blank. No file can stop the job.
     """
-    scan = spark.read.format("binaryFile").load(str(folder), recursiveFileLookup=True)
-    path = name_within(spark, folder, "_metadata.file_path").alias("path")
-    empty_files = listed_files(scan, folder).join(scan.select(path), "path", "left_anti")
-    return _decode(scan.select(path, "content"), tab).unionByName(
-        empty_files.withColumn("fault", F.lit("unreadable")), allowMissingColumns=True
-    )
+    return _decode(list_files(spark, folder), folder, tab)
 
 
 def read_worksheet(spark: SparkSession, workbook: str, tab: str = OFFER_TAB) -> DataFrame:
@@ -49,28 +45,32 @@ def read_worksheet(spark: SparkSession, workbook: str, tab: str = OFFER_TAB) ->
     """
     if not folders.is_file(spark, workbook):
         raise OfferSheetError(f"{workbook}: no such file")
-    scan = spark.read.format("binaryFile").load(str(workbook))
-    grid = folders.materialize(_decode(scan.select("path", "content"), tab), "worksheet")
-    first_row = grid.select("fault").first()
-    if first_row is None or first_row.fault:
-        raise OfferSheetError(f"{workbook}: {first_row.fault if first_row else 'unreadable'}")
+    folder, _, name = folders.qualified(spark, workbook).rpartition("/")
+    file = spark.range(1, numPartitions=1).select(F.lit(name).alias("path"))
+    grid = folders.materialize(_decode(file, f"{folder}/", tab), "worksheet")
+    if fault := grid.select("fault").first().fault:
+        raise OfferSheetError(f"{workbook}: {fault}")
     return grid.select("row_no", "cells")
 
 
-def _decode(files: DataFrame, tab: str) -> DataFrame:
-    def grid_rows(path: str, content: bytes) -> list[dict]:
+def _decode(files: DataFrame, folder: str, tab: str) -> DataFrame:
+    uri = arrow_uri(files.sparkSession, folder)
+
+    def grid_rows(file_system: FileSystem, root: str, path: str) -> list[dict]:
         try:
-            rows = xlsx.read_tab(content, tab)
-        except xlsx.DAMAGE_ERRORS:
+            with file_system.open_input_file(f"{root}/{path}") as file:
+                rows = xlsx.read_tab(file.read(), tab)
+        except (OSError, *xlsx.DAMAGE_ERRORS):
             return [{"path": path, "fault": "unreadable"}]
         if not rows:
             return [{"path": path, "fault": "no_sheet" if rows is None else None}]
         return [{"path": path, "row_no": row_no, "cells": cells} for row_no, cells in rows.items()]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = grid_rows(path.as_py(), content.as_py())
+            for path in batch["path"].to_pylist():
+                rows = grid_rows(file_system, root, path)
                 yield pa.RecordBatch.from_pylist(rows, _GRID_ARROW_SCHEMA)
 
     return files.mapInArrow(decode, _GRID_SCHEMA)

@@ -6,7 +6,7 @@ Only folders that a function here has just named and filled are ever deleted.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,52 +22,92 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme or host."""
-    _, location = _locate(spark, path)
-    return location.toUri().getPath()
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its scheme and host."""
+    return _locate(spark, path)[1].toString()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """What lies directly in ``folder``, apart from hidden names; nothing if it is absent."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    if not len(found):
         return []
-    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    # The paths come over from the JVM as one text, "{a,b}", and not by several calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    names = f",{joined[1:-1]}".split(f",{paths[0].toString().rpartition('/')[0]}/")[1:]
     return [name for name in names if not name.startswith(("_", "."))]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file directly in ``folder``, hidden or not; nothing if it is absent."""
+    file_system, location = _locate(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return {status.getPath().getName(): status.getLen() for status in found if status.isFile()}
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears in one step on any file system or object store."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
 
-@contextmanager
-def replacement_for(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Name a new folder to write, which takes the place of ``folder`` once it is complete.
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file or folder."""
+    file_system, location = _locate(spark, source)
+    _rename(file_system, location, _locate(spark, destination)[1])
 
-    If the writing fails, ``folder`` stays as it was. What it held before is kept as a record of
-    what was published, under the time of its replacement in the sibling ``FOLDER.history``.
-    """
-    file_system, target = _locate(spark, folder)
+
+def move_file(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file without the checksum that a local disk keeps beside it, so it can be edited."""
+    file_system, location = _locate(spark, source)
+    if file_system.getUri().getScheme() == "file":
+        file_system = file_system.getRawFileSystem()
+    _rename(file_system, location, _locate(spark, destination)[1])
+
+
+def history_entry(spark: SparkSession, folder: str) -> str:
+    """A new name in the sibling ``FOLDER.history``, for what is being replaced in ``folder``."""
     stamp = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex}"
-    draft = target.suffix(f".draft-{stamp}")
+    return f"{qualified(spark, folder)}.history/{stamp}"
 
-    def move(source, destination) -> None:
-        file_system.mkdirs(destination.getParent())
-        if not file_system.rename(source, destination):
-            raise FolderError(f"could not move {source} to {destination}")
 
+@contextmanager
+def draft_beside(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Name a new sibling of ``folder`` to write. What isn't moved out of it is deleted after."""
+    file_system, location = _locate(spark, folder)
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
     try:
         yield draft.toString()
-        if file_system.exists(target):
-            move(target, target.suffix(f".history/{stamp}"))
-        move(draft, target)
     finally:
         file_system.delete(draft, True)
 
 
+@contextmanager
+def replacement_for(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Name a new folder to write, which takes the place of ``folder`` once it is complete.
+
+    If the writing or either move fails, ``folder`` is left as it was. What it held before is kept
+    as a record of what was published, in a ``history_entry``.
+    """
+    with draft_beside(spark, folder) as draft:
+        yield draft
+        with ExitStack() as undo:
+            if is_folder(spark, folder):
+                previous = history_entry(spark, folder)
+                move(spark, folder, previous)
+                undo.callback(move, spark, previous, folder)
+            move(spark, draft, folder)
+            undo.pop_all()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the session's shared checkpoint folder, kept until Spark exits."""
     name = f"firstcart-{purpose}-{uuid.uuid4().hex}"
@@ -103,6 +143,12 @@ def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _rename(file_system, source, destination) -> None:
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(source, destination):
+        raise FolderError(f"could not move {source} to {destination}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -1,8 +1,8 @@
 """Tables that jobs keep between runs, changed in commits that are whole or absent."""
 
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ CHANGES, SNAPSHOT = "changes", "snapshot"
 
 # Changes are folded into a snapshot no sooner and no later than after this many commits.
 MIN_CHANGES_TO_COMPACT = 16
-MAX_CHANGES_TO_COMPACT = 1024
+MAX_CHANGES_TO_COMPACT = 256
 
 
 @dataclass(frozen=True, order=True)
@@ -47,11 +47,13 @@ class StoredTable:
     Every write goes to a new partition and counts once its marker is in ``_commits``. Nothing is
     overwritten or removed, so a job that stops midway leaves the earlier state readable, and a
     write may be computed from the table itself. A change costs only its own rows: the table is its
-    latest snapshot plus the later changes, combined by ``merge`` when it is read.
+    latest snapshot plus the later changes, combined by ``merge`` when it is read. The markers of
+    older commits are filed away by number, so no operation grows slower with the table's history.
 
     Attributes:
         merge: Reduces the rows of several commits, given with their ``commit`` column, to the
             current rows. Without it the table only grows.
+        cluster_by: A column to keep the files sorted by, so that a filter on it skips most pages.
     """
 
     spark: SparkSession
@@ -59,26 +61,28 @@ class StoredTable:
     schema: str
     merge: Transform | None = None
     partition_by: tuple[str, ...] = ()
-    file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    cluster_by: str | None = None
 
     def commits(self) -> list[Commit]:
-        """The completed commits, oldest first."""
+        """The completed commits from the latest snapshot's number on, oldest first."""
         return sorted(map(Commit.named, folders.names_in(self.spark, f"{self.folder}/_commits")))
 
     def has_commit(self, number: int) -> bool:
         """Whether the commit with this number is complete."""
-        return any(commit.number == number for commit in self.commits())
+        return bool(self._numbered(number, self.commits()))
 
     def read(self, before: int | None = None, keep: Transform | None = None) -> DataFrame:
         """The current rows. Later commits don't change the returned DataFrame.
 
         Args:
-            before: Leave out the commits from this number on.
+            before: Leave out the commits from this number on, which must follow the snapshot.
             keep: Selects the wanted keys' rows ahead of ``merge``, which then has less to do.
         """
-        commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        return self._read(_since_snapshot(commits), keep)
+        live = _since_snapshot(self.commits())
+        wanted = [commit for commit in live if before is None or commit.number < before]
+        if live and live[0].kind == SNAPSHOT and not wanted:
+            raise FolderError(f"{self.folder} is already past commit {before}")
+        return self._read(wanted, keep)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Commit new or changed ``rows``, at most one per key, and return them as stored.
@@ -87,31 +91,48 @@ class StoredTable:
         micro-batch changes nothing.
         """
         commits = self.commits()
-        earlier = [commit for commit in commits if commit.number == number]
-        if earlier:
+        if number is None:
+            number = _next_number(commits)
+        elif earlier := self._numbered(number, commits):
             return self._read(earlier[:1])
-        number = _next_number(commits) if number is None else number
-        if number < _next_number(commits):
+        elif number < _next_number(commits):
             raise FolderError(f"{self.folder} is already past commit {number}")
         commit = self._write(rows, number, CHANGES)
-        self._compact_if_due([*commits, commit])
+        self._compact_if_due(_since_snapshot(commits))
         return self._read([commit])
 
     def replace(self, rows: DataFrame) -> None:
         """Commit ``rows`` as the whole table."""
-        self._write(rows, _next_number(self.commits()), SNAPSHOT)
+        self._snapshot(rows, _next_number(self.commits()))
 
-    def _compact_if_due(self, commits: list[Commit]) -> None:
+    def _numbered(self, number: int, commits: list[Commit]) -> list[Commit]:
+        found = [commit for commit in commits if commit.number == number]
+        if commits and number < commits[-1].number:
+            found += map(Commit.named, folders.names_in(self.spark, self._archive(number)))
+        return sorted(found)
+
+    def _compact_if_due(self, earlier: list[Commit]) -> None:
+        """Fold the commits before the newest, which a repeated batch may still want to leave out."""
         # Waiting until the history has doubled keeps the rewriting proportional to the changes.
-        live = _since_snapshot(commits)
-        folded = len(commits) - len(live)
-        if len(live) >= min(max(MIN_CHANGES_TO_COMPACT, folded), MAX_CHANGES_TO_COMPACT):
-            self._write(self._read(live), commits[-1].number, SNAPSHOT)
+        folded = sum(commit.number for commit in earlier if commit.kind == SNAPSHOT)
+        if len(earlier) >= min(max(MIN_CHANGES_TO_COMPACT, folded), MAX_CHANGES_TO_COMPACT):
+            self._snapshot(self._read(earlier), earlier[-1].number)
+
+    def _snapshot(self, rows: DataFrame, number: int) -> None:
+        if self.cluster_by:
+            rows = rows.repartitionByRange(self.cluster_by)
+        self._write(rows, number, SNAPSHOT)
+        for commit in self.commits():
+            if commit.number < number:
+                filed = f"{self._archive(commit.number)}/{commit.name}"
+                folders.move(self.spark, f"{self.folder}/_commits/{commit.name}", filed)
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> Commit:
         commit = Commit(number, kind, uuid.uuid4().hex)
-        writer = rows.select(self._columns()).write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*self.partition_by).save(self._partition(commit))
+        rows = rows.select(self._columns())
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
+        rows.write.parquet(self._partition(commit), partitionBy=self.partition_by)
         folders.create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
         return commit
 
@@ -119,12 +140,8 @@ class StoredTable:
         if not commits:
             # The limit lets the optimizer see that there are no rows, and drop joins with them.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = (
-            self.spark.read.format(self.file_format)
-            .schema(f"{self.schema}, commit string")
-            .options(**self.options, basePath=self.folder)
-            .load([self._partition(commit) for commit in commits])
-        )
+        reader = self.spark.read.schema(f"{self.schema}, commit string")
+        rows = reader.option("basePath", self.folder).parquet(*map(self._partition, commits))
         if keep:
             rows = keep(rows)
         if self.merge and len(commits) > 1:
@@ -134,6 +151,9 @@ class StoredTable:
     def _partition(self, commit: Commit) -> str:
         return f"{self.folder}/commit={commit.name}"
 
+    def _archive(self, number: int) -> str:
+        return f"{self.folder}/_commits/_folded/{number}"
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 

@@ -3,6 +3,7 @@
 import csv
 from datetime import timedelta
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -12,11 +13,14 @@ from firstcart.errors import FolderError, MissingRegistryError, OfferSheetError
 from firstcart.functions.dates import first_run_to_see
 from firstcart.operators.customers import identified
 from firstcart.operators.exclusion import BuyerExclusion
+from firstcart.operators.frames import axes
 from firstcart.operators.purchases import find_buyers
 from firstcart.plans.daily import rehearsals, run
 from firstcart.plans.daily.run import Site, enroll_days, run_day
 from firstcart.plans.purchases.tracing import anti_join_buyers, purchases_of
-from firstcart.plans.stages.delivery import project_upload_layout
+from firstcart.plans.stages.delivery import filter_audience, lookup_offer, project_upload_layout
+from firstcart.plans.stages.enrollment import union_registry
+from firstcart.plans.stages.selection import step_half_rate
 from firstcart.plans.timeline.history import campaign_replay
 from firstcart.settings import AS_OF, ROUND_ONE, ROUND_TWO, ROUNDS
 from firstcart.sources import exports
@@ -24,6 +28,7 @@ from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Tables
 from firstcart.sources.workbooks import read_worksheet
 from firstcart.statements import statement_of
+from firstcart.storage import folders
 from tests.builders import ago, workbook, worksheet, write_tables
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.tangle import tangled_tables
@@ -144,12 +149,54 @@ def test_the_upload_layout_has_each_id_with_its_list_under_the_header(installati
 
 def test_a_second_run_changes_nothing(installation):
     installation.run()
-    registry_files = sorted(Path(installation.site.registry).rglob("*"))
+    files = sorted(installation.folder.rglob("*"))
     assert installation.run() == DUE
-    assert sorted(Path(installation.site.registry).rglob("*")) == registry_files
+    assert sorted(installation.folder.rglob("*")) == files
     assert installation.lists() == LISTS
 
 
+@pytest.mark.parametrize("failing_move", [1, 2])
+def test_a_failed_swap_leaves_the_previous_lists(spark, tmp_path, monkeypatch, failing_move):
+    move, moves, folder = folders.move, count(1), tmp_path / "lists"
+
+    def flaky_move(*arguments):
+        if next(moves) == failing_move:
+            raise FolderError("lost")
+        move(*arguments)
+
+    exports.write_upload_lists(axes(spark, step=[1], audience=[2], push_id=[11]), folder)
+    monkeypatch.setattr(folders, "move", flaky_move)
+    with pytest.raises(FolderError, match="lost"):
+        exports.write_upload_lists(axes(spark, step=[3], audience=[2], push_id=[11]), folder)
+    assert rows_of(exports.read_upload_lines(spark, folder)) == [(1, 2, HEADER_LINE, "11")]
+
+
+def test_a_damaged_export_is_replaced_by_the_same_rows(spark, tmp_path):
+    rows, folder = axes(spark, step=[1], audience=[2], push_id=[11]), tmp_path / "lists"
+    (folder / "step=1/audience=2").mkdir(parents=True)
+    # A deliberately wrong header.
+    (folder / "step=1/audience=2/list.csv").write_text("id\n11\n")
+    exports.write_upload_lists(rows, folder)
+    assert rows_of(exports.read_upload_lines(spark, folder)) == [(1, 2, HEADER_LINE, "11")]
+
+
+def test_single_stages_give_what_was_worked_out_by_hand(spark, installation):
+    source = installation.source
+    second = filter_audience(spark, source, audience=2).select("push_id", "offer")
+    assert rows_of(second) == [(11, "R1-A2-D1"), (21, "R2-A2-D30"), (26, "R2-A2-D57")]
+    labels = lookup_offer(spark, source).where("push_id IN (13, 17, 23)")["push_id", "step_label"]
+    assert rows_of(labels) == [(13, None), (17, "3 день"), (23, None)]
+    five_days_ago = union_registry(spark, source, AS_OF - timedelta(days=5))
+    assert five_days_ago.where("push_id = 19").count() == 3
+
+
+def test_the_half_rate_rule_holds_outside_the_second_rounds_window(spark, tmp_path):
+    steps = {0: None, 6: 3, 54: 27, 67: None, 120: 60, 126: None}
+    source = write_tables(tmp_path, client_cards=[(age, 1, ago(age), ago(0)) for age in steps])
+    assert dict(rows_of(step_half_rate(spark, source).select("age_days", "step"))) == steps
+    assert ROUND_TWO.steps == (30, 33, 36, 39, 42, 45, 48, 51, 54, 57)
+
+
 def test_a_day_without_recipients_clears_both_exports(installation):
     installation.run()
     assert installation.run(as_of=AS_OF + timedelta(days=400)) == []

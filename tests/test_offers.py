@@ -79,8 +79,9 @@ def test_every_file_is_loaded_or_set_aside_under_its_own_name(spark, tmp_path):
     assert rows_of(loaded.where("status != 'ok'")) == rejected
 
 
-def test_loading_again_replaces_both_tables(spark, tmp_path):
-    file = tmp_path / "workbooks" / "plan.xlsx"
+@pytest.mark.parametrize("name", ["plan.xlsx", "_draft.xlsx"])
+def test_loading_again_replaces_both_tables(spark, tmp_path, name):
+    file = tmp_path / "workbooks" / name
     file.parent.mkdir()
     file.write_bytes(b"not yet a workbook")
     assert load_workbooks(spark, file.parent, tmp_path / "output").count() == 1

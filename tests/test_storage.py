@@ -22,7 +22,7 @@ def pairs(spark, keys, value):
 
 
 def ids(spark, start, stop):
-    return spark.range(start, stop).toDF("push_id")
+    return spark.range(start, stop, numPartitions=1).toDF("push_id")
 
 
 def failing(rows, column):
@@ -76,16 +76,60 @@ def test_compaction_shortens_reads_and_changes_no_row(spark, table, monkeypatch)
     assert rows_of(table.append(pairs(spark, range(9), "again"), 2)) == [(2, "2"), (3, "2")]
 
 
+def test_only_the_markers_since_the_snapshot_are_listed(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGES_TO_COMPACT", 3)
+    for number in range(9):
+        table.append(pairs(spark, range(1), str(number)), number)
+        assert len(table.commits()) <= 4
+    assert rows_of(table.read(before=8)) == [(0, "7")]
+    assert [table.has_commit(number) for number in (0, 8, 9)] == [True, True, False]
+    assert rows_of(table.append(pairs(spark, range(1), "again"), 1)) == [(0, "1")]
+    with pytest.raises(FolderError):
+        table.read(before=1)
+
+
+def lines_in(folder):
+    return sorted(sorted(file.read_text().split()) for file in folder.glob("*.csv"))
+
+
 def test_a_hand_kept_registry_is_cleaned_once_and_then_only_extended(spark, tmp_path):
-    original = tmp_path / "enrolled.csv"
-    original.write_text('push_id\n1\n1\n\n""\n-9007199254740993\n')
-    registry = Registry(spark, tmp_path)
+    folder, text = tmp_path / "registry", 'push_id\n1\n1\n\n""\n-9007199254740993\n'
+    folder.mkdir()
+    (folder / "enrolled.csv").write_text(text)
+    registry = Registry(spark, folder)
     registry.enroll(ids(spark, 1, 3))
     registry.enroll(ids(spark, 2, 4))
-    saved = [sorted(file.read_text().split()) for file in sorted(tmp_path.glob("commit=*/*.csv"))]
-    assert saved == [["-9007199254740993", "1", "2", "push_id"], ["3", "push_id"]]
+    assert lines_in(folder) == [["-9007199254740993", "1", "2", "push_id"], ["3", "push_id"]]
     assert rows_of(registry.read()) == [(-9007199254740993,), (1,), (2,), (3,)]
-    assert original.exists()
+    assert [file.read_text() for file in tmp_path.glob("registry.history/*/*")] == [text]
+
+
+def test_lines_and_files_that_are_edited_after_a_save_count(spark, tmp_path):
+    folder = tmp_path / "registry"
+    registry = Registry(spark, folder)
+    registry.enroll(ids(spark, 1, 3))
+    (saved,) = folder.iterdir()
+    saved.write_text("push_id\n2\n99\n99\n")
+    (folder / "more.csv").write_text("push_id\n2\n7\n")
+    assert rows_of(registry.read().distinct()) == [(2,), (7,), (99,)]
+    registry.enroll(ids(spark, 3, 4))
+    assert lines_in(folder) == [["2", "3", "7", "99", "push_id"]]
+
+
+@pytest.mark.parametrize("name", ["_more.csv", "old/ids.csv"])
+def test_ids_that_a_scan_would_pass_over_stop_the_job(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("push_id\n1\n")
+    with pytest.raises(FolderError, match="import"):
+        Registry(spark, tmp_path).read()
+
+
+def test_many_small_saves_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("firstcart.sources.registry.MAX_SMALL_FILES", 2)
+    registry = Registry(spark, tmp_path / "registry")
+    for number in range(4):
+        registry.enroll(ids(spark, 0, number + 1))
+    assert lines_in(tmp_path / "registry") == [["0", "1", "2", "push_id"], ["3", "push_id"]]
 
 
 def test_a_failed_save_leaves_the_registry_readable(spark, tmp_path):
