@@ -7,10 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstcart.operators.frames import shuffle_tasks
+from firstcart.storage.folders import materialize
 
 # A key is salted if it holds about this share of the rows, or more.
 HOT_SHARE = 0.01
 
+# Up to this many partners per row, a join's input shows its skew well enough.
+MAX_FAN_OUT = 16
+
+# Many tiles per task even out the chance of several hashing to the same one.
+_TILES_PER_TASK = 16
+
 # Sketches of frequent keys are merged in this many tasks, so that none receives them all.
 _SKETCH_LANES = 256
 
@@ -90,3 +97,39 @@ def _salts_per_key(rows: DataFrame, key: str, hot: FrequentKeys) -> Column:
     wanted = {value: slices * count // hot.total for value, count in hot.rows.items()}
     cases = [F.when(F.col(key) == value, salts) for value, salts in wanted.items() if salts > 1]
     return F.coalesce(*cases, F.lit(1))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner-join many to many, cutting the pairs of each heavy key into tiles for all tasks.
+
+    Adaptive execution goes by a join's input, and can't see that a few hundred rows on each side
+    make millions. So if ``left`` multiplies any key's rows by more than ``MAX_FAN_OUT``, the pairs
+    per key are counted first. Tiles are about square, which replicates the fewest rows.
+    """
+    left_counts = left.groupBy(key).agg(F.count(key).alias("n"))
+    if left_counts.where(F.col("n") > MAX_FAN_OUT).isEmpty():
+        return left.join(right, key)
+
+    tasks = shuffle_tasks(left)
+    counts = left_counts.join(right.groupBy(key).agg(F.count("*").alias("m")), key)
+    counts = materialize(counts.selectExpr("*", "double(n) * m AS pairs"), "pair-counts")
+    tile_pairs = max((counts.agg(F.sum("pairs")).first()[0] or 0) / (_TILES_PER_TASK * tasks), 1)
+    side = math.sqrt(tile_pairs)
+    # Fewer keys than there are tiles can have more pairs than a tile, so these may be broadcast.
+    grids = counts.where(F.col("pairs") > tile_pairs).select(
+        key,
+        F.ceil(F.col("n") * F.least("m", F.lit(side)) / tile_pairs).alias("row"),
+        F.ceil(F.col("m") * F.least("n", F.lit(side)) / tile_pairs).alias("column"),
+    )
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(F.broadcast(grids), key, "left")
+            .fillna({own: 1, other: 1})
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(tasks, key, "row", "column")
+        )
+
+    tiles = dealt(left, "row", "column").join(dealt(right, "column", "row"), [key, "row", "column"])
+    return tiles.drop("row", "column")

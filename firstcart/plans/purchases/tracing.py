@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.frames import repeated, stack
-from firstcart.operators.joins import frequent_keys, lookup, matching, salted_join
+from firstcart.operators.joins import frequent_keys, lookup, matching, salted_join, tiled_join
 from firstcart.operators.purchases import carded, counted_purchases, numbered
 from firstcart.plans.data import CampaignData
 from firstcart.sources.tables import Source, Tables
@@ -58,7 +58,7 @@ def purchases_of(listed: DataFrame, tables: Tables) -> DataFrame:
     """Each row of a customer list with each online sale line of its ID; none for a correct list."""
     listed = listed.selectExpr("push_id", "createdate AS listed_createdate")
     purchases = _purchases(tables).withColumnRenamed("createdate", "card_createdate")
-    return repeated(listed.join(purchases, "push_id"), "lines")
+    return repeated(tiled_join(listed, purchases, "push_id"), "lines")
 
 
 def audit_overlap(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,13 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from firstcart.operators.frames import repeated
-from firstcart.operators.joins import frequent_keys, lookup, salted_join
+from firstcart.operators.frames import axes, repeated
+from firstcart.operators.joins import frequent_keys, lookup, salted_join, tiled_join
+from firstcart.operators.keys import KeySet
 from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import due_signups
 from firstcart.settings import AS_OF, ROUND_TWO
 from firstcart.sources.exports import write_upload_lists
 from firstcart.sources.tables import Tables
+from firstcart.storage.stored_table import StoredTable
 from tests.compare import plan_of, rows_of
 
 ROWS = 90_000
@@ -59,6 +61,37 @@ def test_a_salted_join_is_balanced_even_without_adaptive_execution(spark, config
     assert largest_task_share(salted) < 0.1 < 0.3 < largest_task_share(plain)
 
 
+def test_the_pairs_of_a_few_small_rows_are_made_by_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    left = spark.range(200).selectExpr("nullif(if(id < 100, 0, id), 150) AS key", "id AS a")
+    right = spark.range(-100_000, 300).selectExpr("nullif(greatest(id, 0), 151) AS key", "id AS b")
+    tiled, plain = tiled_join(left, right, "key"), left.join(right, "key")
+    checksum = F.count("*"), F.bit_xor(F.xxhash64("key", "a", "b"))
+    assert tiled.agg(*checksum).first() == plain.agg(*checksum).first()
+    assert largest_task_share(tiled) < 0.1 < 0.8 < largest_task_share(plain)
+
+
+@pytest.mark.parametrize("limit", [100, 1])
+def test_few_keys_screen_a_table_without_shuffling_it(spark, configure, monkeypatch, skewed, limit):
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr("firstcart.operators.keys.MAX_BROADCAST_KEYS", limit)
+    keys = KeySet(spark.sql("SELECT explode(array(1L, 1, 3, NULL)) AS key"), "key")
+    assert rows_of(keys.seek(skewed).select("key")) == [(1,)]
+    assert rows_of(keys.missing_from(skewed)) == [(3,)]
+    assert ("Exchange hashpartitioning" in plan_of(keys.screen(skewed))) == (limit == 1)
+
+
+def test_a_few_keys_read_a_small_part_of_a_clustered_table(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    table = StoredTable(spark, str(tmp_path), "key bigint", cluster_by="key")
+    table.append(spark.range(2_000_000, numPartitions=1).selectExpr("id * 7 % 2000000 AS key"))
+    wanted = [5, *range(1_999_900, 2_000_000)]
+    found = table.read(keep=KeySet(axes(spark, key=wanted), "key").seek)
+    assert sorted(row.key for row in found.collect()) == wanted
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_frequent_keys_include_one_just_above_the_share(spark):
     position = F.col("id")
     key = F.when(position % 990 == 0, -1).when(position % 2 == 1, F.lit(None)).otherwise(position)
