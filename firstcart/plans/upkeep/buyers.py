@@ -1,30 +1,29 @@
 """A stored table of online buyers, so that the daily run needn't search all purchases again."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstcart.errors import FolderError
-from firstcart.operators.customers import card_holders
+from firstcart.operators.customers import identified
 from firstcart.operators.frames import split_by_time, stack
-from firstcart.operators.joins import lookup, matching
+from firstcart.operators.joins import lookup
+from firstcart.operators.keys import KeySet
 from firstcart.operators.purchases import carded, numbered, online_orders
 from firstcart.settings import AS_OF
 from firstcart.sources.tables import Source, Tables
 from firstcart.storage.folders import materialized, scratch_folder
 from firstcart.storage.stored_table import StoredTable, last_commit_wins
 
-BUYERS_SCHEMA = (
-    "push_id bigint, online_receipts bigint, first_purchase_at timestamp_ntz, "
-    "last_purchase_at timestamp_ntz, first_seen_at timestamp_ntz, known_at timestamp_ntz"
+_TIMES = (
+    "first_purchase_at timestamp_ntz, last_purchase_at timestamp_ntz, "
+    "first_seen_at timestamp_ntz, known_at timestamp_ntz"
 )
-PURCHASES_SCHEMA = (
-    "card_number bigint, id_check bigint, first_purchase_at timestamp_ntz, "
-    "last_purchase_at timestamp_ntz, first_seen_at timestamp_ntz, known_at timestamp_ntz"
-)
-HOLDERS_SCHEMA = "push_id bigint, card_number bigint, card_seen_at timestamp_ntz"
+BUYERS_SCHEMA = f"push_id bigint, online_receipts bigint, {_TIMES}"
+CARDS_SCHEMA = f"card_number bigint, receipts bigint, {_TIMES}"
+PURCHASES_SCHEMA = "id_check bigint, card_number bigint"
+HOLDERS_SCHEMA = "card_number bigint, push_id bigint, card_seen_at timestamp_ntz"
 RECEIPTS_SCHEMA = (
     "id_check bigint, card_number bigint, check_time timestamp_ntz, loaded_at timestamp_ntz"
 )
@@ -32,17 +31,27 @@ ORDERS_SCHEMA = "id_check bigint, order_seen_at timestamp_ntz"
 
 
 class BuyerTable:
-    """The buyers stored in ``folder``, and the online receipts from which they are updated."""
+    """The buyers stored in ``folder``, and the totals per card from which they are updated.
+
+    An update looks up only its own receipt numbers, cards and IDs. No card's earlier receipts are
+    read again, but for the few numbers that also lie on another card and so could count twice.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._purchases = StoredTable(spark, f"{folder}/purchases", PURCHASES_SCHEMA, _per_receipt)
+        self._purchases = _by_number(spark, f"{folder}/purchases", PURCHASES_SCHEMA)
+        self._cards = StoredTable(spark, f"{folder}/cards", CARDS_SCHEMA, _per_card)
+        self._shared = StoredTable(spark, f"{folder}/shared", PURCHASES_SCHEMA)
         self._buyers = StoredTable(
             spark, f"{folder}/buyers", BUYERS_SCHEMA, last_commit_wins("push_id")
         )
 
     def read(self) -> DataFrame:
         """One row per buyer with an ID, as of the last completed update."""
-        return self._buyers.read()
+        return identified(self._buyers.read())
+
+    def ids(self) -> DataFrame:
+        """Each buyer's ``push_id``, and a null if a card without an account has bought online."""
+        return self._buyers.read().select("push_id")
 
     def require(self) -> "BuyerTable":
         """The table itself, unless it was never updated, which would pass for having no buyers."""
@@ -65,19 +74,32 @@ class BuyerTable:
 
         Args:
             matches: Newly matched receipt rows, with their order's ``order_seen_at``.
-            holders: All ``card_holders`` so far, those of several loads not necessarily merged.
+            holders: ``all_holders`` so far, those of several loads not necessarily merged.
             new_holders: Those of them that are new or changed.
         """
-        new_purchases = self._purchases.append(_per_receipt(_as_purchases(matches)), number)
-        affected = matching(holders, new_purchases, "card_number")
+        changed_cards = self._add_purchases(number, matches)
+        affected = KeySet(changed_cards, "card_number").screen(holders)
         if new_holders is not None:
             affected = stack(affected, new_holders)
-        holders = _first_holdings(matching(holders, affected, "push_id"))
-        with materialized(holders, "holders") as holders:
-            on_their_cards = partial(matching, others=holders, key="card_number")
-            purchases = self._purchases.read(keep=on_their_cards)
-            with materialized(purchases, "purchases") as purchases:
-                self._buyers.append(_buyer_totals(holders, purchases), number)
+        their_cards = stack(
+            KeySet(affected, "push_id").screen(holders), affected.where("push_id IS NULL")
+        )
+        with materialized(_first_holdings(their_cards), "holders") as held:
+            cards = KeySet(held, "card_number")
+            totals, shared = self._cards.read(keep=cards.screen), self._shared.read(keep=cards.screen)
+            self._buyers.append(_buyer_totals(held, totals, shared), number)
+
+    def _add_purchases(self, number: int, matches: DataFrame) -> DataFrame:
+        """Store the unseen pairs of number and card, and return what they add to their cards."""
+        with materialized(_as_purchases(matches), "matches") as arrived:
+            known = self._purchases.read(before=number, keep=KeySet(arrived, "id_check").seek)
+            is_new = F.bool_and(F.col("known_at").isNotNull()).alias("is_new")
+            pairs = stack(arrived, known).groupBy("id_check", "card_number")
+            with materialized(pairs.agg(is_new, *_time_bounds()), "purchases") as pairs:
+                self._purchases.append(pairs.where("is_new"), number)
+                self._shared.append(_newly_shared(pairs), number)
+                touched = pairs.where("known_at IS NOT NULL").selectExpr("*", "int(is_new) receipts")
+                return self._cards.append(_per_card(touched), number)
 
 
 class BuyerLoads:
@@ -90,8 +112,8 @@ class BuyerLoads:
     def __init__(self, spark: SparkSession, folder: str):
         self.buyers = BuyerTable(spark, folder)
         self._holders = StoredTable(spark, f"{folder}/holders", HOLDERS_SCHEMA)
-        self._receipts = StoredTable(spark, f"{folder}/receipts", RECEIPTS_SCHEMA)
-        self._orders = StoredTable(spark, f"{folder}/orders", ORDERS_SCHEMA)
+        self._receipts = _by_number(spark, f"{folder}/receipts", RECEIPTS_SCHEMA)
+        self._orders = _by_number(spark, f"{folder}/orders", ORDERS_SCHEMA)
 
     def apply(
         self, number: int, directory: DataFrame, receipts: DataFrame, sales: DataFrame
@@ -106,12 +128,13 @@ class BuyerLoads:
         for started in self._holders.commits()[-1:]:
             if started.number != number and not self.buyers.has_update(started.number):
                 raise FolderError(f"load {started.number} was interrupted; merge it again first")
-        new_holders = self._holders.append(card_holders(directory), number)
+        new_holders = self._holders.append(all_holders(directory), number)
         new_receipts = self._receipts.append(carded(numbered(receipts)), number)
         new_orders = self._orders.append(online_orders(sales), number)
+        orders = self._orders.read(keep=KeySet(new_receipts, "id_check").seek)
+        earlier = self._receipts.read(before=number, keep=KeySet(new_orders, "id_check").seek)
         matches = stack(
-            lookup(new_receipts, self._orders.read(), "id_check"),
-            lookup(self._receipts.read(before=number), new_orders, "id_check"),
+            lookup(new_receipts, orders, "id_check"), lookup(earlier, new_orders, "id_check")
         )
         self.buyers.update(number, matches, self._holders.read(), new_holders)
 
@@ -128,6 +151,16 @@ def buyers_incremental(spark: SparkSession, source: Source, as_of: date = AS_OF)
     return loads.buyers.read().select("push_id", "online_receipts", "first_purchase_at", "known_at")
 
 
+def all_holders(directory: DataFrame) -> DataFrame:
+    """Who holds which card since when. A card without an account has a null holder."""
+    return _first_holdings(carded(directory).withColumnRenamed("loaded_at", "card_seen_at"))
+
+
+def _by_number(spark: SparkSession, folder: str, schema: str) -> StoredTable:
+    """Receipt numbers grow, so a load's numbers lie in few pages of a table sorted by them."""
+    return StoredTable(spark, folder, schema, cluster_by="id_check")
+
+
 def _first_holdings(rows: DataFrame) -> DataFrame:
     return rows.groupBy("push_id", "card_number").agg(F.min("card_seen_at").alias("card_seen_at"))
 
@@ -152,41 +185,46 @@ def _time_bounds() -> list[Column]:
     ]
 
 
-def _per_receipt(purchases: DataFrame) -> DataFrame:
-    return purchases.groupBy("card_number", "id_check").agg(*_time_bounds())
+def _per_card(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("card_number").agg(F.sum("receipts").alias("receipts"), *_time_bounds())
 
 
-def _buyer_totals(holders: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Total each holder's purchases from totals per card, not from pairs of holder and receipt."""
-    cards = purchases.groupBy("card_number").agg(F.count("*").alias("receipts"), *_time_bounds())
-    held = lookup(holders, cards, "card_number")
-    buyers = (
-        held.withColumn("known_at", F.greatest("known_at", "card_seen_at"))
-        .groupBy("push_id")
-        .agg(F.max(F.struct("receipts", "card_number")).alias("busiest"), *_time_bounds())
-    )
-    return (
-        buyers.join(_further_receipts(held, buyers, purchases), "push_id", "left")
-        .fillna({"further": 0})
-        .withColumn("online_receipts", F.col("busiest.receipts") + F.col("further"))
+def _newly_shared(pairs: DataFrame) -> DataFrame:
+    """The pairs whose number now lies on several cards, unless they were known as such before."""
+    numbers = pairs.groupBy("id_check").agg(
+        F.count("*").alias("cards"), F.count_if(~F.col("is_new")).alias("earlier_cards")
     )
+    return lookup(pairs, numbers.where("cards > 1"), "id_check").where("is_new OR earlier_cards = 1")
 
 
-def _further_receipts(held: DataFrame, buyers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per buyer, how many ``further`` receipt numbers their other cards add to the ``busiest``.
+def _buyer_totals(held: DataFrame, cards: DataFrame, shared: DataFrame) -> DataFrame:
+    """Total each holder's purchases from totals per card, not from pairs of holder and receipt."""
+    parts = lookup(held, cards, "card_number")
+    parts = parts.withColumn("known_at", F.greatest("known_at", "card_seen_at"))
+    if not shared.isEmpty():
+        parts = stack(parts, _counted_twice(identified(held), shared))
+    return parts.groupBy("push_id").agg(F.sum("receipts").alias("online_receipts"), *_time_bounds())
+
 
-    A number may be on several cards, so the cards' counts can't be summed. Only the other cards'
-    numbers are listed per holder; the busiest card, which may be a house card, is just probed.
+def _counted_twice(held: DataFrame, shared: DataFrame) -> DataFrame:
+    """Rows of ``push_id`` and ``receipts`` that take back what several cards of one ID count.
+
+    Numbers that lie on the same cards form one weighted group. Each holder's groups are then
+    listed, except on the card with the most, which may be a house card and is just probed.
     """
-    busiest = buyers.selectExpr("push_id", "busiest.card_number AS busiest_card")
-    numbers = purchases.select("card_number", "id_check")
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "card_number")) for seed in range(2)]
+    numbers = shared.groupBy("id_check").agg(F.array(*checksums).alias("cards"))
+    groups = lookup(shared, numbers, "id_check").groupBy("card_number", "cards").count()
+
+    held = lookup(held, groups.groupBy("card_number").agg(F.count("*").alias("n")), "card_number")
+    busiest = F.max_by("card_number", F.struct("n", "card_number")).alias("busiest")
+    on_busiest = groups.selectExpr("card_number AS busiest", "cards", "1 AS also")
     return (
-        lookup(held, busiest, "push_id")
-        .where("card_number != busiest_card")
-        .join(numbers, "card_number")
-        .selectExpr("push_id", "busiest_card AS card_number", "id_check")
-        .distinct()
-        .join(numbers, ["card_number", "id_check"], "left_anti")
-        .groupBy("push_id")
-        .agg(F.count("*").alias("further"))
+        lookup(held, held.groupBy("push_id").agg(busiest), "push_id")
+        .where("card_number != busiest")
+        .join(groups, "card_number")
+        .groupBy("push_id", "busiest", "cards", "count")
+        .agg(F.count("*").alias("times"))
+        .join(on_busiest, ["busiest", "cards"], "left")
+        .selectExpr("push_id", "count * (1 - times - coalesce(also, 0)) AS receipts")
     )

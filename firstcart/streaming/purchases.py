@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from firstcart.operators.customers import card_holders
 from firstcart.operators.joins import lookup
+from firstcart.operators.keys import KeySet
 from firstcart.operators.purchases import carded, latest_receipts, numbered, online_orders
-from firstcart.plans.upkeep.buyers import BuyerTable
+from firstcart.plans.upkeep.buyers import BuyerTable, all_holders
 from firstcart.sources.tables import SCHEMAS, Source, Tables
 from firstcart.storage.folders import materialize, scratch_folder
 from firstcart.storage.stored_table import StoredTable
@@ -18,8 +18,10 @@ class LiveBuyers(StreamJob):
 
     def __init__(self, folder: str, directory: DataFrame, receipts: DataFrame):
         super().__init__(directory.sparkSession, folder)
-        self._holders = materialize(card_holders(directory), "holders")
-        self._receipts = carded(numbered(receipts))
+        self._holders = materialize(all_holders(directory), "holders")
+        # In a narrow copy that is sorted by number, each batch reads only the pages of its orders.
+        receipts = carded(numbered(receipts)).drop("amount").orderBy("id_check")
+        self._receipts = materialize(receipts, "receipts")
         self._buyers = BuyerTable(self.spark, folder)
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
@@ -29,7 +31,8 @@ class LiveBuyers(StreamJob):
         return self._buyers.read().drop("known_at")
 
     def _update(self, sales: DataFrame, number: int) -> None:
-        matches = lookup(self._receipts, online_orders(sales), "id_check")
+        receipts = KeySet(sales, "id_check").seek(self._receipts)
+        matches = lookup(receipts, online_orders(sales), "id_check")
         self._buyers.update(number, matches, self._holders)
 
 

@@ -49,6 +49,21 @@ def test_the_buyer_table_is_right_after_every_load_despite_stops(spark, tmp_path
         assert_same_table(loads.buyers.read().select(expected.schema.names), expected)
 
 
+def test_shared_cards_are_counted_without_pairing_holders_and_receipts(spark, tmp_path):
+    def rows(count, *columns):
+        return spark.range(count).selectExpr(*columns, "TIMESTAMP_NTZ '2024-01-01' AS loaded_at")
+
+    # Everybody holds two busy cards, which share half their numbers, and a card of their own whose
+    # one number is on the first of those. All pairs would be five billion rows.
+    size = 50_000
+    directory = rows(size, "id AS push_id", "explode(array(-1, -2, id)) AS card_number")
+    spent = f"stack(3, id, -1L, id + {size // 2}, -2L, id % 100, id) AS (id_check, card_number)"
+    receipts = rows(size, spent).withColumn("check_time", F.col("loaded_at"))
+    loads = BuyerLoads(spark, tmp_path)
+    loads.apply(0, directory, receipts, rows(2 * size, "id AS id_check"))
+    assert rows_of(loads.buyers.read().groupBy("online_receipts").count()) == [(75_000, size)]
+
+
 def test_a_sync_is_all_or_nothing_and_a_second_one_writes_nothing(spark, tangled, tmp_path):
     tables, trial = Tables(spark, tangled), trial_directory(spark, tmp_path)
     trial.replace(tables.trial_cards)
@@ -90,9 +105,23 @@ def test_an_import_sets_bad_files_and_lines_aside_and_can_be_repeated(spark, tmp
     ]
 
 
-def test_a_large_copy_is_read_in_splits_under_its_one_header(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "0"})
+@pytest.mark.parametrize("split_bytes", [4096, 5])
+def test_a_large_copy_is_read_in_splits_under_its_one_header(spark, tmp_path, split_bytes):
     (tmp_path / "large.csv").write_text("\r\n".join(["push_id", *map(str, range(5000))]))
     (tmp_path / "other.csv").write_text("id\n" + "push_id\n7000\n" * 2000)
-    lines = read_registry_copies(spark, tmp_path).select("push_id", "reason")
+    lines = read_registry_copies(spark, tmp_path, split_bytes).select("push_id", "reason")
     assert rows_of(lines) == [(None, "wrong_header"), *[(n, None) for n in range(5000)]]
+
+
+def test_no_copy_is_passed_over_or_unpacked_for_its_name(spark, tmp_path):
+    names = [".hidden/a.csv", "_old.csv", "b.csv.gz"]
+    (tmp_path / ".hidden").mkdir()
+    for name in names:
+        (tmp_path / name).write_text("push_id\n7\n")
+    assert rows_of(read_registry_copies(spark, tmp_path)) == [(name, "7", 7, None) for name in names]
+
+
+def test_a_copy_that_cannot_be_opened_is_set_aside(spark, tmp_path, monkeypatch):
+    listed = spark.sql("SELECT 'gone.csv' AS path, 10L AS size")
+    monkeypatch.setattr("firstcart.sources.registry_copies.list_files", lambda *_: listed)
+    assert rows_of(read_registry_copies(spark, tmp_path)) == [("gone.csv", None, None, "unreadable")]
