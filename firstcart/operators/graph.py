@@ -1,15 +1,22 @@
 """Algorithms on undirected graphs, given as rows of ``node`` and ``neighbor``.
 
-They run until they converge, with no cap on passes, degrees or component sizes. No node's
-neighbors are ever gathered in one place, and each pass is written to shared storage.
+They run until they converge, with no cap on passes, degrees or component sizes. No task ever
+holds more than a fixed number of links, and each pass is written to shared storage.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstcart.operators.frames import stack
 from firstcart.operators.joins import lookup
-from firstcart.storage.folders import materialize
+from firstcart.storage.folders import materialize, scratch_folder
+from firstcart.storage.stored_table import StoredTable
+
+# So many links take 16 MB, and less time in one task than the fixed cost of another pass.
+MAX_REMAINING_LINKS = 1_000_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -19,19 +26,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has a neighbor, with its ``component``, which is one of its nodes.
+    """Each integer ``node`` that has a neighbor, with its ``component``, which is one of its nodes.
 
     This is randomized contraction (Bögeholz, Brand and Todor, 2020): every node joins the member of
     its neighborhood with the lowest hash, and these leaders form the next graph. A pass shrinks the
     graph by a constant factor whatever its shape, so even a long chain takes logarithmically many.
+    Once a pass leaves no more than ``MAX_REMAINING_LINKS``, one task finishes those.
     """
     levels = []
     links = materialize(_both_ways(edges), "links")
-    while not (levels and links.isEmpty()):
-        levels.append(_leaders(links, seed=len(levels)))
+    while not levels or links.count() > MAX_REMAINING_LINKS:
+        levels.append(materialize(_leaders(links, seed=len(levels)), "leaders"))
         links = materialize(_links_of_leaders(links, levels[-1]), "links")
 
-    components = levels.pop()
+    components = _finished(links)
     for level in reversed(levels):
         above = components.toDF("leader", "final")
         components = lookup(level, above, "leader", "left").select(
@@ -40,6 +48,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def _finished(links: DataFrame) -> DataFrame:
+    """Each node of a few ``links`` with its component's least, by hooking and pointer jumping."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.zeros((2, 0), np.int64), *[np.array(b.columns) for b in batches]])
+        nodes = np.unique(ends)
+        (first, second), roots = nodes.searchsorted(ends), np.arange(len(nodes))
+        while (roots[first] != roots[second]).any():
+            np.minimum.at(roots, roots[first], roots[second])
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"node": nodes, "leader": nodes[roots]})
+
+    return links.coalesce(1).mapInArrow(label, "node bigint, leader bigint")
+
+
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     nearby = links.select("node", F.explode(F.array("node", "neighbor")).alias("nearby"))
     leader = F.min_by("nearby", F.xxhash64(F.lit(seed), "nearby"))
@@ -58,17 +82,20 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``distance`` counts the edges of its shortest path, and ``source`` is the least one that near.
     Unbranched stretches are first bridged by pointer jumping. The number of passes thus grows with
-    a path's branchings and the logarithm of its length, not with the length itself.
+    a path's branchings and the logarithm of its length, not with the length itself. A pass writes
+    only the nodes that it has brought nearer.
     """
     links = lookup(_both_ways(edges), sources, "node", "left_anti")
     arcs = _bridge_stretches(_without_dead_ends(materialize(links, "links")))
 
-    start = sources.selectExpr("node", "0L AS distance", "node AS source")
-    best = materialize(_keep_best(_relax(arcs, start)), "distances")
-    while not (improved := best.where("is_new")).isEmpty():
-        settled = best.withColumn("is_new", F.lit(False))
-        best = materialize(_keep_best(stack(settled, _relax(arcs, improved))), "distances")
-    return best.drop("is_new")
+    improved = sources.selectExpr("node", "0L AS distance", "node AS source")
+    folder = scratch_folder(edges.sparkSession, "distances")
+    best = StoredTable(edges.sparkSession, folder, improved.schema.toNullable().toDDL(), _keep_best)
+    while not improved.isEmpty():
+        known = best.read().selectExpr("node", "struct(distance, source) AS known")
+        paths = _keep_best(_relax(arcs, improved)).join(known, "node", "left")
+        improved = best.append(paths.where("known IS NULL OR struct(distance, source) < known"))
+    return best.read()
 
 
 def _without_dead_ends(links: DataFrame) -> DataFrame:
@@ -125,11 +152,10 @@ def _doubled(arcs: DataFrame) -> DataFrame:
 
 def _relax(arcs: DataFrame, reached: DataFrame) -> DataFrame:
     targets = reached.selectExpr("node AS target", "distance", "source")
-    return lookup(arcs, targets, "target").selectExpr(
-        "node", "distance + length AS distance", "source", "true AS is_new"
-    )
+    paths = lookup(arcs, targets, "target")
+    return paths.selectExpr("node", "distance + length AS distance", "source")
 
 
 def _keep_best(paths: DataFrame) -> DataFrame:
-    best = F.min(F.struct("distance", "source", "is_new")).alias("best")
+    best = F.min(F.struct("distance", "source")).alias("best")
     return paths.groupBy("node").agg(best).select("node", "best.*")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstcart.functions.audiences import audience_count
-from firstcart.operators.customers import card_rows, identified
+from firstcart.operators.customers import card_rows, holdings, identified
 from firstcart.operators.frames import stack
 from firstcart.operators.graph import connected_components, nearest_sources
 from firstcart.operators.joins import lookup
@@ -29,34 +29,44 @@ def _cards(directory: DataFrame) -> DataFrame:
     return cards.agg(first.alias("first_holder"), (first < last).alias("is_shared"))
 
 
-def _shared_card_rows(directory: DataFrame) -> DataFrame:
-    return lookup(card_rows(directory), _cards(directory).where("is_shared"), "card_number")
+def _shared_card_rows(directory: DataFrame, cards: DataFrame) -> DataFrame:
+    return lookup(card_rows(directory), cards.where("is_shared"), "card_number")
 
 
-def linked_ids(directory: DataFrame) -> DataFrame:
+def _distinct_shares(directory: DataFrame) -> DataFrame:
+    """Who holds which shared card, keeping just one of the cards that have the same holders."""
+    held = materialize(holdings(_shared_card_rows(directory, _cards(directory))), "shared-cards")
+    checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "push_id")) for seed in range(2)]
+    cards = held.groupBy("card_number").agg(F.array(F.min("push_id"), *checksums).alias("holders"))
+    chosen = cards.groupBy("holders").agg(F.min("card_number").alias("card_number"))
+    return lookup(held, chosen, "card_number", "left_semi")
+
+
+def _linked_ids(directory: DataFrame, cards: DataFrame) -> DataFrame:
     """Each ``push_id`` that shares a card, with its household's least ID as ``cluster_id``."""
-    edges = _shared_card_rows(directory).selectExpr("push_id AS node", "first_holder AS neighbor")
-    members = materialize(connected_components(edges), "households")
+    edges = _shared_card_rows(directory, cards).select("push_id", "first_holder")
+    members = materialize(connected_components(edges.toDF("node", "neighbor")), "households")
     names = members.groupBy("component").agg(F.min("node").alias("cluster_id"))
     return lookup(members, names, "component").selectExpr("node AS push_id", "cluster_id")
 
 
-def _with_household(rows: DataFrame, linked: DataFrame) -> DataFrame:
-    rows = lookup(rows, linked, "push_id", "left")
+def _alone_unless_linked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cluster_id", F.coalesce("cluster_id", "push_id"))
 
 
 def identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Every ID with its household, and that household's numbers of IDs, cards and audiences."""
     directory = Tables(spark, source).client_cards
+    cards = materialize(_cards(directory), "cards")
     # Counting each card for its first holder only makes the cards of a household a plain sum.
-    owned = _cards(directory).selectExpr("first_holder AS push_id", "card_number")
+    owned = cards.selectExpr("first_holder AS push_id", "card_number")
     ids = (
         stack(identified(directory).select("push_id"), owned)
         .groupBy("push_id")
         .agg(F.count("card_number").alias("cards"))
     )
-    members = materialize(_with_household(ids, linked_ids(directory)), "members")
+    members = ids.join(_linked_ids(directory, cards), "push_id", "left")
+    members = materialize(_alone_unless_linked(members), "members")
     households = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_ids"),
         F.sum("cards").alias("cluster_cards"),
@@ -73,7 +83,7 @@ def buyer_distance(spark: SparkSession, source: Source) -> DataFrame:
     data = CampaignData(spark, source)
     id_node = F.struct(F.lit(False).alias("is_card"), F.col("push_id").alias("number"))
     card_node = F.struct(F.lit(True).alias("is_card"), F.col("card_number").alias("number"))
-    edges = _shared_card_rows(data.client_cards).select(id_node, card_node).toDF("node", "neighbor")
+    edges = _distinct_shares(data.client_cards).select(id_node, card_node).toDF("node", "neighbor")
     sources = materialize(identified(data.buyers), "buyers").select(id_node.alias("node"))
     nearest = nearest_sources(edges, sources).where("NOT node.is_card")
     # A link between two IDs is two edges: to the card and from it.
@@ -94,11 +104,12 @@ def round_one_by_household(spark: SparkSession, source: Source, as_of: date = AS
     due = due_signups(directory, as_of, rounds)
     due = with_offer(enrolled_non_buyers(due, directory, buyers, data.registry, as_of), offers)
 
-    linked = linked_ids(directory)
+    linked = _linked_ids(directory, _cards(directory))
+    due = _alone_unless_linked(lookup(due, linked, "push_id", "left"))
     with_buyer = linked.join(buyers, "push_id", "left_semi").select("cluster_id").distinct()
     earliest = F.min(F.struct("createdate", "push_id", "audience", "step", "offer"))
     return (
-        lookup(_with_household(due, linked), with_buyer, "cluster_id", "left_anti")
+        lookup(due, with_buyer, "cluster_id", "left_anti")
         .groupBy("cluster_id")
         .agg(earliest.alias("chosen"), (F.count("*") - 1).alias("suppressed"))
         .select("*", "chosen.*")

@@ -6,8 +6,11 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firstcart.operators import graph
+from firstcart.plans.households.linking import buyer_distance
+from tests.builders import ago, write_tables
 from tests.compare import rows_of
 
 
@@ -43,18 +46,20 @@ def distances_from(start, edges):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """The purposes of the passes that the algorithms write."""
-    written, materialize = [], graph.materialize
+    """The folders of the passes that the algorithms write."""
+    written, write = [], DataFrameWriter.parquet
 
-    def record(rows, purpose):
-        written.append(purpose)
-        return materialize(rows, purpose)
+    def record(writer, folder, **options):
+        written.append(folder)
+        write(writer, folder, **options)
 
-    monkeypatch.setattr(graph, "materialize", record)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
     return written
 
 
-def test_components_are_exact_in_few_passes(spark, passes):
+@pytest.mark.parametrize("remaining_links", [0, 500])
+def test_components_are_exact_in_few_passes(spark, passes, monkeypatch, remaining_links):
+    monkeypatch.setattr(graph, "MAX_REMAINING_LINKS", remaining_links)
     edges = awkward_edges()
     members = defaultdict(set)
     found = rows_of(graph.connected_components(frame(spark, edges)))
@@ -64,7 +69,7 @@ def test_components_are_exact_in_few_passes(spark, passes):
     assert [node for node, _ in found] == sorted(with_neighbor)
     for component, nodes in members.items():
         assert nodes == distances_from(component, edges).keys()
-    assert len(passes) < 20
+    assert sum("-links-" in folder for folder in passes) < 20
 
 
 def test_nearest_sources_are_exact_in_few_passes(spark, passes):
@@ -80,3 +85,16 @@ def test_nearest_sources_are_exact_in_few_passes(spark, passes):
     assert rows_of(graph.nearest_sources(frame(spark, edges), starts)) == expected
     assert best[edges[598][1]] == (499, edges[100][0])
     assert len(passes) < 25
+
+
+def test_a_chain_with_two_cards_per_link_takes_few_passes(spark, passes, tmp_path):
+    now = ago(0)
+    source = write_tables(
+        tmp_path,
+        client_cards=[(n, 2 * n + card, now, now) for n in range(1000) for card in range(4)],
+        receipts=[(1, 0, now, None, now)],
+        online_sales=[(1, 1, now)],
+        registry=[(n,) for n in range(1000)],
+    )
+    assert rows_of(buyer_distance(spark, source)) == [(n, n, 0) for n in range(1, 1000)]
+    assert len(passes) < 30
