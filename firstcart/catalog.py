@@ -4,13 +4,14 @@ from firstcart.plans.analytics import experiment, spending, timing
 from firstcart.plans.daily import rehearsals
 from firstcart.plans.households import linking
 from firstcart.plans.learning import forecast, response, segments
+from firstcart.plans.messaging import sends
 from firstcart.plans.monitoring import inputs, reconciliation, today
 from firstcart.plans.offers import drafts, workbooks
 from firstcart.plans.purchases import cards, screening, tracing
 from firstcart.plans.stages import delivery, enrollment, selection, worksheets
 from firstcart.plans.timeline import history, schedules
 from firstcart.plans.upkeep import buyers, registry_import, trial_directory
-from firstcart.streaming import matching, offers, purchases, signups
+from firstcart.streaming import matching, offers, purchases, reachability, signups
 
 _REPORTS = (
     rehearsals.round_one,
@@ -53,8 +54,11 @@ _REPORTS = (
     history.reach_estimate,
     schedules.send_forecast,
     schedules.next_offer,
+    schedules.message_pressure,
     schedules.offer_attribution,
     schedules.audience_spans,
+    sends.offer_response,
+    sends.send_reconciliation,
     experiment.audience_balance,
     experiment.audience_conversion,
     experiment.audience_lift,
@@ -80,6 +84,7 @@ _REPORTS = (
     matching.purchase_match_stream,
     purchases.receipts_ingest_stream,
     offers.offers_stream,
+    reachability.unreachable_ids_stream,
     selection.filter_recent_signups,
     selection.filter_signup_band,
     selection.filter_not_today,

@@ -23,11 +23,14 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def split_by_time(rows: DataFrame, time: str, cuts: Sequence[date]) -> list[DataFrame]:
-    """``rows`` in consecutive parts, divided at the midnights that start the ascending ``cuts``."""
+    """``rows`` in consecutive parts, divided at the midnights that start the ascending ``cuts``.
+
+    Rows without a ``time`` are in the last part.
+    """
     parts = []
     for cut in cuts:
         parts.append(rows.where(F.col(time) < midnight(cut)))
-        rows = rows.where(F.col(time) >= midnight(cut))
+        rows = rows.where((F.col(time) >= midnight(cut)) | F.isnull(time))
     return [*parts, rows]
 
 
@@ -80,6 +83,6 @@ def calendar(spark: SparkSession, name: str, first: date, last: date) -> DataFra
     return days.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(name))
 
 
-def zero_filled(axis: DataFrame, counts: DataFrame) -> DataFrame:
-    """``counts`` for every row of ``axis``, with zeros where it has none."""
-    return axis.join(counts, axis.columns, "left").fillna(0)
+def zero_filled(axis: DataFrame, counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``counts`` for every row of ``axis``, by ``keys`` or all its columns, or else zeros."""
+    return axis.join(counts, list(keys) or axis.columns, "left").fillna(0)

@@ -10,12 +10,18 @@ from firstcart.functions.dates import day_of, midnight
 from firstcart.operators.customers import dated, membership, signups
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import SLOT, live_offers
-from firstcart.operators.recipients import attach_offers, enrolled_non_buyers, scheduled_steps
+from firstcart.operators.recipients import (
+    attach_offers,
+    enrolled_non_buyers,
+    scheduled_steps,
+    step_timetable,
+)
 from firstcart.plans.data import CampaignData
 from firstcart.settings import AS_OF, CAMPAIGN_DAYS
 from firstcart.sources.tables import Source
 
 FORECAST_DAYS = 30
+MAX_MESSAGES_PER_WEEK = 3
 
 
 def _open_signups(directory: DataFrame, as_of: date) -> DataFrame:
@@ -61,6 +67,44 @@ def next_offer(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Data
     )
 
 
+def message_pressure(
+    spark: SparkSession, source: Source, max_messages: int = MAX_MESSAGES_PER_WEEK
+) -> DataFrame:
+    """The enrolled non-buyers who are ever due more than ``max_messages`` within seven dates.
+
+    Each of a customer's due dates starts one window. ``crowded_windows`` counts those over the
+    limit, and ``peak_start`` begins the first of the fullest, which holds ``peak_messages``.
+    """
+    data = CampaignData(spark, source)
+    offers = live_offers(data.offer_sheet)
+    alone = _weekly_messages(step_timetable(offers), "days_after", "audience", "is_at_midnight")
+    (most_per_signup,) = alone.agg(F.max("messages")).first()
+
+    # Most customers have too few sign-ups to pass the limit, and their steps are never listed.
+    rows = signups(data.client_cards)
+    busy = rows.groupBy("push_id").count().where(F.col("count") * most_per_signup > max_messages)
+    busy = membership(is_busy=busy, is_buyer=data.buyers, is_enrolled=data.registry)
+    rows = lookup(rows, busy.where("is_busy AND is_enrolled AND NOT is_buyer"), "push_id", "left_semi")
+    steps = scheduled_steps(rows, offers).withColumn("day", F.unix_date("due_date"))
+    peak_day = F.min_by("day", F.struct(-F.col("messages"), "day"))
+    return (
+        _weekly_messages(steps, "day", "push_id")
+        .where(F.col("messages") > max_messages)
+        .groupBy("push_id", audience_of())
+        .agg(
+            F.count("*").alias("crowded_windows"),
+            F.max("messages").alias("peak_messages"),
+            F.date_from_unix_date(peak_day).alias("peak_start"),
+        )
+    )
+
+
+def _weekly_messages(steps: DataFrame, day: str, *keys: str) -> DataFrame:
+    """The ``messages`` in the seven days from each ``day``. The calendar bounds what is sorted."""
+    week = Window.partitionBy(*keys).orderBy(day).rangeBetween(0, 6)
+    return steps.groupBy(*keys, day).count().withColumn("messages", F.sum("count").over(week))
+
+
 def offer_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Each enrolled customer's first online order, credited to the last offer due by that day."""
     data = CampaignData(spark, source)

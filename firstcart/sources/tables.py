@@ -24,8 +24,15 @@ SCHEMAS = {
     "offer_sheet": "row_no bigint, cells array<string>",
     "offer_versions": "path string, saved_at timestamp_ntz, row_no bigint, cells array<string>",
     "offer_workbooks": "path string, content binary",
+    "message_log": (
+        "message_id bigint, push_id bigint, round_no int, step int, sent_at timestamp_ntz, "
+        "status string"
+    ),
 }
 
+# How an attempt in the message log can end.
+STATUSES = ("sent", "failed")
+
 # A folder with one NAME.parquet per table, or the tables themselves by name.
 Source = str | PathLike | Mapping[str, DataFrame]
 
@@ -46,6 +53,7 @@ class Tables:
     offer_sheet = _table("offer_sheet")
     offer_versions = _table("offer_versions")
     offer_workbooks = _table("offer_workbooks")
+    message_log = _table("message_log")
 
     def __init__(self, spark: SparkSession, source: Source):
         self._spark = spark

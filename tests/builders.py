@@ -30,6 +30,14 @@ COLUMNS = {
     "offer_sheet": {"row_no": ID, "cells": CELLS},
     "offer_versions": {"path": pa.string(), "saved_at": TIME, "row_no": ID, "cells": CELLS},
     "offer_workbooks": {"path": pa.string(), "content": pa.binary()},
+    "message_log": {
+        "message_id": ID,
+        "push_id": ID,
+        "round_no": pa.int32(),
+        "step": pa.int32(),
+        "sent_at": TIME,
+        "status": pa.string(),
+    },
 }
 
 STEPS = (1, *range(3, 61, 3))

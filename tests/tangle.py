@@ -12,6 +12,9 @@ LAGS = [timedelta(hours=hours) for hours in (0, 0, 0, 1, 6, 24, 30, 168, 169, 90
 AMOUNTS = [Decimal(text) for text in ("-5.00", "0.00", "10.00", "10.00", "250.55")]
 IDS, CARDS, HOUSE_CARD = range(-40, 200), range(1, 500), 1
 
+SENT_STEPS = [(1, 1), (1, 1), (1, 2), (1, 3), (1, 6), (1, 60), (2, 30), (2, 33), (2, 3), (3, 1)]
+STATUSES = ["sent"] * 5 + ["failed"] * 5 + ["Sent", "failed "]
+
 # Offers that differ only in case, spacing or Unicode form, and three kinds of missing cell.
 CELLS = ["Gift", "gift", "Gift ", " ", "0", "n/A", 'a "b",\n\tc', "й", "и\N{COMBINING BREVE}"]
 CELLS += ["N/A", "", None]
@@ -73,6 +76,7 @@ def tangled_tables(seed: int, null_buyer: bool = False) -> dict[str, list[tuple]
         "registry_files": _copies(draw),
         "offer_sheet": list(worksheet(lambda *_: draw.choice(CELLS)).items()),
         "offer_versions": _saves(draw),
+        "message_log": _attempts(draw, directory, receipts),
     }
 
 
@@ -101,6 +105,20 @@ def _purchases(draw: Draw) -> tuple[list[tuple], list[tuple]]:
     return receipts, sales
 
 
+def _attempts(draw: Draw, directory: list[tuple], receipts: list[tuple]) -> list[tuple]:
+    """Attempts on and next to due days, and others that precede a receipt by about one step."""
+    rows = []
+    for push_id, card, created, _ in directory:
+        for round_no, step in draw.choices(SENT_STEPS, k=6 if created else 0):
+            days = round_no * step + draw.mostly(0, 1)
+            rows.append((push_id, round_no, step, created + timedelta(days=days)))
+        for _, _, bought, *_ in [row for row in receipts if row[1] == card and row[2]][:4]:
+            hours = draw.choice([0, 47, 48, 71, 72, 143, 144])
+            rows += [(push_id, *s, bought - timedelta(hours=hours)) for s in draw.sample(SENT_STEPS, 2)]
+    rows = [(n, *map(draw.maybe, (*row, draw.choice(STATUSES)))) for n, row in enumerate(rows)]
+    return rows + draw.sample(rows, len(rows) // 6)
+
+
 def _saves(draw: Draw) -> list[tuple]:
     rows = saved("notes.xlsx", ago(1), {1: ["Nothing but a title"]})
     for plan in range(4):
@@ -124,6 +142,7 @@ def _saves(draw: Draw) -> list[tuple]:
 
 def _copies(draw: Draw) -> list[tuple]:
     files = {"empty.csv": "", "mark.csv": BOM, "_a/.b c+%20=[1]:.csv": f"push_id\n{2**63 - 1}.0"}
+    files |= {"b.csv.gz": "push_id\n-77\n", "../up//.": "push_id\n-78\n"}
     for number in range(25):
         size = draw.randrange(12)
         lines = [draw.choice(LINES).format(draw.randrange(-60, 300)) for _ in range(size)]

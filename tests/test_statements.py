@@ -27,6 +27,7 @@ NULL_BUYER_CASES = [
     "offer_plan_impact",
     "campaign_replay",
     "round_one_stream",
+    "buyers_incremental",
 ]
 
 # Reports that must give fixed rows, or have steps that could stumble, when there is no data.
@@ -49,6 +50,8 @@ EMPTY_CASES = [
     "identity_clusters",
     "buyer_distance",
     "offers_stream",
+    "offer_response",
+    "unreachable_ids_stream",
 ]
 
 
