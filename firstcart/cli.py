@@ -5,24 +5,28 @@ import inspect
 import os
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from contextlib import closing
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstcart.catalog import REPORTS
 from firstcart.errors import CampaignError
+from firstcart.operators.customers import day_one_rows
 from firstcart.operators.exclusion import BuyerExclusion
-from firstcart.operators.purchases import find_buyers
+from firstcart.operators.frames import stack
+from firstcart.operators.purchases import buyers_among
+from firstcart.operators.recipients import due_signups
 from firstcart.plans.daily.run import Site, enroll_days, run_day
-from firstcart.plans.data import CampaignData
+from firstcart.plans.messaging.sends import send_reconciliation
 from firstcart.plans.offers.workbooks import load_workbooks
 from firstcart.plans.upkeep.buyers import BuyerLoads, BuyerTable
 from firstcart.plans.upkeep.registry_import import import_copies
 from firstcart.plans.upkeep.trial_directory import sync, trial_directory
 from firstcart.session import build_session
-from firstcart.settings import ROUND_ONE, ROUND_ONE_BY_PERIOD, ROUND_TWO
-from firstcart.sources.database import DIRECTORY_SCHEMA, Database
+from firstcart.settings import ROUND_ONE, ROUND_ONE_BY_PERIOD, ROUND_TWO, Round
+from firstcart.sources.database import DIRECTORY_SCHEMA, Database, fetch_candidates
 from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Tables
 from firstcart.sources.workbooks import read_worksheet
@@ -31,7 +35,15 @@ from firstcart.streaming.feeds import Inbox, StreamJob
 from firstcart.streaming.matching import PurchaseMatches
 from firstcart.streaming.offers import OfferPublisher
 from firstcart.streaming.purchases import LiveBuyers, ReceiptIngest
-from firstcart.streaming.signups import Enrollment, FirstRoundOffers, SignupCounts, known_buyers
+from firstcart.streaming.reachability import MIN_FAILED_DAYS, UnreachableIds
+from firstcart.streaming.signups import (
+    BUYERS_MAX_AGE,
+    CurrentIds,
+    Enrollment,
+    FirstRoundOffers,
+    KnownBuyers,
+    SignupCounts,
+)
 
 # The environment variables that hold the database login, by JDBC property.
 LOGIN_VARIABLES = {"user": "FIRSTCART_DB_USER", "password": "FIRSTCART_DB_PASSWORD"}
@@ -43,7 +55,16 @@ ROUND_CHOICES = {
     "second": (ROUND_TWO,),
 }
 
-STREAMS = ("enrollment", "first-round", "signup-counts", "buyers", "matches", "receipts", "offers")
+STREAMS = (
+    "enrollment",
+    "first-round",
+    "signup-counts",
+    "buyers",
+    "matches",
+    "receipts",
+    "offers",
+    "unreachable",
+)
 
 Arguments = argparse.Namespace
 
@@ -61,23 +82,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def daily(spark: SparkSession, args: Arguments) -> None:
     """Enroll yesterday's sign-ups and export today's recipients."""
-    directory, buyers = _customers(spark, args)
-    recipients = run_day(
-        directory,
-        BuyerExclusion(buyers),
-        lambda: read_worksheet(spark, args.workbook),
-        Site.under(args.site),
-        args.as_of,
-        ROUND_CHOICES[args.rounds],
-    )
+    rounds = ROUND_CHOICES[args.rounds]
+    directory, exclusion = _candidates(spark, args, rounds)
+    read_offer_sheet = partial(read_worksheet, spark, args.workbook)
+    site = Site.under(args.site)
+    recipients = run_day(directory, exclusion, read_offer_sheet, site, args.as_of, rounds)
     _print_counts(recipients, "round_no")
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Repeat the enrollment of past run days."""
-    directory, buyers = _customers(spark, args)
-    registry = _registry(spark, args)
-    added = enroll_days(directory, BuyerExclusion(buyers), registry, args.first_run, args.last_run)
+    directory, runs = _directory(spark, args), (args.first_run, args.last_run)
+    exclusion = _exclusion(spark, args, directory, day_one_rows(directory, *runs))
+    added = enroll_days(directory, exclusion, _registry(spark, args), *runs)
     print(f"enrolled: {added.count()}")
 
 
@@ -100,6 +117,11 @@ def load_buyers(spark: SparkSession, args: Arguments) -> None:
     loads.apply(args.number, load.client_cards, load.receipts, load.online_sales)
 
 
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Compare the messaging service's log with what the daily runs should have sent."""
+    _print_counts(send_reconciliation(spark, args.data, args.as_of, folder=args.output), "issue")
+
+
 def sync_trial(spark: SparkSession, args: Arguments) -> None:
     """Bring a stored trial directory in line with the live directory."""
     live = Tables(spark, args.data).client_cards
@@ -109,7 +131,10 @@ def sync_trial(spark: SparkSession, args: Arguments) -> None:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in an inbox."""
     inbox = Inbox(spark, args.inbox, args.max_batch_bytes)
-    _stream_job(spark, args).start(inbox, args.every).awaitTermination()
+    max_age = timedelta(minutes=args.buyer_minutes)
+    with closing(KnownBuyers(spark, args.data, max_age)) as searched:
+        buyers = _buyer_table(spark, args).ids if args.buyer_table else searched
+        _stream_job(spark, args, buyers).start(inbox, args.every).awaitTermination()
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -124,52 +149,85 @@ def report(spark: SparkSession, args: Arguments) -> None:
         rows.orderBy(rows.columns).show()
 
 
-def _customers(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    """The directory and the buyers."""
-    read = partial(_read_table, spark, args)
-    directory = read(args.directory, DIRECTORY_SCHEMA, key="card_number")
+def _candidates(
+    spark: SparkSession, args: Arguments, rounds: Sequence[Round]
+) -> tuple[DataFrame, BuyerExclusion | None]:
+    """The sign-ups to run on, and the buyers if the source hasn't already left them out."""
+    database = _database(args)
+    if not database:
+        directory = _directory(spark, args)
+    elif args.buyer_table:
+        windows = [database.read_window(spark, args.directory, r, args.as_of) for r in rounds]
+        directory = _fetched(stack(*windows))
+    else:
+        directories = dict.fromkeys(rounds, args.directory)
+        rows = fetch_candidates(spark, database, directories, args.as_of, args.receipts, args.sales)
+        return _fetched(rows), None
+    return directory, _exclusion(spark, args, directory, due_signups(directory, args.as_of, rounds))
+
+
+def _exclusion(
+    spark: SparkSession, args: Arguments, directory: DataFrame, customers: DataFrame
+) -> BuyerExclusion:
     if args.buyer_table:
-        return directory, BuyerTable(spark, args.buyer_table).require().read()
+        return BuyerExclusion(_buyer_table(spark, args).ids())
+    read = partial(_read_table, spark, args)
     receipts = read(args.receipts, "id_check bigint, card_number bigint", key="id_check")
     sales = read(args.sales, "id_check bigint", key="id_check")
-    return directory, find_buyers(directory, receipts, sales)
+    return BuyerExclusion(buyers_among(customers, directory, receipts, sales))
+
+
+def _directory(spark: SparkSession, args: Arguments) -> DataFrame:
+    return _read_table(spark, args, args.directory, DIRECTORY_SCHEMA, key="card_number")
 
 
 def _read_table(
     spark: SparkSession, args: Arguments, table: str, schema: str, key: str
 ) -> DataFrame:
-    if not args.data.startswith("jdbc:"):
-        return Tables(spark, args.data).load(table)
+    if database := _database(args):
+        return _fetched(database.read_by_key(spark, table, schema, key))
+    return Tables(spark, args.data).load(table)
+
+
+def _database(args: Arguments) -> Database | None:
     login = {name: os.environ[env] for name, env in LOGIN_VARIABLES.items() if env in os.environ}
-    rows = Database(args.data, login, args.connections).read_by_key(spark, table, schema, key)
-    # A live table is fetched once, so that all stages and their retries see the same rows.
+    return Database(args.data, login, args.connections) if args.data.startswith("jdbc:") else None
+
+
+def _fetched(rows: DataFrame) -> DataFrame:
+    """Live rows are fetched once, so that all stages and their retries see the same ones."""
     return materialize(rows, "fetched")
 
 
+def _buyer_table(spark: SparkSession, args: Arguments) -> BuyerTable:
+    return BuyerTable(spark, args.buyer_table).require()
+
+
 def _registry(spark: SparkSession, args: Arguments) -> Registry:
     return Registry(spark, Site.under(args.site).registry)
 
 
-def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
+def _stream_job(spark: SparkSession, args: Arguments, buyers: CurrentIds) -> StreamJob:
     folder = f"{args.site}/streams/{args.name}"
     self_contained = {
         "signup-counts": SignupCounts,
         "matches": PurchaseMatches,
         "receipts": ReceiptIngest,
         "offers": OfferPublisher,
+        "unreachable": partial(UnreachableIds, min_days=args.min_days),
     }
     if args.name in self_contained:
         return self_contained[args.name](spark, folder)
     if not args.data:
         raise CampaignError(f"the {args.name} stream needs --data")
-    tables = CampaignData(spark, args.data)
+    tables = Tables(spark, args.data)
     if args.name == "buyers":
         return LiveBuyers(folder, tables.client_cards, tables.receipts)
-    registry, buyers = _registry(spark, args), known_buyers(tables)
+    registry = _registry(spark, args)
     if args.name == "enrollment":
         return Enrollment(folder, registry, buyers)
     day_folder = f"{folder}/{args.as_of}"
-    return FirstRoundOffers(day_folder, registry.read(), buyers, tables.offer_sheet, args.as_of)
+    return FirstRoundOffers(day_folder, registry.read, buyers, tables.offer_sheet, args.as_of)
 
 
 def _print_counts(rows: DataFrame, column: str) -> None:
@@ -215,6 +273,17 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     options.add_argument("--max-batch-bytes", type=int)
+    options.add_argument("--buyer-table", help="stored buyer table to read for every batch")
+    options.add_argument(
+        "--buyer-minutes",
+        type=float,
+        default=BUYERS_MAX_AGE / timedelta(minutes=1),
+        help="without a buyer table, search the purchases again after this long",
+    )
+    options.add_argument("--min-days", type=int, default=MIN_FAILED_DAYS, help="of failed attempts")
+
+    options = command(reconcile, data=data, output="folder for the differences and the rejects")
+    options.add_argument("--as-of", type=date.fromisoformat, default=date.today())
 
     options = command(report, data=data)
     options.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))

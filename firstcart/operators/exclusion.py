@@ -9,6 +9,8 @@ from firstcart.operators.customers import identified
 from firstcart.operators.joins import lookup
 from firstcart.storage.folders import materialize
 
+NULL_BUYER_WARNING = "A card without an ID has an online purchase; no customer is eligible."
+
 _log = logging.getLogger(__name__)
 
 
@@ -27,7 +29,7 @@ class BuyerExclusion:
         self._count, with_id = self.buyers.agg(F.count("*"), F.count("push_id")).first()
         self.blocks_everyone = with_id < self._count
         if self.blocks_everyone:
-            _log.warning("A card without an ID has an online purchase; no customer is eligible.")
+            _log.warning(NULL_BUYER_WARNING)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The non-buyers' ``rows``. A null ID passes only while there are no buyers at all."""

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from firstcart.functions.dates import midnight
 from firstcart.operators.customers import card_rows
+from firstcart.operators.frames import stack
 from firstcart.operators.joins import frequent_keys, lookup, matching, salted_join
+from firstcart.operators.keys import KeySet
+from firstcart.storage.folders import materialize
 
 
 def numbered(rows: DataFrame) -> DataFrame:
@@ -47,6 +50,19 @@ def find_buyers(directory: DataFrame, receipts: DataFrame, sales: DataFrame) ->
     return holders.select("push_id").distinct()
 
 
+def buyers_among(
+    customers: DataFrame, directory: DataFrame, receipts: DataFrame, sales: DataFrame
+) -> DataFrame:
+    """Those of ``find_buyers`` that can affect ``customers``: their own IDs, and a null one.
+
+    The receipts are reduced to the cards of these IDs before they are shuffled to meet the sales.
+    """
+    cards = carded(directory).select("push_id", "card_number")
+    cards = stack(matching(cards, customers, "push_id"), cards.where("push_id IS NULL"))
+    cards = materialize(cards, "relevant-cards")
+    return find_buyers(cards, KeySet(cards, "card_number").screen(receipts), sales)
+
+
 def first_purchases(
     directory: DataFrame, receipts: DataFrame, sales: DataFrame, seen_by: date | None = None
 ) -> DataFrame:

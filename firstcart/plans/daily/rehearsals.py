@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from firstcart.functions.cells import label_of
 from firstcart.functions.dates import day_of
-from firstcart.operators.customers import identified
+from firstcart.operators.customers import day_one_rows, identified
 from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.frames import stack
-from firstcart.operators.purchases import find_buyers
+from firstcart.operators.purchases import buyers_among, find_buyers
+from firstcart.operators.recipients import due_signups
 from firstcart.plans.daily.run import Site, enroll_days, run_day
 from firstcart.plans.data import CampaignData
 from firstcart.settings import (
@@ -46,7 +47,6 @@ class Rehearsal:
         self.folder = scratch_folder(spark, "rehearsal")
         self.site = Site.under(self.folder)
         self.registry = Registry.starting_from(self.data.registry, self.site.registry)
-        self._exclusion = BuyerExclusion(self.data.buyers)
 
     def run(
         self,
@@ -57,12 +57,19 @@ class Rehearsal:
         """Run ``rounds`` here, by default with the source's live worksheet."""
         read_offer_sheet = read_offer_sheet or (lambda: self.data.offer_sheet)
         directory = self.data.client_cards
-        return run_day(directory, self._exclusion, read_offer_sheet, self.site, as_of, rounds)
+        exclusion = self._exclusion_for(due_signups(directory, as_of, rounds))
+        return run_day(directory, exclusion, read_offer_sheet, self.site, as_of, rounds)
 
     def enroll(self, first_run: date, last_run: date) -> DataFrame:
         """Do only the enrollment of the given run days here, and return the added IDs."""
         directory = self.data.client_cards
-        return enroll_days(directory, self._exclusion, self.registry, first_run, last_run)
+        exclusion = self._exclusion_for(day_one_rows(directory, first_run, last_run))
+        return enroll_days(directory, exclusion, self.registry, first_run, last_run)
+
+    def _exclusion_for(self, customers: DataFrame) -> BuyerExclusion:
+        data = self.data
+        buyers = buyers_among(customers, data.client_cards, data.receipts, data.online_sales)
+        return BuyerExclusion(buyers)
 
 
 def round_one(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:

@@ -37,7 +37,7 @@ class Site:
 
 def run_day(
     directory: DataFrame,
-    exclusion: BuyerExclusion,
+    exclusion: BuyerExclusion | None,
     read_offer_sheet: Callable[[], DataFrame],
     site: Site,
     as_of: date,
@@ -51,7 +51,8 @@ def run_day(
 
     Args:
         directory: ``push_id`` and ``createdate``, a time or a date, of the customers' cards.
-        exclusion: The buyers, from ``find_buyers`` or from the stored buyer table.
+        exclusion: The buyers, from ``buyers_among`` or from the stored buyer table. It is ``None``
+            if ``directory`` holds only non-buyers, as when a database has selected them.
         read_offer_sheet: Gives the grid of the offer worksheet.
 
     Raises:
@@ -63,7 +64,9 @@ def run_day(
     if not enrolls:
         registry.require()
 
-    due = exclusion.apply(due_signups(directory, as_of, rounds))
+    due = due_signups(directory, as_of, rounds)
+    if exclusion:
+        due = exclusion.apply(due)
     if enrolls:
         due = materialize(due, "due")
         registry.enroll(day_one_rows(due, as_of))

@@ -1,6 +1,10 @@
 """Jobs on the feed of directory rows. Its order and batching change no result."""
 
-from datetime import date
+import math
+import time
+from collections.abc import Callable
+from contextlib import ExitStack, closing
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import arrived_in_time, day_of, day_one
 from firstcart.functions.schedule import in_window
-from firstcart.operators.customers import dated, day_one_rows, distinct_ids
+from firstcart.operators.customers import dated, day_one_rows
 from firstcart.operators.frames import spread_for_writing, stack
 from firstcart.operators.joins import lookup, matching
+from firstcart.operators.keys import KeySet
 from firstcart.operators.offers import live_offers
 from firstcart.operators.outcomes import with_enrollment
 from firstcart.operators.recipients import due_signups, with_offer
@@ -20,16 +25,21 @@ from firstcart.settings import AS_OF, ROUND_ONE
 from firstcart.sources.exports import LIST_KEYS
 from firstcart.sources.registry import Registry
 from firstcart.sources.tables import Source, Tables
-from firstcart.storage.folders import materialize, scratch_folder
+from firstcart.storage.folders import materialized, scratch_folder
 from firstcart.storage.stored_table import StoredTable, last_commit_wins
 from firstcart.streaming.feeds import Inbox, StreamJob, first_sightings, replay
 
+BUYERS_MAX_AGE = timedelta(minutes=15)
+
 SIGNUP_KEY = ["push_id", "createdate"]
 
 DUE_SCHEMA = "push_id bigint, createdate timestamp_ntz, round_no int, audience int, step int"
 RECIPIENTS_SCHEMA = "push_id bigint, createdate timestamp_ntz, audience int, step int, offer string"
 COUNTS_SCHEMA = "signup_date date, audience int, signups bigint, on_time bigint, late bigint"
 
+# Gives the ``push_id``s of a list as it is now. The jobs ask again for every batch.
+CurrentIds = Callable[[], DataFrame]
+
 
 class Enrollment(StreamJob):
     """Enrolls each non-buyer whose sign-up arrives before the run of its day one.
@@ -39,7 +49,7 @@ class Enrollment(StreamJob):
     """
 
     def __init__(
-        self, folder: str, registry: Registry, buyers: DataFrame, last_run: date | None = None
+        self, folder: str, registry: Registry, buyers: CurrentIds, last_run: date | None = None
     ):
         super().__init__(registry.spark, folder)
         self._registry, self._buyers, self._last_run = registry, buyers, last_run
@@ -54,25 +64,25 @@ class Enrollment(StreamJob):
         return self._registry.read()
 
     def _enroll(self, batch: DataFrame, _number: int) -> None:
-        self._registry.enroll(distinct_ids(batch).join(self._buyers, "push_id", "left_anti"))
+        self._registry.enroll(batch, unless_in=self._buyers())
 
 
 class FirstRoundOffers(StreamJob):
     """Lists the first-round recipients of ``as_of`` as their directory rows arrive, each once.
 
     A due sign-up of an ID outside the registry waits, because a row that enrolls the ID may still
-    come. Only that day's due sign-ups are kept.
+    come. Only that day's due sign-ups are kept, and a batch looks only at those of its own IDs.
     """
 
     def __init__(
         self,
         folder: str,
-        registry: DataFrame,
-        buyers: DataFrame,
+        registry: CurrentIds,
+        buyers: CurrentIds,
         offer_sheet: DataFrame,
         as_of: date,
     ):
-        super().__init__(registry.sparkSession, folder)
+        super().__init__(offer_sheet.sparkSession, folder)
         self._registry, self._buyers, self._as_of = registry, buyers, as_of
         self._offers = live_offers(offer_sheet, [ROUND_ONE])
         self._due = StoredTable(self.spark, f"{folder}/due", DUE_SCHEMA)
@@ -88,13 +98,12 @@ class FirstRoundOffers(StreamJob):
         return self._recipients.read()
 
     def _list(self, batch: DataFrame, number: int) -> None:
-        arrived = due_signups(batch, self._as_of, [ROUND_ONE])
-        arrived = lookup(arrived, self._buyers, "push_id", "left_anti")
-        self._due.append(arrived.join(self._due.read(), SIGNUP_KEY, "left_anti"), number)
-
-        due = self._due.read()
-        enrolled = stack(self._registry, day_one_rows(due, self._as_of))
-        waiting = due.join(self._recipients.read(), SIGNUP_KEY, "left_anti")
+        arrived = self._due.append(due_signups(batch, self._as_of, [ROUND_ONE]), number)
+        ids = KeySet(arrived, "push_id")
+        due = self._due.read(keep=ids.screen).distinct()
+        waiting = due.join(self._recipients.read(keep=ids.screen), SIGNUP_KEY, "left_anti")
+        waiting = lookup(waiting, ids.screen(self._buyers()), "push_id", "left_anti")
+        enrolled = stack(ids.screen(self._registry()), day_one_rows(due, self._as_of))
         released = with_offer(matching(waiting, enrolled, "push_id"), self._offers)
         self._recipients.append(spread_for_writing(released, LIST_KEYS), number)
 
@@ -140,25 +149,43 @@ class SignupCounts(StreamJob):
             self._counts.append(changed, number)
 
 
-def known_buyers(data: CampaignData) -> DataFrame:
-    """The buyers of the whole tables, computed once instead of for every batch."""
-    return materialize(data.buyers, "buyers")
+class KnownBuyers:
+    """The buyers of ``source``, which is read anew once they are older than ``max_age``."""
+
+    def __init__(self, spark: SparkSession, source: Source, max_age: timedelta = BUYERS_MAX_AGE):
+        self._spark, self._source, self._max_age = spark, source, max_age
+        self._stored, self._buyers, self._expires = ExitStack(), None, -math.inf
+
+    def __call__(self) -> DataFrame:
+        if time.monotonic() >= self._expires:
+            self._stored.close()
+            buyers = CampaignData(self._spark, self._source).buyers
+            self._buyers = self._stored.enter_context(materialized(buyers, "buyers"))
+            self._expires = time.monotonic() + self._max_age.total_seconds()
+        return self._buyers
+
+    def close(self) -> None:
+        """Free the stored copy."""
+        self._stored.close()
+        self._expires = -math.inf
 
 
 def enroll_stream(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The registry after ``Enrollment`` has seen the whole directory, with the new IDs marked."""
     data, folder = CampaignData(spark, source), scratch_folder(spark, "enrollment")
     registry = Registry.starting_from(data.registry, f"{folder}/registry")
-    job = Enrollment(folder, registry, known_buyers(data), last_run=as_of)
-    stored = with_enrollment(replay(job, client_cards=data.client_cards), data.registry)
+    with closing(KnownBuyers(spark, source)) as buyers:
+        job = Enrollment(folder, registry, buyers, last_run=as_of)
+        stored = with_enrollment(replay(job, client_cards=data.client_cards), data.registry)
     return stored.selectExpr("push_id", "NOT is_enrolled AS is_new")
 
 
 def round_one_stream(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """The recipients after ``FirstRoundOffers`` has seen the whole directory."""
     data, folder = CampaignData(spark, source), scratch_folder(spark, "first-round")
-    job = FirstRoundOffers(folder, data.registry, known_buyers(data), data.offer_sheet, as_of)
-    return replay(job, client_cards=data.client_cards)
+    with closing(KnownBuyers(spark, source)) as buyers:
+        job = FirstRoundOffers(folder, lambda: data.registry, buyers, data.offer_sheet, as_of)
+        return replay(job, client_cards=data.client_cards)
 
 
 def signup_counts_stream(spark: SparkSession, source: Source) -> DataFrame:

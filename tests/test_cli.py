@@ -3,6 +3,7 @@
 import pytest
 
 from firstcart.cli import main
+from firstcart.plans.messaging.sends import rejected_attempts
 from firstcart.settings import AS_OF, OFFER_TAB
 from firstcart.sources.exports import read_upload_lists
 from firstcart.sources.registry import Registry
@@ -56,6 +57,30 @@ def test_the_stored_buyer_table_can_replace_the_purchases(spark, work):
     assert rows_of(read_upload_lists(spark, work / "site/upload_lists")) == [(1, 1, 2)]
 
 
+def test_a_null_buyer_in_the_stored_table_empties_the_lists_too(spark, work):
+    write_tables(work / "later", client_cards=[(None, 2, ago(9), ago(0))])
+    for number, load in enumerate(["data", "later"]):
+        assert run(work, "load-buyers", f"--number={number}", data=load, output="buyers") == 0
+    assert daily(work, buyer_table="buyers") == 0
+    assert rows_of(read_upload_lists(spark, work / "site/upload_lists")) == []
+
+
+def test_a_reconciliation_stores_its_differences_and_rejects(spark, tmp_path, capsys):
+    day_one = ago(1, "08:00")
+    log = [(1, day_one, "sent"), (2, day_one, "sent"), (2, day_one, "sent"), (3, day_one, "failed")]
+    log += [(5, day_one, "SENT"), (9, day_one, "sent"), (9, ago(0), "sent"), (None, day_one, "sent")]
+    write_tables(
+        tmp_path / "data",
+        client_cards=[(push_id, None, ago(2), ago(2)) for push_id in (1, 2, 3, 5)],
+        message_log=[(n, push_id, 1, 1, *rest) for n, (push_id, *rest) in enumerate(log)] * 2,
+    )
+    assert run(tmp_path, "reconcile", f"--as-of={AS_OF}", data="data", output="out") == 0
+    issues = ("failed", "surplus", "unexpected", "unsent")
+    assert capsys.readouterr().out == "".join(f"issue {issue}: 1\n" for issue in issues)
+    rejected = rejected_attempts(spark, tmp_path / "out").read().select("message_id", "reason")
+    assert rows_of(rejected) == [(4, "unknown_status"), (7, "null_push_id")]
+
+
 def test_the_upkeep_commands_report_what_they_did(work, capsys):
     (work / "copies").mkdir()
     (work / "copies" / "old.csv").write_text("push_id\n3.0\n")

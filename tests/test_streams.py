@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result under any delivery, and across stops."""
 
+from contextlib import closing
 from datetime import timedelta
 from itertools import product
 
@@ -13,7 +14,7 @@ from firstcart.settings import AS_OF
 from firstcart.sources.registry import Registry
 from firstcart.statements import statement_of
 from firstcart.storage import folders
-from firstcart.streaming import matching, offers, purchases, signups
+from firstcart.streaming import matching, offers, purchases, reachability, signups
 from firstcart.streaming.feeds import Inbox
 from tests.builders import ago, saved, worksheet, write_tables
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -21,12 +22,12 @@ from tests.compare import assert_same_table, rows_of, run_sql
 
 def enrollment(spark, tables, folder):
     registry = Registry.starting_from(tables.registry, folder / "registry")
-    return signups.Enrollment(folder, registry, signups.known_buyers(tables), AS_OF)
+    return signups.Enrollment(folder, registry, lambda: tables.buyers, AS_OF)
 
 
 def first_round(spark, tables, folder):
-    buyers = signups.known_buyers(tables)
-    return signups.FirstRoundOffers(folder, tables.registry, buyers, tables.offer_sheet, AS_OF)
+    lists = (lambda: tables.registry), (lambda: tables.buyers)
+    return signups.FirstRoundOffers(folder, *lists, tables.offer_sheet, AS_OF)
 
 
 def live_buyers(spark, tables, folder):
@@ -50,6 +51,11 @@ JOBS = {
         ["receipts", "online_sales"],
         matching.purchase_match_stream,
     ),
+    "unreachable": (
+        alone(reachability.UnreachableIds),
+        ["message_log"],
+        reachability.unreachable_ids_stream,
+    ),
 }
 
 
@@ -63,13 +69,14 @@ def third_of(rows, part):
 def test_shuffled_deliveries_with_stops(
     spark, tangled, tmp_path, monkeypatch, build, feeds, report
 ):
-    create_marker = folders.create_marker
+    commit_step = "move_file" if build is enrollment else "create_marker"
+    commit = getattr(folders, commit_step)
 
     def stop_before_committing(*_):
         raise InterruptedError
 
     def stop_after_committing(*arguments):
-        create_marker(*arguments)
+        commit(*arguments)
         raise InterruptedError
 
     tables, inbox = CampaignData(spark, tangled), Inbox(spark, tmp_path / "inbox")
@@ -80,7 +87,7 @@ def test_shuffled_deliveries_with_stops(
             inbox.deliver(feed, third_of(getattr(tables, feed), part))
         if stop:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(folders, "create_marker", stop)
+                patch.setattr(folders, commit_step, stop)
                 job.start(inbox).awaitTermination()
         job.start(inbox).awaitTermination()
 
@@ -131,6 +138,31 @@ def test_a_waiting_signup_is_released_when_its_id_is_enrolled(spark, tmp_path):
     assert list((tmp_path / "job" / "recipients").glob("*/step=6/audience=2/*.parquet"))
 
 
+def test_a_long_running_job_learns_of_later_buyers(spark, tmp_path):
+    now = ago(0)
+    tables = {"client_cards": [(1, 1, now, now)], "receipts": [(10, 1, now, None, now)]}
+    source = write_tables(tmp_path, **tables)
+    patient, eager = (signups.KnownBuyers(spark, source, timedelta(hours=n)) for n in (1, 0))
+    with closing(patient), closing(eager):
+        assert rows_of(patient()) == rows_of(eager()) == []
+        write_tables(tmp_path, online_sales=[(10, 1, now)], **tables)
+        assert (rows_of(patient()), rows_of(eager())) == ([], [(1,)])
+
+
+def test_a_late_success_cancels_just_the_failures_up_to_it(spark, tmp_path):
+    job = reachability.UnreachableIds(spark, tmp_path / "job", min_days=2)
+    inbox = Inbox(spark, tmp_path / "inbox")
+    failures = [(ago(9), "failed"), (ago(7), "failed"), (ago(7, "09:00"), "failed"), (ago(5), "failed")]
+    listed = []
+    for number, batch in enumerate([failures, [(ago(7), "sent")], [(ago(6), "sent")]]):
+        log = [(10 * number + n, 1, None, None, *attempt) for n, attempt in enumerate(batch)]
+        source = write_tables(tmp_path / str(number), message_log=log)
+        inbox.deliver("message_log", CampaignData(spark, source).message_log)
+        job.start(inbox).awaitTermination()
+        listed.append(rows_of(job.result()))
+    assert listed == [[(1, None, ago(9), 3)], [(1, ago(7), ago(7, "09:00"), 2)], []]
+
+
 def test_unnumbered_receipts_are_set_aside_batch_by_batch(spark, tangled, tmp_path):
     receipts = CampaignData(spark, tangled).receipts
     inbox = Inbox(spark, tmp_path / "inbox", max_batch_bytes=1)
