@@ -52,6 +52,7 @@ class _Branch:
     parent: "_Branch | None" = None
     ancestors: tuple = ((0, False),)
     is_hinted: bool = False
+    is_header: bool = False
     in_article: bool = False
     has_title: bool = False
     holds_title: bool = False
@@ -90,8 +91,10 @@ def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     for branch in branches[1:]:
         # A form or a "with-sidebar" class around the whole article says nothing about its text.
         holds_most = 2 * branch.chars_below > branches[0].chars_below
-        is_wrapper = branch.holds_main or (branch.holds_title and holds_most)
-        branch.is_hinted = branch.parent.is_hinted or (branch.is_hinted and not is_wrapper)
+        is_wrapper = branch.holds_main or (branch.holds_title and (holds_most or branch.in_article))
+        heads_site = branch.is_header and not (branch.in_article or branch.holds_title)
+        is_hinted = (branch.is_hinted or heads_site) and not is_wrapper
+        branch.is_hinted = branch.parent.is_hinted or is_hinted
 
     def leaf(branch: _Branch) -> int:
         return branch.path + branch.is_hinted
@@ -128,12 +131,13 @@ class _Reader(HTMLParser):
         named = {name: value or "" for name, value in attrs}
         self._in_link |= tag == "a" and "href" in named
         around = self._open[-1]
-        is_unseen = tag in _UNSEEN or "hidden" in named or _HIDING_STYLE.search(named.get("style", ""))
+        is_hidden = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
+        is_unseen = tag in _UNSEEN or is_hidden
         branch = around.branch if is_unseen else self._branch_of(tag, named, around)
         if tag in _BLOCKS or is_unseen or branch is not around.branch or self._open_tags[tag]:
             if branch is not around.branch:
                 self.end_block()
-            self._open.append(_Element(tag, branch, around.is_unseen or bool(is_unseen)))
+            self._open.append(_Element(tag, branch, around.is_unseen or is_unseen))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -171,10 +175,9 @@ class _Reader(HTMLParser):
         parent = around.branch
         names = " ".join([named.get("class", ""), named.get("id", ""), named.get("role", "")])
         words = {word.lower() for word in _NAME_PARTS.findall(names)}
-        is_header = (tag == "header" or "header" in words) and not parent.in_article
         # The id of a heading or paragraph is a link target that is made from its own words.
         is_named = tag in _LAYOUT or "class" in named or "role" in named or tag == "td"
-        is_hinted = tag in _HINT_TAGS or (is_named and (is_header or bool(words & _HINT_WORDS)))
+        is_hinted = tag in _HINT_TAGS or (is_named and bool(words & _HINT_WORDS))
         if tag not in _BLOCKS and (not is_hinted or self._open_tags["pre"]):
             return parent
         parent.children.append(tag)
@@ -191,8 +194,8 @@ class _Reader(HTMLParser):
             is_main = tag == "main" or named.get("role") == "main"
             is_article = is_main or tag == "article"
             ancestors = (*parent.ancestors, (path, is_article))
-            in_article = parent.in_article or is_article
+            is_header, in_article = "header" in {tag, *words}, parent.in_article or is_article
             self.branches[path] = _Branch(
-                path, parent, ancestors, is_hinted, in_article, holds_main=is_main
+                path, parent, ancestors, is_hinted, is_header, in_article, holds_main=is_main
             )
         return self.branches[path]

@@ -23,9 +23,10 @@ from firstcart.storage.folders import materialize
 # A node goes if its importance is below this share of that of the site's richest node.
 MIN_IMPORTANCE = 0.3
 
-# A page is cut down to the deepest branch that holds its title and this share of its information.
-# A smaller share is enough for a branch that the markup calls the article.
-MAIN_SHARE = 0.75
+# A page is cut down to the deepest branch that holds its title, if it has one, and enough of its
+# information. Less is enough with a title, and still less if the markup calls it the article.
+UNTITLED_SHARE = 0.8
+TITLED_SHARE = 0.6
 ARTICLE_SHARE = 0.4
 
 # On a site of mere copies nothing varies. With this floor, its nodes are still ranked by size.
@@ -54,7 +55,9 @@ def extract_main_text(
         return list(zip(*map(outline, decoded)))
 
     site = F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)))
-    outlines = with_text_columns(pages, OUTLINE, lambda: outlines_of, "html", keep=["page_id", "url"])
+    outlines = with_text_columns(
+        pages, OUTLINE, lambda: outlines_of, "html", keep=["page_id", "url"]
+    )
     layout = F.xxhash64(site, "branches.path", "branches.has_title")
     outlines = materialize(outlines.withColumns({"site": site, "layout": layout}), "outlines")
 
@@ -150,8 +153,8 @@ def _kept_paths(outlines: DataFrame, important: DataFrame, use_hints: bool) -> D
     page = Window.partitionBy("layout")
     share = F.col("information") / F.max("information").over(page)
     is_article = F.col("branch.is_article") & use_hints & (share >= ARTICLE_SHARE)
-    is_main = (share >= MAIN_SHARE) & (F.col("has_title") == F.max("has_title").over(page))
-    merit = F.struct(is_article, is_article | is_main, "depth", "information", "branch")
+    is_main = share >= F.when(F.col("has_title"), TITLED_SHARE).otherwise(UNTITLED_SHARE)
+    merit = F.struct(is_article, is_article | is_main, "has_title", "depth", share, "branch")
     return (
         branches.withColumn("merit", merit)
         .groupBy("layout")

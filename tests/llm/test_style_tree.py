@@ -13,11 +13,12 @@ from firstcart.llm.style_tree import extract_main_text
 from tests.llm.corpus import cluttered, prose, table, unordered
 
 PAGES = "page_id bigint, url string, html string"
+FRAGMENTS = "<p> </p> <td> <a </a> <nav> </nav> <!-- <![ &# < > x ' <svg>".split()
 
 
 def article(n):
     blocks = [prose(n, 5), *[prose(1000 * n + k, 60) for k in range(1, 2 + n % 4)]]
-    return f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}" for block in blocks[1:]), " ".join(blocks)
+    return "<p>".join([f"<h1>{blocks[0]}</h1>", *blocks[1:]]), " ".join(blocks)
 
 
 def unnamed_boxes(n, body):
@@ -33,12 +34,18 @@ def table_layout(n, body):
     return f"<table><tr><td>{prose(-3, 90)}<td>{body}<tr><td>{prose(-4, 20)}</table>"
 
 
+def unnamed_comments(n, body):
+    title, rest = body.split("</h1>")
+    comments = "".join(f"<div>{prose(n + k / 10, 20)}</div>" for k in range(3))
+    return f"<div><header>{title}</h1></header><div>{rest}</div></div><div>{comments}</div>"
+
+
 def named_parts(n, body):
     """Everything differs from page to page, so only the markup can tell."""
     return (
         f"<form><header>{prose(n + 1, 4)}</header><div class='page with-sidebar'>"
         f"<nav>{prose(n + 2, 9)}</nav><div id=cookieNotice>{prose(n + 3, 9)}</div>"
-        f"<article>{body}<div class='ad-slot'>{prose(n + 4, 9)}</div></article>"
+        f"<article class=has-ads>{body}<div class='ad-slot'>{prose(n + 4, 9)}</div></article>"
         f"<section id=comments><article>{prose(n + 5, 900)}</article></section>"
         f"<aside>{prose(n + 6, 50)}</aside></div><footer>{prose(n + 7, 9)}</footer></form>"
     )
@@ -50,7 +57,8 @@ def site(host, layout, numbers):
 
 
 def check(spark, pages, **options):
-    found = extract_main_text(cluttered(table(spark, [page[:3] for page in pages], PAGES)), **options)
+    rows = cluttered(table(spark, [page[:3] for page in pages], PAGES))
+    found = extract_main_text(rows, **options)
     assert unordered(found) == unordered([(n, url, text) for n, url, _, text in pages])
 
 
@@ -66,6 +74,7 @@ def test_entropy_alone_removes_each_sites_template(spark):
 def test_markup_decides_where_a_site_gives_no_evidence(spark):
     long_text = prose(0, 200_000)
     pages = site("one.example", named_parts, [100]) + site("many.example", named_parts, range(9))
+    pages += site("talk.example", unnamed_comments, range(40, 48))
     pages += site("copies.example", named_parts, [200]) * 3
     pages += [
         (None, None, "<p>No host</p>", "No host"),
@@ -108,7 +117,7 @@ def test_blocks_hold_the_visible_text(markup, blocks):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <td> <a </a> <nav> </nav> <!-- <![ &# < > x ' <svg>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_has_an_outline(fragments):
     blocks, branches = outline("".join(fragments))
     assert {path for path, _ in blocks} == {branch[0] for branch in branches}
