@@ -32,11 +32,6 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(start, end - start)
 
 
-def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow schema of the batches that a task must return for the columns ``ddl``."""
-    return to_arrow_schema(StructType.fromDDL(ddl))
-
-
 def other_columns(rows: DataFrame, *names: str) -> list[Column]:
     """The columns of ``rows`` except ``names``, whatever characters their own names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.drop(*names).columns]

@@ -2,16 +2,18 @@ WITH
 texts AS (
     SELECT is_item, id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
            ) AS words
     FROM (
-        SELECT false AS is_item, doc_id AS id, text FROM documents
+        SELECT false AS is_item, doc_id AS id, coalesce(text, '') AS text FROM documents
         UNION ALL
         SELECT true, item_id, text FROM benchmark
     )
 ),
-lengths AS (SELECT DISTINCT least(len(words), 13) AS length FROM texts WHERE is_item AND words != []),
+lengths AS (
+    SELECT DISTINCT least(len(words), 13) AS length FROM texts WHERE is_item AND words != []
+),
 words AS (
     SELECT is_item, id, len(words) AS n_words,
            unnest(words) AS word, generate_subscripts(words, 1) AS start

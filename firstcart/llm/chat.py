@@ -175,8 +175,8 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
         )
         .withColumn("formatted", F.concat(F.lit(template.begin), F.array_join("turns.piece", "")))
     )
-    parsed = template.parse(F.col("formatted"))
-    is_same = F.transform(parsed, lambda t: F.xxhash64(t.role, t.text)) == F.col("turns.source_hash")
+    parsed = F.transform(template.parse(F.col("formatted")), lambda t: F.xxhash64(t.role, t.text))
+    is_same = parsed == F.col("turns.source_hash")
     failure = F.raise_error(F.format_string("conversation %s doesn't parse back", "conv_id"))
     return conversations.select(
         "conv_id",

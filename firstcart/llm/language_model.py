@@ -36,6 +36,7 @@ _PRIOR_PIECES = 1000
 # The end of a text is counted as the empty word.
 _END = b""
 
+_SCORES = "n_tokens bigint, n_common bigint, log_common double, score double, rare array<binary>"
 _BYTES_PER_ENTRY = 20
 _COUNTING_SLICE_BYTES = 4 << 20
 _LATTICE_SLICE_BYTES = 128 << 10
@@ -147,8 +148,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         return score
 
-    columns = "n_tokens bigint, n_common bigint, log_common double, score double, rare array<binary>"
-    scored = with_text_columns(docs, columns, prepare, "text", _COUNTING_SLICE_BYTES, ["doc_id"])
+    scored = with_text_columns(docs, _SCORES, prepare, "text", _COUNTING_SLICE_BYTES, ["doc_id"])
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare_words = scored.select("row", F.explode("rare").alias("word"))
     rare_sums = (
@@ -196,4 +196,4 @@ def _expected_counts(vocabulary: DataFrame, pieces: Pieces) -> np.ndarray:
 
 def _log_likelihoods(words: pa.Array, pieces: Pieces) -> np.ndarray:
     parts = slices([pa.record_batch({"word": words})], _LATTICE_SLICE_BYTES)
-    return np.concatenate([[], *[Lattice(part["word"], pieces).log_likelihoods() for part in parts]])
+    return np.hstack([[], *[Lattice(part["word"], pieces).log_likelihoods() for part in parts]])

@@ -35,7 +35,7 @@ class Pieces:
 
     @classmethod
     def weighted(cls, edges: np.ndarray, weights: np.ndarray, reserved: float = 0) -> "Pieces":
-        """The pieces in proportion to their nodes' ``weights``, leaving ``reserved`` weight over."""
+        """The pieces in proportion to their nodes' ``weights``, leaving ``reserved`` over."""
         with np.errstate(divide="ignore"):
             return cls(edges, np.log(weights / (weights.sum() + reserved)))
 

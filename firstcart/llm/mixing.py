@@ -104,7 +104,9 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ordered.select("source", F.lit(list(cycle))[rank % len(cycle)].alias("weight"))
 
 
-def fit_counts(lengths: np.ndarray, available: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
+def fit_counts(
+    lengths: np.ndarray, available: np.ndarray, budget: int, seed: int = 0
+) -> np.ndarray:
     """How many of the ``available`` documents of each of the ascending ``lengths`` fill ``budget``.
 
     The knapsack's table grows with the longest document, and not with the budget.
@@ -122,7 +124,9 @@ def fit_counts(lengths: np.ndarray, available: np.ndarray, budget: int, seed: in
     return counts + closest_subset(lengths, available - counts, budget - taken, seed)
 
 
-def closest_subset(lengths: np.ndarray, available: np.ndarray, budget: int, seed: int) -> np.ndarray:
+def closest_subset(
+    lengths: np.ndarray, available: np.ndarray, budget: int, seed: int = 0
+) -> np.ndarray:
     """The bounded knapsack: counts whose total is nearest to ``budget``, the lower one on a tie."""
     # Bundles of 1, 2, 4, ... documents add up to any count. A total above twice the budget is
     # further from it than taking nothing.

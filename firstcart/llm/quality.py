@@ -56,7 +56,9 @@ class Rules:
     min_log_ratio: float = -0.22
 
 
-def fit_log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED) -> np.ndarray:
+def fit_log_ratios(
+    docs: DataFrame, trusted: DataFrame, max_trusted: int = MAX_TRUSTED
+) -> np.ndarray:
     """Per bucket, the log of its probability in trusted text over that in all of ``docs``.
 
     The raw side counts every row of ``docs``. The trusted side counts those whose ``doc_id`` is in
@@ -108,7 +110,8 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, rules: Rules = Rules(
 
 def drop_low_quality(docs: DataFrame, log_ratios: np.ndarray, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``judge_quality`` keeps."""
-    return _judged(docs, log_ratios, rules, F.struct("*").alias("row")).where("kept").select("row.*")
+    verdicts = _judged(docs, log_ratios, rules, F.struct("*").alias("row"))
+    return verdicts.where("kept").select("row.*")
 
 
 def _judged(docs: DataFrame, log_ratios: np.ndarray, rules: Rules, keep: Column | str) -> DataFrame:

@@ -74,13 +74,13 @@ class _Counts(dict):
 
     def __init__(self, tokenizer: Tokenizer, whole: frozenset[str]):
         normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._tokenizer = tokenizer
         self._whole = whole
         self._normalize = normalizer.normalize_str if normalizer else str
         self._split = splitter.pre_tokenize_str if splitter else lambda text: [(text, None)]
         self._merge = tokenizer.model.tokenize
-        self._added_token = re.compile("|".join(added)) if added else None
+        self._added_token = re.compile("|".join(map(re.escape, added))) if added else None
 
     def of_text(self, text: str) -> int:
         # Added tokens have matching rules of their own, such as swallowing the spaces around them.

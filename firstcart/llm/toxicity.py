@@ -154,7 +154,8 @@ def _estimate(bigrams: DataFrame) -> KneserNey:
     bigram, total = F.col("bigram"), F.col("ordinary") + F.col("toxic")
     in_class = [F.count_if(F.col(name) > 0) for name in _CLASSES]
     stems, stem_counts = fetch(bigrams.groupBy(bigram.bitwiseAND(_STEM_MASK)).agg(*in_class))
-    contexts, context_counts = fetch(bigrams.groupBy(F.shiftright(bigram, STEM_BITS)).sum(*_CLASSES))
+    by_context = bigrams.groupBy(F.shiftright(bigram, STEM_BITS))
+    contexts, context_counts = fetch(by_context.sum(*_CLASSES))
     frequent = bigrams.where(total >= MIN_BIGRAM_COUNT).orderBy(total.desc(), bigram)
     kept, kept_counts = fetch(frequent.limit(MAX_BIGRAMS))
 

@@ -45,7 +45,8 @@ def test_every_occurrence_of_every_window_is_found(spark, window):
     for doc_id in range(200):
         parts = []
         for _, text in draw.sample(items, 3):
-            copied = (text or "").split()[draw.choice([0, 0, 1, 5]) :][: draw.choice([12, 13, 14, 99])]
+            skipped, length = draw.choice([0, 0, 1, 5]), draw.choice([12, 13, 14, 99])
+            copied = (text or "").split()[skipped : skipped + length]
             parts += [prose(draw.random(), draw.choice([0, 3, 200])), " -\n".join(copied).title()]
         docs.append((doc_id, " ".join(parts)))
     # One window that is spread over the end of a document and the start of the next.

@@ -56,7 +56,7 @@ def test_scores_equal_plain_counting_however_many_words_are_broadcast(spark, pri
     training = odd_documents() + [(n, prose(n, 50).title()) for n in range(20)]
     docs = training + [(n, prose(n, 50) + " unseen Unseen") for n in range(20, 30)]
     model = fit_language_model(cluttered(table(spark, training)), prior, 1, common_bytes)
-    assert np.exp(model.pieces.log_probs).sum() + math.exp(model.log_prob_of_end) == pytest.approx(1)
+    assert np.exp([*model.pieces.log_probs, model.log_prob_of_end]).sum() == pytest.approx(1)
 
     def tokens_of(text):
         return [*(text or "").encode().lower().split(), None]
@@ -69,7 +69,7 @@ def test_scores_equal_plain_counting_however_many_words_are_broadcast(spark, pri
         base = sum(math.log10((counts[token] + 1) / total) for token in tokens)
         words = Lattice(pa.array(tokens[:-1], pa.binary()), model.pieces).log_likelihoods()
         score = float(words.sum() + model.log_prob_of_end) / math.log(10)
-        expected.append((doc_id, len(tokens), sum(token in counts for token in tokens), base, score))
+        expected.append((doc_id, len(tokens), sum(t in counts for t in tokens), base, score))
     scored = unordered(score_documents(cluttered(table(spark, docs)), model).drop("perplexity"))
     close = [(*row[:3], *map(pytest.approx, row[3:], [1e-9] * 2)) for row in unordered(expected)]
     assert scored == close

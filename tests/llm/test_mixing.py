@@ -63,10 +63,8 @@ def test_the_excess_of_full_sources_is_shared_again_and_met_to_the_word(spark):
     assert taken == targets
 
     chosen = {row["doc_id"]: row["copies"] for row in plan}
-    again, other = (
-        dict(unordered(mixing.plan_mix(docs.repartition(7), weights, seed=seed)["doc_id", "copies"]))
-        for seed in (0, 1)
-    )
+    plans = [mixing.plan_mix(docs.repartition(7), weights, seed=seed) for seed in (0, 1)]
+    again, other = (dict(unordered(plan["doc_id", "copies"])) for plan in plans)
     assert chosen == again != other
 
 
@@ -83,4 +81,5 @@ def test_weights_go_round_by_code_point_with_null_last(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = ["", "B", "a", "s10", "s2", "é", "￿", "😀", None]
     docs = table(spark, [(0, "", name) for name in names[::-1] * 2], SOURCED)
-    assert dict(unordered(mixing.cyclic_weights(docs, (1, 2, 3)))) == dict(zip(names, [1, 2, 3] * 3))
+    weights = mixing.cyclic_weights(docs, (1, 2, 3))
+    assert dict(unordered(weights)) == dict(zip(names, [1, 2, 3] * 3))

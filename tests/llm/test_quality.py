@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from firstcart.llm.quality import drop_low_quality, fit_log_ratios, judge_quality
+from firstcart.sources.tables import Tables
 from tests.llm.corpus import cluttered, odd_documents, prose, table, unordered, with_clutter
 
 
@@ -18,7 +19,8 @@ def plain_measures(text):
     repeated = {n + k for n, run in enumerate(runs) if counts[run] > 1 for k in range(3)}
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     chars, symbols = len(b"".join(words).decode()), sum(map(text.count, b"#*$%&|<>"))
-    return len(words), chars, symbols, len(lines) - len(set(lines)), len(repeated), failed
+    duplicates = len(lines) - len(set(lines))
+    return len(words), chars, symbols, duplicates, len(repeated), failed, not failed
 
 
 def ids(spark, values):
@@ -35,7 +37,7 @@ def test_measures_equal_plain_loops_and_decide_alone_without_trusted_text(spark)
 
     rows = cluttered(table(spark, docs))
     verdicts = judge_quality(rows, fit_log_ratios(rows, ids(spark, [None, 12345])))
-    expected = [(n, *measures, not measures[-1]) for n, t in docs for measures in [plain_measures(t)]]
+    expected = [(doc_id, *plain_measures(text)) for doc_id, text in docs]
     assert unordered(verdicts.drop("log_ratio")) == unordered(expected)
     assert [row[-1] for row in expected[-4:]] == [True, False, True, False]
 
@@ -51,7 +53,7 @@ def test_what_trusted_text_lacks_is_dropped_and_other_rows_stay_unchanged(spark)
 
 
 def test_verdicts_agree_with_labels_that_were_held_out(spark, large_sample):
-    docs, labels = (spark.read.parquet(f"{large_sample}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = map(Tables(spark, large_sample).load, ["documents", "labels"])
     log_ratios = fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
     judged = judge_quality(docs, log_ratios).join(labels, "doc_id")
     judged = judged.where("doc_id % 2 = 1 AND n_words >= 50").selectExpr("quality", "int(kept)")
