@@ -43,9 +43,9 @@ def signup_forecast(
     weights = 2 ** (np.arange(-len(counts), 0) / half_life_weeks)
 
     level, slope = _robust_line(counts.sum(axis=(1, 2)), weights)
-    pattern = np.tensordot(weights, counts, axes=1)
+    by_weekday, by_audience = (_shares(weights @ counts.sum(axis=other)) for other in (2, 1))
     weekly = F.greatest(level + slope * (week + 1), F.lit(0.0))
-    forecast = weekly * _shares(pattern.sum(axis=1))[weekday] * _shares(pattern.sum(axis=0))[audience]
+    forecast = weekly * by_weekday[weekday] * by_audience[audience]
 
     cells = calendar(spark, "signup_date", first_day, first_day + timedelta(days=days - 1))
     cells = cells.withColumn("audience", each_of(AUDIENCES))

@@ -79,8 +79,8 @@ def send_reconciliation(
     attempts = log.where("reason IS NULL").where(F.col("sent_at") < midnight(as_of)).distinct()
     contacts = past_contacts(data, live_offers(data.offer_sheet), first_run, as_of - timedelta(1))
     both = stack(
-        attempts.withColumn("send_date", day_of("sent_at")).select(*SEND_KEY, "status"),
-        contacts.withColumnRenamed("run_date", "send_date").selectExpr(*SEND_KEY, "'due' AS status"),
+        attempts.withColumn("send_date", day_of("sent_at")),
+        contacts.withColumns({"send_date": F.col("run_date"), "status": F.lit("due")}),
     )
     counts = [F.count_if(F.col("status") == status).alias(status) for status in ("due", *STATUSES)]
     issue = (

@@ -84,7 +84,8 @@ def message_pressure(
     rows = signups(data.client_cards)
     busy = rows.groupBy("push_id").count().where(F.col("count") * most_per_signup > max_messages)
     busy = membership(is_busy=busy, is_buyer=data.buyers, is_enrolled=data.registry)
-    rows = lookup(rows, busy.where("is_busy AND is_enrolled AND NOT is_buyer"), "push_id", "left_semi")
+    busy = busy.where("is_busy AND is_enrolled AND NOT is_buyer")
+    rows = lookup(rows, busy, "push_id", "left_semi")
     steps = scheduled_steps(rows, offers).withColumn("day", F.unix_date("due_date"))
     peak_day = F.min_by("day", F.struct(-F.col("messages"), "day"))
     return (

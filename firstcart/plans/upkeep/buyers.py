@@ -86,20 +86,22 @@ class BuyerTable:
         )
         with materialized(_first_holdings(their_cards), "holders") as held:
             cards = KeySet(held, "card_number")
-            totals, shared = self._cards.read(keep=cards.screen), self._shared.read(keep=cards.screen)
+            totals = self._cards.read(keep=cards.screen)
+            shared = self._shared.read(keep=cards.screen)
             self._buyers.append(_buyer_totals(held, totals, shared), number)
 
     def _add_purchases(self, number: int, matches: DataFrame) -> DataFrame:
         """Store the unseen pairs of number and card, and return what they add to their cards."""
         with materialized(_as_purchases(matches), "matches") as arrived:
             known = self._purchases.read(before=number, keep=KeySet(arrived, "id_check").seek)
+            # Only the rows that have just arrived carry times.
             is_new = F.bool_and(F.col("known_at").isNotNull()).alias("is_new")
             pairs = stack(arrived, known).groupBy("id_check", "card_number")
             with materialized(pairs.agg(is_new, *_time_bounds()), "purchases") as pairs:
                 self._purchases.append(pairs.where("is_new"), number)
                 self._shared.append(_newly_shared(pairs), number)
-                touched = pairs.where("known_at IS NOT NULL").selectExpr("*", "int(is_new) receipts")
-                return self._cards.append(_per_card(touched), number)
+                counted = pairs.withColumn("receipts", F.col("is_new").cast("int"))
+                return self._cards.append(_per_card(counted.where("known_at IS NOT NULL")), number)
 
 
 class BuyerLoads:
@@ -194,7 +196,8 @@ def _newly_shared(pairs: DataFrame) -> DataFrame:
     numbers = pairs.groupBy("id_check").agg(
         F.count("*").alias("cards"), F.count_if(~F.col("is_new")).alias("earlier_cards")
     )
-    return lookup(pairs, numbers.where("cards > 1"), "id_check").where("is_new OR earlier_cards = 1")
+    shared = lookup(pairs, numbers.where("cards > 1"), "id_check")
+    return shared.where("is_new OR earlier_cards = 1")
 
 
 def _buyer_totals(held: DataFrame, cards: DataFrame, shared: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
         return entries.mapInArrow(expand, _ENTRY_SCHEMA)
 
-    top = spark.range(1, numPartitions=1).selectExpr("'' AS path", "id AS size", "true AS is_folder")
+    top = spark.sql("SELECT '' AS path, 0L AS size, true AS is_folder")
     dealt = opened(top, recursive=False).repartition(shuffle_tasks(top), "path")
     return opened(dealt, recursive=True).where("NOT is_folder").drop("is_folder")
 

@@ -84,7 +84,9 @@ class Registry:
             return self.spark.read.options(**CSV_OPTIONS).csv(paths, SCHEMAS["registry"])
         return self.spark.createDataFrame([], SCHEMAS["registry"]).limit(0)
 
-    def _save(self, ids: DataFrame, replaced: Iterable[str] = (), only_if_any: bool = False) -> None:
+    def _save(
+        self, ids: DataFrame, replaced: Iterable[str] = (), only_if_any: bool = False
+    ) -> None:
         with folders.draft_beside(self.spark, self.folder) as draft:
             for name, size in _write_csv(ids, draft).items():
                 if size > _HEADER_BYTES or not only_if_any:
@@ -102,5 +104,5 @@ def _write_csv(ids: DataFrame, folder: str) -> dict[str, int]:
 
 
 def _is_as_saved(name: str, size: int) -> bool:
-    """A saved file's name ends in its size, which tells without reading it that no line was added."""
+    """A saved file's name ends in its size, so added lines show without reading it."""
     return re.fullmatch(rf"ids-[0-9a-f]{{32}}-{size}\.csv", name) is not None

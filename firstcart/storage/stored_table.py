@@ -112,7 +112,7 @@ class StoredTable:
         return sorted(found)
 
     def _compact_if_due(self, earlier: list[Commit]) -> None:
-        """Fold the commits before the newest, which a repeated batch may still want to leave out."""
+        """Fold the commits before the newest, which a repeated batch may want to leave out."""
         # Waiting until the history has doubled keeps the rewriting proportional to the changes.
         folded = sum(commit.number for commit in earlier if commit.kind == SNAPSHOT)
         if len(earlier) >= min(max(MIN_CHANGES_TO_COMPACT, folded), MAX_CHANGES_TO_COMPACT):

@@ -32,7 +32,7 @@ class UnreachableIds(StreamJob):
         super().__init__(spark, folder)
         self._min_days = min_days
         self._attempts = StoredTable(spark, f"{folder}/attempts", ATTEMPTS_SCHEMA, _still_telling)
-        self._listed = StoredTable(spark, f"{folder}/unreachable", UNREACHABLE_SCHEMA, _still_listed)
+        self._listed = StoredTable(spark, f"{folder}/listed", UNREACHABLE_SCHEMA, _still_listed)
 
     def writer(self, inbox: Inbox) -> DataStreamWriter:
         rows = inbox.feed("message_log").select("push_id", "sent_at", "status").dropna()

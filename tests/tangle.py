@@ -113,8 +113,8 @@ def _attempts(draw: Draw, directory: list[tuple], receipts: list[tuple]) -> list
             days = round_no * step + draw.mostly(0, 1)
             rows.append((push_id, round_no, step, created + timedelta(days=days)))
         for _, _, bought, *_ in [row for row in receipts if row[1] == card and row[2]][:4]:
-            hours = draw.choice([0, 47, 48, 71, 72, 143, 144])
-            rows += [(push_id, *s, bought - timedelta(hours=hours)) for s in draw.sample(SENT_STEPS, 2)]
+            sent_at = bought - timedelta(hours=draw.choice([0, 47, 48, 71, 72, 143, 144]))
+            rows += [(push_id, *step, sent_at) for step in draw.sample(SENT_STEPS, 2)]
     rows = [(n, *map(draw.maybe, (*row, draw.choice(STATUSES)))) for n, row in enumerate(rows)]
     return rows + draw.sample(rows, len(rows) // 6)
 

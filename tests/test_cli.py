@@ -68,7 +68,8 @@ def test_a_null_buyer_in_the_stored_table_empties_the_lists_too(spark, work):
 def test_a_reconciliation_stores_its_differences_and_rejects(spark, tmp_path, capsys):
     day_one = ago(1, "08:00")
     log = [(1, day_one, "sent"), (2, day_one, "sent"), (2, day_one, "sent"), (3, day_one, "failed")]
-    log += [(5, day_one, "SENT"), (9, day_one, "sent"), (9, ago(0), "sent"), (None, day_one, "sent")]
+    log += [(5, day_one, "SENT"), (9, day_one, "sent"), (9, ago(0), "sent")]
+    log.append((None, day_one, "sent"))
     write_tables(
         tmp_path / "data",
         client_cards=[(push_id, None, ago(2), ago(2)) for push_id in (1, 2, 3, 5)],

@@ -187,7 +187,8 @@ def test_single_stages_give_what_was_worked_out_by_hand(spark, installation):
     labels = lookup_offer(spark, source).where("push_id IN (13, 17, 23)")["push_id", "step_label"]
     assert rows_of(labels) == [(13, None), (17, "3 день"), (23, None)]
     five_days_ago = union_registry(spark, source, AS_OF - timedelta(days=5))
-    assert five_days_ago.where("push_id = 19").count() == 3
+    # Twice in the registry, and two sign-ups on the day before.
+    assert five_days_ago.where("push_id = 19").count() == 4
 
 
 def test_the_half_rate_rule_holds_outside_the_second_rounds_window(spark, tmp_path):

@@ -152,7 +152,7 @@ def test_a_long_running_job_learns_of_later_buyers(spark, tmp_path):
 def test_a_late_success_cancels_just_the_failures_up_to_it(spark, tmp_path):
     job = reachability.UnreachableIds(spark, tmp_path / "job", min_days=2)
     inbox = Inbox(spark, tmp_path / "inbox")
-    failures = [(ago(9), "failed"), (ago(7), "failed"), (ago(7, "09:00"), "failed"), (ago(5), "failed")]
+    failures = [(time, "failed") for time in (ago(9), ago(7), ago(7, "09:00"), ago(5))]
     listed = []
     for number, batch in enumerate([failures, [(ago(7), "sent")], [(ago(6), "sent")]]):
         log = [(10 * number + n, 1, None, None, *attempt) for n, attempt in enumerate(batch)]

@@ -118,10 +118,12 @@ def test_no_copy_is_passed_over_or_unpacked_for_its_name(spark, tmp_path):
     (tmp_path / ".hidden").mkdir()
     for name in names:
         (tmp_path / name).write_text("push_id\n7\n")
-    assert rows_of(read_registry_copies(spark, tmp_path)) == [(name, "7", 7, None) for name in names]
+    lines = read_registry_copies(spark, tmp_path)
+    assert rows_of(lines) == [(name, "7", 7, None) for name in names]
 
 
 def test_a_copy_that_cannot_be_opened_is_set_aside(spark, tmp_path, monkeypatch):
     listed = spark.sql("SELECT 'gone.csv' AS path, 10L AS size")
     monkeypatch.setattr("firstcart.sources.registry_copies.list_files", lambda *_: listed)
-    assert rows_of(read_registry_copies(spark, tmp_path)) == [("gone.csv", None, None, "unreadable")]
+    lines = read_registry_copies(spark, tmp_path)
+    assert rows_of(lines) == [("gone.csv", None, None, "unreadable")]
