@@ -22,7 +22,7 @@ _MAX_REMEMBERED = 500_000
 _MAX_REMEMBERED_CHARS = 32
 
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_PROBE = " One  two,three 45 it's\n\n été   x́ ́ \t"
+_PROBE = " One  two,three 45 it's\n\n été \xa0 x\u0301 \u0301 \t"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -38,14 +38,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:
     repeats or its ``doc_id`` is null. Null and empty texts count 0. Other columns are ignored.
 
     Raises:
-        ValueError: The file holds no deterministic BPE, or one whose tokens reach across words.
+        ValueError: The file holds no deterministic BPE, or one whose tokens reach across words
+            or depend on the text around them.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = _load(definition)
-    if not isinstance(tokenizer.model, models.BPE) or tokenizer.model.dropout:
-        raise ValueError(f"{tokenizer_path} is not a deterministic BPE tokenizer")
-    whole = whole_tokens(tokenizer)
-    if _Counts(tokenizer, whole).of_text(_PROBE) != len(_encode(tokenizer, _PROBE)):
+    is_bpe = isinstance(tokenizer.model, models.BPE) and not tokenizer.model.dropout
+    if not is_bpe or tokenizer.pre_tokenizer is None:
+        raise ValueError(f"{tokenizer_path} is not a deterministic BPE over pre-tokens")
+    for token in tokenizer.get_added_tokens_decoder().values():
+        is_normalized = token.normalized and tokenizer.normalizer is not None
+        if token.lstrip or token.rstrip or token.single_word or is_normalized:
+            raise ValueError(f"{tokenizer_path} doesn't match {token.content} literally")
+    whole, probe = whole_tokens(tokenizer), tokenizer.encode(_PROBE, add_special_tokens=False)
+    if _Counts(tokenizer, whole).of_text(_PROBE) != len(probe):
         raise ValueError(f"{tokenizer_path} doesn't end its pre-tokens before a space and a word")
     shared = docs.sparkSession.sparkContext.broadcast((definition, whole))
 
@@ -73,21 +79,21 @@ class _Counts(dict):
     """Token counts of the stretches of text that follow a space, found when first asked for."""
 
     def __init__(self, tokenizer: Tokenizer, whole: frozenset[str]):
-        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        normalizer = tokenizer.normalizer
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._tokenizer = tokenizer
         self._whole = whole
-        self._normalize = normalizer.normalize_str if normalizer else str
-        self._split = splitter.pre_tokenize_str if splitter else lambda text: [(text, None)]
+        self._normalize = normalizer.normalize_str if normalizer is not None else str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
-        self._added_token = re.compile("|".join(map(re.escape, added))) if added else None
+        longest_first = sorted(added, key=len, reverse=True)
+        self._added_token = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def of_text(self, text: str) -> int:
-        # Added tokens have matching rules of their own, such as swallowing the spaces around them.
-        if self._added_token and self._added_token.search(text):
-            return len(_encode(self._tokenizer, text))
-        first, *others = _SPACE_BEFORE_WORD.split(text)
-        return self._of_stretch(first) + sum(map(self.__getitem__, others))
+        parts = self._added_token.split(text)
+        count = len(parts) - 1
+        for first, *others in map(_SPACE_BEFORE_WORD.split, parts):
+            count += self._of_stretch(first) + sum(map(self.__getitem__, others))
+        return count
 
     def __missing__(self, stretch: str) -> int:
         count = self._of_stretch(" " + stretch)
@@ -107,7 +113,3 @@ def _load(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids

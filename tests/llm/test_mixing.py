@@ -79,7 +79,7 @@ def test_rows_are_given_once_per_epoch(spark):
 
 def test_weights_go_round_by_code_point_with_null_last(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    names = ["", "B", "a", "s10", "s2", "é", "￿", "😀", None]
+    names = ["", "B", "a", "s10", "s2", "é", "\uffff", "😀", None]
     docs = table(spark, [(0, "", name) for name in names[::-1] * 2], SOURCED)
     weights = mixing.cyclic_weights(docs, (1, 2, 3))
     assert dict(unordered(weights)) == dict(zip(names, [1, 2, 3] * 3))

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from firstcart.llm.token_counts import count_tokens, tokenizer_file, whole_tokens
 from tests.llm.corpus import cluttered, odd_documents, table, unordered
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\xa0", "\x1c", "\x85", "　", "​", "́", "é", "İ"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\xa0", "\x1c", "\x85", "\u3000", "\u200b", "\u0301", "é", "İ"]
 FRAGMENTS += ["it", "'s", "'LL", "'", "Σ", "42", "½", "?!", "</w>", "😀", "漢", "word", "unheardof"]
 FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|"]
 
