@@ -4,10 +4,13 @@ A notice may be one line of a long text, a paragraph of a file header, or a whol
 are compared with the templates. Text is normalized to its lower-cased runs of letters and digits,
 which removes comment marks and wrapping; copyright statements go, and "licence" is "license".
 
-For bigram sets A and B, the coefficient 2|A ∩ B| / (|A| + |B|) can reach t only if the smaller has
-at least t / (2 - t) of the larger's size. That bound prunes templates before anything is counted.
+For the bigrams A and B of two texts, repeats included, the coefficient 2|A ∩ B| / (|A| + |B|) can
+reach t only if the smaller has at least t / (2 - t) of the larger's size. That bound prunes a
+passage's templates, and a passage that is too long for all of them is never split into words.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,8 @@ from firstcart.operators.joins import lookup
 
 MIN_DICE = 0.8
 
-_WORD = r"[\p{L}\p{N}]+"
-_WORDLESS_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
+_IN_WORD = r"\p{L}\p{N}"
+_WORDLESS_LINE = rf"\n[^{_IN_WORD}\n]*+\n"
 _COPYRIGHT = r"(?:copyright|©)(?:\s|\(c\)|©)*+\d{4}(?:(?!all rights|\.\s)[^\n])*+"
 
 
@@ -47,16 +50,24 @@ def scan_licenses(
         raise ValueError("min_dice must be above 0 and at most 1")
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     templates = templates.select("license", "text").dropna().distinct()
-    index = _bigram_rows(
-        templates.select("license", F.xxhash64("text").alias("template"), _normalized())
-    ).withColumnRenamed("size", "template_size")
-
+    templates = templates.select("license", F.xxhash64("text").alias("template"), _normalized())
+    index = _bigram_rows(templates).withColumnRenamed("size", "template_size")
+    longest = index.agg(F.max("template_size")).first()[0] or 0
+    index = index.groupBy(index.columns).agg(F.count("*").alias("in_template"))
+
+    too_many_words = math.ceil(longest * (2 - min_dice) / min_dice) + 2
+    is_too_long = F.col("text").rlike(rf"\A(?:[^{_IN_WORD}]*+[{_IN_WORD}]++){{{too_many_words}}}+")
+    bigrams = _bigram_rows(_passages(docs).where(~is_too_long))
     sizes = F.col("size") + F.col("template_size")
-    can_match = 2 * F.least("size", "template_size") / sizes >= min_dice
-    shared = lookup_measured(_bigram_rows(_passages(docs)), index, "bigram").where(can_match)
-    # Repeated rows bring each bigram again, so the shared ones are counted as a set.
-    pairs = shared.groupBy("key", "unit", "number", "size", "license", "template", "template_size")
-    pairs = pairs.agg((2 * F.count_distinct("bigram") / sizes).alias("dice"))
+    pair = ["key", "row", "unit", "number", "size", "license", "template", "template_size"]
+    pairs = (
+        lookup_measured(bigrams, index, "bigram")
+        .where(2 * F.least("size", "template_size") / sizes >= min_dice)
+        .groupBy(*pair, "bigram", "in_template")
+        .count()
+        .groupBy(*pair)
+        .agg((2 * F.sum(F.least("count", "in_template")) / sizes).alias("dice"))
+    )
 
     match = F.struct("license", "dice", "unit", "number").alias("match")
     ranked = F.struct((-F.col("dice")).alias("by_dice"), (-F.col("template_size")), match)
@@ -88,7 +99,8 @@ def _passages(docs: DataFrame) -> DataFrame:
     def units(name: str, texts: Column) -> Column:
         return F.struct(F.lit(name).alias("unit"), texts.alias("texts"))
 
-    texts = docs.select(document_key(), _normalized())
+    # The row's number keeps the counts of repeated rows apart.
+    texts = docs.select(document_key(), F.monotonically_increasing_id().alias("row"), _normalized())
     texts = texts.withColumn("paragraphs", F.split("text", _WORDLESS_LINE))
     all_units = F.array(
         units("line", F.split("text", "\n")),
@@ -96,22 +108,22 @@ def _passages(docs: DataFrame) -> DataFrame:
         units("text", F.when(F.size("paragraphs") > 1, F.array("text"))),
     )
     return (
-        texts.select("key", F.inline_outer(all_units))
-        .select("key", "unit", F.posexplode("texts").alias("position", "text"))
-        .select("key", "unit", (F.col("position") + 1).alias("number"), "text")
+        texts.select("key", "row", F.inline_outer(all_units))
+        .select("key", "row", "unit", F.posexplode("texts").alias("position", "text"))
+        .select("key", "row", "unit", (F.col("position") + 1).alias("number"), "text")
     )
 
 
 def _bigram_rows(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by a row for the hash of each distinct ``bigram``, with their ``size``."""
+    """Replace ``text`` by a row for the hash of each ``bigram``, with their number as ``size``."""
     others = rows.drop("text").columns
-    words = rows.select(*others, F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
-    count = F.greatest(F.size("words") - 1, F.lit(0))
-    first, second = F.slice("words", 1, count), F.slice("words", 2, count)
-    bigrams = F.array_distinct(F.zip_with(first, second, lambda a, b: F.xxhash64(a, b)))
-    # An inner explode would make the optimizer compute the bigrams again, for a filter.
+    words = F.regexp_extract_all("text", F.lit(f"[{_IN_WORD}]+"), 0).alias("words")
+    # An inner explode would make the optimizer find the words again, for a filter.
+    seconds = F.explode_outer(F.expr("if(size > 0, sequence(1, size), NULL)")).alias("second")
     return (
-        words.select(*others, bigrams.alias("bigrams"))
-        .select(*others, F.size("bigrams").alias("size"), "bigrams")
-        .select(*others, "size", F.explode_outer("bigrams").alias("bigram"))
+        rows.select(*others, words)
+        .withColumn("size", F.size("words") - 1)
+        .select("*", seconds)
+        .where("second IS NOT NULL")
+        .selectExpr(*others, "size", "xxhash64(words[second - 1], words[second]) AS bigram")
     )

@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -15,14 +16,15 @@ TEMPLATES = "license string, text string"
 
 
 def dice(first, second):
-    first, second = (set(pairwise(text.split())) for text in (first, second))
-    return 2 * len(first & second) / max(len(first) + len(second), 1)
+    first, second = (Counter(pairwise(text.split())) for text in (first, second))
+    return 2 * (first & second).total() / max(first.total() + second.total(), 1)
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_pruning_by_size_loses_no_match(spark, threshold):
     draw = random.Random(0)
     templates = [(f"L{n}", prose(n % 5, size)) for n, size in enumerate(range(2, 42, 3))]
+    templates.append(("repetitive", "la la di la la di la la"))
     docs = []
     for doc_id in range(300):
         words = draw.choice(templates)[1].split()[draw.randrange(4) :]
@@ -31,7 +33,7 @@ def test_pruning_by_size_loses_no_match(spark, threshold):
 
     unusable = [("null", None), ("word", "ban"), (None, docs[0][1]), templates[3]]
     given = cluttered(table(spark, templates + unusable, TEMPLATES))
-    found = records(scan_licenses(table(spark, docs), given, threshold))
+    found = records(scan_licenses(table(spark, docs * 2), given, threshold))
     assert {row["doc_id"]: row["dice"] for row in found} == pytest.approx(
         {doc_id: value if value >= threshold else None for doc_id, value in best.items()}
     )
