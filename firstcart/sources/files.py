@@ -40,7 +40,7 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative ``path`` and the ``size``, if known, of every file under ``folder``.
 
-    One task lists the top level. Its files and subfolders are then dealt out to all tasks.
+    One task lists the top level, and all tasks its subfolders. The files come evenly spread.
     """
     if not folders.is_folder(spark, folder):
         raise FolderError(f"{folder}: no such folder")
@@ -59,11 +59,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                     sizes = [info.size for info in found]
                     yield pa.record_batch([paths, sizes, kinds], _ENTRY_ARROW_SCHEMA)
 
-        return entries.mapInArrow(expand, _ENTRY_SCHEMA)
+        return entries.mapInArrow(expand, _ENTRY_SCHEMA).repartition(shuffle_tasks(entries), "path")
 
     top = spark.sql("SELECT '' AS path, 0L AS size, true AS is_folder")
-    dealt = opened(top, recursive=False).repartition(shuffle_tasks(top), "path")
-    return opened(dealt, recursive=True).where("NOT is_folder").drop("is_folder")
+    entries = opened(opened(top, recursive=False), recursive=True)
+    return entries.where("NOT is_folder").drop("is_folder")
 
 
 def unpack_files(archive: DataFrame, folder: str) -> None:
