@@ -1,17 +1,16 @@
-"""One page's visible text, as blocks that hang in the branches of its layout.
+"""One page as the leaves that it adds to its site's style tree.
 
-A branch is an element that lays a page out, such as a ``div`` or anything with a class. Plain
-paragraphs, headings and list items belong to the branch around them, so articles of any length
-have the same outline. A branch's ``path`` is a hash that is equal for its like on other pages.
+A leaf is the text of one branch, and its ``path`` is a hash that is equal for its like on other
+pages. The title's leaf is kept apart from whatever a banner pushes into its place on some of them.
 """
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections import Counter, defaultdict
 
 from xxhash import xxh64_intdigest
 
+from firstcart.llm.page_reader import HINT_TAGS, Block, Branch, read_page
+
 OUTLINE = (
     "blocks array<struct<path bigint, text string>>, "
     "branches array<struct<path bigint, style bigint, chars bigint, link_chars bigint, "
@@ -19,183 +18,130 @@ OUTLINE = (
     "ancestors array<struct<ancestor bigint, is_article boolean>>>>"
 )
 
-# HTML elements by what they do.
-_LAYOUT = set("article aside center div dl footer header main menu nav ol section table ul".split())
-_BLOCKS = _LAYOUT | set(
-    "address blockquote caption dd details dialog dt fieldset figcaption figure form h1 h2 h3 h4 "
-    "h5 h6 hgroup legend li p pre summary td th tr".split()
-)
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_RAW_TEXT = tuple("iframe noembed noframes noscript script style textarea title".split())
-_UNSEEN = {*_RAW_TEXT, *"audio button canvas datalist object select svg template video".split()}
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}, "p": _BLOCKS}
-_ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
-
-# Elements, and words in a class, id or role, by which pages mark what isn't their article.
-_HINT_TAGS = set("aside dialog footer form menu nav".split())
-_HINT_WORDS = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies share sharing "
-    "sidebar social sponsor sponsored subscribe topbar".split()
+# Headings that announce something other than the article.
+_HINT_HEADING = re.compile(
+    r"(\d+ |readers?'? )?(comments|replies)( \(\d+\))?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement",
+    re.IGNORECASE,
 )
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# Deeper elements belong to their ancestor's branch. No text is lost by that.
-_MAX_DEPTH = 48
-
-
-@dataclass
-class _Branch:
-    path: int
-    parent: "_Branch | None" = None
-    ancestors: tuple = ((0, False),)
-    is_hinted: bool = False
-    is_header: bool = False
-    in_article: bool = False
-    has_title: bool = False
-    holds_title: bool = False
-    holds_main: bool = False
-    is_data_table: bool = False
-    chars: int = 0
-    link_chars: int = 0
-    chars_below: int = 0
-    children: list[str] = field(default_factory=list)
-
-
-@dataclass
-class _Element:
-    tag: str
-    branch: _Branch
-    is_unseen: bool = False
-    siblings: dict[str, int] = field(default_factory=dict)
 
 
 def outline(html: str) -> tuple[list[tuple], list[tuple]]:
-    """The ``OUTLINE`` of ``html``, however broken: its blocks in order, and branches with text."""
-    reader = _Reader()
-    # As in a browser, "<![" opens a comment, and a tag that the page's end cuts off shows nothing.
-    reader.feed(html.replace("<![", "<! ["))
-    if not re.match(r"<[!/?a-zA-Z]", reader.rawdata):
-        reader.close()
-    reader.end_block()
-
-    branches = list(reader.branches.values())
-    for branch in reversed(branches):
-        branch.chars_below += branch.chars
-        if parent := branch.parent:
-            parent.chars_below += branch.chars_below
-            parent.holds_title |= branch.holds_title
-            parent.holds_main |= branch.holds_main
+    """The ``OUTLINE`` of ``html``, however broken: its blocks in order, and leaves with text."""
+    blocks, branches = read_page(html)
+    chars = _chars_below(blocks, branches)
+    _add_hints(blocks, branches)
+    title = _title(blocks, chars)
+    around_title = set(title.branch.lineage() if title else ())
+    _settle_hints(branches, around_title, chars)
+    paths, ancestors = _places(branches)
+
+    edges = _edges(blocks)
+    leaves, placed = defaultdict(list), []
+    for block in blocks:
+        branch, edge = block.branch, edges.get(block, 0)
+        path = paths[branch] + branch.is_hinted + 2 * (branch in around_title) + 4 * edge
+        leaves[path].append(block)
+        placed.append((path, block.text))
+
+    def measured(held: list[Block]) -> tuple:
+        branch = held[0].branch
+        style = 0 if held[0] in edges else _hash(*branch.children)
+        size = sum(len(block.text) for block in held)
+        links = sum(block.link_chars for block in held if block is not title)
+        return style, size, links, branch.is_hinted, title in held, ancestors[branch]
+
+    return placed, [(path, *measured(held)) for path, held in leaves.items()]
+
+
+def _hash(*parts: object) -> int:
+    return xxh64_intdigest(" ".join(map(str, parts)).encode()) >> 2
+
+
+def _chars_below(blocks: list[Block], branches: list[Branch]) -> Counter:
+    chars = Counter()
+    for block in blocks:
+        chars[block.branch] += len(block.text)
+    for branch in reversed(branches[1:]):
+        chars[branch.parent] += chars[branch]
+    return chars
+
+
+def _add_hints(blocks: list[Block], branches: list[Branch]) -> None:
+    """Outside the article, mark a header with a menu, and a box that its heading gives away."""
+    for menu in branches:
+        if menu.tag == "nav":
+            for branch in menu.lineage():
+                branch.is_hinted |= branch.is_header and not branch.in_article
+    for branch, first in {block.branch: block for block in reversed(blocks)}.items():
+        if first.heading and branch.parent and _HINT_HEADING.fullmatch(first.text):
+            branch.is_hinted |= all(above.tag != "article" for above in branch.lineage())
+
+
+def _title(blocks: list[Block], chars: Counter) -> Block | None:
+    """The ``h1`` that heads the most text, or else the first ``h2``. None may be a side box's."""
+    boxes, last, headed, lesser = {}, {}, Counter(), None
+    for block in blocks:
+        if block.branch not in boxes:
+            root, *below = block.branch.lineage()
+            boxes[block.branch] = next((b for b in reversed(below) if b.is_hinted), root)
+        box = boxes[block.branch]
+        holds_most = 2 * chars[box] > chars[root]
+        if block.heading == "h1" and (holds_most or block.branch.in_article):
+            last[box] = block
+        elif block.heading == "h2" and holds_most and not lesser:
+            is_frame = box is root or box.tag == "form"
+            if is_frame or (block.branch.in_article and not box.parent.in_article):
+                lesser = block
+        if box in last:
+            headed[last[box]] += len(block.text)
+
+    def merit(heading: Block) -> tuple:
+        box = boxes[heading.branch]
+        is_open = not box.is_hinted
+        return is_open and heading.branch.in_article, box.tag not in HINT_TAGS, headed[heading]
+
+    return max(headed, key=merit, default=lesser)
+
+
+def _settle_hints(branches: list[Branch], around_title: set[Branch], chars: Counter) -> None:
+    """Pass hints down, but for those of a form or other wrapper around the whole article."""
+    around_main = {above for branch in branches if branch.is_main for above in branch.lineage()}
+    around_menu = {above for menu in branches if menu.tag == "nav" for above in menu.lineage()}
     for branch in branches[1:]:
-        # A form or a "with-sidebar" class around the whole article says nothing about its text.
-        holds_most = 2 * branch.chars_below > branches[0].chars_below
-        is_wrapper = branch.holds_main or (branch.holds_title and (holds_most or branch.in_article))
-        heads_site = branch.is_header and not (branch.in_article or branch.holds_title)
+        holds_most, holds_title = 2 * chars[branch] > chars[branches[0]], branch in around_title
+        is_wrapper = (
+            branch in around_main
+            or (holds_title and (holds_most or branch.in_article))
+            or (holds_most and branch.tag == "form" and branch in around_menu)
+        )
+        heads_site = branch.is_header and not (branch.in_article or holds_title)
         is_hinted = (branch.is_hinted or heads_site) and not is_wrapper
         branch.is_hinted = branch.parent.is_hinted or is_hinted
 
-    def leaf(branch: _Branch) -> int:
-        return branch.path + branch.is_hinted
-
-    return [(leaf(branch), text) for branch, text in reader.blocks], [
-        (leaf(b), _hash(*b.children), b.chars, b.link_chars, b.is_hinted, b.has_title, b.ancestors)
-        for b in branches
-        if b.chars
-    ]
-
-
-def _hash(*parts: str) -> int:
-    return xxh64_intdigest(" ".join(parts).encode()) >> 2
-
-
-class _Reader(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
-
-    def __init__(self):
-        super().__init__()
-        self.branches = {0: _Branch(0)}
-        self.blocks = []
-        self._open = [_Element("", self.branches[0])]
-        self._open_tags = Counter()
-        self._text, self._link_chars, self._in_link = [], 0, False
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _BLOCKS or tag in ("br", "hr"):
-            self.end_block()
-        if tag in _VOID or tag in ("html", "head", "body"):
-            return
-        while tag in _ENDED_BY.get(self._open[-1].tag, ()):
-            self._close_last()
-        named = {name: value or "" for name, value in attrs}
-        self._in_link |= tag == "a" and "href" in named
-        around = self._open[-1]
-        is_hidden = "hidden" in named or bool(_HIDING_STYLE.search(named.get("style", "")))
-        is_unseen = tag in _UNSEEN or is_hidden
-        branch = around.branch if is_unseen else self._branch_of(tag, named, around)
-        if tag in _BLOCKS or is_unseen or branch is not around.branch or self._open_tags[tag]:
-            if branch is not around.branch:
-                self.end_block()
-            self._open.append(_Element(tag, branch, around.is_unseen or is_unseen))
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
-        if tag in _BLOCKS or tag == "br":
-            self.end_block()
-        if self._open_tags[tag]:
-            while self._close_last() != tag:
-                pass
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unseen:
-            self._text.append(data)
-            self._link_chars += len(data) if self._in_link else 0
-
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._text).split()):
-            branch, is_title = self._open[-1].branch, self._open_tags["h1"] > 0
-            branch.chars += len(text)
-            branch.link_chars += 0 if is_title else min(self._link_chars, len(text))
-            branch.has_title = branch.holds_title = branch.has_title or is_title
-            self.blocks.append((branch, text))
-        self._text, self._link_chars = [], 0
-
-    def _close_last(self) -> str:
-        if self._open[-1].branch is not self._open[-2].branch:
-            self.end_block()
-        tag = self._open.pop().tag
-        self._open_tags[tag] -= 1
-        self._in_link &= tag not in _LAYOUT
-        return tag
-
-    def _branch_of(self, tag: str, named: dict[str, str], around: _Element) -> _Branch:
-        """The branch that an element starts, or else the one that it lies in."""
-        parent = around.branch
-        names = " ".join([named.get("class", ""), named.get("id", ""), named.get("role", "")])
-        words = {word.lower() for word in _NAME_PARTS.findall(names)}
-        # The id of a heading or paragraph is a link target that is made from its own words.
-        is_named = tag in _LAYOUT or "class" in named or "role" in named or tag == "td"
-        is_hinted = tag in _HINT_TAGS or (is_named and bool(words & _HINT_WORDS))
-        if tag not in _BLOCKS and (not is_hinted or self._open_tags["pre"]):
-            return parent
-        parent.children.append(tag)
-        parent.is_data_table |= tag == "th"
-        is_column = tag == "td" and not (parent.in_article or parent.is_data_table)
-        is_layout = tag in _LAYOUT or is_column or (is_named and words)
-        if not (is_layout or is_hinted) or len(parent.ancestors) >= _MAX_DEPTH + is_hinted:
-            return parent
-
-        kind = " ".join([tag, *sorted(words)])
-        around.siblings[kind] = around.siblings.get(kind, 0) + 1
-        path = _hash(str(parent.path), kind, str(around.siblings[kind]))
-        if path not in self.branches:
-            is_main = tag == "main" or named.get("role") == "main"
-            is_article = is_main or tag == "article"
-            ancestors = (*parent.ancestors, (path, is_article))
-            is_header, in_article = "header" in {tag, *words}, parent.in_article or is_article
-            self.branches[path] = _Branch(
-                path, parent, ancestors, is_hinted, is_header, in_article, holds_main=is_main
-            )
-        return self.branches[path]
+
+def _places(branches: list[Branch]) -> tuple[dict, dict]:
+    """Each branch's path, and its ancestors, where the first of like sections stands for all."""
+    paths, ancestors, firsts = {branches[0]: 0}, {branches[0]: ((0, False),)}, {}
+    for branch in branches[1:]:
+        paths[branch] = _hash(paths[branch.parent], branch.kind, branch.number)
+        above = ancestors[branch.parent]
+        place = branch.kind if branch.tag == "section" else (branch.kind, branch.number)
+        first = firsts.setdefault((above[-1], place), paths[branch])
+        ancestors[branch] = (*above, (first, branch.is_main or branch.tag == "article"))
+    return paths, ancestors
+
+
+def _edges(blocks: list[Block]) -> dict[Block, int]:
+    """The first and last paragraph of an article that no markup bounds, numbered from 1.
+
+    A site's menu line or standing notice would be there, so each is weighed as a leaf of its own.
+    """
+    held = defaultdict(list)
+    for block in blocks:
+        if not block.branch.is_hinted:
+            held[block.branch].append(block)
+    body = max(held.values(), key=lambda own: sum(len(block.text) for block in own), default=[])
+    if len(body) < 3 or body[0].branch.in_article:
+        return {}
+    return {block: n for n, block in enumerate([body[0], body[-1]], 1) if not block.heading}

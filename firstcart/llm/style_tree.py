@@ -24,10 +24,11 @@ from firstcart.storage.folders import materialize
 MIN_IMPORTANCE = 0.3
 
 # A page is cut down to the deepest branch that holds its title, if it has one, and enough of its
-# information. Less is enough with a title, and still less if the markup calls it the article.
+# information. Less is enough with a title or if the markup calls it the article, least with both.
 UNTITLED_SHARE = 0.8
 TITLED_SHARE = 0.6
 ARTICLE_SHARE = 0.4
+TITLED_ARTICLE_SHARE = 0.1
 
 # On a site of mere copies nothing varies. With this floor, its nodes are still ranked by size.
 _LEAST_DIVERSITY = 0.01
@@ -58,7 +59,7 @@ def extract_main_text(
     outlines = with_text_columns(
         pages, OUTLINE, lambda: outlines_of, "html", keep=["page_id", "url"]
     )
-    layout = F.xxhash64(site, "branches.path", "branches.has_title")
+    layout = F.xxhash64(site, "branches.path", "branches.has_title", "branches.ancestors")
     outlines = materialize(outlines.withColumns({"site": site, "layout": layout}), "outlines")
 
     tree = materialize(style_tree(outlines, use_hints), "style-tree")
@@ -152,7 +153,8 @@ def _kept_paths(outlines: DataFrame, important: DataFrame, use_hints: bool) -> D
     )
     page = Window.partitionBy("layout")
     share = F.col("information") / F.max("information").over(page)
-    is_article = F.col("branch.is_article") & use_hints & (share >= ARTICLE_SHARE)
+    article_share = F.when(F.col("has_title"), TITLED_ARTICLE_SHARE).otherwise(ARTICLE_SHARE)
+    is_article = F.col("branch.is_article") & use_hints & (share >= article_share)
     is_main = share >= F.when(F.col("has_title"), TITLED_SHARE).otherwise(UNTITLED_SHARE)
     merit = F.struct(is_article, is_article | is_main, "has_title", "depth", share, "branch")
     return (

@@ -14,6 +14,7 @@ from tests.llm.corpus import cluttered, prose, table, unordered
 
 PAGES = "page_id bigint, url string, html string"
 FRAGMENTS = "<p> </p> <td> <a </a> <nav> </nav> <!-- <![ &# < > x ' <svg>".split()
+FRAGMENTS += "<h1> <h2> <form> <article> <section> </section> <header> <main> Comments".split()
 
 
 def article(n):
@@ -86,6 +87,52 @@ def test_markup_decides_where_a_site_gives_no_evidence(spark):
     check(spark, pages)
 
 
+# In these layouts, {N} is N words of the article and [N] is N words that differ but don't belong.
+MARKED_LAYOUTS = [
+    "<article><h1>{5}</h1><p>{50}<ul><li><a href=/x>{6}</a><li><a href=/y>{6}</a></ul></article>",
+    "<div class='page has-sidebar'><div><h2>{5}</h2><p>{90}</div><div id=sidebar>[20]</div></div>",
+    "<div class=sidebar-left><article><h2>{5}</h2><p>{90}</article><aside>[20]</aside></div>",
+    "<article class='post category-social tag-ads'><h2>{5}</h2><div>{90}</div></article>",
+    "<form><div id=content><h2>{5}</h2><p>{90}</div><footer>[9]</footer></form>",
+    "<form><nav>[4]</nav><div>{90}</div></form>",
+    "<div><div><h1>{5}</h1><p>{50}</div><div><h3>12 Comments</h3><div>[200]</div></div></div>",
+    "<article><h1>{5}</h1><p>{50}</article><div><div>[90]</div><div>[90]</div></div>",
+    "<div><section><h1>{5}</h1><p>{200}</section><section><h2>{4}</h2><p>{40}</section></div>",
+    "<header><h1>[2]</h1><nav>[4]</nav></header><div><h2>{5}</h2><p>{90}</div>",
+    "<header><h1>[2]</h1></header><div><h1>{5}</h1><p>{90}</div>",
+    "<article><h1>{5}</h1><p>{40}</article><div class=related><article><h1>[5]</h1>[90]</article>",
+    "<div>{90}</div><aside><article><h1>[5]</h1><p>[30]</article></aside>",
+    "<nav>[3]</nav><div class=sidebar><h2>[2]</h2><p>[40]</div>",
+]
+REPEATING_LAYOUTS = [
+    "<article><h1>{5}</h1><h2 class=part>{In short}</h2><p>{50}</article>",
+    "<div class=post><h1>{5}</h1><p>{50}<p>{50}<p>Get all our news by mail, every week.</div>",
+    "<p><a href=/>Home</a> | <a href=/n>News</a><h1>{5}</h1><p>{50}<hr><p>All rights reserved.",
+    "BANNER<div>Home News</div><div><h1>{5}</h1><p>{50}</div><div>" + prose(-1, 40) + "</div>",
+    "<div class=tag-[1]><div><h1>{5}</h1><p>{50}</div><div>" + prose(-1, 150) + "</div></div>",
+]
+
+
+def filled(host, layout, n):
+    """A page of ``layout``, as a row like those of ``site``. Every third page has the banner."""
+    texts = []
+
+    def fill(slot):
+        text = prose(1000 * n + slot.start(), int(slot[1])) if slot[1].isdigit() else slot[1]
+        texts.extend([text] * slot[0].startswith("{"))
+        return text
+
+    markup = re.sub(r"[{[]([\w ]+)[]}]", fill, layout)
+    markup = markup.replace("BANNER", "<div>Please accept our cookies.</div>" * (n % 3 == 0))
+    return n, f"https://{host}.example/{n}", markup, " ".join(texts)
+
+
+def test_common_layouts_give_their_whole_article_and_nothing_else(spark):
+    layouts = list(enumerate(MARKED_LAYOUTS + REPEATING_LAYOUTS))
+    pages = [filled(f"many-{k}", layout, n) for k, layout in layouts for n in range(12)]
+    check(spark, pages + [filled(f"one-{k}", layout, 1) for k, layout in enumerate(MARKED_LAYOUTS)])
+
+
 def test_no_pages_give_no_rows(spark):
     check(spark, [])
 
@@ -110,6 +157,7 @@ def test_the_sample_pages_give_their_articles(spark, sample, use_hints, least_sh
         ("a<span hidden><span>x</span>y</span>b<p style='display: none'>z", ["ab"]),
         ("<ul><li>a<li>b</ul></div></p>c<button>no</button><![endif]>d", ["a", "b", "cd"]),
         ("<p>cut off <a href='htt", ["cut off"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long references"),
     ],
 )
 def test_blocks_hold_the_visible_text(markup, blocks):
