@@ -121,3 +121,4 @@ TEMPLATES = TEXTS + [
     for name in names
     for opening in OPENINGS
 ]
+TEMPLATES += [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in NAMES]

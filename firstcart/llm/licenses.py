@@ -1,8 +1,9 @@
 """Licence scans by the Dice coefficient over word bigrams, with Spark's built-in functions only.
 
-A notice may be one line of a long text, a paragraph of a file header, or a whole file, so all three
-are compared with the templates. Text is normalized to its lower-cased runs of letters and digits,
-which removes comment marks and wrapping; copyright statements go, and "licence" is "license".
+A notice may be a sentence or line of a long text, a comment between lines of code, a paragraph or a
+whole file, so all of these are compared with the templates. Text is normalized to its lower-cased
+runs of letters and digits, which removes comment marks and wrapping; copyright statements go, and
+"licence" is "license".
 
 For the bigrams A and B of two texts, repeats included, the coefficient 2|A ∩ B| / (|A| + |B|) can
 reach t only if the smaller has at least t / (2 - t) of the larger's size. That bound prunes a
@@ -23,6 +24,13 @@ MIN_DICE = 0.8
 _IN_WORD = r"\p{L}\p{N}"
 _WORDLESS_LINE = rf"\n[^{_IN_WORD}\n]*+\n"
 _COPYRIGHT = r"(?:copyright|©)(?:\s|\(c\)|©)*+\d{4}(?:(?!all rights|\.\s)[^\n])*+"
+_COMMENT = rf"(?m)(?:^\h*+(?:[#*;%]|/[/*]|--)[^{_IN_WORD}\n]*+[{_IN_WORD}][^\n]*+\n?){{2,}}+"
+
+# A sentence that is a whole line is compared as a line, so the first alternative captures nothing.
+_SENTENCE = (
+    rf"(?m)^[^{_IN_WORD}\n]*+(?:[^.!?\n]++|[.!?](?=\S))++(?:[.!?]\h*+$|\s*+\z)"
+    rf"|(?=[{_IN_WORD}])((?:[^.!?]++|[.!?](?=\S))++)"
+)
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
@@ -36,10 +44,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences that each whole ``text`` states, by ``templates`` (``license``, ``text``).
 
-    A line, paragraph or text is given to the template that it is most like, if their coefficient
-    is at least ``min_dice``. Ties go to the longer template, and then to the first name. Every row
-    gives one row, even if it repeats or its ``doc_id`` is null. A text or template of fewer than
-    two words, or a null one, matches nothing. Other columns are ignored.
+    A sentence, line, comment, paragraph or text is given to the template that it is most like, if
+    their coefficient is at least ``min_dice``. Ties go to the longer template, and then to the
+    first name. Every row gives one row, even if it repeats or its ``doc_id`` is null. Texts of any
+    length are scanned to their end. A text or template of fewer than two words, or a null one,
+    matches nothing. Other columns are ignored, and no rows give no rows.
 
     Returns:
         ``doc_id``; the ``license`` and ``dice`` of the best match, or nulls; the sorted
@@ -94,7 +103,7 @@ def _normalized() -> Column:
 
 
 def _passages(docs: DataFrame) -> DataFrame:
-    """Each line, each paragraph of several lines, and each text of several paragraphs."""
+    """Lines; sentences, comments and paragraphs that aren't one; texts of several paragraphs."""
 
     def units(name: str, texts: Column) -> Column:
         return F.struct(F.lit(name).alias("unit"), texts.alias("texts"))
@@ -104,6 +113,8 @@ def _passages(docs: DataFrame) -> DataFrame:
     texts = texts.withColumn("paragraphs", F.split("text", _WORDLESS_LINE))
     all_units = F.array(
         units("line", F.split("text", "\n")),
+        units("sentence", F.regexp_extract_all("text", F.lit(_SENTENCE), 1)),
+        units("comment", F.regexp_extract_all("text", F.lit(_COMMENT), 0)),
         units("paragraph", F.transform("paragraphs", lambda p: F.when(p.contains("\n"), p))),
         units("text", F.when(F.size("paragraphs") > 1, F.array("text"))),
     )

@@ -62,6 +62,23 @@ def test_notices_are_found_as_lines_paragraphs_and_whole_texts(spark):
     assert not any(name in plan_of(found) for name in ("Python", "Pandas", "Arrow", "NestedLoop"))
 
 
+def test_notices_that_nothing_sets_apart_are_found_once(spark):
+    header = textwrap.fill(dict(TEXTS)["GPL-3.0"].strip(), 40)
+    code, notice = "x = f(y)\n" * 90, "Licensed under the Apache License, Version 2.0."
+    endless = "# a.b\n" * 50_000 + "." * 50_000
+    stated = {
+        f"{prose(1, 99)}. {notice} {prose(2, 99)}.": ("Apache-2.0", "sentence", 2),
+        f"{prose(1, 99)}.\n{header}\n{prose(2, 99)}": ("GPL-3.0", "sentence", 2),
+        f"{code}{textwrap.indent(header, '# ')}\n{code}": ("GPL-3.0", "comment", 1),
+        f"{prose(1, 99)}.\r\n  {notice}\r\n{prose(2, 99)}.": ("Apache-2.0", "line", 2),
+        f"// SPDX-License-Identifier: GPL-2.0-or-later\n{code}": ("GPL-2.0", "line", 1),
+        f"{endless} {prose(3, 9)}. {notice}": ("Apache-2.0", "sentence", 3),
+    }
+    found = records(scan_licenses(table(spark, list(enumerate(stated)))).orderBy("doc_id"))
+    places = [[(m["license"], m["unit"], m["number"]) for m in row["matches"]] for row in found]
+    assert places == [[place] for place in stated.values()]
+
+
 def test_either_table_may_be_empty(spark):
     assert unordered(scan_licenses(table(spark, []))) == []
     unmatched = scan_licenses(table(spark, [(1, "a b")]), table(spark, [], TEMPLATES))
