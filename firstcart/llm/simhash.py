@@ -4,8 +4,10 @@ Cut into ``b`` blocks, two fingerprints that differ in at most ``d`` bits agree
 blocks (Manku, Jain and Das Sarma, 2007). Each choice of so many blocks is one table of buckets, and
 only fingerprints that share a bucket have their Hamming distance verified. No link is lost.
 
-Copies collapse into one fingerprint first. A crowded bucket is cut into cells that are compared in
-separate tasks, and a comparison returns a spanning forest of its links, never all close pairs.
+Copies collapse into one fingerprint first, and a comparison returns a spanning forest of its links,
+never all close pairs. Near copies crowd a bucket with distinct fingerprints. It is cut into cells,
+and the links within these already connect most of it, its core. Comparing two members of the core
+could change no group, so only the others, the strays, are compared across cells.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,9 +21,9 @@ from xxhash import xxh64_digest
 
 from firstcart.llm.batches import with_text_columns
 from firstcart.llm.documents import document_key, lookup_measured, packed, without
-from firstcart.operators.frames import shuffle_tasks
+from firstcart.operators.frames import shuffle_tasks, stack
 from firstcart.operators.graph import connected_components
-from firstcart.operators.joins import lookup
+from firstcart.operators.joins import lookup, tiled_join
 from firstcart.storage.folders import materialize
 
 SHINGLE_WORDS = 4
@@ -33,7 +35,12 @@ CELL_SIZE = 1024
 
 # Blocks are added until unrelated fingerprints fill a bucket with no more than this many.
 _CHANCE_BUCKET_SIZE = 64
+
+# Strays that haven't reached the core yet meet this many times more of its cells in the next wave.
+_WAVE_GROWTH = 16
+
 _SHINGLES_AT_ONCE = 1 << 15
+_LINKS = "node bigint, neighbor bigint"
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -112,17 +119,51 @@ def close_links(
     keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks])
     entries = distinct.select("fingerprint", F.posexplode(keys).alias("table", "blocks"))
     entries = entries.select("fingerprint", F.xxhash64("table", "blocks").alias("bucket"))
+    cells = _cells(entries, cell_size)
+    links = _links_within(cells, max_distance)
+    crowded = cells.where("cell IS NOT NULL")
+    if crowded.isEmpty():
+        return links
+
+    known = materialize(connected_components(links), "known-groups")
+    cores, strays = _cores_and_strays(crowded, known.toDF("fingerprint", "component"))
+    stray_cells = _cells(strays, cell_size)
+    return stack(
+        known.toDF("node", "neighbor"),
+        _links_within(stack(stray_cells, _cell_pairs(stray_cells)), max_distance),
+        *_links_to_cores(strays, cores, max_distance, cell_size),
+    )
+
+
+def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
+    """The bits that make each table's key, as signed numbers.
+
+    More blocks mean more tables but longer keys, which keeps the comparisons per fingerprint
+    bounded as the corpus grows. The links that are found are the same for any number.
+    """
+    shared = 2
+    while n_fingerprints > _CHANCE_BUCKET_SIZE * 2 ** (64 * shared / (shared + max_distance)):
+        shared += 1
+    count = shared + max_distance
+    blocks = [2 ** (64 * (n + 1) // count) - 2 ** (64 * n // count) for n in range(count)]
+    masks = [sum(chosen) for chosen in combinations(blocks, shared)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
+
+def _cells(entries: DataFrame, cell_size: int, least: int = 2) -> DataFrame:
+    """The ``members`` of each ``bucket`` with at ``least`` so many, by ``cell`` if crowded."""
     n_cells = F.ceil(F.count("*") / cell_size).alias("n_cells")
     crowded = entries.groupBy("bucket").agg(n_cells).where("n_cells > 1")
     cells = (
         lookup_measured(entries, crowded, "bucket", "left")
-        .groupBy("bucket", F.pmod(F.xxhash64("fingerprint"), "n_cells").alias("cell"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .where("size(members) > 1 OR cell IS NOT NULL")
+        .groupBy("bucket", F.pmod(F.xxhash64("bucket", "fingerprint"), "n_cells").alias("cell"))
+        .agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
+        .where(f"size(members) >= {least} OR cell IS NOT NULL")
     )
-    cells = materialize(cells, "cells")
+    return materialize(cells, "cells")
+
 
+def _links_within(cells: DataFrame, max_distance: int) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [np.zeros((2, 0), np.int64)]
@@ -130,23 +171,51 @@ def close_links(
                 links.extend(_spanning_forest(np.sort(members), max_distance))
             yield pa.record_batch(list(np.hstack(links)), ["node", "neighbor"])
 
-    compared = cells.where("cell IS NULL").select("members").union(_cell_pairs(cells))
-    return compared.mapInArrow(verify, "node bigint, neighbor bigint")
+    return cells.select("members").mapInArrow(verify, _LINKS)
 
 
-def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
-    """The bits that make each table's key, as signed numbers.
+def _cores_and_strays(cells: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of each bucket's largest ``known`` component, and the bucket's other entries."""
+    entries = cells.select("bucket", "cell", F.explode("members").alias("fingerprint"))
+    entries = lookup(entries, known, "fingerprint", "left")
+    entries = entries.withColumn("component", F.coalesce("component", "fingerprint"))
+    entries = materialize(entries, "crowded-entries")
+    largest = F.max_by("component", F.struct("count", "component")).alias("core")
+    cores = entries.groupBy("bucket", "component").count().groupBy("bucket").agg(largest)
+    entries = lookup_measured(entries, cores, "bucket")
+    inside = entries.where("component = core").groupBy("bucket", "cell", "core")
+    return (
+        materialize(inside.agg(F.collect_list("fingerprint").alias("core_members")), "cores"),
+        materialize(entries.where("component != core").drop("cell", "component"), "strays"),
+    )
 
-    More blocks mean more tables but longer keys, which keeps the comparisons per fingerprint
-    bounded as the corpus grows. The links that are found are the same for any number.
+
+def _links_to_cores(
+    strays: DataFrame, cores: DataFrame, max_distance: int, cell_size: int
+) -> Iterator[DataFrame]:
+    """Link each stray that is close to any member of its bucket's core to that core.
+
+    One such member is enough, so a stray leaves after the wave of cells in which it finds one. Only
+    those that are close to none meet the whole core.
     """
-    shared = 2
-    while n_fingerprints > _CHANCE_BUCKET_SIZE * 2 ** (64 * shared / (shared + max_distance)):
-        shared += 1
-    count = shared + max_distance
-    blocks = [2 ** (64 * (n + 1) // count) - 2 ** (64 * n // count) for n in range(count)]
-    masks = [sum(chosen) for chosen in combinations(blocks, shared)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            for core, inside, outside in zip(*columns):
+                near = outside[_are_close(outside, inside, max_distance).any(axis=1)]
+                yield pa.record_batch({"node": near, "neighbor": np.full(len(near), core)})
+
+    last_cell = cores.agg(F.max("cell")).first()[0]
+    start, end = 0, _WAVE_GROWTH
+    while start <= last_cell:
+        wave = cores.where(F.col("cell").between(start, end - 1)).drop("cell")
+        pairs = tiled_join(wave, _cells(strays, cell_size, least=1), "bucket")
+        links = pairs.select("core", "core_members", "members").mapInArrow(verify, _LINKS)
+        links = materialize(links.distinct(), "stray-links")
+        yield links
+        strays = strays.join(links.toDF("fingerprint", "core"), ["fingerprint", "core"], "anti")
+        start, end = end, end * _WAVE_GROWTH
 
 
 def _cell_pairs(cells: DataFrame) -> DataFrame:
@@ -164,10 +233,13 @@ def _cell_pairs(cells: DataFrame) -> DataFrame:
     )
 
 
+def _are_close(first: np.ndarray, second: np.ndarray, max_distance: int) -> np.ndarray:
+    return np.bitwise_count((first[:, None] ^ second).view(np.uint64)) <= max_distance
+
+
 def _spanning_forest(members: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
     """Links from the least of ``members`` in each connected group to all others."""
-    bits = members.view(np.uint64)
-    close = np.bitwise_count(bits[:, None] ^ bits) <= max_distance
+    close = _are_close(members, members, max_distance)
     if np.count_nonzero(close) == len(members):
         return
     unreached = close.sum(axis=1) > 1

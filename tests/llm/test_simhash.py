@@ -82,6 +82,18 @@ def test_crowded_buckets_lose_no_link_and_give_far_from_all_pairs(spark, distanc
     assert len(links) < len(pairs) / 2
 
 
+def test_a_stray_finds_its_only_partner_in_any_cell_of_a_crowded_bucket(spark):
+    # Half of the bits never change, and so every partner lies in one bucket of some 40 cells.
+    draw = random.Random(0)
+    core = {flipped(draw, 0, draw.randrange(12), range(11)) for _ in range(2000)}
+    fringe = {flipped(draw, member, 4, range(11, 32)) for member in draw.sample(sorted(core), 150)}
+    fingerprints = core | fringe | {flipped(draw, 0xFFFFF << 12, 3, range(11)) for _ in range(99)}
+
+    rows = table(spark, [(fingerprint,) for fingerprint in fingerprints], "fingerprint bigint")
+    links = unordered(simhash.close_links(rows, cell_size=32))
+    assert groups_of(fingerprints, links) == groups_of(fingerprints, close_pairs(fingerprints, 4))
+
+
 @pytest.mark.parametrize("count", [1, 10**9, 10**11])
 def test_any_four_flipped_bits_spare_one_table_at_any_size(count):
     masks = np.array(simhash.block_masks(count, 4))
