@@ -9,6 +9,7 @@ a tokenizer: ``</s>`` becomes ``<\\/s>``, and a text that already holds ``<\\/s>
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,7 +91,7 @@ class Template:
             is_valid = formatted.startswith(self.begin) & ~F.array_contains(found, "")
             return F.when(is_valid, F.transform(found, lambda one: self._decode_turn(one)))
 
-        return F.transform(F.array(turns), decode)[0]
+        return _computed_once(turns, decode)
 
     def _decode_turn(self, turn: Column) -> Column:
         def inside(opener: str, closer: str) -> Column:
@@ -189,8 +190,17 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
 def loss_texts(formatted: Column, loss_spans: Column, template: Template = Template()) -> Column:
     """The unescaped texts under the loss mask, in order."""
 
-    def text_of(span: Column) -> Column:
-        content = F.substr(formatted.cast("binary"), span.byte_start + 1, span.byte_length)
+    def text_of(data: Column, span: Column) -> Column:
+        content = F.substr(data, span.byte_start + 1, span.byte_length)
         return template.unescape(content.cast("string"))
 
-    return F.transform(loss_spans, text_of)
+    def texts_in(data: Column) -> Column:
+        return F.transform(loss_spans, lambda span: text_of(data, span))
+
+    # A cast inside the loop would copy the whole conversation for each of its spans.
+    return _computed_once(formatted.cast("binary"), texts_in)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated a single time however often it is referred to."""
+    return F.transform(F.array(value), use)[0]

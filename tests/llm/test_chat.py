@@ -92,6 +92,13 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     ]
 
 
+def test_a_conversation_of_very_many_turns_is_read_back_whole(spark):
+    texts = [f"réply {n} </s> " * 10 for n in range(30_000)]
+    turns = table(spark, [(1, n, "assistant", text) for n, text in enumerate(texts)], TURNS)
+    digests = conversation_digests(turns).select("n_turns", "loss_sha256")
+    assert unordered(digests) == [(len(texts), sha256("".join(texts).encode()).hexdigest())]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert unordered(conversation_digests(table(spark, [], TURNS))) == []
 
