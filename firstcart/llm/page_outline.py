@@ -12,7 +12,7 @@ from xxhash import xxh64_intdigest
 from firstcart.llm.page_reader import HINT_TAGS, Block, Branch, read_page
 
 OUTLINE = (
-    "blocks array<struct<path bigint, text string>>, "
+    "blocks array<struct<leaf int, text string>>, "
     "branches array<struct<path bigint, style bigint, chars bigint, link_chars bigint, "
     "is_hinted boolean, has_title boolean, "
     "ancestors array<struct<ancestor bigint, is_article boolean>>>>"
@@ -27,7 +27,10 @@ _HINT_HEADING = re.compile(
 
 
 def outline(html: str) -> tuple[list[tuple], list[tuple]]:
-    """The ``OUTLINE`` of ``html``, however broken: its blocks in order, and leaves with text."""
+    """The ``OUTLINE`` of ``html``, however broken: its blocks in order, and leaves with text.
+
+    A block names its ``leaf`` by that one's position, from 0.
+    """
     blocks, branches = read_page(html)
     chars = _chars_below(blocks, branches)
     _add_hints(blocks, branches)
@@ -37,12 +40,12 @@ def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     paths, ancestors = _places(branches)
 
     edges = _edges(blocks)
-    leaves, placed = defaultdict(list), []
+    leaves, positions, placed = defaultdict(list), {}, []
     for block in blocks:
         branch, edge = block.branch, edges.get(block, 0)
         path = paths[branch] + branch.is_hinted + 2 * (branch in around_title) + 4 * edge
         leaves[path].append(block)
-        placed.append((path, block.text))
+        placed.append((positions.setdefault(path, len(positions)), block.text))
 
     def measured(held: list[Block]) -> tuple:
         branch = held[0].branch

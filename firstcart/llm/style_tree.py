@@ -63,8 +63,8 @@ def extract_main_text(
     outlines = materialize(outlines.withColumns({"site": site, "layout": layout}), "outlines")
 
     tree = materialize(style_tree(outlines, use_hints), "style-tree")
-    verdicts = _kept_paths(outlines, _important(tree, min_importance), use_hints)
-    kept = F.filter("blocks", lambda block: F.array_contains("kept_paths", block.path))
+    verdicts = _kept_leaves(outlines, _important(tree, min_importance), use_hints)
+    kept = F.filter("blocks", lambda block: F.get("is_kept", block.leaf))
     return lookup_measured(outlines, verdicts, "layout", "left").select(
         "page_id", "url", F.array_join(kept["text"], " ").alias("text")
     )
@@ -92,7 +92,7 @@ def style_tree(outlines: DataFrame, use_hints: bool = True) -> DataFrame:
 
     def feature(block: Column) -> Column:
         digest, chars = F.xxhash64(block.text).alias("digest"), F.length(block.text).alias("chars")
-        return F.struct(block.path.alias("path"), digest, chars)
+        return F.struct(F.col("branches")[block.leaf].path.alias("path"), digest, chars)
 
     features = outlines.select("site", F.inline(_distinct(F.transform("blocks", feature))))
     blocks = features.groupBy(_node(), "digest", "chars").count()
@@ -139,17 +139,21 @@ def _important(tree: DataFrame, min_importance: float) -> DataFrame:
     return nodes.where("importance > 0").where(is_important).select("node", "information")
 
 
-def _kept_paths(outlines: DataFrame, important: DataFrame, use_hints: bool) -> DataFrame:
-    """Per ``layout``, the paths of its important nodes that lie in its main branch."""
-    leaves = outlines.select("site", "layout", F.inline("branches"))
-    leaves = leaves.select("layout", _node(), "path", "has_title", "ancestors").distinct()
+def _kept_leaves(outlines: DataFrame, important: DataFrame, use_hints: bool) -> DataFrame:
+    """Per ``layout``, which leaf ``is_kept``: an important node that lies in its main branch."""
+    leaves = (
+        outlines.select("site", "layout", F.posexplode("branches").alias("leaf", "branch"))
+        .select("site", "layout", "leaf", "branch.*")
+        .select("layout", _node(), "leaf", "has_title", "ancestors")
+        .distinct()
+    )
     upward = lookup(leaves, important, "node").select(
         "*", F.posexplode("ancestors").alias("depth", "branch")
     )
     branches = upward.groupBy("layout", "depth", "branch").agg(
         F.sum("information").alias("information"),
         F.max("has_title").alias("has_title"),
-        F.collect_list("path").alias("paths"),
+        F.collect_list("leaf").alias("leaves"),
     )
     page = Window.partitionBy("layout")
     share = F.col("information") / F.max("information").over(page)
@@ -160,5 +164,12 @@ def _kept_paths(outlines: DataFrame, important: DataFrame, use_hints: bool) -> D
     return (
         branches.withColumn("merit", merit)
         .groupBy("layout")
-        .agg(F.max_by("paths", "merit").alias("kept_paths"))
+        .agg(_flags(F.max_by("leaves", "merit")).alias("is_kept"))
     )
+
+
+def _flags(positions: Column) -> Column:
+    """An array that is true at the distinct ``positions``, so that no block has to search them."""
+    others = F.array_except(F.sequence(F.lit(0), F.array_max(positions)), positions)
+    odd, even = F.transform(positions, lambda n: 2 * n + 1), F.transform(others, lambda n: 2 * n)
+    return F.transform(F.sort_array(F.concat(odd, even)), lambda n: n % 2 == 1)

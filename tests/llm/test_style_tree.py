@@ -168,4 +168,12 @@ def test_blocks_hold_the_visible_text(markup, blocks):
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_has_an_outline(fragments):
     blocks, branches = outline("".join(fragments))
-    assert {path for path, _ in blocks} == {branch[0] for branch in branches}
+    assert {leaf for leaf, _ in blocks} == set(range(len(branches)))
+
+
+def test_a_page_of_very_many_branches_keeps_all_of_its_article(spark):
+    texts = [f"Paragraph {n} of a made-up page." for n in range(10_000)]
+    body = "".join(f"<div>{text}</div><aside>Advert</aside>" for text in texts)
+    page = (1, "http://long.example/", f"<nav>Menu</nav><article><h1>Title</h1>{body}</article>")
+    found = extract_main_text(table(spark, [page], PAGES))
+    assert unordered(found) == [(*page[:2], " ".join(["Title", *texts]))]
