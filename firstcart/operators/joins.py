@@ -78,6 +78,13 @@ def frequent_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> Freque
     return FrequentKeys(total, {k: n for k, n in estimates.items() if n >= total * share / 2})
 
 
+def frequent_among(counts: DataFrame, key: str, share: float = HOT_SHARE) -> FrequentKeys:
+    """The at most ``1 / share`` frequent keys of a table whose ``count`` per ``key`` is known."""
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    frequent = counts.where(F.col("count") > total * share).select(key, "count")
+    return FrequentKeys(total, dict(frequent.collect()))
+
+
 def salted_join(skewed: DataFrame, other: DataFrame, key: str, hot: FrequentKeys) -> DataFrame:
     """Inner-join many to many, spreading each ``hot`` key of ``skewed`` over its share of tasks.
 

@@ -7,7 +7,7 @@ from firstcart.functions.aggregates import sum_where
 from firstcart.functions.dates import elapsed_seconds, month_start
 from firstcart.operators.frames import stack
 from firstcart.operators.ordering import percentiles
-from firstcart.operators.purchases import online_cards
+from firstcart.operators.purchases import with_channel
 from firstcart.sources.tables import Source, Tables
 
 CHECKED_TABLES = ("client_cards", "receipts", "online_sales", "registry")
@@ -61,10 +61,10 @@ def _row_checks(name: str, table: DataFrame, **conditions: Column) -> DataFrame:
 def _card_checks(directory: DataFrame, receipts: DataFrame, sales: DataFrame) -> DataFrame:
     cards = _rows_per_key(
         "card_number",
-        holders=directory,
-        nameless=directory.where("push_id IS NULL"),
-        receipts=receipts,
-        online=online_cards(receipts, sales),
+        F.count_if("is_nameless").alias("nameless"),
+        F.count_if("is_online").alias("online"),
+        holders=directory.withColumn("is_nameless", F.isnull("push_id")),
+        receipts=with_channel(receipts, sales),
     )
     checks = [
         _check("client_cards", "null_buyer", sum_where("nameless", F.col("online") > 0)),

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from firstcart.operators.exclusion import BuyerExclusion
 from firstcart.operators.frames import repeated, stack
-from firstcart.operators.joins import frequent_keys, lookup, matching, salted_join, tiled_join
+from firstcart.operators.joins import frequent_among, lookup, matching, salted_join, tiled_join
 from firstcart.operators.purchases import carded, counted_purchases, numbered
 from firstcart.plans.data import CampaignData
 from firstcart.sources.tables import Source, Tables
+from firstcart.storage.folders import materialize
 
 DIRECTORY_COLUMNS = ("push_id", "card_number", "createdate")
 
@@ -21,12 +22,14 @@ def join_client_receipts(spark: SparkSession, source: Source) -> DataFrame:
 
     An outer join can't split a hot key on its optional side, which here is the house card's
     receipts. So the pairs come from a salted inner join and the other rows from an anti-join.
+    One count of the receipts per card serves both.
     """
     tables = Tables(spark, source)
     directory = tables.client_cards.select(*DIRECTORY_COLUMNS)
     receipts = carded(tables.receipts).select("card_number", "id_check")
-    pairs = salted_join(receipts, directory, "card_number", frequent_keys(receipts, "card_number"))
-    alone = lookup(directory, receipts.select("card_number").distinct(), "card_number", "left_anti")
+    cards = materialize(receipts.groupBy("card_number").count(), "receipts-per-card")
+    pairs = salted_join(receipts, directory, "card_number", frequent_among(cards, "card_number"))
+    alone = lookup(directory, cards, "card_number", "left_anti")
     return stack(
         pairs.select(*DIRECTORY_COLUMNS, "id_check", F.lit(True).alias("has_receipt")),
         alone.withColumn("has_receipt", F.lit(False)),

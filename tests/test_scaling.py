@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstcart.operators.frames import axes, repeated
-from firstcart.operators.joins import frequent_keys, lookup, salted_join, tiled_join
+from firstcart.operators.joins import frequent_among, frequent_keys, lookup, salted_join, tiled_join
 from firstcart.operators.keys import KeySet
 from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import due_signups
+from firstcart.plans.monitoring.inputs import source_quality
+from firstcart.plans.purchases.tracing import join_client_receipts
 from firstcart.settings import AS_OF, ROUND_TWO
 from firstcart.sources.exports import write_upload_lists
 from firstcart.sources.tables import Tables
@@ -101,6 +103,17 @@ def test_frequent_keys_include_one_just_above_the_share(spark):
     assert list(frequent.rows) == [-1]
 
 
+def test_known_counts_give_the_frequent_keys_exactly(skewed):
+    frequent = frequent_among(skewed.groupBy("key").count(), "key")
+    assert (frequent.total, frequent.rows) == (ROWS, {0: ROWS // 3})
+
+
+@pytest.mark.parametrize(("report", "scans"), [(join_client_receipts, 1), (source_quality, 3)])
+def test_the_final_plan_has_few_scans_of_receipts(spark, small_sample, configure, report, scans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    assert plan_of(report(spark, small_sample)).count("receipts.parquet") == scans
+
+
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     counts = [(0, 1), (1, 50_000), (2, 50_001), (3, 9_999_999)]
