@@ -39,7 +39,6 @@ _END = b""
 _SCORES = "n_tokens bigint, n_common bigint, log_common double, score double, rare array<binary>"
 _BYTES_PER_ENTRY = 20
 _COUNTING_SLICE_BYTES = 4 << 20
-_LATTICE_SLICE_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -119,7 +118,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     common = with_text_columns(
         model.vocabulary.where(is_common),
         "log_prob double",
-        lambda: lambda words: [_log_likelihoods(words, pieces)],
+        lambda: lambda words: [Lattice(words, pieces).log_likelihoods()],
         text="word",
     )
     shared = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
@@ -136,7 +135,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             at_rare = np.flatnonzero(entries < 0)
             rare = strings.take(at_rare)
             likelihoods = log_probs[entries]
-            likelihoods[at_rare] = _log_likelihoods(rare, pieces)
+            likelihoods[at_rare] = Lattice(rare, pieces).log_likelihoods()
             rare_bounds = at_rare.searchsorted(words.bounds)
             return (
                 words.counts() + 1,
@@ -183,7 +182,7 @@ def _expected_counts(vocabulary: DataFrame, pieces: Pieces) -> np.ndarray:
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(pieces.edges))
-        for part in slices(batches, _LATTICE_SLICE_BYTES):
+        for part in slices(batches):
             counts += Lattice(part["word"], pieces).expected_counts(part["count"].to_numpy())
         used = np.flatnonzero(counts)
         yield pa.record_batch({"node": used, "uses": counts[used]})
@@ -192,8 +191,3 @@ def _expected_counts(vocabulary: DataFrame, pieces: Pieces) -> np.ndarray:
     totals = words.mapInArrow(expect, "node bigint, uses double").groupBy("node").sum("uses")
     nodes, uses = (column.to_numpy() for column in totals.toArrow().columns)
     return np.bincount(nodes, uses, len(pieces.edges))
-
-
-def _log_likelihoods(words: pa.Array, pieces: Pieces) -> np.ndarray:
-    parts = slices([pa.record_batch({"word": words})], _LATTICE_SLICE_BYTES)
-    return np.hstack([[], *[Lattice(part["word"], pieces).log_likelihoods() for part in parts]])

@@ -1,5 +1,6 @@
 """All ways to cut words into the pieces of a subword vocabulary, for many words at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -11,6 +12,9 @@ from sentencepiece import SentencePieceProcessor
 
 from firstcart.llm.words import flat_bytes
 
+# Arcs take over a hundred bytes per byte of text, so they are made for this much of it at a time.
+_BYTES_AT_ONCE = 128 << 10
+
 
 @dataclass(frozen=True)
 class Pieces:
@@ -55,18 +59,62 @@ class Pieces:
         pieces = [piece.replace("▁", " ").encode() for piece in model.id_to_piece(ids)]
         return cls.of(dict(zip(pieces, weights)))
 
+    def neighbors(self) -> np.ndarray:
+        """For every two bytes, whether the second follows the first within any piece."""
+        parents, last_bytes = np.divmod(self.edges[self.edges >= 256], 256)
+        table = np.zeros((256, 256), bool)
+        table[self.edges[parents - 1] % 256, last_bytes] = True
+        return table
+
 
 class Lattice:
-    """An arc for every piece that occurs in any of ``words``, each taken with a leading space.
+    """The segmentations of ``words``, each taken with a leading space.
 
-    A word of n bytes has n + 1 states, and each path from its first to its last is a segmentation.
+    Every segmentation breaks between two bytes that are neighbors in no piece, so a word's
+    probability is the product of those of the stretches between such places. Text without spaces,
+    such as Chinese or Base64, thus takes as few steps and as little memory as short words do.
     """
 
     def __init__(self, words: pa.Array, pieces: Pieces):
         data, offsets = flat_bytes(pc.binary_replace_slice(words, 0, 0, b" "))
-        data = np.frombuffer(data, np.uint8)
-        word_of = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(offsets))
-        word_end = offsets[1:].astype(np.int32)[word_of]
+        self._data = np.frombuffer(data, np.uint8)
+        is_break = np.ones(len(data) + 1, bool)
+        is_break[1:-1] = ~pieces.neighbors()[self._data[:-1], self._data[1:]]
+        is_break[offsets] = True
+        self._breaks = np.flatnonzero(is_break)
+        self._word_of = offsets.searchsorted(self._breaks[:-1], "right") - 1
+        self._n_words = len(words)
+        self._pieces = pieces
+
+    def log_likelihoods(self) -> np.ndarray:
+        """Per word, the natural log of the summed probability of all its segmentations."""
+        of_stretches = np.hstack([[], *[arcs.log_likelihoods() for _, arcs in self._parts()]])
+        return np.bincount(self._word_of, of_stretches, self._n_words).astype(np.float64)
+
+    def expected_counts(self, frequencies: np.ndarray) -> np.ndarray:
+        """How often each trie node's piece is expected to be used by words of these frequencies."""
+        counts = (arcs.expected_counts(frequencies[words]) for words, arcs in self._parts())
+        return sum(counts, np.zeros(len(self._pieces.edges)))
+
+    def _parts(self) -> Iterator[tuple[np.ndarray, "_Arcs"]]:
+        """Runs of stretches: the word that each lies in, and their arcs."""
+        firsts = np.flatnonzero(np.diff(self._breaks[:-1] // _BYTES_AT_ONCE, prepend=-1))
+        for first, end in zip(firsts, [*firsts[1:], len(self._word_of)]):
+            breaks = self._breaks[first : end + 1]
+            data = self._data[breaks[0] : breaks[-1]]
+            yield self._word_of[first:end], _Arcs(data, breaks - breaks[0], self._pieces)
+
+
+class _Arcs:
+    """An arc for every piece that occurs in a stretch of ``data`` between two ``offsets``.
+
+    A stretch of n bytes has n + 1 states. Each path from its first to its last is a segmentation.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, pieces: Pieces):
+        stretches = np.arange(len(offsets) - 1, dtype=np.int32)
+        stretch_of = np.repeat(stretches, np.diff(offsets))
+        stretch_end = offsets[1:].astype(np.int32)[stretch_of]
 
         # The trie is walked from all bytes at once, one byte further in each step.
         children, arcs = pd.Index(pieces.edges), [np.zeros((3, 0), np.int32)]
@@ -77,36 +125,36 @@ class Lattice:
             nodes = children.get_indexer(256 * (nodes + 1) + data[ends - 1])
             found = np.flatnonzero((nodes >= 0) & is_piece[nodes])
             arcs.append(np.stack([starts[found], ends[found], nodes[found]], dtype=np.int32))
-            goes_on = (nodes >= 0) & (ends < word_end[starts])
+            goes_on = (nodes >= 0) & (ends < stretch_end[starts])
             starts, nodes = starts[goes_on], nodes[goes_on]
 
         starts, ends, self._nodes = np.hstack(arcs)
-        self._words = word_of[starts]
-        self._sources, self._targets = starts + self._words, ends + self._words
-        self._first = offsets[:-1] + np.arange(len(words))
-        self._last = offsets[1:] + np.arange(len(words))
-        self._n_states = len(data) + len(words)
+        self._owners = stretch_of[starts]
+        self._sources, self._targets = starts + self._owners, ends + self._owners
+        self._first = offsets[:-1] + stretches
+        self._last = offsets[1:] + stretches
+        self._n_states = len(data) + len(stretches)
         self._pieces = pieces
         self._weights = pieces.log_probs[self._nodes]
 
     def log_likelihoods(self) -> np.ndarray:
-        """Per word, the natural log of the summed probability of all its segmentations."""
+        """Per stretch, the natural log of the summed probability of all its segmentations."""
         return self._sweep(self._first, self._sources, self._targets)[self._last]
 
     def expected_counts(self, frequencies: np.ndarray) -> np.ndarray:
-        """How often each trie node's piece is expected to be used by words of these frequencies."""
+        """The expected uses of each trie node's piece by stretches of these frequencies."""
         forward = self._sweep(self._first, self._sources, self._targets)
         backward = self._sweep(self._last, self._targets, self._sources)
         through = forward[self._sources] + self._weights + backward[self._targets]
-        uses = np.exp(through - forward[self._last][self._words]) * frequencies[self._words]
+        uses = np.exp(through - forward[self._last][self._owners]) * frequencies[self._owners]
         return np.bincount(self._nodes, uses, len(self._pieces.edges))
 
     def _sweep(self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Per state, the log of the summed probability of all paths from its word's origin."""
+        """Per state, the log of the summed probability of all paths from its stretch's origin."""
         totals = np.full(self._n_states, -np.inf)
         totals[origins] = 0
         # Arcs that leave equally far from their origins never share a target, so they move at once.
-        depths = np.abs(sources - origins[self._words])
+        depths = np.abs(sources - origins[self._owners])
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         sources, targets, weights = sources[order], targets[order], self._weights[order]
         ends = np.cumsum(np.bincount(depths)).tolist()

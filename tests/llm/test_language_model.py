@@ -1,6 +1,7 @@
 """Lattice sums against listing all segmentations, and the scores against plain counting."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,7 @@ from tests.llm.corpus import cluttered, odd_documents, prose, table, unordered
 # A made-up vocabulary. The other bytes get the least weight.
 WEIGHTS = {b" ": 9, b"a": 8, b"ab": 7, b" a": 6, b"abab": 5, b" bab": 4, "é".encode(): 3, b"ba": 1}
 ALL_WEIGHTS = {bytes([byte]): 1 for byte in range(256)} | WEIGHTS
+LOG_CHANCES = {piece: math.log(n / sum(ALL_WEIGHTS.values())) for piece, n in ALL_WEIGHTS.items()}
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,27 @@ def test_the_recursions_sum_over_all_segmentations(words):
     assert lattice.expected_counts(frequencies)[node] == pytest.approx(expected)
 
 
+def forward_sum(text):
+    totals = [0.0]
+    for end in range(1, len(text) + 1):
+        tails = [text[start:end] for start in range(max(end - 4, 0), end)]
+        ways = [totals[-len(t)] + LOG_CHANCES[t] for t in tails if t in ALL_WEIGHTS]
+        totals.append(max(ways) + math.log(sum(math.exp(way - max(ways)) for way in ways)))
+    return totals[-1]
+
+
+def test_long_words_equal_one_unbroken_recursion():
+    mixed = "".join(random.Random(0).choices("abé?", k=150_000)).encode()
+    words = [b"bab", mixed, b"ab" * 2000, b"", b"a"]
+    pieces = Pieces.of(WEIGHTS)
+    lattice = Lattice(pa.array(words, pa.binary()), pieces)
+    expected = [forward_sum(b" " + word) for word in words]
+    assert lattice.log_likelihoods() == pytest.approx(expected, rel=1e-9)
+
+    uses = lattice.expected_counts(np.arange(len(words)) + 1)
+    assert uses[pieces.edges == ord("?")] == pytest.approx([2 * mixed.count(b"?")])
+
+
 @pytest.mark.parametrize("common_bytes", [0, 2000, 10**6], ids=["joined", "both", "broadcast"])
 def test_scores_equal_plain_counting_however_many_words_are_broadcast(spark, prior, common_bytes):
     training = odd_documents() + [(n, prose(n, 50).title()) for n in range(20)]
