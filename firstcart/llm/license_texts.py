@@ -1,5 +1,8 @@
 """Public licence notices and texts, by SPDX identifier where one exists."""
 
+import re
+from importlib.resources import files
+
 # How one-line notices name each licence.
 NAMES = {
     "MIT": ["the MIT License"],
@@ -61,6 +64,14 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
 fee is hereby granted, provided that the above copyright notice and this permission notice appear
 in all copies.
 """
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
 _APACHE_GRANT = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -85,6 +96,16 @@ _BSD_THIRD_CLAUSE = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission.
 """
+_BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
 _MPL_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -108,6 +129,7 @@ TEXTS = [
     ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE),
     ("GPL-2.0", _GNU_HEADER.format("General", "2")),
     ("GPL-3.0", _GNU_HEADER.format("General", "3")),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General", "2")),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
     ("AGPL-3.0", _GNU_HEADER.format("Affero General", "3")),
@@ -115,7 +137,35 @@ TEXTS = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
-TEMPLATES = TEXTS + [
+# Licences from their first word to their last. The files are named by identifier.
+WHOLE_TEXTS = [
+    ("ISC", _ISC_GRANT + _ISC_DISCLAIMER),
+    ("BSD-2-Clause", _BSD_TWO_CLAUSES + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_TWO_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
+]
+WHOLE_TEXTS += sorted(
+    (file.name.removesuffix(".txt"), file.read_text(encoding="utf-8"))
+    for file in (files(__package__) / "whole_licenses").iterdir()
+    if file.name.endswith(".txt")
+)
+
+# These licences share most of their wording with a relative, for which they would be mistaken. That
+# one's text under their own name stands in for theirs.
+_GPL, _SHARE_ALIKE = (dict(WHOLE_TEXTS)[name] for name in ("GPL-3.0", "CC-BY-SA-4.0"))
+_AFFERO = re.sub(r"(?i)GNU(?=\s+General)", "GNU Affero", _GPL)
+STAND_INS = [("AGPL-3.0", _AFFERO.replace("29 June 2007", "19 November 2007"))] + [
+    (identifier, _SHARE_ALIKE.replace("Attribution-ShareAlike", name))
+    for identifier, name in [
+        ("CC-BY-4.0", "Attribution"),
+        ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
+        ("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
+        ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
+        ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives"),
+    ]
+]
+
+TEMPLATES = TEXTS + WHOLE_TEXTS + STAND_INS
+TEMPLATES += [
     (identifier, f"{opening} {name}.")
     for identifier, names in NAMES.items()
     for name in names

@@ -3,7 +3,8 @@
 A notice may be a sentence or line of a long text, a comment between lines of code, a paragraph or a
 whole file, so all of these are compared with the templates. Text is normalized to its lower-cased
 runs of letters and digits, which removes comment marks and wrapping; copyright statements go, and
-"licence" is "license".
+"licence" is "license". A licence of several paragraphs may also lie within a longer text, so where
+the first words of such a template occur, a stretch of that template's length is compared too.
 
 For the bigrams A and B of two texts, repeats included, the coefficient 2|A ∩ B| / (|A| + |B|) can
 reach t only if the smaller has at least t / (2 - t) of the larger's size. That bound prunes a
@@ -21,6 +22,9 @@ from firstcart.operators.joins import lookup
 
 MIN_DICE = 0.8
 
+# Enough to tell the heading of a licence from a mention of its name.
+_OPENING_WORDS = 8
+
 _IN_WORD = r"\p{L}\p{N}"
 _WORDLESS_LINE = rf"\n[^{_IN_WORD}\n]*+\n"
 _COPYRIGHT = r"(?:copyright|©)(?:\s|\(c\)|©)*+\d{4}(?:(?!all rights|\.\s)[^\n])*+"
@@ -44,10 +48,10 @@ def scan_licenses(
 ) -> DataFrame:
     """The licences that each whole ``text`` states, by ``templates`` (``license``, ``text``).
 
-    A sentence, line, comment, paragraph or text is given to the template that it is most like, if
-    their coefficient is at least ``min_dice``. Ties go to the longer template, and then to the
-    first name. Every row gives one row, even if it repeats or its ``doc_id`` is null. Texts of any
-    length are scanned to their end. A text or template of fewer than two words, or a null one,
+    A sentence, line, comment, paragraph, stretch or text is given to the template that it is most
+    like, if their coefficient is at least ``min_dice``. Ties go to the longer template, and then to
+    the first name. Every row gives one row, even if it repeats or its ``doc_id`` is null. Texts of
+    any length are scanned to their end. A text or template of fewer than two words, or a null one,
     matches nothing. Other columns are ignored, and no rows give no rows.
 
     Returns:
@@ -66,7 +70,7 @@ def scan_licenses(
 
     too_many_words = math.ceil(longest * (2 - min_dice) / min_dice) + 2
     is_too_long = F.col("text").rlike(rf"\A(?:[^{_IN_WORD}]*+[{_IN_WORD}]++){{{too_many_words}}}+")
-    bigrams = _bigram_rows(_passages(docs).where(~is_too_long))
+    bigrams = _bigram_rows(_passages(docs, _stretches(templates, min_dice)).where(~is_too_long))
     sizes = F.col("size") + F.col("template_size")
     pair = ["key", "row", "unit", "number", "size", "license", "template", "template_size"]
     pairs = (
@@ -102,8 +106,32 @@ def _normalized() -> Column:
     return F.when(may_claim, F.regexp_replace(text, _COPYRIGHT, "")).otherwise(text).alias("text")
 
 
-def _passages(docs: DataFrame) -> DataFrame:
-    """Lines; sentences, comments and paragraphs that aren't one; texts of several paragraphs."""
+def _stretches(templates: DataFrame, min_dice: float) -> Column:
+    """The parts of ``text`` that begin like a template of several paragraphs, and are as long.
+
+    A stretch ends early where its opening comes again, so those of one template never overlap.
+    """
+
+    def has_paragraphs(text: Column) -> Column:
+        paragraphs = F.split(text, _WORDLESS_LINE)
+        return F.size(F.filter(paragraphs, lambda p: p.rlike(f"[{_IN_WORD}]"))) > 1
+
+    words = F.regexp_extract_all("text", F.lit(f"[{_IN_WORD}]+"), 0)
+    shapes = templates.where(has_paragraphs(F.col("text")))
+    shapes = shapes.select(F.slice(words, 1, _OPENING_WORDS), F.size(words)).distinct()
+    none, found = F.array().cast("array<string>"), []
+    for first, size in sorted(shapes.collect()):
+        opening = f"[^{_IN_WORD}]++".join(first) + f"(?![{_IN_WORD}])"
+        least = max(math.floor(size * min_dice / (2 - min_dice)) - len(first), 0)
+        rest = f"(?:[^{_IN_WORD}]++(?!{opening})[{_IN_WORD}]++){{{least},{size - len(first)}}}+"
+        may_hold = F.col("text").contains(max(first, key=len))
+        stretches = F.regexp_extract_all("text", F.lit(opening + rest), 0)
+        found.append(F.when(may_hold, stretches).otherwise(none))
+    return F.concat(none, *found)
+
+
+def _passages(docs: DataFrame, stretches: Column) -> DataFrame:
+    """Lines; sentences, comments and paragraphs that aren't one; ``stretches``; longer texts."""
 
     def units(name: str, texts: Column) -> Column:
         return F.struct(F.lit(name).alias("unit"), texts.alias("texts"))
@@ -116,6 +144,7 @@ def _passages(docs: DataFrame) -> DataFrame:
         units("sentence", F.regexp_extract_all("text", F.lit(_SENTENCE), 1)),
         units("comment", F.regexp_extract_all("text", F.lit(_COMMENT), 0)),
         units("paragraph", F.transform("paragraphs", lambda p: F.when(p.contains("\n"), p))),
+        units("stretch", stretches),
         units("text", F.when(F.size("paragraphs") > 1, F.array("text"))),
     )
     return (

@@ -3,17 +3,65 @@
 import random
 import textwrap
 from collections import Counter
+from importlib.resources import files
 from itertools import pairwise
 
 import pytest
 
-from firstcart.llm.license_texts import TEXTS
+from firstcart.llm.license_texts import TEXTS, WHOLE_TEXTS
 from firstcart.llm.licenses import scan_licenses
 from tests.compare import plan_of
 from tests.llm.corpus import cluttered, odd_documents, prose, records, table, unordered
 
 TEMPLATES = "license string, text string"
 
+# Licence files as projects lay them out. The holder is made up for the test.
+BSD_FILE = """\
+Copyright (c) Some Name.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+    1. Redistributions of source code must retain the above copyright notice,
+       this list of conditions and the following disclaimer.
+
+    2. Redistributions in binary form must reproduce the above copyright
+       notice, this list of conditions and the following disclaimer in the
+       documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+THIRD_CLAUSE = """
+    3. Neither the name of Some Name nor the names of its contributors may be
+       used to endorse or promote products derived from this software without
+       specific prior written permission.
+"""
+ISC_FILE = """\
+Copyright 2020 Some Name
+
+Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted, provided that the above copyright notice
+and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
+OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER
+TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
+
 
 def dice(first, second):
     first, second = (Counter(pairwise(text.split())) for text in (first, second))
@@ -79,6 +127,37 @@ def test_notices_that_nothing_sets_apart_are_found_once(spark):
     assert places == [[place] for place in stated.values()]
 
 
+def test_whole_licences_are_found_alone_and_within_longer_texts(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    whole = {
+        BSD_FILE.format(""): ["BSD-2-Clause", reserved],
+        BSD_FILE.format(THIRD_CLAUSE): ["BSD-3-Clause", reserved],
+        ISC_FILE: ["ISC"],
+    }
+    whole["\n".join(whole)] = ["BSD-2-Clause", "BSD-3-Clause", "ISC", reserved]
+    for file in (files("firstcart.llm") / "whole_licenses").iterdir():
+        whole[file.read_text(encoding="utf-8")] = [file.name.removesuffix(".txt")]
+    stated = dict(whole)
+    for text, names in whole.items():
+        stated[f"{prose(1, 4000)}.\n\n{text}\n{prose(2, 4000)}"] = names
+        stated[textwrap.indent(text, "# ", lambda _: True) + "x = f(y)\n" * 900] = names
+    found = records(scan_licenses(table(spark, list(enumerate(stated)))).orderBy("doc_id"))
+    assert [row["licenses"] for row in found] == list(stated.values())
+
+
+def test_a_whole_licence_is_not_taken_for_its_relative(spark):
+    whole = dict(WHOLE_TEXTS)
+    # Made up for the test: a relative's text with another name and some words of its own.
+    stated = {
+        "AGPL-3.0": whole["GPL-3.0"].upper().replace("GNU GENERAL", "GNU AFFERO GENERAL"),
+        "CC-BY-NC-4.0": whole["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial"),
+        "CC-BY-NC-SA-4.0": whole["CC-BY-SA-4.0"].replace("-Share", "-NonCommercial-Share"),
+    }
+    docs = [(n, f"{text}\n{prose(n, 150)}") for n, text in enumerate(stated.values())]
+    found = records(scan_licenses(table(spark, docs)).orderBy("doc_id"))
+    assert [row["licenses"] for row in found] == [[name] for name in stated]
+
+
 def test_either_table_may_be_empty(spark):
     assert unordered(scan_licenses(table(spark, []))) == []
     unmatched = scan_licenses(table(spark, [(1, "a b")]), table(spark, [], TEMPLATES))
