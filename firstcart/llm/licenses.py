@@ -4,7 +4,9 @@ A notice may be a sentence or line of a long text, a comment between lines of co
 whole file, so all of these are compared with the templates. Text is normalized to its lower-cased
 runs of letters and digits, which removes comment marks and wrapping; copyright statements go, and
 "licence" is "license". A licence of several paragraphs may also lie within a longer text, so where
-the first words of such a template occur, a stretch of that template's length is compared too.
+the first words of such a template occur, a stretch of that template's length is compared too. A
+notice such as "This project is released under ..." is compared both as it stands and in the plain
+form "Licensed under ...".
 
 For the bigrams A and B of two texts, repeats included, the coefficient 2|A ∩ B| / (|A| + |B|) can
 reach t only if the smaller has at least t / (2 - t) of the larger's size. That bound prunes a
@@ -36,6 +38,14 @@ _SENTENCE = (
     rf"|(?=[{_IN_WORD}])((?:[^.!?]++|[.!?](?=\S))++)"
 )
 
+# A subject, which lies within one sentence and line, and the words that lead to a licence's name.
+_LEAD_IN = (
+    rf"\A[^{_IN_WORD}]*+(?!(?:no|none|not|nothing|neither)\s)"
+    r"(?:(?:(?![.!?]\s).)*?\b(?:is|are|ha(?:s|ve)\s++been)\s++(?:(?:also|hereby|now)\s++)?)??"
+    r"(?:licensed|released|distributed|published|provided|(?:made\s++)?available)\s++under\s++"
+    r"(?:the\s++terms\s++(?:and\s++conditions\s++)?of\s++)?"
+)
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
     """The ``license`` and ``text`` of the templates that come with the library."""
@@ -70,9 +80,10 @@ def scan_licenses(
 
     too_many_words = math.ceil(longest * (2 - min_dice) / min_dice) + 2
     is_too_long = F.col("text").rlike(rf"\A(?:[^{_IN_WORD}]*+[{_IN_WORD}]++){{{too_many_words}}}+")
-    bigrams = _bigram_rows(_passages(docs, _stretches(templates, min_dice)).where(~is_too_long))
+    passages = _with_plain_forms(_passages(docs, _stretches(templates, min_dice)))
+    bigrams = _bigram_rows(passages.where(~is_too_long))
     sizes = F.col("size") + F.col("template_size")
-    pair = ["key", "row", "unit", "number", "size", "license", "template", "template_size"]
+    pair = ["key", "row", "unit", "number", "form", "size", "license", "template", "template_size"]
     pairs = (
         lookup_measured(bigrams, index, "bigram")
         .where(2 * F.least("size", "template_size") / sizes >= min_dice)
@@ -154,6 +165,14 @@ def _passages(docs: DataFrame, stretches: Column) -> DataFrame:
     )
 
 
+def _with_plain_forms(passages: DataFrame) -> DataFrame:
+    """Each passage as ``form`` 0, and as form 1 with the plainest lead-in if it has any."""
+    text, others = F.col("text"), passages.drop("text").columns
+    both = F.array(text, F.regexp_replace(text, _LEAD_IN, "licensed under "))
+    forms = F.when(text.contains("under") & text.rlike(_LEAD_IN), both).otherwise(F.array(text))
+    return passages.select(*others, F.posexplode_outer(forms).alias("form", "text"))
+
+
 def _bigram_rows(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by a row for the hash of each ``bigram``, with their number as ``size``."""
     others = rows.drop("text").columns

@@ -158,6 +158,22 @@ def test_a_whole_licence_is_not_taken_for_its_relative(spark):
     assert [row["licenses"] for row in found] == [[name] for name in stated]
 
 
+def test_a_notice_is_found_whatever_its_subject(spark):
+    stated = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        "// Widget.js is made available under the terms of the ISC licence": ["ISC"],
+        "All the texts and pictures on these pages are published under CC BY 4.0.": ["CC-BY-4.0"],
+        f"{prose(1, 50)}. The code is distributed under\nthe MIT License. {prose(2, 50)}": ["MIT"],
+        "This work is licensed under CC BY 4.0 by Some Name.": ["CC-BY-4.0"],
+        "This project is not licensed under the MIT License.": [],
+        "None of these files is licensed under the MIT License.": [],
+        "This project is licensed under the Acme License.": [],
+    }
+    found = records(scan_licenses(table(spark, list(enumerate(stated)))).orderBy("doc_id"))
+    assert [[m["license"] for m in row["matches"]] for row in found] == list(stated.values())
+
+
 def test_either_table_may_be_empty(spark):
     assert unordered(scan_licenses(table(spark, []))) == []
     unmatched = scan_licenses(table(spark, [(1, "a b")]), table(spark, [], TEMPLATES))
