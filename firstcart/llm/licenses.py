@@ -81,7 +81,7 @@ def scan_licenses(
     too_many_words = math.ceil(longest * (2 - min_dice) / min_dice) + 2
     is_too_long = F.col("text").rlike(rf"\A(?:[^{_IN_WORD}]*+[{_IN_WORD}]++){{{too_many_words}}}+")
     passages = _with_plain_forms(_passages(docs, _stretches(templates, min_dice)))
-    bigrams = _bigram_rows(passages.where(~is_too_long))
+    bigrams = _within_reach(_bigram_rows(passages.where(~is_too_long)), index, min_dice)
     sizes = F.col("size") + F.col("template_size")
     pair = ["key", "row", "unit", "number", "form", "size", "license", "template", "template_size"]
     pairs = (
@@ -173,6 +173,30 @@ def _with_plain_forms(passages: DataFrame) -> DataFrame:
     return passages.select(*others, F.posexplode_outer(forms).alias("form", "text"))
 
 
+def _within_reach(bigrams: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:
+    """The ``bigrams`` that templates have too, of the passages that have enough of them to match.
+
+    With k such bigrams of n, no coefficient exceeds 2k / (n + k). Ordinary prose ends here as one
+    row per passage, before it is paired with every template that also says "of the".
+    """
+    passage, size = bigrams.drop("bigram").columns, F.col("size")
+
+    def may_match(other: Column) -> Column:
+        return 2 * F.least(size, other) / (size + other) >= min_dice
+
+    sizes = index.groupBy("bigram").agg(
+        F.min("template_size").alias("shortest"), F.max("template_size").alias("longest")
+    )
+    return (
+        lookup_measured(bigrams, sizes, "bigram")
+        .where(may_match(F.greatest("shortest", F.least("longest", size))))
+        .groupBy(*passage)
+        .agg(F.collect_list("bigram").alias("known"))
+        .where(may_match(F.size("known")))
+        .select(*passage, F.explode("known").alias("bigram"))
+    )
+
+
 def _bigram_rows(rows: DataFrame) -> DataFrame:
     """Replace ``text`` by a row for the hash of each ``bigram``, with their number as ``size``."""
     others = rows.drop("text").columns
