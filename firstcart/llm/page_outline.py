@@ -14,7 +14,7 @@ from firstcart.llm.page_reader import HINT_TAGS, Block, Branch, read_page
 OUTLINE = (
     "blocks array<struct<leaf int, text string>>, "
     "branches array<struct<path bigint, style bigint, chars bigint, link_chars bigint, "
-    "is_hinted boolean, has_title boolean, "
+    "is_hinted boolean, is_stray boolean, has_title boolean, "
     "ancestors array<struct<ancestor bigint, is_article boolean>>>>"
 )
 
@@ -25,6 +25,13 @@ _HINT_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# Elements that may be a reader's comment, unless one of these words names them or their box.
+_ENTRY_TAGS = {"article", "div", "li"}
+_BODY_WORDS = {"article", "body", "content", "paragraph", "story", "text"}
+
+# Less text than this before the title is a teaser line, and not a paragraph of the article.
+_LINE_CHARS = 80
+
 
 def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     """The ``OUTLINE`` of ``html``, however broken: its blocks in order, and leaves with text.
@@ -40,6 +47,8 @@ def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     paths, ancestors = _places(branches)
 
     edges = _edges(blocks)
+    entries = _list_entries(blocks, branches, around_title, chars)
+    before_title = set(blocks[: blocks.index(title)] if title else ())
     leaves, positions, placed = defaultdict(list), {}, []
     for block in blocks:
         branch, edge = block.branch, edges.get(block, 0)
@@ -52,7 +61,9 @@ def outline(html: str) -> tuple[list[tuple], list[tuple]]:
         style = 0 if held[0] in edges else _hash(*branch.children)
         size = sum(len(block.text) for block in held)
         links = sum(block.link_chars for block in held if block is not title)
-        return style, size, links, branch.is_hinted, title in held, ancestors[branch]
+        is_teaser = held[-1] in before_title and size < _LINE_CHARS
+        is_stray = branch.is_hinted or branch in entries or is_teaser
+        return style, size, links, branch.is_hinted, is_stray, title in held, ancestors[branch]
 
     return placed, [(path, *measured(held)) for path, held in leaves.items()]
 
@@ -123,6 +134,43 @@ def _settle_hints(branches: list[Branch], around_title: set[Branch], chars: Coun
         branch.is_hinted = branch.parent.is_hinted or is_hinted
 
 
+def _list_entries(
+    blocks: list[Block], branches: list[Branch], around_title: set[Branch], chars: Counter
+) -> set[Branch]:
+    """The branches that look like unmarked comments: several like boxes away from the title.
+
+    Their own box has no running text. If it is one that also holds the article, they must be named.
+    """
+    running = Counter()
+    for block in blocks:
+        if not (block.heading or block.branch.is_hinted):
+            running[block.branch] += len(block.text)
+    spine = around_title or set(max(running, key=running.get, default=branches[0]).lineage())
+    in_story, alike = set(), defaultdict(list)
+    for branch in branches[1:]:
+        if branch.parent in in_story or (branch in spine and branch.tag == "article"):
+            in_story.add(branch)
+        if branch.tag in _ENTRY_TAGS and chars[branch] and branch.parent not in in_story:
+            alike[branch.parent, branch.kind].append(branch)
+
+    def is_body(kind: str) -> bool:
+        return not _BODY_WORDS.isdisjoint(kind.split()[1:])
+
+    entries = set()
+    for (box, kind), members in alike.items():
+        if len(members) < 2 or members[0].is_hinted or is_body(kind) or spine & set(members):
+            continue
+        if box in spine:
+            entries.update(members if kind != "div" else ())
+        elif not (running[box] or is_body(box.kind)):
+            fills_box = 2 * sum(chars[member] for member in members) > chars[box]
+            entries.update([box] if fills_box else ())
+    for branch in branches[1:]:
+        if branch.parent in entries:
+            entries.add(branch)
+    return entries
+
+
 def _places(branches: list[Branch]) -> tuple[dict, dict]:
     """Each branch's path, and its ancestors, where the first of like sections stands for all."""
     paths, ancestors, firsts = {branches[0]: 0}, {branches[0]: ((0, False),)}, {}

@@ -23,8 +23,9 @@ from firstcart.storage.folders import materialize
 # A node goes if its importance is below this share of that of the site's richest node.
 MIN_IMPORTANCE = 0.3
 
-# A page is cut down to the deepest branch that holds its title, if it has one, and enough of its
+# A page's main branch is the deepest that holds its title, if it has one, and enough of its
 # information. Less is enough with a title or if the markup calls it the article, least with both.
+# Important nodes outside it stay too, but for marked side boxes, comments and teaser lines.
 UNTITLED_SHARE = 0.8
 TITLED_SHARE = 0.6
 ARTICLE_SHARE = 0.4
@@ -49,6 +50,7 @@ def extract_main_text(
     Args:
         use_hints: Believe markup such as ``<nav>`` or ``class="comments"``. Entropy can't tell
             readers' comments from an article, and has little to go by on a host of few pages.
+            If false, marked boxes are weighed like any other, and stay if in the main branch.
     """
 
     def outlines_of(htmls: pa.Array) -> Sequence:
@@ -76,18 +78,21 @@ def style_tree(outlines: DataFrame, use_hints: bool = True) -> DataFrame:
     With logarithms to the base of the node's number of pages, ``presentation`` is the entropy of
     its styles, and ``content`` is 1 less the mean entropy of its distinct blocks over the pages.
     Its ``importance`` is high if either is, and falls with its share of link text. Its
-    ``information`` is its characters per page, weighted by importance.
+    ``information`` is its characters per page, weighted by importance. It ``is_stray`` if it looks
+    like a side box, a comment or a teaser line on most of its pages.
     """
+    sizes = [F.sum(c).alias(c) for c in ("chars", "link_chars")]
     styles = (
         outlines.select("site", F.inline("branches"))
         .groupBy("site", _node(), "is_hinted", "style")
-        .agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in ("chars", "link_chars")])
+        .agg(F.count("*").alias("n"), F.count_if("is_stray").alias("strays"), *sizes)
     )
     presented = styles.groupBy("site", "node", "is_hinted").agg(
         F.expr("sum(n) AS pages"),
         F.expr("sum(n * ln(n)) / sum(n) AS log_same_style"),
         F.expr("sum(chars) / sum(n) AS chars_per_page"),
         F.expr("1 - sum(link_chars) / sum(chars) AS plain_share"),
+        F.expr("2 * sum(strays) > sum(n) AS is_stray"),
     )
 
     def feature(block: Column) -> Column:
@@ -116,6 +121,7 @@ def style_tree(outlines: DataFrame, use_hints: bool = True) -> DataFrame:
         importance.alias("importance"),
         (importance * F.col("chars_per_page")).alias("information"),
         (prose_share * F.col("distinct_chars")).alias("distinct_prose"),
+        "is_stray",
     )
 
 
@@ -136,11 +142,12 @@ def _important(tree: DataFrame, min_importance: float) -> DataFrame:
     richest = F.max_by("importance", F.struct("distinct_prose", "importance")).alias("richest")
     nodes = lookup(tree, tree.groupBy("site").agg(richest), "site")
     is_important = F.col("importance") >= min_importance * F.col("richest")
-    return nodes.where("importance > 0").where(is_important).select("node", "information")
+    important = nodes.where("importance > 0").where(is_important)
+    return important.select("node", "information", "is_stray")
 
 
 def _kept_leaves(outlines: DataFrame, important: DataFrame, use_hints: bool) -> DataFrame:
-    """Per ``layout``, which leaf ``is_kept``: an important node that lies in its main branch."""
+    """Per ``layout``, which leaf ``is_kept``: an important node, but no stray outside the main."""
     leaves = (
         outlines.select("site", "layout", F.posexplode("branches").alias("leaf", "branch"))
         .select("site", "layout", "leaf", "branch.*")
@@ -154,6 +161,7 @@ def _kept_leaves(outlines: DataFrame, important: DataFrame, use_hints: bool) ->
         F.sum("information").alias("information"),
         F.max("has_title").alias("has_title"),
         F.collect_list("leaf").alias("leaves"),
+        F.collect_list(F.when(~F.col("is_stray"), F.col("leaf"))).alias("prose"),
     )
     page = Window.partitionBy("layout")
     share = F.col("information") / F.max("information").over(page)
@@ -161,10 +169,11 @@ def _kept_leaves(outlines: DataFrame, important: DataFrame, use_hints: bool) ->
     is_article = F.col("branch.is_article") & use_hints & (share >= article_share)
     is_main = share >= F.when(F.col("has_title"), TITLED_SHARE).otherwise(UNTITLED_SHARE)
     merit = F.struct(is_article, is_article | is_main, "has_title", "depth", share, "branch")
+    kept = F.array_union(F.max_by("leaves", "merit"), F.min_by("prose", "depth"))
     return (
         branches.withColumn("merit", merit)
         .groupBy("layout")
-        .agg(_flags(F.max_by("leaves", "merit")).alias("is_kept"))
+        .agg(_flags(kept).alias("is_kept"))
     )
 
 

@@ -133,6 +133,21 @@ def test_common_layouts_give_their_whole_article_and_nothing_else(spark):
     check(spark, pages + [filled(f"one-{k}", layout, 1) for k, layout in enumerate(MARKED_LAYOUTS)])
 
 
+def test_an_article_split_over_boxes_is_whole_and_without_its_comments(spark):
+    intro, comments = "<div class=intro><h1>{5}</h1>{130}</div>", "<div>[20]</div>" * 3
+    layouts = [
+        "<div class=post>" + intro + "<div class=more>{70}</div></div>",
+        "<main><article><h1>{5}</h1>{30}</article><div>{170}</div></main>",
+        "<div>" + intro + "</div><div class=more>{12}</div><div>" + comments + "</div>",
+        "<div><div class=lead>{40}</div>" + intro + "</div>",
+        "<article><h1>{5}</h1>{90}</article><div class=body><div>{30}</div><div>{30}</div></div>",
+        "<article><h1>{5}</h1>{90}</article><div>{30}</div>" + "<div class=c>[20]</div>" * 2,
+        "<div>{180}</div><div>{20}</div>",
+    ]
+    hosts = [(k, size) for k in range(len(layouts)) for size in (1, 8)]
+    check(spark, [filled(f"{k}-{size}", layouts[k], n) for k, size in hosts for n in range(size)])
+
+
 def test_no_pages_give_no_rows(spark):
     check(spark, [])
 
