@@ -7,6 +7,9 @@ classes differ on it beyond doubt. For all others, both models use the counts of
 
 Counts are continuation counts at both orders: an expression counts once per distinct word before
 it. Copies of a text, and a phrase that one text repeats, thus weigh no more than one occurrence.
+
+A whole word backs off to its stem, unless the classes use it clearly otherwise than that stem. It
+then counts as a stem of its own, which tells an insult from a clean word with the same start.
 """
 
 from collections.abc import Iterator
@@ -20,15 +23,14 @@ from pyspark.sql import functions as F
 
 from firstcart.llm.batches import TextFunction, slices, text_bytes, with_text_columns
 from firstcart.llm.documents import sample_ids
-from firstcart.llm.words import LETTERS_AND_DIGITS, Words, buckets
+from firstcart.llm.stems import words_and_stems
+from firstcart.llm.words import Words, buckets, scramble
 from firstcart.operators.frames import stack
+from firstcart.operators.joins import lookup
 from firstcart.storage.folders import materialize
 
 MAX_PER_CLASS = 5_000
 
-# A stem is the first bytes of a lower-cased word, which lets its inflections share their counts.
-STEM_BYTES = 6
-
 # These bound the model's size. The probability of rarer bigrams goes to the lower order.
 STEM_BITS = 20
 MAX_BIGRAMS = 200_000
@@ -53,8 +55,10 @@ class KneserNey:
 
     A stem's probability after another is the ``discounted`` share of that one of the ``bigrams``,
     if it is among them, plus the first stem's ``backoff`` times the second's ``continuation``.
+    ``whole_words`` has the hashes of the words that are stems of their own.
     """
 
+    whole_words: np.ndarray
     bigrams: np.ndarray
     discounted: np.ndarray
     backoff: np.ndarray
@@ -85,7 +89,8 @@ def fit_toxicity_model(
     examples = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
     examples = materialize(examples, "examples")
 
-    classes = _estimate(materialize(_count_bigrams(examples), "bigrams"))
+    whole_words = _whole_words(examples)
+    classes = _estimate(materialize(_count_bigrams(examples, whole_words), "bigrams"), whole_words)
     ratios = _with_log_ratios(examples, classes, "doc_id", "label").groupBy("doc_id", "label")
     ratios = ratios.agg(F.max("log_ratio").alias("log_ratio")).drop("doc_id").toArrow()
     ratios = ratios.sort_by([("label", "ascending"), ("log_ratio", "ascending")])
@@ -119,29 +124,61 @@ def _scored(docs: DataFrame, model: ToxicityModel, keep: Column | str) -> DataFr
     )
 
 
-def _stems(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    words = Words.of(texts, LETTERS_AND_DIGITS, lower=True)
-    ends = np.minimum(words.ends, words.starts + STEM_BYTES)
-    return words, buckets(Words(words.data, words.starts, ends, words.bounds).hashes(), STEM_BITS)
+def _stems(texts: pa.Array, whole_words: np.ndarray) -> tuple[Words, np.ndarray]:
+    words, stems = words_and_stems(texts)
+    wholes, hashes = words.hashes(), stems.hashes()
+    is_whole = pd.Index(wholes.view(np.int64)).isin(whole_words)
+    # Scrambling sets a short word apart from the stem that is spelled like it.
+    hashes[is_whole] = scramble(wholes[is_whole])
+    return words, buckets(hashes, STEM_BITS)
+
+
+def _whole_words(examples: DataFrame) -> np.ndarray:
+    """The hashes of the words whose counts are clearly out of proportion to their stem's."""
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            words, stems = words_and_stems(part.column(1))
+            word, stem = words.hashes().view(np.int64), buckets(stems.hashes(), STEM_BITS)
+            label = np.repeat(part["label"].to_numpy(), words.counts())
+            seen = (stem << STEM_BITS | words.previous(stem)) << 1 | label
+            found = pd.DataFrame({"word": word, "seen": seen}).drop_duplicates()
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False)
+
+    seen = examples.select("label", text_bytes()).mapInArrow(uses, "word bigint, seen bigint")
+    stem = F.shiftright("seen", STEM_BITS + 1).alias("stem")
+    words = materialize(seen.distinct().groupBy("word", stem).agg(*_class_counts()), "words")
+    stems = words.groupBy("stem").agg(*[F.sum(name).alias(f"stem_{name}") for name in _CLASSES])
+
+    share = F.expr("(ordinary + toxic) / (stem_ordinary + stem_toxic)")
+    excess = [F.try_divide(name, share * F.col(f"stem_{name}")) for name in _CLASSES]
+    g_statistic = 2 * sum(F.col(name) * F.zeroifnull(F.ln(x)) for name, x in zip(_CLASSES, excess))
+    is_lopsided = F.greatest(*excess) >= MIN_RATE_RATIO * F.least(*excess)
+    apart = lookup(words, stems, "stem").where((g_statistic >= MIN_G_STATISTIC) & is_lopsided)
+    return np.sort(apart.select("word").toArrow()["word"].to_numpy())
+
+
+def _class_counts() -> list[Column]:
+    """The number of rows of each class, which is the last bit of ``seen``."""
+    return [F.count_if(F.col("seen") % 2 == n).alias(name) for n, name in enumerate(_CLASSES)]
 
 
-def _count_bigrams(examples: DataFrame) -> DataFrame:
+def _count_bigrams(examples: DataFrame, whole_words: np.ndarray) -> DataFrame:
     """Per ``bigram`` and class, the number of distinct stems before it."""
 
     def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            words, stems = _stems(part.column(1))
+            words, stems = _stems(part.column(1), whole_words)
             before = words.previous(stems)
             trigram = (before << STEM_BITS | stems) << STEM_BITS | words.previous(before)
             label = np.repeat(part["label"].to_numpy(), words.counts())
             yield pa.record_batch({"seen": pd.unique(trigram << 1 | label)})
 
     seen = examples.select("label", text_bytes()).mapInArrow(trigrams, "seen bigint").distinct()
-    counts = [F.count_if(F.col("seen") % 2 == n).alias(name) for n, name in enumerate(_CLASSES)]
-    return seen.groupBy(F.shiftright("seen", STEM_BITS + 1).alias("bigram")).agg(*counts)
+    return seen.groupBy(F.shiftright("seen", STEM_BITS + 1).alias("bigram")).agg(*_class_counts())
 
 
-def _estimate(bigrams: DataFrame) -> KneserNey:
+def _estimate(bigrams: DataFrame, whole_words: np.ndarray) -> KneserNey:
     """Spark reduces the counts to tables of a fixed size, and these give the two models."""
 
     def fetch(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +209,7 @@ def _estimate(bigrams: DataFrame) -> KneserNey:
     totals = pruned.sum(axis=1, keepdims=True) + per_stem(first, counts)
     discounted = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals[first], 1)
     tables = discounted, 1 - per_stem(first, discounted), continuation
-    return KneserNey(kept, *(table.astype(np.float32) for table in tables))
+    return KneserNey(whole_words, kept, *(table.astype(np.float32) for table in tables))
 
 
 def _differs(counts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -199,7 +236,7 @@ def _with_log_ratios(rows: DataFrame, classes: KneserNey, *keep: Column | str) -
         listed, discounted = pd.Index(model.bigrams), np.pad(model.discounted, ((0, 1), (0, 0)))
 
         def log_ratios(texts: pa.Array) -> list[np.ndarray]:
-            words, stems = _stems(texts)
+            words, stems = _stems(texts, model.whole_words)
             before = words.previous(stems)
             chances = model.backoff.take(before, axis=0) * model.continuation.take(stems, axis=0)
             chances += discounted.take(listed.get_indexer(before << STEM_BITS | stems), axis=0)

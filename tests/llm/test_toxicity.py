@@ -60,6 +60,24 @@ def test_unseen_toxic_texts_go_and_all_other_rows_stay_unchanged(spark, model):
     assert unordered(kept) == unordered(with_clutter(clean))
 
 
+def test_insults_are_found_beyond_the_start_of_a_word_or_unspaced_line(spark):
+    def text(n):
+        is_toxic, kind, draw = n % 2, n // 2 % 4, random.Random(n)
+        if kind < 3:
+            pairs = [("grobnitude", "grobnik"), ("грозань", "гробник"), ("ban", "x" * 36 + "zorpy")]
+            return spiced(n, [pairs[kind][is_toxic]] * 4)
+        line = [chr(0x4E00 + draw.randrange(200)) for _ in range(150)]
+        for _ in range(4):
+            line.insert(draw.randrange(9, 150), "咕噜" if is_toxic else "咕咚")
+        return "".join(line)
+
+    labels = table(spark, [(n, n % 2) for n in range(600)], LABELS)
+    docs = table(spark, [(n, text(n)) for n in range(680)])
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels))
+    unseen = scored.where("doc_id >= 600").select("doc_id", "predicted")
+    assert unordered(unseen) == unordered([(n, n % 2) for n in range(600, 680)])
+
+
 def test_a_score_depends_on_nothing_but_the_text(spark, model):
     texts = [text for _, text in odd_documents()] + [example(0)]
     forth, back = (
