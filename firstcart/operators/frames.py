@@ -1,5 +1,6 @@
 """Stacking, splitting and spreading rows, and fixed axes for reports that show empty groups."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from firstcart.functions.dates import midnight
 
+# So many narrow rows take a few hundred MB to sort or group.
+ROWS_PER_TASK = 2_000_000
+
 _PARTITIONS_PER_FILE = 8
 _COPIES_PER_CHUNK = 50_000
 
@@ -34,6 +38,17 @@ def split_by_time(rows: DataFrame, time: str, cuts: Sequence[date]) -> list[Data
     return [*parts, rows]
 
 
+def spread(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Divide ``rows`` by ``keys`` among enough tasks for the ``size`` rows they are or may become.
+
+    Adaptive execution sizes tasks by compressed bytes, before any row is multiplied, and adds no
+    tasks for an aggregation that outgrows them. Grouping the result by ``keys``, or by more
+    columns, takes no further shuffle. No key's rows shrink on the way, so none should be hot.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(size / ROWS_PER_TASK)), *keys)
+
+
 def spread_for_writing(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each group one file per few input partitions, so that no task gets a large group whole.
 

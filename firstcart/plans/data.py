@@ -13,6 +13,11 @@ from firstcart.sources.tables import Tables
 class CampaignData(Tables):
     """``Tables`` with derived DataFrames. Nothing is computed until a job uses one."""
 
+    @cached_property
+    def directory_size(self) -> int:
+        """The number of rows in ``client_cards``."""
+        return self.client_cards.count()
+
     @cached_property
     def buyers(self) -> DataFrame:
         """Each ``push_id`` that ever bought online, including a null one."""

@@ -7,13 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstcart.functions.aggregates import sum_where
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import day_of, midnight
-from firstcart.operators.frames import stack, zero_filled
+from firstcart.operators.frames import spread, stack, zero_filled
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import SLOT, live_offers
 from firstcart.plans.data import CampaignData
-from firstcart.plans.timeline.history import past_contacts
+from firstcart.plans.timeline.history import most_contacts, past_contacts
 from firstcart.settings import AS_OF, FIRST_RUN, ROUNDS, STEP_SPACING
 from firstcart.sources.tables import SCHEMAS, STATUSES, Source
 from firstcart.storage.folders import scratch_folder
@@ -76,13 +77,17 @@ def send_reconciliation(
     log = log.withColumn("reason", F.coalesce(*nulls, unknown))
     rejected_attempts(spark, folder).replace(log.where("reason IS NOT NULL").distinct())
 
-    attempts = log.where("reason IS NULL").where(F.col("sent_at") < midnight(as_of)).distinct()
+    attempts = log.where("reason IS NULL").where(F.col("sent_at") < midnight(as_of))
     contacts = past_contacts(data, live_offers(data.offer_sheet), first_run, as_of - timedelta(1))
     both = stack(
         attempts.withColumn("send_date", day_of("sent_at")),
         contacts.withColumns({"send_date": F.col("run_date"), "status": F.lit("due")}),
     )
-    counts = [F.count_if(F.col("status") == status).alias(status) for status in ("due", *STATUSES)]
+    # Nearly every row of a side is a group of its own, so nothing is grouped before the shuffle.
+    both = spread(both, log.count() + most_contacts(data), *SEND_KEY)
+    copies = both.groupBy(*SEND_KEY, "status", "message_id", "sent_at").count()
+    due = sum_where("count", F.col("status") == "due").alias("due")
+    counts = [F.count_if(F.col("status") == status).alias(status) for status in STATUSES]
     issue = (
         F.when(F.col("due") == 0, "unexpected")
         .when(F.col("sent") > F.col("due"), "surplus")
@@ -90,7 +95,7 @@ def send_reconciliation(
         .otherwise("unsent")
     )
     differences = StoredTable(spark, f"{folder}/differences", DIFFERENCES_SCHEMA)
-    groups = both.groupBy(*SEND_KEY).agg(*counts)
+    groups = copies.groupBy(*SEND_KEY).agg(due, *counts)
     differences.replace(groups.where("sent != due").withColumn("issue", issue))
     return differences.read()
 

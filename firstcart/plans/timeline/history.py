@@ -15,11 +15,12 @@ from firstcart.functions.dates import (
     week_start,
 )
 from firstcart.operators.customers import dated, day_one_rows
+from firstcart.operators.frames import spread
 from firstcart.operators.joins import lookup
 from firstcart.operators.offers import SLOT, live_offers
 from firstcart.operators.recipients import attach_offers, scheduled_steps
 from firstcart.plans.data import CampaignData
-from firstcart.settings import AS_OF, CAMPAIGN_DAYS, FIRST_RUN
+from firstcart.settings import AS_OF, CAMPAIGN_DAYS, FIRST_RUN, ROUNDS
 from firstcart.sources.tables import Source
 from firstcart.storage.folders import scratch_folder
 from firstcart.storage.stored_table import StoredTable
@@ -58,12 +59,17 @@ def past_contacts(
         F.least(F.date_sub(first_run_to_see("known_at"), 1), F.lit(last_run)).alias("last_day"),
     )
     return (
-        scheduled_steps(open_days, offers)
+        scheduled_steps(spread(open_days, most_contacts(data), "push_id", "createdate"), offers)
         .where("due_date BETWEEN first_day AND last_day")
         .withColumnRenamed("due_date", "run_date")
     )
 
 
+def most_contacts(data: CampaignData) -> int:
+    """A bound on the number of ``past_contacts``: every step for every directory row."""
+    return data.directory_size * sum(len(round_.steps) for round_ in ROUNDS)
+
+
 def campaign_replay(
     spark: SparkSession,
     source: Source,
