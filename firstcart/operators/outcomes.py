@@ -26,7 +26,7 @@ def customer_outcomes(directory: DataFrame, first_purchases: DataFrame) -> DataF
 
 
 def with_enrollment(customers: DataFrame, registry: DataFrame) -> DataFrame:
-    """``customers``, one row per ID, with the flag ``is_enrolled``."""
+    """``customers``, who have one row or a few each, with the flag ``is_enrolled``."""
     enrolled = distinct_ids(registry).withColumn("is_enrolled", F.lit(True))
     return customers.join(enrolled, "push_id", "left").fillna({"is_enrolled": False})
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstcart.functions.dates import is_midnight
-from firstcart.operators.frames import each_of
+from firstcart.operators.frames import each_of, spread
 from firstcart.operators.offers import live_offers
 from firstcart.operators.outcomes import with_enrollment
 from firstcart.operators.recipients import step_timetable
@@ -47,8 +47,7 @@ def offer_uplift(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
     the campaign missed stand for getting no offers, which assumes that being missed is chance too.
     """
     tables = Tables(spark, source)
-    rows = with_enrollment(snapshots(tables, as_of), tables.registry)
-    rows = materialize(rows, "snapshots")
+    rows = materialize(snapshots(tables, as_of, tables.registry), "snapshots")
     history, today = rows.where(F.col("cut") < as_of), rows.where(F.col("cut") == as_of)
 
     traits = customer_factors()
@@ -58,8 +57,10 @@ def offer_uplift(spark: SparkSession, source: Source, as_of: date = AS_OF) -> Da
 
     offered = F.when(F.col("offers_left") > 0, F.col("chain")).otherwise(NO_OFFERS)
     rank = F.row_number().over(Window.partitionBy("push_id").orderBy(F.desc("uplift"), "chain"))
+    waiting = today.where("is_enrolled AND NOT is_buyer")
+    # Customers are shuffled before they get a row per chain, and then ranked where they are.
     return (
-        today.where("is_enrolled AND NOT is_buyer")
+        spread(waiting, waiting.count() * len(AUDIENCES), "push_id")
         .withColumn("base_chance", model.chance(traits | _chain_factors(F.lit(NO_OFFERS))))
         .transform(_with_chains, live_offers(tables.offer_sheet))
         .withColumn("chance", model.chance(traits | _chain_factors(offered)))

@@ -1,51 +1,71 @@
 """What was known about each non-buyer at past midnights, and what they did next."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstcart.functions.aggregates import sum_where
 from firstcart.functions.audiences import audience_of
 from firstcart.functions.dates import calendar_days, day_of, is_midnight, midnight
 from firstcart.operators.customers import card_holders, identified
+from firstcart.operators.frames import spread, stack
 from firstcart.operators.joins import lookup
+from firstcart.operators.outcomes import with_enrollment
 from firstcart.operators.purchases import carded, first_purchases, numbered
 from firstcart.plans.learning.logistic import Factor
 from firstcart.sources.tables import Tables
 
 HORIZON_DAYS = 30
 
+# How the facts about one customer add up.
+_TOTALS = {
+    "createdate": F.min,
+    "has_card": F.bool_or,
+    "is_enrolled": F.bool_or,
+    "visits": F.sum,
+    "spend": F.sum,
+    "first_purchase_at": F.min,
+    "seen_purchase_at": F.min,
+    "known_at": F.min,
+}
 
-def snapshots(tables: Tables, last_cut: date) -> DataFrame:
+
+def snapshots(tables: Tables, last_cut: date, registry: DataFrame | None = None) -> DataFrame:
     """One row per ``cut`` and customer who had signed up before it and not yet bought online.
 
     ``createdate``, ``age_days``, ``has_card``, ``visits`` and ``spend`` come only from rows loaded
     before the cut. ``bought`` tells whether the first online purchase followed within the horizon,
-    and ``is_buyer`` whether there is any at all.
+    and ``is_buyer`` whether there is any at all. With a ``registry``, there is ``is_enrolled`` too.
 
     The cuts before ``last_cut`` are for training. They lie a horizon apart, all the way back to the
     first load. Their purchases are those known at the last cut, so that nothing loaded later can
     reach a model.
     """
-    (history_days,) = tables.client_cards.agg(calendar_days(F.min("loaded_at"), last_cut)).first()
-    cuts = [last_cut - timedelta(n) for n in range(0, max(history_days or 0, 0) + 1, HORIZON_DAYS)]
-    buyers = first_purchases(tables.client_cards, tables.receipts, tables.online_sales, last_cut)
+    directory = tables.client_cards
+    days, size = directory.agg(calendar_days(F.min("loaded_at"), last_cut), F.count("*")).first()
+    cuts = sorted(last_cut - timedelta(n) for n in range(0, max(days or 0, 0) + 1, HORIZON_DAYS))
+    accounts = _with_cut_no(identified(directory), "loaded_at", cuts).select(
+        "push_id", "cut_no", "createdate", F.col("card_number").isNotNull().alias("has_card")
+    )
+    if registry is not None:
+        accounts = with_enrollment(accounts, registry)
+    buyers = first_purchases(directory, tables.receipts, tables.online_sales, last_cut)
+    facts = spread(stack(accounts, _shopping(tables, cuts), buyers), size * len(cuts), "push_id")
+
     cut, with_hindsight = F.col("cut"), F.col("first_purchase_at")
     purchase = F.when(cut < last_cut, F.col("seen_purchase_at")).otherwise(with_hindsight)
     bought = F.coalesce(F.datediff(day_of(purchase), cut) < HORIZON_DAYS, F.lit(False))
     return (
-        _as_of_cuts(identified(tables.client_cards), "push_id", cuts, _account_state)
+        _as_of_cuts(facts, cuts)
         .withColumn("age_days", calendar_days("createdate", cut))
         .where("age_days >= 1")
-        .join(buyers, "push_id", "left")
         .where(purchase.isNull() | (purchase >= midnight(cut)))
         .withColumn("bought", bought)
         .withColumn("is_buyer", F.col("known_at").isNotNull())
         .withColumn("audience", audience_of())
         .drop("first_purchase_at", "seen_purchase_at", "known_at")
-        .join(_shopping(tables, cuts), ["push_id", "cut"], "left")
+        .withColumn("spend", F.col("spend").cast("decimal(32,2)"))
         .fillna(0)
     )
 
@@ -65,39 +85,49 @@ def customer_factors() -> dict[str, Factor]:
 
 
 def _shopping(tables: Tables, cuts: Sequence[date]) -> DataFrame:
-    """``visits`` and ``spend`` per ID and cut, from first versions: no correction leaks back."""
+    """The ``visits`` and ``spend`` that each card adds to its holders at a ``cut_no``.
+
+    They come from the receipts' first versions, so no correction leaks back.
+    """
     receipts = (
         carded(numbered(tables.receipts))
         .groupBy("id_check", "card_number")
         .agg(F.min(F.struct("loaded_at", "amount")).alias("first"))
         .select("card_number", "first.*")
     )
-    cards = _as_of_cuts(receipts, "card_number", cuts, _card_state).where("visits > 0")
-    return (
-        lookup(card_holders(tables.client_cards), cards, "card_number")
-        .where(F.col("card_seen_at") < midnight(F.col("cut")))
-        .groupBy("push_id", "cut")
-        .agg(F.sum("visits").alias("visits"), F.sum("spend").alias("spend"))
+    cards = (
+        _with_cut_no(receipts, "loaded_at", cuts)
+        .groupBy("card_number", F.col("cut_no").alias("visits_cut_no"))
+        .agg(F.count("*").alias("visits"), F.sum("amount").alias("spend"))
+    )
+    holders = _with_cut_no(card_holders(tables.client_cards), "card_seen_at", cuts)
+    return lookup(holders, cards, "card_number").select(
+        "push_id", F.greatest("cut_no", "visits_cut_no").alias("cut_no"), "visits", "spend"
     )
 
 
-def _account_state(seen: Column) -> list[Column]:
-    return [
-        F.min(F.when(seen, F.col("createdate"))).alias("createdate"),
-        F.bool_or(seen & F.col("card_number").isNotNull()).alias("has_card"),
-    ]
-
+def _with_cut_no(rows: DataFrame, time: str, cuts: Sequence[date]) -> DataFrame:
+    """The ``rows`` whose ``time`` precedes one of the ascending ``cuts``, with the first such."""
+    cuts_passed = F.floor(-calendar_days(time, cuts[0]) / HORIZON_DAYS).cast("int") + 1
+    seen = rows.where(F.col(time) < midnight(cuts[-1]))
+    return seen.withColumn("cut_no", F.greatest(cuts_passed, F.lit(0)))
 
-def _card_state(seen: Column) -> list[Column]:
-    return [F.count_if(seen).alias("visits"), sum_where("amount", seen).alias("spend")]
 
+def _as_of_cuts(facts: DataFrame, cuts: Sequence[date]) -> DataFrame:
+    """Per ID and ``cut``, the totals of its ``facts`` so far. Those without ``cut_no`` always hold.
 
-def _as_of_cuts(
-    rows: DataFrame, key: str, cuts: Sequence[date], aggregates: Callable[[Column], list[Column]]
-) -> DataFrame:
-    """Per ``key`` and ``cut``, ``aggregates`` of the rows seen by then, all in one shuffle."""
-    states = [
-        F.struct(F.lit(cut).alias("cut"), *aggregates(F.col("loaded_at") < midnight(cut)))
-        for cut in cuts
-    ]
-    return rows.groupBy(key).agg(F.array(*states).alias("states")).select(key, F.inline("states"))
+    Totals are taken only where they change, and are copied to the following cuts last, so that the
+    rows of every ID and cut pass through no shuffle.
+    """
+    totals = {name: total for name, total in _TOTALS.items() if name in facts.columns}
+    in_order = Window.partitionBy("push_id").orderBy(F.asc_nulls_first("cut_no"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        facts.groupBy("push_id", "cut_no")
+        .agg(*[total(name).alias(name) for name, total in totals.items()])
+        .withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+        .withColumn("next_change", F.lead("cut_no", default=len(cuts)).over(in_order))
+        .withColumn("cut_no", F.explode(F.sequence("cut_no", F.col("next_change") - 1)))
+        .withColumn("cut", F.date_add(F.lit(cuts[0]), F.col("cut_no") * HORIZON_DAYS))
+        .select("push_id", "cut", *totals)
+    )

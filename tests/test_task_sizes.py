@@ -1,16 +1,20 @@
 """Jobs that multiply rows keep their tasks and shuffles small. All rows here are made up."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from firstcart.operators.offers import live_offers
 from firstcart.plans.data import CampaignData
+from firstcart.plans.learning.response import offer_uplift
+from firstcart.plans.learning.snapshots import snapshots
 from firstcart.plans.messaging.sends import send_reconciliation
 from firstcart.plans.timeline.history import past_contacts
 from firstcart.settings import AS_OF, FIRST_RUN
 from firstcart.statements import statement_of
 from tests.builders import ago, write_tables
-from tests.compare import assert_same_table, run_sql
+from tests.compare import assert_same_table, plan_of, rows_of, run_sql
 
 TASK_ROWS = 500
 
@@ -41,3 +45,36 @@ def test_sends_are_reconciled_by_tasks_of_bounded_size(spark, tmp_path, small_ta
     differences = send_reconciliation(spark, source)
     assert_same_table(differences, run_sql(statement_of(send_reconciliation), source))
     assert largest_part(differences, F.input_file_name()) < 2 * TASK_ROWS
+
+
+def test_the_rows_per_cut_and_per_chain_pass_through_no_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    source = write_tables(tmp_path, client_cards=customers(3, age=100), registry=[(1,)])
+    for rows in (snapshots(CampaignData(spark, source), AS_OF), offer_uplift(spark, source)):
+        plan = plan_of(rows)
+        assert plan.index("Generate") < plan.index("Exchange hashpartitioning")
+
+
+def test_snapshots_add_up_what_had_arrived_by_each_cut(spark, tmp_path):
+    directory = [
+        (1, None, ago(95), ago(95)),
+        (1, 10, ago(95), ago(90)),
+        (1, 11, ago(200), ago(5)),
+        (1, 12, ago(300), ago(0)),
+    ]
+    receipts = [
+        (1, 10, ago(150), 100, ago(150)),
+        (1, 10, ago(150), 999, ago(40)),
+        (2, 10, ago(61), None, ago(61, "23:59")),
+        (3, 10, ago(30), 20, ago(30)),
+        (4, 11, ago(99), 3, ago(99)),
+        (5, 12, ago(99), 4000, ago(99)),
+    ]
+    data = CampaignData(spark, write_tables(tmp_path, client_cards=directory, receipts=receipts))
+    rows = snapshots(data, AS_OF).select("cut", "age_days", "has_card", "visits", "spend")
+    assert rows_of(rows) == [
+        (AS_OF - timedelta(90), 5, False, 0, 0),
+        (AS_OF - timedelta(60), 35, True, 2, 100),
+        (AS_OF - timedelta(30), 65, True, 2, 100),
+        (AS_OF, 200, True, 4, 123),
+    ]
