@@ -89,8 +89,9 @@ def _shopping(tables: Tables, cuts: Sequence[date]) -> DataFrame:
 
     They come from the receipts' first versions, so no correction leaks back.
     """
+    versions = carded(numbered(tables.receipts))
     receipts = (
-        carded(numbered(tables.receipts))
+        spread(versions, tables.receipts.count(), "id_check", "card_number")
         .groupBy("id_check", "card_number")
         .agg(F.min(F.struct("loaded_at", "amount")).alias("first"))
         .select("card_number", "first.*")

@@ -78,3 +78,12 @@ def test_snapshots_add_up_what_had_arrived_by_each_cut(spark, tmp_path):
         (AS_OF - timedelta(30), 65, True, 2, 100),
         (AS_OF, 200, True, 4, 123),
     ]
+
+
+def test_snapshots_sort_receipts_and_customers_in_bounded_tasks(spark, tmp_path, small_tasks):
+    receipts = [(n, n % 100, ago(50), 10, ago(50)) for n in range(23 * TASK_ROWS)]
+    source = write_tables(tmp_path, client_cards=customers(2000, age=100), receipts=receipts)
+    rows = snapshots(CampaignData(spark, source), AS_OF)
+    by_receipt = [line for line in plan_of(rows).splitlines() if "partitioning(id_check" in line]
+    assert any("card_number" in line and ", 23)" in line for line in by_receipt)
+    assert largest_part(rows, F.spark_partition_id()) < 2 * TASK_ROWS
