@@ -37,6 +37,14 @@ class KeySet:
         """``screen`` for Parquet that is sorted by the key: pages far from all keys aren't read."""
         return self.screen(table.where(self._in_ranges) if self._is_small else table)
 
+    def before_join(self, table: DataFrame) -> DataFrame:
+        """``screen`` if that takes no shuffle. Otherwise the join on the key is left to do it."""
+        return self.screen(table) if self._is_small else table
+
+    def seek_before_join(self, table: DataFrame) -> DataFrame:
+        """``before_join`` for Parquet that is sorted by the key."""
+        return self.seek(table) if self._is_small else table
+
     def missing_from(self, table: DataFrame) -> DataFrame:
         """Each key that no row of ``table`` has."""
         found = self.screen(table.select(self._key)).distinct()

@@ -79,15 +79,22 @@ class BuyerTable:
         """
         changed_cards = self._add_purchases(number, matches)
         affected = KeySet(changed_cards, "card_number").screen(holders)
+        if not self._buyers.commits():
+            # No card has earlier purchases, so the holders' other cards would add nothing.
+            self._add_buyers(number, affected)
+            return
         if new_holders is not None:
             affected = stack(affected, new_holders)
-        their_cards = stack(
-            KeySet(affected, "push_id").screen(holders), affected.where("push_id IS NULL")
-        )
-        with materialized(_first_holdings(their_cards), "holders") as held:
+        with materialized(affected, "affected") as affected:
+            their_cards = KeySet(affected, "push_id").screen(holders)
+            self._add_buyers(number, stack(their_cards, affected.where("push_id IS NULL")))
+
+    def _add_buyers(self, number: int, holders: DataFrame) -> None:
+        """Store the totals of ``holders``, who come with each of their cards that has purchases."""
+        with materialized(_first_holdings(holders), "holders") as held:
             cards = KeySet(held, "card_number")
-            totals = self._cards.read(keep=cards.screen)
-            shared = self._shared.read(keep=cards.screen)
+            totals = self._cards.read(keep=cards.before_join)
+            shared = self._shared.read(keep=cards.before_join)
             self._buyers.append(_buyer_totals(held, totals, shared), number)
 
     def _add_purchases(self, number: int, matches: DataFrame) -> DataFrame:
@@ -133,8 +140,9 @@ class BuyerLoads:
         new_holders = self._holders.append(all_holders(directory), number)
         new_receipts = self._receipts.append(carded(numbered(receipts)), number)
         new_orders = self._orders.append(online_orders(sales), number)
-        orders = self._orders.read(keep=KeySet(new_receipts, "id_check").seek)
-        earlier = self._receipts.read(before=number, keep=KeySet(new_orders, "id_check").seek)
+        orders = self._orders.read(keep=KeySet(new_receipts, "id_check").seek_before_join)
+        ordered = KeySet(new_orders, "id_check")
+        earlier = self._receipts.read(before=number, keep=ordered.seek_before_join)
         matches = stack(
             lookup(new_receipts, orders, "id_check"), lookup(earlier, new_orders, "id_check")
         )

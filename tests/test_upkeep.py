@@ -15,7 +15,7 @@ from firstcart.sources.registry_copies import read_registry_copies
 from firstcart.sources.tables import Tables
 from firstcart.statements import statement_of
 from tests.builders import BOM, write_tables
-from tests.compare import assert_same_table, rows_of, run_sql
+from tests.compare import assert_same_table, plan_of, rows_of, run_sql
 from tests.tangle import tangled_tables
 
 LOADED = ("client_cards", "receipts", "online_sales")
@@ -49,6 +49,20 @@ def test_the_buyer_table_is_right_after_every_load_despite_stops(spark, tmp_path
         assert_same_table(loads.buyers.read().select(expected.schema.names), expected)
 
 
+def test_large_loads_are_matched_without_a_screening_shuffle(spark, tangled, monkeypatch):
+    update, plans = buyers.BuyerTable.update, []
+
+    def recorded(table, number, matches, *holders):
+        plans.append(plan_of(matches))
+        update(table, number, matches, *holders)
+
+    monkeypatch.setattr("firstcart.operators.keys.MAX_BROADCAST_KEYS", -1)
+    monkeypatch.setattr(buyers.BuyerTable, "update", recorded)
+    expected = run_sql(statement_of(buyers_incremental), tangled)
+    assert_same_table(buyers_incremental(spark, tangled), expected)
+    assert ["LeftSemi" in plan for plan in plans] == [False] * 3
+
+
 def test_shared_cards_are_counted_without_pairing_holders_and_receipts(spark, tmp_path):
     def rows(count, *columns):
         return spark.range(count).selectExpr(*columns, "TIMESTAMP_NTZ '2024-01-01' AS loaded_at")
