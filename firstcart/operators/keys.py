@@ -1,13 +1,17 @@
 """Reducing a large table to the keys of a small one, without shuffling the large one."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, reduce
 from operator import or_
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firstcart.operators.joins import lookup
+from firstcart.storage.folders import materialized
+from firstcart.storage.stored_table import StoredTable
 
 # So many integers make a hash table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -18,14 +22,15 @@ _MAX_RANGES = 32
 class KeySet:
     """The non-null values of the integer column ``key``, from ``rows`` that are cheap to read.
 
-    They are counted once. Up to ``MAX_BROADCAST_KEYS`` they travel to the table that they screen,
-    so that only its matching rows go on. More keys are joined by a shuffle, with the same result.
+    They are counted once, unless their ``count`` is given. Up to ``MAX_BROADCAST_KEYS`` they travel
+    to the table that they screen, so that only its matching rows go on. More keys are joined by a
+    shuffle, with the same result.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
+    def __init__(self, rows: DataFrame, key: str, count: int | None = None):
         self._key = key
         self._keys = rows.select(key).dropna()
-        self._is_small = self._keys.count() <= MAX_BROADCAST_KEYS
+        self._is_small = (self._keys.count() if count is None else count) <= MAX_BROADCAST_KEYS
 
     def screen(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` that have one of the keys."""
@@ -58,3 +63,26 @@ class KeySet:
         runs = np.split(keys, np.sort(np.argsort(gaps)[1 - _MAX_RANGES :]) + 1)
         ranges = [F.col(self._key).between(int(run[0]), int(run[-1])) for run in runs if len(run)]
         return reduce(or_, ranges, F.lit(False))
+
+
+@contextmanager
+def materialized_with_keys(
+    rows: DataFrame, purpose: str, key: str
+) -> Iterator[tuple[DataFrame, KeySet]]:
+    """The ``materialized`` rows and their ``KeySet``, which is counted while they are written."""
+    written = Observation()
+    with materialized(rows.observe(written, F.count(key).alias("keys")), purpose) as stored:
+        yield stored, KeySet(stored, key, written.get["keys"])
+
+
+def append_with_keys(
+    table: StoredTable, rows: DataFrame, number: int, key: str
+) -> tuple[DataFrame, KeySet]:
+    """The rows of ``table.append`` and their ``KeySet``, counted while they are written."""
+    if table.has_commit(number):
+        # Nothing is written this time, so an observation would never arrive.
+        stored = table.append(rows, number)
+        return stored, KeySet(stored, key)
+    written = Observation()
+    stored = table.append(rows.observe(written, F.count(key).alias("keys")), number)
+    return stored, KeySet(stored, key, written.get["keys"])

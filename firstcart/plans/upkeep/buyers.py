@@ -9,7 +9,7 @@ from firstcart.errors import FolderError
 from firstcart.operators.customers import identified
 from firstcart.operators.frames import split_by_time, stack
 from firstcart.operators.joins import lookup
-from firstcart.operators.keys import KeySet
+from firstcart.operators.keys import KeySet, append_with_keys, materialized_with_keys
 from firstcart.operators.purchases import carded, numbered, online_orders
 from firstcart.settings import AS_OF
 from firstcart.sources.tables import Source, Tables
@@ -78,29 +78,30 @@ class BuyerTable:
             new_holders: Those of them that are new or changed.
         """
         changed_cards = self._add_purchases(number, matches)
-        affected = KeySet(changed_cards, "card_number").screen(holders)
+        affected = changed_cards.screen(holders)
         if not self._buyers.commits():
             # No card has earlier purchases, so the holders' other cards would add nothing.
             self._add_buyers(number, affected)
             return
         if new_holders is not None:
             affected = stack(affected, new_holders)
-        with materialized(affected, "affected") as affected:
-            their_cards = KeySet(affected, "push_id").screen(holders)
-            self._add_buyers(number, stack(their_cards, affected.where("push_id IS NULL")))
+        with materialized_with_keys(affected, "affected", "push_id") as (affected, ids):
+            self._add_buyers(number, stack(ids.screen(holders), affected.where("push_id IS NULL")))
 
     def _add_buyers(self, number: int, holders: DataFrame) -> None:
         """Store the totals of ``holders``, who come with each of their cards that has purchases."""
-        with materialized(_first_holdings(holders), "holders") as held:
-            cards = KeySet(held, "card_number")
+        held = _first_holdings(holders)
+        with materialized_with_keys(held, "holders", "card_number") as (held, cards):
             totals = self._cards.read(keep=cards.before_join)
-            shared = self._shared.read(keep=cards.before_join)
+            any_shared = not self._shared.read().isEmpty()
+            shared = self._shared.read(keep=cards.before_join) if any_shared else None
             self._buyers.append(_buyer_totals(held, totals, shared), number)
 
-    def _add_purchases(self, number: int, matches: DataFrame) -> DataFrame:
-        """Store the unseen pairs of number and card, and return what they add to their cards."""
-        with materialized(_as_purchases(matches), "matches") as arrived:
-            known = self._purchases.read(before=number, keep=KeySet(arrived, "id_check").seek)
+    def _add_purchases(self, number: int, matches: DataFrame) -> KeySet:
+        """Store the unseen pairs of number and card, and return the cards of ``matches``."""
+        arrived = _as_purchases(matches)
+        with materialized_with_keys(arrived, "matches", "id_check") as (arrived, numbers):
+            known = self._purchases.read(before=number, keep=numbers.seek)
             # Only the rows that have just arrived carry times.
             is_new = F.bool_and(F.col("known_at").isNotNull()).alias("is_new")
             pairs = stack(arrived, known).groupBy("id_check", "card_number")
@@ -108,7 +109,9 @@ class BuyerTable:
                 self._purchases.append(pairs.where("is_new"), number)
                 self._shared.append(_newly_shared(pairs), number)
                 counted = pairs.withColumn("receipts", F.col("is_new").cast("int"))
-                return self._cards.append(_per_card(counted.where("known_at IS NOT NULL")), number)
+                added = _per_card(counted.where("known_at IS NOT NULL"))
+                _, cards = append_with_keys(self._cards, added, number, "card_number")
+                return cards
 
 
 class BuyerLoads:
@@ -138,10 +141,13 @@ class BuyerLoads:
             if started.number != number and not self.buyers.has_update(started.number):
                 raise FolderError(f"load {started.number} was interrupted; merge it again first")
         new_holders = self._holders.append(all_holders(directory), number)
-        new_receipts = self._receipts.append(carded(numbered(receipts)), number)
-        new_orders = self._orders.append(online_orders(sales), number)
-        orders = self._orders.read(keep=KeySet(new_receipts, "id_check").seek_before_join)
-        ordered = KeySet(new_orders, "id_check")
+        new_receipts, received = append_with_keys(
+            self._receipts, carded(numbered(receipts)), number, "id_check"
+        )
+        new_orders, ordered = append_with_keys(
+            self._orders, online_orders(sales), number, "id_check"
+        )
+        orders = self._orders.read(keep=received.seek_before_join)
         earlier = self._receipts.read(before=number, keep=ordered.seek_before_join)
         matches = stack(
             lookup(new_receipts, orders, "id_check"), lookup(earlier, new_orders, "id_check")
@@ -208,11 +214,11 @@ def _newly_shared(pairs: DataFrame) -> DataFrame:
     return shared.where("is_new OR earlier_cards = 1")
 
 
-def _buyer_totals(held: DataFrame, cards: DataFrame, shared: DataFrame) -> DataFrame:
+def _buyer_totals(held: DataFrame, cards: DataFrame, shared: DataFrame | None) -> DataFrame:
     """Total each holder's purchases from totals per card, not from pairs of holder and receipt."""
     parts = lookup(held, cards, "card_number")
     parts = parts.withColumn("known_at", F.greatest("known_at", "card_seen_at"))
-    if not shared.isEmpty():
+    if shared is not None:
         parts = stack(parts, _counted_twice(identified(held), shared))
     return parts.groupBy("push_id").agg(F.sum("receipts").alias("online_receipts"), *_time_bounds())
 
@@ -223,13 +229,16 @@ def _counted_twice(held: DataFrame, shared: DataFrame) -> DataFrame:
     Numbers that lie on the same cards form one weighted group. Each holder's groups are then
     listed, except on the card with the most, which may be a house card and is just probed.
     """
+    # Spark reuses a shuffle only where its uses need the same rows and columns. Left to the joins,
+    # null cards would be ruled out in just some of them.
+    held, shared = carded(held), carded(shared)
     checksums = [F.bit_xor(F.xxhash64(F.lit(seed), "card_number")) for seed in range(2)]
     numbers = shared.groupBy("id_check").agg(F.array(*checksums).alias("cards"))
     groups = lookup(shared, numbers, "id_check").groupBy("card_number", "cards").count()
 
     held = lookup(held, groups.groupBy("card_number").agg(F.count("*").alias("n")), "card_number")
     busiest = F.max_by("card_number", F.struct("n", "card_number")).alias("busiest")
-    on_busiest = groups.selectExpr("card_number AS busiest", "cards", "1 AS also")
+    on_busiest = groups.selectExpr("card_number AS busiest", "cards", "count AS also")
     return (
         lookup(held, held.groupBy("push_id").agg(busiest), "push_id")
         .where("card_number != busiest")
@@ -237,5 +246,5 @@ def _counted_twice(held: DataFrame, shared: DataFrame) -> DataFrame:
         .groupBy("push_id", "busiest", "cards", "count")
         .agg(F.count("*").alias("times"))
         .join(on_busiest, ["busiest", "cards"], "left")
-        .selectExpr("push_id", "count * (1 - times - coalesce(also, 0)) AS receipts")
+        .selectExpr("push_id", "count * (1 - times) - coalesce(also, 0) AS receipts")
     )

@@ -1,6 +1,7 @@
 """Comparing a report's rows with those of its SQL statement, run by DuckDB."""
 
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -26,6 +27,13 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(rows: DataFrame, column: str) -> int:
+    """Compute ``rows``, and tell how many file scans read ``column`` for it."""
+    rows.collect()
+    final_plan = plan_of(rows).partition("== Initial Plan ==")[0]
+    return len(re.findall(rf"FileScan parquet \[[^]]*\b{column}#", final_plan))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in a fixed order that doesn't depend on their floats."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firstcart.operators.frames import axes, repeated
 from firstcart.operators.joins import frequent_among, frequent_keys, lookup, salted_join, tiled_join
-from firstcart.operators.keys import KeySet
+from firstcart.operators.keys import KeySet, append_with_keys, materialized_with_keys
 from firstcart.operators.purchases import find_buyers
 from firstcart.operators.recipients import due_signups
 from firstcart.plans.monitoring.inputs import source_quality
@@ -83,6 +83,23 @@ def test_few_keys_screen_a_table_without_shuffling_it(spark, configure, monkeypa
     assert ("Exchange hashpartitioning" in plan_of(keys.screen(skewed))) == (limit == 1)
 
 
+@pytest.mark.parametrize("limit", [3, 2])
+def test_keys_counted_while_writing_obey_the_limit(spark, configure, monkeypatch, tmp_path, limit):
+    def check(stored, keys):
+        screened = keys.screen(spark.range(5).toDF("key"))
+        assert (rows_of(stored), rows_of(screened)) == (rows_of(rows), [(1,), (3,)])
+        assert ("BroadcastExchange" in plan_of(screened)) == (limit == 3)
+
+    configure(AS_IF_LARGE)
+    monkeypatch.setattr("firstcart.operators.keys.MAX_BROADCAST_KEYS", limit)
+    rows = spark.sql("SELECT explode(array(1L, 1, 3, NULL)) AS key")
+    with materialized_with_keys(rows, "test", "key") as written:
+        check(*written)
+    table = StoredTable(spark, str(tmp_path), "key bigint", cluster_by="key")
+    check(*append_with_keys(table, rows, 0, "key"))
+    check(*append_with_keys(table, rows.limit(1), 0, "key"))
+
+
 def test_a_few_keys_read_a_small_part_of_a_clustered_table(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.enabled": "false"})
     table = StoredTable(spark, str(tmp_path), "key bigint", cluster_by="key")

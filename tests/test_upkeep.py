@@ -14,8 +14,9 @@ from firstcart.sources.registry import Registry
 from firstcart.sources.registry_copies import read_registry_copies
 from firstcart.sources.tables import Tables
 from firstcart.statements import statement_of
-from tests.builders import BOM, write_tables
-from tests.compare import assert_same_table, plan_of, rows_of, run_sql
+from firstcart.storage.folders import materialize
+from tests.builders import BOM, ago, write_tables
+from tests.compare import assert_same_table, plan_of, rows_of, run_sql, scans_of
 from tests.tangle import tangled_tables
 
 LOADED = ("client_cards", "receipts", "online_sales")
@@ -63,6 +64,36 @@ def test_large_loads_are_matched_without_a_screening_shuffle(spark, tangled, mon
     assert ["LeftSemi" in plan for plan in plans] == [False] * 3
 
 
+def test_odd_and_empty_loads_are_merged_without_a_counting_pass(spark, tmp_path, monkeypatch):
+    # Made-up rows with null keys and times. Number 7 lies on both cards of ID 1.
+    odd = {
+        "client_cards": [(1, 10, None, ago(9)), (1, 11, None, ago(9)), (2, None, None, ago(9))]
+        + [(None, 12, None, ago(9)), (3, 13, None, ago(2))],
+        "receipts": [(7, 10, ago(8), None, ago(8)), (7, 11, None, None, ago(7))]
+        + [(7, None, ago(9), None, ago(9)), (None, 10, ago(9), None, ago(9))]
+        + [(8, 12, ago(6), None, ago(6)), (9, 13, None, None, ago(6))],
+        "online_sales": [(number, 1, ago(5)) for number in (7, 7, 8, 9, None)],
+    }
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a counting pass"))
+    loads, states = BuyerLoads(spark, tmp_path / "store"), []
+    for number, load in enumerate([{}, odd, odd]):
+        source = Tables(spark, write_tables(tmp_path / f"load-{number}", **load))
+        loads.apply(number, *[getattr(source, name) for name in LOADED])
+        states.append(rows_of(loads.buyers.read()))
+    expected = [(1, 1, ago(8), ago(8), ago(5), ago(5)), (3, 1, None, None, ago(5), ago(2))]
+    assert states == [[], expected, expected]
+    assert rows_of(loads.buyers.ids()) == [(None,), (1,), (3,)]
+
+
+def test_numbers_on_several_cards_are_taken_back_in_one_scan_of_the_holders(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    held = spark.sql("VALUES (1, 10), (1, 11), (1, NULL), (2, 10) AS t(push_id, card_number)")
+    shared = spark.range(3).selectExpr("id AS id_check", "explode(array(10, 11)) AS card_number")
+    taken_back = buyers._counted_twice(materialize(held, "test"), materialize(shared, "test"))
+    assert scans_of(taken_back, "push_id") == 1
+    assert rows_of(taken_back) == [(1, -3)]
+
+
 def test_shared_cards_are_counted_without_pairing_holders_and_receipts(spark, tmp_path):
     def rows(count, *columns):
         return spark.range(count).selectExpr(*columns, "TIMESTAMP_NTZ '2024-01-01' AS loaded_at")
