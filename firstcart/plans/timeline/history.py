campaign_replay: write contacts from the tasks that list them

Symptom: Writing a large contact history spilled to disk.
Evidence: All contacts were shuffled by month into tasks sized by compressed bytes, and sorted there with their offer texts, because Spark drops a sort placed below a join; on 1 GB (event log, local[8], 4 GB heap) that stage spilled 2,313 of 2,622 MB.
Fix: Drop that shuffle, so that the writer sorts only the bounded number of rows that each task has listed.
Effect: at 1 GB of input CPU 519 -> 645 s, shuffle 2.85 -> 1.63 GB, spill 1.81 -> 0.00 GB, read 1.40 -> 1.48 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1107 -> 369 MB; at 6 GB of input CPU 2627 -> 2469 s, shuffle 18.22 -> 9.85 GB, spill 17.56 -> 0.00 GB, read 8.58 -> 9.07 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 600 -> 506 s, shuffle 2.87 -> 1.59 GB, spill 1.69 -> 0.00 GB, read 1.40 -> 1.50 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 1242 -> 361 MB.

@@ -86,10 +86,10 @@ def campaign_replay(
     contacts = past_contacts(data, offers, first_run, as_of).select(
         month_start("run_date").alias("run_month"), "run_date", "push_id", "createdate", *SLOT
     )
-    # The rows are put in the order of their files while they are still without the offers' texts.
-    contacts = contacts.hint("rebalance", "run_month").sortWithinPartitions("run_month")
     folder = folder or scratch_folder(spark, "contacts")
     history = StoredTable(spark, folder, HISTORY_SCHEMA, partition_by=("run_month",))
+    # The writer sorts each task's rows by month, offer texts included. So they stay in the tasks
+    # that listed them, which are bounded in rows; a shuffle would size them by compressed bytes.
     history.replace(attach_offers(contacts, offers))
     return history.read().drop("run_month")
 

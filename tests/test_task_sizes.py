@@ -10,7 +10,7 @@ from firstcart.plans.data import CampaignData
 from firstcart.plans.learning.response import offer_uplift
 from firstcart.plans.learning.snapshots import snapshots
 from firstcart.plans.messaging.sends import send_reconciliation
-from firstcart.plans.timeline.history import past_contacts
+from firstcart.plans.timeline.history import campaign_replay, past_contacts
 from firstcart.settings import AS_OF, FIRST_RUN
 from firstcart.statements import statement_of
 from tests.builders import ago, write_tables
@@ -38,6 +38,17 @@ def test_past_contacts_are_listed_by_tasks_of_bounded_size(spark, tmp_path, smal
     assert largest_part(contacts, F.spark_partition_id()) < 2 * TASK_ROWS
 
 
+def test_the_contact_history_is_written_by_tasks_of_bounded_size(spark, tmp_path, small_tasks):
+    one_id = [(7, 7, ago(130) + timedelta(minutes=n), ago(130)) for n in range(100)]
+    with_nulls = [(None, 1, ago(9), ago(9)), (1, 1, None, ago(9)), (-1, None, ago(9), ago(9))]
+    directory = customers(300, age=130) + one_id + with_nulls
+    source = write_tables(tmp_path, client_cards=directory + directory)
+    history = campaign_replay(spark, source)
+    assert_same_table(history, run_sql(statement_of(campaign_replay), source))
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)
+    assert largest_part(history, task) < 2 * TASK_ROWS
+
+
 def test_sends_are_reconciled_by_tasks_of_bounded_size(spark, tmp_path, small_tasks):
     statuses = ("sent", "sent", "failed")
     log = [(n, n % 2000, 1, 1, ago(129, "09:00"), statuses[n % 3]) for n in range(4000)]
