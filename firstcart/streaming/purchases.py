buyers_stream: read a batch's sales and receipts once

Symptom: The live buyer list read its sales and receipts several times over.
Evidence: On 0.1 GB each batch of sales was scanned four times (5.3 million rows), and a sorted copy of all receipts took two scans and 77 MB of shuffle, although each start handled only one batch.
Fix: Reduce a batch to its orders once and match those against the receipts directly; only a job that runs at an interval or limits its batch size still makes the sorted copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 548 -> 535 s, shuffle 3.10 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.99 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 319 -> 277 MB; at 6 GB of input CPU 1956 -> 1621 s, shuffle 29.33 -> 24.24 GB, spill 0.00 -> 0.00 GB, read 27.26 -> 17.85 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 598 -> 473 s, shuffle 2.94 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.88 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 319 -> 277 MB.

@@ -1,10 +1,12 @@
 """Jobs on the feed of receipts or on that of the online shop's sale lines."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from firstcart.operators.joins import lookup
-from firstcart.operators.keys import KeySet
+from firstcart.operators.keys import materialized_with_keys
 from firstcart.operators.purchases import carded, latest_receipts, numbered, online_orders
 from firstcart.plans.upkeep.buyers import BuyerTable, all_holders
 from firstcart.sources.tables import SCHEMAS, Source, Tables
@@ -19,21 +21,31 @@ class LiveBuyers(StreamJob):
     def __init__(self, folder: str, directory: DataFrame, receipts: DataFrame):
         super().__init__(directory.sparkSession, folder)
         self._holders = materialize(all_holders(directory), "holders")
-        # In a narrow copy that is sorted by number, each batch reads only the pages of its orders.
-        receipts = carded(numbered(receipts)).drop("amount").orderBy("id_check")
-        self._receipts = materialize(receipts, "receipts")
+        self._receipts = carded(numbered(receipts)).drop("amount")
         self._buyers = BuyerTable(self.spark, folder)
 
+    def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
+        # Sorting takes two scans and a shuffle, so it can't pay off in a run of just one batch.
+        if every or inbox.max_batch_bytes:
+            self._receipts = self._sorted_receipts
+        return super().start(inbox, every)
+
     def writer(self, inbox: Inbox) -> DataStreamWriter:
         return inbox.feed("online_sales").writeStream.foreachBatch(self._update)
 
     def result(self) -> DataFrame:
         return self._buyers.read().drop("known_at")
 
+    @cached_property
+    def _sorted_receipts(self) -> DataFrame:
+        """A copy sorted by number, of which each batch reads only the pages of its orders."""
+        return materialize(self._receipts.orderBy("id_check"), "receipts")
+
     def _update(self, sales: DataFrame, number: int) -> None:
-        receipts = KeySet(sales, "id_check").seek(self._receipts)
-        matches = lookup(receipts, online_orders(sales), "id_check")
-        self._buyers.update(number, matches, self._holders)
+        orders = online_orders(sales)
+        with materialized_with_keys(orders, "orders", "id_check") as (orders, ordered):
+            matches = lookup(ordered.seek_before_join(self._receipts), orders, "id_check")
+            self._buyers.update(number, matches, self._holders)
 
 
 class ReceiptIngest(StreamJob):

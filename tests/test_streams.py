@@ -95,6 +95,41 @@ def test_shuffled_deliveries_with_stops(
     assert_same_table(job.result(), expected.select(job.result().columns))
 
 
+def test_each_batch_of_sales_is_read_once_however_odd(spark, tangled, tmp_path):
+    tables, inbox = CampaignData(spark, tangled), Inbox(spark, tmp_path / "inbox")
+    job, sales = live_buyers(spark, tables, tmp_path / "job"), tables.online_sales
+    unnumbered = sales.withColumn("id_check", F.lit(None).cast("bigint"))
+    for batch in (unnumbered, sales.union(sales), sales.limit(0)):
+        inbox.deliver("online_sales", batch)
+        query = job.start(inbox)
+        query.awaitTermination()
+        assert [progress.numInputRows for progress in query.recentProgress] == [batch.count()]
+    assert_same_table(job.result(), run_sql(statement_of(purchases.buyers_stream), tangled))
+
+
+@pytest.mark.parametrize(
+    ("every", "max_batch_bytes", "copies"), [(None, None, 0), ("1 second", None, 1), (None, 1, 1)]
+)
+def test_receipts_are_sorted_only_for_runs_of_several_batches(
+    spark, tangled, tmp_path, monkeypatch, every, max_batch_bytes, copies
+):
+    def recorded(rows, purpose):
+        purposes.append(purpose)
+        return folders.materialize(rows, purpose)
+
+    purposes = []
+    monkeypatch.setattr(purchases, "materialize", recorded)
+    tables, inbox = CampaignData(spark, tangled), Inbox(spark, tmp_path / "inbox", max_batch_bytes)
+    job = live_buyers(spark, tables, tmp_path / "job")
+    inbox.deliver("online_sales", tables.online_sales)
+    for _ in range(2):
+        query = job.start(inbox, every)
+        query.processAllAvailable()
+        query.stop()
+    assert purposes.count("receipts") == copies
+    assert_same_table(job.result(), run_sql(statement_of(purchases.buyers_stream), tangled))
+
+
 @pytest.mark.parametrize("leader", ["receipts", "online_sales"])
 def test_matches_survive_either_feed_running_ahead(spark, tangled, tmp_path, leader):
     tables, inbox = CampaignData(spark, tangled), Inbox(spark, tmp_path / "inbox")
